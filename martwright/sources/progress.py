@@ -1,0 +1,23 @@
+"""Remembering how far a table has got, so that a repeated run or a replayed micro-batch changes nothing."""
+
+from dataclasses import dataclass
+
+from martwright.sources.table import Table
+
+
+@dataclass(frozen=True)
+class Step:
+    """A position in a feed of changes: a micro-batch number or an ISO date. Later steps have greater positions."""
+
+    feed: str
+    position: int | str
+
+    def is_applied_to(self, table: Table) -> bool:
+        """Whether the table already holds this step."""
+        reached = table.properties().get(self.feed)
+        return reached is not None and reached >= self.position
+
+    @property
+    def properties(self) -> dict:
+        """The table properties to commit with this step's rows."""
+        return {self.feed: self.position}
