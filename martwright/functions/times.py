@@ -22,12 +22,18 @@ def parse_timestamp(text: Column) -> Column:
     has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
     suffix = F.when(F.octet_length(text) == 10, "T00:00:00Z").when(has_zone, "").otherwise("Z")
     readable = text.rlike(rf"\A{_DAY}(?:[ T]{_CLOCK}{_FRACTION}?{_ZONE}?)?\z")
-    return F.when(readable, F.concat(text, suffix).try_cast("timestamp"))
+    return F.when(readable, _cast_in_utc(text, suffix))
 
 
 def parse_plain_timestamp(text: Column) -> Column:
     """Read exactly `YYYY-MM-DD HH:MM:SS` as UTC. Anything else is null."""
-    return F.when(text.rlike(rf"\A{_DAY} {_CLOCK}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(text.rlike(rf"\A{_DAY} {_CLOCK}\z"), _cast_in_utc(text, F.lit("Z")))
+
+
+def _cast_in_utc(text: Column, zone_suffix: Column) -> Column:
+    """Parsing a zone doubles the cost of a cast, so in a UTC session the optimizer is left free to drop the suffix."""
+    is_utc_session = F.current_timezone().isin("UTC", "Etc/UTC")
+    return F.when(is_utc_session, text).otherwise(F.concat(text, zone_suffix)).try_cast("timestamp")
 
 
 def utc_date(timestamp: Column | str) -> Column:

@@ -70,7 +70,7 @@ def purchases(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(items: DataFrame) -> DataFrame:
+def order_lines(items: DataFrame, *carried: str) -> DataFrame:
     """Keys and amounts of each current item, whether or not its order has arrived. GMV is price plus freight."""
     return items.select(
         "order_id",
@@ -82,6 +82,7 @@ def order_lines(items: DataFrame) -> DataFrame:
         F.col("price").alias("item_price"),
         F.col("freight_value").alias("item_freight"),
         (F.col("price") + F.col("freight_value")).alias("item_gmv"),
+        *carried,
     )
 
 

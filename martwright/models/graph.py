@@ -10,9 +10,9 @@ from martwright.models import aggregates, dimensions, facts
 from martwright.models.current import CURRENT_ORDER_COLUMNS, current_rows
 from martwright.models.staging import stage
 from martwright.operators.joins import lookup
+from martwright.operators.merge import KeySet
 from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Source
 from martwright.sources.raw import RawLayer
-from martwright.sources.scratch import materialize
 
 MODELLED_SOURCES = (CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS)
 
@@ -103,14 +103,10 @@ class Models:
         is_recent = F.col(facts.PURCHASE_KEY) >= first_key
         if "fact_order_items" in self.stored:
             return self["fact_orders"].where(is_recent), self["fact_order_items"].where(is_recent)
-        candidates = materialize(facts.purchases(self.staged(ORDERS)).where(is_recent).select("order_id").distinct())
-
-        def narrowed(source: Source, columns: tuple[str, ...]) -> DataFrame:
-            versions = lookup(self.staged(source), candidates, "order_id", "left_semi", match_nulls=True)
-            return current_rows(source, versions, columns)
-
-        orders = facts.order_fact(narrowed(ORDERS, facts.ORDER_FACT_INPUTS)).where(is_recent)
-        return orders, facts.order_lines(narrowed(ORDER_ITEMS, facts.LINE_INPUTS))
+        candidates = KeySet.of(ORDERS.keys, facts.purchases(self.staged(ORDERS)).where(is_recent))
+        orders = current_rows(ORDERS, candidates.matching(self.staged(ORDERS)), facts.ORDER_FACT_INPUTS)
+        items = current_rows(ORDER_ITEMS, candidates.matching(self.staged(ORDER_ITEMS)), facts.LINE_INPUTS)
+        return facts.order_fact(orders).where(is_recent), facts.order_lines(items)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,5 @@
 """Keeping marts equal to a full rebuild while reading only the batches that are new to them."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,16 +9,16 @@ from martwright.functions.times import month_key, month_of_key
 from martwright.models.aggregates import seller_monthly
 from martwright.models.current import current_rows, version_order
 from martwright.models.dimensions import dimension
-from martwright.models.facts import PURCHASE_KEY, item_fact, order_fact, order_lines, purchases
+from martwright.models.facts import PURCHASE_KEY, order_fact, order_lines
 from martwright.models.graph import Models
 from martwright.models.staging import stage_customers
-from martwright.operators.joins import lookup
 from martwright.operators.latest import latest_per_key
-from martwright.operators.merge import merge_into, upsert
-from martwright.plans.order_book import MONTH, OrderBook
+from martwright.operators.merge import KeySet, merge_into, replace_keys
+from martwright.plans.order_book import MONTH, OrderBook, as_item_fact
 from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS
 from martwright.sources.progress import Step
 from martwright.sources.raw import RawLayer
+from martwright.sources.scratch import materialize
 from martwright.sources.table import Table
 
 # The table property that holds the last load date a table has processed.
@@ -45,18 +44,15 @@ def update_item_fact(raw: RawLayer, path: str, run_date: date) -> Table:
         return table
     new = _unprocessed(raw, table, run_date)
     revision = OrderBook(table).revise(new.read(ORDERS), new.read(ORDER_ITEMS))
-
-    def fact_rows(items: DataFrame) -> DataFrame:
-        return _stamped(item_fact(purchases(revision.orders), order_lines(items)), run_date)
-
+    properties = revision.properties | step.properties
     if new.after is None:
-        rows = fact_rows(revision.items)
-    else:
-        is_new = F.col("load_date") > new.after
-        new_orders = revision.orders.where(is_new).select("order_id", F.lit(True).alias("has_new_order"))
-        affected = lookup(revision.items, new_orders, "order_id").where(is_new | F.col("has_new_order"))
-        rows = upsert(table.read(revision.months), fact_rows(affected), ORDER_ITEMS.keys)
-    table.replace_partitions(rows, revision.months, revision.properties | step.properties)
+        table.replace_partitions(_stamped(as_item_fact(revision.items), run_date), None, properties, as_they_lie=True)
+        return table
+
+    is_new, new_orders = F.col("load_date") > new.after, KeySet.of(ORDERS.keys, new.read(ORDERS))
+    affected = revision.items.where(is_new).unionByName(new_orders.matching(revision.items.where(~is_new)))
+    rows = materialize(_stamped(as_item_fact(affected), run_date))
+    replace_keys(table, KeySet(rows.select(*ORDER_ITEMS.keys)), rows, revision.months, properties)
     return table
 
 
@@ -85,9 +81,9 @@ def upsert_customers(raw_customers: DataFrame, path: str, run_no: int) -> Table:
     )
     ranking = [*version_order(CUSTOMERS, staged.columns), "seniority", "last_run", "load_month", "customer_id"]
 
-    def keep_higher_ranked(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        both = stored.unionByName(updates).withColumn("seniority", -F.col("last_run"))
-        return latest_per_key(both, keys, ranking, F.min("first_run").alias("first_run"))
+    def keep_higher_ranked(versions: DataFrame) -> DataFrame:
+        ties_to_stored = versions.withColumn("seniority", -F.col("last_run"))
+        return latest_per_key(ties_to_stored, ["customer_key"], ranking, F.min("first_run").alias("first_run"))
 
     merge_into(table, arrivals, ["customer_key"], keep_higher_ranked)
     return table

@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.times import month_key, utc_date
+from martwright.functions.times import month_key, month_of_key, utc_date
 from martwright.models.current import current_rows
+from martwright.models.facts import ITEM_FACT_COLUMNS, PURCHASE_KEY, order_lines, purchases
 from martwright.models.staging import stage_order_items, stage_orders
 from martwright.operators.joins import lookup
-from martwright.operators.merge import partitions_in
-from martwright.sources.catalog import ORDER_ITEMS, ORDERS, Source
+from martwright.operators.merge import KeySet, partitions_in, replace_keys
+from martwright.sources.catalog import ORDER_ITEMS, ORDERS
 from martwright.sources.table import Partition, Table
 
 MONTH = "year_month"
@@ -22,6 +23,7 @@ class Revision:
 
     Attributes:
         months: The YYYYMM partitions to replace in the target, or None for the whole table.
+        items: Each with the `customer_key` and purchase date key of its order, or nulls while it has none.
         properties: To be committed with the target's new rows; only then does the revision count.
     """
 
@@ -31,6 +33,12 @@ class Revision:
     properties: dict
 
 
+def as_item_fact(items: DataFrame) -> DataFrame:
+    """Items of the book as rows of the item fact, with their month. This needs neither a join nor a shuffle."""
+    arrived = items.where(F.col("customer_key").isNotNull())
+    return order_lines(arrived, "customer_key", PURCHASE_KEY, MONTH).select(*ITEM_FACT_COLUMNS, MONTH)
+
+
 class OrderBook:
     """The current orders and items behind one target table, both stored by the order's purchase month.
 
@@ -43,41 +51,45 @@ class OrderBook:
 
     def __init__(self, target: Table):
         self._target = target
-        self._orders = Table(target.spark, f"{target.path}/_book/orders", MONTH)
-        self._items = Table(target.spark, f"{target.path}/_book/items", MONTH)
+        self._orders = Table(target.spark, f"{target.path}/book/orders", MONTH)
+        self._items = Table(target.spark, f"{target.path}/book/items", MONTH)
 
     def revise(self, raw_orders: DataFrame, raw_items: DataFrame) -> Revision:
         """Take in raw rows, which may be older or newer than the stored versions of their keys."""
         orders = stage_orders(raw_orders).drop("order_purchase_dt", "source_uri")
         items = stage_order_items(raw_items).drop("source_uri").where(F.col("order_id").isNotNull())
-        purchase_month = month_key(utc_date("order_purchase_ts"))
-
         months = None
         if self._target.exists():
-            self._rewind()
-            months = self._affected_months(orders.withColumn(MONTH, purchase_month), items)
-
-        current_orders = _combined(ORDERS, self._orders, months, orders).withColumn(MONTH, purchase_month)
-        self._orders.replace_partitions(current_orders, months)
-        month_of_order = self._orders.read(months).select("order_id", MONTH)
-        current_items = lookup(_combined(ORDER_ITEMS, self._items, months, items), month_of_order, "order_id")
-        self._items.replace_partitions(current_items, months)
-
+            months = self._update(orders, items)
+        else:
+            self._orders.replace(_with_month(current_rows(ORDERS, orders)))
+            self._items.replace(_with_purchase(current_rows(ORDER_ITEMS, items), self._orders.read()))
         versions = {"book": {"orders": self._orders.version(), "items": self._items.version()}}
         return Revision(months, self._orders.read(months), self._items.read(months), versions)
 
-    def _rewind(self) -> None:
+    def _update(self, orders: DataFrame, items: DataFrame) -> list[Partition]:
+        """Rewrite the touched orders and their items, and return the months that they were or are in."""
         versions = self._target.properties()["book"]
         self._orders.restore(versions["orders"])
         self._items.restore(versions["items"])
 
-    def _affected_months(self, orders: DataFrame, items: DataFrame) -> list[Partition]:
-        """The months that touched orders are in or may move to, and the one where items wait."""
-        touched = orders.select("order_id").union(items.select("order_id")).distinct()
-        stored = lookup(self._orders.read(), touched, "order_id", "left_semi", match_nulls=True)
-        return list({*partitions_in(MONTH, stored, orders), None})
+        touched = KeySet.of(ORDERS.keys, orders, items)
+        months = list({*partitions_in(MONTH, touched.matching(self._orders.read()), _with_month(orders)), None})
+
+        def with_stored_versions(new: DataFrame, table: Table) -> DataFrame:
+            return new.unionByName(touched.matching(table.read(months)).select(*new.columns))
+
+        current_orders = current_rows(ORDERS, with_stored_versions(orders, self._orders))
+        replace_keys(self._orders, touched, _with_month(current_orders), months)
+        current_items = current_rows(ORDER_ITEMS, with_stored_versions(items, self._items))
+        placed_items = _with_purchase(current_items, touched.matching(self._orders.read(months)))
+        replace_keys(self._items, touched, placed_items, months)
+        return months
+
+
+def _with_month(orders: DataFrame) -> DataFrame:
+    return orders.withColumn(MONTH, month_key(utc_date("order_purchase_ts")))
 
 
-def _combined(source: Source, table: Table, months: list[Partition] | None, new: DataFrame) -> DataFrame:
-    versions = new if months is None else table.read(months).drop(MONTH).unionByName(new)
-    return current_rows(source, versions)
+def _with_purchase(items: DataFrame, orders: DataFrame) -> DataFrame:
+    return lookup(items, purchases(orders), "order_id").withColumn(MONTH, month_of_key(PURCHASE_KEY))

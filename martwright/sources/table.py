@@ -78,17 +78,28 @@ class Table:
 
     def replace(self, rows: DataFrame, properties: dict | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, None, properties)
+        self._write(self.clustered(rows), None, properties)
 
     def append(self, rows: DataFrame, properties: dict | None = None) -> None:
         """Add `rows` to the table."""
-        self._write(rows, [], properties)
+        self._write(self.clustered(rows), [], properties)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[Partition] | None, properties: dict | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition] | None,
+        properties: dict | None = None,
+        as_they_lie: bool = False,
     ) -> None:
-        """Make `rows` the content of `partitions` (of all, if None). A listed partition without rows disappears."""
-        self._write(rows, partitions, properties)
+        """Make `rows` the content of `partitions` (of all, if None). A listed partition without rows disappears.
+
+        `as_they_lie` saves the shuffle for rows that are clustered already, such as those read from a like table.
+        """
+        self._write(rows if as_they_lie else self.clustered(rows), partitions, properties)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small partition becomes one file and a large one is written by many tasks."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
     def restore(self, version: int) -> None:
         """Go back to an earlier version, by committing it again."""
@@ -117,8 +128,7 @@ class Table:
         if self.partition_by is None:
             rows.write.parquet(f"{self.path}/{write}")
             return [write]
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(f"{self.path}/{write}")
+        rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/{write}")
         return self._partition_folders(write)
 
     def _partition_folders(self, write: str) -> list[str]:

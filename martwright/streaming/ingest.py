@@ -37,6 +37,10 @@ def ingest_records(records: DataFrame, landing_dir: str, raw: RawLayer, every: s
             if not step.is_applied_to(table):
                 table.append(rows, step.properties)
 
-        side_by_side(judged.sparkSession, append, [*SOURCES, None])
+        judged.persist()
+        try:
+            side_by_side(judged.sparkSession, append, [*SOURCES, None])
+        finally:
+            judged.unpersist()
 
     return start_applying(judge_records(records), apply, raw.root, every)

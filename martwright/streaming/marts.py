@@ -4,7 +4,7 @@ With no limit on lateness, no key can ever be forgotten. The state is therefore
 executor memory, and a micro-batch rewrites only the purchase months that it touches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,11 @@ from martwright.functions.numbers import sums
 from martwright.functions.times import month_key, month_of_key
 from martwright.models.aggregates import sales_daily
 from martwright.models.current import CURRENT_ORDER_COLUMNS, version_order
-from martwright.models.facts import PURCHASE_KEY, item_fact, order_fact, order_lines
+from martwright.models.facts import PURCHASE_KEY, order_fact, order_lines
 from martwright.models.staging import stage_orders
 from martwright.operators.latest import latest_per_key
 from martwright.operators.merge import merge_into
-from martwright.plans.order_book import MONTH, OrderBook
+from martwright.plans.order_book import MONTH, OrderBook, Revision, as_item_fact
 from martwright.sources.catalog import ORDER_ITEMS, ORDERS
 from martwright.sources.progress import Step
 from martwright.sources.table import Table
@@ -33,33 +33,32 @@ def follow_current_orders(orders: DataFrame, path: str, every: str | None = None
         current = latest_per_key(versions, ORDERS.keys, ranking, *sums("rows_seen"))
         return current.select(*CURRENT_ORDER_COLUMNS, "rows_seen", month_key("order_purchase_dt").alias(MONTH))
 
-    def combine(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return reduced(stored.unionByName(updates))
-
     def apply(versions: DataFrame, step: Step) -> None:
         if not step.is_applied_to(table):
-            merge_into(table, reduced(versions), ORDERS.keys, combine, step.properties)
+            merge_into(table, reduced(versions), ORDERS.keys, reduced, step.properties)
 
     return start_applying(stage_orders(orders).withColumn("rows_seen", F.lit(1)), apply, path, every)
 
 
 def follow_item_fact(orders: DataFrame, items: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep the item fact at `path` up to date. An item waits for its order however long that takes."""
-    return _follow_order_book(orders, items, path, item_fact, every)
+    return _follow_order_book(orders, items, path, lambda revision: as_item_fact(revision.items), every)
 
 
 def follow_sales_daily(orders: DataFrame, items: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep the daily KPIs at `path` up to date, revising or removing any day that a late row affects."""
-    return _follow_order_book(orders, items, path, sales_daily, every)
+
+    def days_of(revision: Revision) -> DataFrame:
+        kpis = sales_daily(order_fact(revision.orders), order_lines(revision.items))
+        return kpis.withColumn(MONTH, month_of_key(PURCHASE_KEY)).repartition(MONTH)
+
+    return _follow_order_book(orders, items, path, days_of, every)
 
 
 def _follow_order_book(
-    orders: DataFrame,
-    items: DataFrame,
-    path: str,
-    build: Callable[[DataFrame, DataFrame], DataFrame],
-    every: str | None,
+    orders: DataFrame, items: DataFrame, path: str, build: Callable[[Revision], DataFrame], every: str | None
 ) -> StreamingQuery:
+    """`build` gives the table's rows for the months of a revision, clustered by month."""
     table = Table(orders.sparkSession, path, MONTH)
 
     def apply(rows: DataFrame, step: Step) -> None:
@@ -69,9 +68,8 @@ def _follow_order_book(
             rows.where(F.col("is_order")).select(*ORDERS.raw_schema.names),
             rows.where(~F.col("is_order")).select(*ORDER_ITEMS.raw_schema.names),
         )
-        rebuilt = build(order_fact(revision.orders), order_lines(revision.items))
         properties = revision.properties | step.properties
-        table.replace_partitions(rebuilt.withColumn(MONTH, month_of_key(PURCHASE_KEY)), revision.months, properties)
+        table.replace_partitions(build(revision), revision.months, properties, as_they_lie=True)
 
     # One query reads both streams, so that they share a checkpoint and the table has a single writer.
     both = orders.withColumn("is_order", F.lit(True)).unionByName(

@@ -1,7 +1,5 @@
 """Small live reports on the streams: purchases per hour, and the quality of each batch of items."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,12 +43,12 @@ def follow_hourly_purchases(orders: DataFrame, path: str, every: str | None = No
             F.max("last_purchase_ts").alias("last_purchase_ts"),
         )
 
-    def add_up(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return per_hour(stored.unionByName(updates))
-
     def apply(updated: DataFrame, step: Step) -> None:
-        if not step.is_applied_to(table):
-            merge_into(table, per_hour(updated), hour, add_up, step.properties)
+        if step.is_applied_to(table):
+            # The state store is saved only when a micro-batch is consumed, so a replayed one has to be read too.
+            updated.count()
+        else:
+            merge_into(table, per_hour(updated), hour, per_hour, step.properties)
 
     return start_applying(sightings, apply, path, every)
 
@@ -61,7 +59,7 @@ def follow_item_quality(items: DataFrame, path: str, every: str | None = None) -
     Each micro-batch appends its counts per key to a table partitioned by batch date, and the dates it touched are
     then summarised again. That finds duplicates whose rows came in different micro-batches.
     """
-    report, tallies = Table(items.sparkSession, path), Table(items.sparkSession, f"{path}/_tallies", "load_date")
+    report, tallies = Table(items.sparkSession, path), Table(items.sparkSession, f"{path}/tallies", "load_date")
     key, counters = ["load_date", *ORDER_ITEMS.keys], ["row_cnt", "null_id_cnt", "negative_cnt"]
     lacks_id = F.isnull("order_id") | F.isnull("order_item_id") | F.isnull("product_id") | F.isnull("seller_id")
     is_negative = F.least("price", "freight_value") < 0
