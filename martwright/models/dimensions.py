@@ -16,6 +16,9 @@ CALENDAR_START, CALENDAR_END = date(2016, 1, 1), date(2020, 12, 31)
 
 SURROGATE_KEYS = {CUSTOMERS: "customer_key", PRODUCTS: "product_key", SELLERS: "seller_key"}
 
+# The person behind a customer record, and the category of a product.
+BUYER, CATEGORY = "customer_unique_id", "product_category_name"
+
 SUNDAY, SATURDAY = 1, 7
 
 

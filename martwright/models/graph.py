@@ -1,6 +1,6 @@
 """The 19 models, what feeds each of them, and one object that hands them out."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,10 @@ from martwright.models.current import CURRENT_ORDER_COLUMNS, current_rows
 from martwright.models.staging import stage
 from martwright.operators.joins import lookup
 from martwright.operators.merge import KeySet
+from martwright.session import side_by_side
 from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Source
 from martwright.sources.raw import RawLayer
+from martwright.sources.scratch import materialize
 
 MODELLED_SOURCES = (CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS)
 
@@ -50,6 +52,11 @@ class Models:
         """The same models, with these frames standing in for the ones they name."""
         return Models(self.raw, {**self.stored, **stored})
 
+    def materialized(self, names: Iterable[str]) -> "Models":
+        """The same models, with some computed into scratch space, for a job that would derive them many times."""
+        missing = [name for name in names if name not in self.stored]
+        return self.with_stored(side_by_side(self.spark, lambda name: materialize(self[name]), missing))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.stored:
             return self.stored[name]

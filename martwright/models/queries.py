@@ -6,12 +6,11 @@ The marts are written to `warehouse_dir`, or to scratch space without one, and r
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.numbers import money_as_double
-from martwright.models import descriptions
 from martwright.models.dimensions import customer_history
 from martwright.models.graph import Models
+from martwright.plans.warehouse import Warehouse
 from martwright.sources.catalog import CUSTOMERS
 from martwright.sources.scratch import scratch_folder
-from martwright.sources.table import Table
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +105,11 @@ def agg_seller_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def dim_customers_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the type 2 customer dimension, with the period in which each version held."""
-    table = Table(spark, f"{warehouse_dir or scratch_folder(spark)}/dim_customers_history")
+    table = Warehouse(spark, warehouse_dir or scratch_folder(spark)).table("dim_customers_history")
     table.replace(customer_history(Models.from_raw(spark, data_dir).staged(CUSTOMERS)))
     return table.read()
 
 
 def _written_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None, mart: str) -> DataFrame:
-    table = Table(spark, f"{warehouse_dir or scratch_folder(spark)}/{mart}")
-    rows = descriptions.described(Models.from_raw(spark, data_dir)[mart])
-    table.replace(rows, {"description": descriptions.TABLES[mart]})
-    return money_as_double(table.read())
+    warehouse = Warehouse(spark, warehouse_dir or scratch_folder(spark))
+    return money_as_double(warehouse.store(Models.from_raw(spark, data_dir), [mart])[mart])

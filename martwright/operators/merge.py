@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup, union_all
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.table import Partition, Table
 
 # Keys are broadcast up to this size in memory, counting this much overhead for each.
@@ -70,10 +70,11 @@ def merge_into(
     if not table.exists():
         table.replace(updates, properties)
         return
-    updates = materialize(updates)
-    touched, partitions = KeySet(updates.select(*keys)), None
-    if table.partition_by is not None:
-        partitions = partitions_in(table.partition_by, touched.matching(table.read()), updates)
-    if combine is not None:
-        updates = combine(updates.unionByName(touched.matching(table.read(partitions)))).select(*updates.columns)
-    replace_keys(table, touched, updates, partitions, properties)
+    with scratch_scope(table.spark):
+        updates = materialize(updates)
+        touched, partitions = KeySet(updates.select(*keys)), None
+        if table.partition_by is not None:
+            partitions = partitions_in(table.partition_by, touched.matching(table.read()), updates)
+        if combine is not None:
+            updates = combine(updates.unionByName(touched.matching(table.read(partitions)))).select(*updates.columns)
+        replace_keys(table, touched, updates, partitions, properties)

@@ -15,6 +15,7 @@ from martwright.session import literal_frame, side_by_side
 from martwright.sources.catalog import SOURCES, Source
 from martwright.sources.landing import Delivery, Landing, check_manifest
 from martwright.sources.raw import RawLayer
+from martwright.sources.scratch import scratch_scope
 from martwright.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -52,9 +53,10 @@ def load_batches(spark: SparkSession, landing_dir: str, raw_dir: str, batch_date
     loads = _turned_away(landing, batch_dates)
     ready = [day for day in batch_dates if day not in loads]
     if ready:
-        delivery = landing.read(ready)
-        loads |= {day: _load_until_first_failure(day, delivery) for day in ready}
-        _store(delivery, RawLayer(spark, raw_dir), _loaded_days(loads.values()))
+        with scratch_scope(spark):
+            delivery = landing.read(ready)
+            loads |= {day: _load_until_first_failure(day, delivery) for day in ready}
+            _store(delivery, RawLayer(spark, raw_dir), _loaded_days(loads.values()))
     return [loads[day] for day in batch_dates]
 
 
@@ -66,9 +68,10 @@ def reload_batch(
     Each file stands for itself: one that is absent or has a bad record leaves its table as it was, and one without
     records empties its partition.
     """
-    delivery = Landing(spark, landing_dir).read([batch_date], sources)
-    accepted = [source for source in SOURCES if (batch_date, source) in delivery.accepted]
-    _store(delivery, RawLayer(spark, raw_dir), {source: [batch_date] for source in accepted})
+    with scratch_scope(spark):
+        delivery = Landing(spark, landing_dir).read([batch_date], sources)
+        accepted = [source for source in SOURCES if (batch_date, source) in delivery.accepted]
+        _store(delivery, RawLayer(spark, raw_dir), {source: [batch_date] for source in accepted})
     return accepted
 
 
@@ -78,7 +81,8 @@ def scan_source(spark: SparkSession, landing_dir: str, source: Source, table_pat
     A file with a bad record gives no rows and is named in a warning.
     """
     landing, table = Landing(spark, landing_dir), Table(spark, table_path)
-    table.replace(landing.read(landing.batch_dates(), [source]).rows(source))
+    with scratch_scope(spark):
+        table.replace(landing.read(landing.batch_dates(), [source]).rows(source))
     return table.read()
 
 

@@ -35,14 +35,14 @@ def warehouse_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dates: Sequence[date] = BUILD_RUNS
 ) -> DataFrame:
     """Run checked builds into one warehouse, and report each model's status and stored rows after each."""
-    warehouse, raw = Warehouse(spark, output_dir or scratch_folder(spark)), RawLayer(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir or scratch_folder(spark))
     statuses, stored_rows = [], [literal_frame(spark, [], "run_date date, model string, stored_rows long")]
     for day in run_dates:
         build = build_warehouse(spark, data_dir, warehouse.root, datetime.combine(day, BUILD_TIME), as_of=day)
         statuses += [(day, model, status) for model, status in build.statuses.items()]
         stored_rows += [
             rows.agg(F.lit(day).alias("run_date"), F.lit(mart).alias("model"), F.count("*").alias("stored_rows"))
-            for mart, rows in warehouse.models(raw).stored.items()
+            for mart, rows in warehouse.written().items()
         ]
     report = literal_frame(spark, statuses, "run_date date, model string, status string")
     return report.join(union_all(stored_rows), ["run_date", "model"], "left")

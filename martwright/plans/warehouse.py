@@ -26,9 +26,9 @@ class Warehouse:
         """The table of a mart. Its `description` property and its column comments say what it holds."""
         return Table(self.spark, f"{self.root}/{mart}")
 
-    def models(self, raw: RawLayer) -> Models:
-        """The models, with every mart that has been written read from here, as it stands now."""
-        return Models(raw, {mart: self.table(mart).read() for mart in MARTS if self.table(mart).exists()})
+    def written(self) -> dict[str, DataFrame]:
+        """Every mart that has been written, as it stands now."""
+        return {mart: self.table(mart).read() for mart in MARTS if self.table(mart).exists()}
 
     def store(self, models: Models, marts: Iterable[str], incremental: bool = False) -> Models:
         """Write marts that do not feed each other, and return models that build on the written tables.
@@ -47,6 +47,11 @@ class Warehouse:
         return models.with_stored(side_by_side(self.spark, write, marts))
 
 
+def open_models(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> Models:
+    """The models over a raw folder. The marts that a warehouse holds are read from there instead of being derived."""
+    return Models(RawLayer(spark, raw_dir), Warehouse(spark, warehouse_dir).written() if warehouse_dir else None)
+
+
 def control_totals(mart: str, rows: DataFrame) -> DataFrame:
     """One row with a mart's size and, where it has them, its units, GMV and deliveries, to compare across grains."""
 

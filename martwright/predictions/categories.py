@@ -6,12 +6,12 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.models.dimensions import CATEGORY
 from martwright.models.graph import Models
 from martwright.predictions.features import standardised_vector
 from martwright.sources.catalog import PRODUCTS
 from martwright.sources.scratch import materialize
 
-CATEGORY = "product_category_name"
 MEASURES = (
     "product_name_length",
     "product_description_length",

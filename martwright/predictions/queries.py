@@ -1,4 +1,7 @@
-"""Ready-to-run training and scoring from the raw tables in `data_dir`. True outcomes stand beside the predictions."""
+"""Ready-to-run training and scoring from the raw tables in `data_dir`. True outcomes stand beside the predictions.
+
+Given a `warehouse_dir`, a job reads the marts built there instead of deriving them from the raw history.
+"""
 
 from datetime import date
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import money_as_double
-from martwright.models.graph import Models
+from martwright.plans.warehouse import open_models
 from martwright.predictions import delivery
 from martwright.predictions.categories import suggest_categories
 from martwright.predictions.forecast import forecast_orders
@@ -19,32 +22,40 @@ TRAIN_BEFORE = date(2018, 6, 1)
 FORECAST_FROM = date(2018, 8, 1)
 
 
-def late_delivery_classifier(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def late_delivery_classifier(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, train_before: date = TRAIN_BEFORE
+) -> DataFrame:
     """The probability, at purchase, that each later order misses its promised day."""
-    return delivery.lateness(Models.from_raw(spark, data_dir), train_before)
+    return delivery.lateness(open_models(spark, data_dir, warehouse_dir), train_before)
 
 
-def delivery_days_regression(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def delivery_days_regression(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, train_before: date = TRAIN_BEFORE
+) -> DataFrame:
     """The number of days, predicted at purchase, that each later order takes to arrive."""
-    return delivery.delivery_days(Models.from_raw(spark, data_dir), train_before)
+    return delivery.delivery_days(open_models(spark, data_dir, warehouse_dir), train_before)
 
 
-def product_category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_category_imputation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """A category for each product without one, and for 3 in 16 of the others, which are held out of training."""
     is_held_out = F.substring("product_key", 1, 1).isin("0", "1", "2")
-    return suggest_categories(Models.from_raw(spark, data_dir), is_held_out)
+    return suggest_categories(open_models(spark, data_dir, warehouse_dir), is_held_out)
 
 
-def buyer_segments(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+def buyer_segments(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = REPORT_DATE
+) -> DataFrame:
     """Every buyer in one of five segments by recency, frequency and value."""
-    return money_as_double(segment_buyers(lifetime_value(Models.from_raw(spark, data_dir), today)))
+    return money_as_double(segment_buyers(lifetime_value(open_models(spark, data_dir, warehouse_dir), today)))
 
 
-def daily_orders_forecast(spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM) -> DataFrame:
+def daily_orders_forecast(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, first_day: date = FORECAST_FROM
+) -> DataFrame:
     """Four weeks of daily orders for each customer state."""
-    return forecast_orders(Models.from_raw(spark, data_dir), first_day)
+    return forecast_orders(open_models(spark, data_dir, warehouse_dir), first_day)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ten products for each buyer that they have not bought yet."""
-    return recommend(purchased_products(Models.from_raw(spark, data_dir)))
+    return recommend(purchased_products(open_models(spark, data_dir, warehouse_dir)))

@@ -15,16 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.models.dimensions import BUYER, CATEGORY
 from martwright.models.graph import Models
 from martwright.operators.joins import lookup
 from martwright.operators.ranking import numbered
-from martwright.reports.buyers import BUYER
 from martwright.reports.star import with_attributes
 from martwright.sources.catalog import CUSTOMERS, PRODUCTS
 from martwright.sources.scratch import materialize
 
-CATEGORY = "product_category_name"
-
 # Everyone's taste weighs as much as this many of a buyer's own purchases.
 PRIOR_PURCHASES = 10
 

@@ -10,10 +10,12 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
 from decimal import Decimal
+from functools import cache
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
 from martwright.functions.numbers import or_zero
 from martwright.gate import ERROR, PASS, Gate
@@ -221,33 +223,48 @@ def run_checks(checks: Sequence[Check], frames: Frames) -> Gate:
 
 
 class _Probe(NamedTuple):
+    """What one check takes from the rows of a subject: its suspects, or the keys of its parent."""
+
     check_no: int
+    is_parent: bool
     condition: Column
-    columns: list[str]
-    is_parent: bool = False
-
-    def entry(self, width: int) -> Column:
-        values = [*map(F.col, self.columns), *[F.lit(None)] * (width - len(self.columns))]
-        return F.when(
-            self.condition,
-            F.struct(
-                F.lit(self.check_no).alias("check_no"),
-                F.lit(self.is_parent).alias("is_parent"),
-                *(value.cast("string").alias(f"value_{position}") for position, value in enumerate(values)),
-            ),
-        )
+    texts: list[Column]
+    numbers: list[Column]
 
 
 def _evidence(checks: Sequence[Check], frames: Frames) -> DataFrame:
     """One row per check and suspect row or parent key, with the values that it is grouped by."""
+    rows_of = cache(lambda subject: subject.rows(frames))
     probes = defaultdict(list)
     for number, check in enumerate(checks):
-        probes[check.subject].append(_Probe(number, check.is_suspect(), check.grouped_by))
+        values = _texts_and_numbers(rows_of(check.subject), check.grouped_by)
+        probes[check.subject].append(_Probe(number, False, check.is_suspect(), *values))
         if isinstance(check, References):
-            probes[Subject(check.parent)].append(_Probe(number, F.lit(True), [check.parent_column], is_parent=True))
-    width = max(len(check.grouped_by) for check in checks)
-    entries = union_all(
-        subject.rows(frames).select(F.explode(F.array(*(probe.entry(width) for probe in own))).alias("entry"))
-        for subject, own in probes.items()
-    )
-    return entries.where(F.col("entry").isNotNull()).select("entry.*")
+            keys = _texts_and_numbers(frames[check.parent], [check.parent_column])
+            probes[Subject(check.parent)].append(_Probe(number, True, F.lit(True), *keys))
+
+    text_slots = max(len(probe.texts) for own in probes.values() for probe in own)
+    number_slots = max(len(probe.numbers) for own in probes.values() for probe in own)
+    no_texts, no_numbers = [F.lit(None).cast("string")] * text_slots, [F.lit(None).cast("long")] * number_slots
+
+    def entry(probe: _Probe) -> Column:
+        slots = (probe.texts + no_texts)[:text_slots] + (probe.numbers + no_numbers)[:number_slots]
+        return F.when(probe.condition, F.struct(F.lit(probe.check_no), F.lit(probe.is_parent), *slots))
+
+    entries = union_all(rows_of(subject).select(F.inline(F.array(*map(entry, own)))) for subject, own in probes.items())
+    names = [f"value_{slot}" for slot in range(text_slots + number_slots)]
+    return entries.toDF("check_no", "is_parent", *names).where(F.col("check_no").isNotNull())
+
+
+def _texts_and_numbers(rows: DataFrame, columns: Sequence[str]) -> tuple[list[Column], list[Column]]:
+    """The columns in the two types that all checks share. Integers and dates are spared the cost of becoming text."""
+    texts, numbers = [], []
+    for name in columns:
+        match rows.schema[name].dataType:
+            case DateType():
+                numbers.append(F.unix_date(name).cast("long"))
+            case IntegralType():
+                numbers.append(F.col(name).cast("long"))
+            case _:
+                texts.append(F.col(name).cast("string"))
+    return texts, numbers

@@ -1,17 +1,23 @@
-"""Ready-to-run checks and investigations over the raw tables in `data_dir`."""
+"""Ready-to-run checks and investigations over the raw tables in `data_dir`.
+
+Given a `warehouse_dir`, the marts built there are examined instead of ones derived from the raw history.
+"""
 
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.numbers import money_as_double
+from martwright.models.facts import PURCHASE_KEY
 from martwright.models.graph import AGGREGATES, CURRENT, DIMENSIONS, FACTS, STAGING, Models
+from martwright.plans.build import refresh_warehouse
 from martwright.plans.queries import DAILY_RUNS, replay_daily_merges
-from martwright.plans.warehouse import Warehouse
+from martwright.plans.warehouse import Warehouse, open_models
 from martwright.quality import audit, findings, profile, reconcile
 from martwright.quality.checks import run_checks
+from martwright.quality.dictionary import data_dictionary
 from martwright.quality.freshness import check_freshness
-from martwright.quality.suite import SUITE, declared_checks
+from martwright.quality.suite import SUITE, declared_checks, run_suite
 from martwright.sources.catalog import ORDER_ITEMS, PAYMENTS
 from martwright.sources.raw import RawLayer
 from martwright.sources.scratch import scratch_folder
@@ -25,9 +31,9 @@ def source_freshness(spark: SparkSession, data_dir: str, at: datetime = CHECK_TI
     return check_freshness(RawLayer(spark, data_dir), at).report
 
 
-def dq_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_suite_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The result of all 178 checks over the 19 models."""
-    return run_checks(SUITE, Models.from_raw(spark, data_dir)).report
+    return run_suite(open_models(spark, data_dir, warehouse_dir)).report
 
 
 def dq_staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,19 +46,19 @@ def dq_current_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(declared_checks(CURRENT), Models.from_raw(spark, data_dir)).report
 
 
-def dq_dimension_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_dimension_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The result of the four dimensions' checks."""
-    return run_checks(declared_checks(DIMENSIONS), Models.from_raw(spark, data_dir)).report
+    return run_checks(declared_checks(DIMENSIONS), open_models(spark, data_dir, warehouse_dir)).report
 
 
-def dq_fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_fact_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The result of the two facts' checks, their keys into the dimensions included."""
-    return run_checks(declared_checks(FACTS), Models.from_raw(spark, data_dir)).report
+    return run_checks(declared_checks(FACTS), open_models(spark, data_dir, warehouse_dir)).report
 
 
-def dq_aggregate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_aggregate_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The result of the three KPI tables' checks."""
-    return run_checks(declared_checks(AGGREGATES), Models.from_raw(spark, data_dir)).report
+    return run_checks(declared_checks(AGGREGATES), open_models(spark, data_dir, warehouse_dir)).report
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,17 +71,31 @@ def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.orphan_keys(Models.from_raw(spark, data_dir))
 
 
-def dq_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_rejected_values(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The statuses and states outside their accepted lists."""
-    return findings.rejected_values(SUITE, Models.from_raw(spark, data_dir))
+    return findings.rejected_values(SUITE, open_models(spark, data_dir, warehouse_dir))
 
 
-def dq_failing_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_failing_order_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The item fact rows that fail a check, each with all its reasons."""
-    failing = findings.failing_rows("fact_order_items", SUITE, Models.from_raw(spark, data_dir))
+    failing = findings.failing_rows("fact_order_items", SUITE, open_models(spark, data_dir, warehouse_dir))
     return money_as_double(failing.select("order_id", "order_item_id", "item_gmv", "failed_checks", "failed_cnt"))
 
 
+def dq_failing_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The order fact rows that fail a check, each with all its reasons."""
+    failing = findings.failing_rows("fact_orders", SUITE, open_models(spark, data_dir, warehouse_dir))
+    return failing.select("order_id", "order_status", PURCHASE_KEY, "failed_checks", "failed_cnt")
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Every mart column with its stored description, its checks and its nulls. Without a warehouse, one is built."""
+    if warehouse_dir is None:
+        warehouse_dir = scratch_folder(spark)
+        refresh_warehouse(spark, data_dir, warehouse_dir)
+    return data_dictionary(Warehouse(spark, warehouse_dir))
+
+
 def reconcile_agg_orders(spark: SparkSession, data_dir: str, stored_on: date = MONTH_END_CLOSE) -> DataFrame:
     """Where an order summary stored on an earlier day disagrees with today's items. Any row means failure."""
     raw = RawLayer(spark, data_dir)
@@ -97,9 +117,9 @@ def reconcile_seller_monthly(spark: SparkSession, data_dir: str, closed_on: date
     return money_as_double(reconcile.restated_seller_months(closed, fresh, int(f"{last_closed_day:%Y%m}")))
 
 
-def reconcile_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_order_payments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The orders whose payments do not match their items, and payments without an order."""
-    models = Models.from_raw(spark, data_dir)
+    models = open_models(spark, data_dir, warehouse_dir)
     payments = models.current(PAYMENTS, "order_id", "payment_value")
     return money_as_double(reconcile.payment_issues(models["agg_orders"], payments))
 

@@ -4,9 +4,9 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from martwright.functions.numbers import ONE_CENT
-from martwright.gate import ERROR, WARN
+from martwright.gate import ERROR, WARN, Gate
 from martwright.models.facts import PURCHASE_KEY
-from martwright.models.graph import current_name, staging_name
+from martwright.models.graph import FACTS, MODELS, Models, current_name, staging_name
 from martwright.quality.checks import (
     AcceptedRange,
     AcceptedValues,
@@ -16,6 +16,7 @@ from martwright.quality.checks import (
     References,
     Unique,
     UniqueCombination,
+    run_checks,
 )
 from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Source
 
@@ -166,3 +167,11 @@ SUITE = (*DECLARED_CHECKS, *ORDER_RECONCILIATIONS.values())
 def declared_checks(models: Collection[str]) -> list[Check]:
     """The checks of some models, without the reconciliations."""
     return [check for check in DECLARED_CHECKS if check.model in models]
+
+
+def run_suite(models: Models, names: Collection[str] = MODELS) -> Gate:
+    """Run every check of all or some models, reconciliations included. The gate passes unless one gives an error."""
+    if "agg_orders" in names:
+        # The facts are then needed for their own checks, for the KPI tables and for both sides of the reconciliations.
+        models = models.materialized(FACTS)
+    return run_checks([check for check in SUITE if check.model in names], models)

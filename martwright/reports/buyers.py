@@ -10,6 +10,7 @@ from martwright.functions.numbers import or_zero, ratio
 from martwright.functions.sketches import distinct_estimate, distinct_sketch
 from martwright.functions.times import date_of_key, days_between, month_number, month_of_key
 from martwright.models.aggregates import line_totals
+from martwright.models.dimensions import BUYER
 from martwright.models.facts import PURCHASE_KEY
 from martwright.models.graph import Models
 from martwright.operators.components import component_roots
@@ -18,8 +19,6 @@ from martwright.reports.star import on_calendar, with_attributes
 from martwright.sources.catalog import CUSTOMERS
 from martwright.sources.scratch import materialize
 
-BUYER = "customer_unique_id"
-
 
 def buyer_orders(models: Models) -> DataFrame:
     """The orders that have an id, a purchase date and a buyer: the current one of their customer record."""

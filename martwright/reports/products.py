@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.numbers import ratio
 from martwright.models.aggregates import line_totals
+from martwright.models.dimensions import CATEGORY
 from martwright.models.graph import Models
 from martwright.operators.baskets import Baskets
 from martwright.operators.joins import lookup
@@ -12,8 +13,6 @@ from martwright.operators.ranking import numbered
 from martwright.reports.star import with_attributes
 from martwright.sources.catalog import ORDER_ITEMS, PRODUCTS
 
-CATEGORY = "product_category_name"
-
 # The percentage of sales at which each class ends; the rest of the catalogue is class C.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 

@@ -1,4 +1,7 @@
-"""Ready-to-run reports straight from the raw tables in `data_dir`, with money as doubles."""
+"""Ready-to-run reports over the raw tables in `data_dir`, with money as doubles.
+
+Given a `warehouse_dir`, a report reads the marts built there instead of deriving them from the raw history.
+"""
 
 from datetime import date
 
@@ -7,65 +10,66 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.functions.numbers import money_as_double
 from martwright.models.dimensions import CALENDAR_START
 from martwright.models.graph import Models
+from martwright.plans.warehouse import open_models
 from martwright.reports import buyers, delivery, products, sales, sellers
 
 REPORT_DATE = date(2018, 10, 1)
 LAST_FULL_DAY = date(2018, 9, 30)
 
 
-def star_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_sales_by_category(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sales per product category, with English names."""
-    return money_as_double(sales.by_category(Models.from_raw(spark, data_dir)))
+    return money_as_double(sales.by_category(open_models(spark, data_dir, warehouse_dir)))
 
 
-def star_sales_by_state_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_sales_by_state_quarter(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sales and distinct buyers per customer state and quarter."""
-    return money_as_double(sales.by_state_and_quarter(Models.from_raw(spark, data_dir)))
+    return money_as_double(sales.by_state_and_quarter(open_models(spark, data_dir, warehouse_dir)))
 
 
-def star_sales_by_week_seller_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_sales_by_week_seller_state(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Weekly sales, active sellers and weekend share per seller state."""
-    return money_as_double(sales.by_week_and_seller_state(Models.from_raw(spark, data_dir)))
+    return money_as_double(sales.by_week_and_seller_state(open_models(spark, data_dir, warehouse_dir)))
 
 
-def star_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_sales_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Dashboard totals for every combination of year, customer state and category."""
-    return money_as_double(sales.cube(Models.from_raw(spark, data_dir)))
+    return money_as_double(sales.cube(open_models(spark, data_dir, warehouse_dir)))
 
 
-def sales_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_daily_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Daily GMV as a gap-free series with moving averages and last year's value."""
-    return money_as_double(sales.daily_trend(Models.from_raw(spark, data_dir)))
+    return money_as_double(sales.daily_trend(open_models(spark, data_dir, warehouse_dir)))
 
 
-def sales_by_category_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_category_as_sold(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Monthly sales under the category that each product had when it was bought."""
-    return money_as_double(sales.by_category_as_sold(Models.from_raw(spark, data_dir)))
+    return money_as_double(sales.by_category_as_sold(open_models(spark, data_dir, warehouse_dir)))
 
 
-def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_mix_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The monthly mix of payment types and instalments."""
-    return money_as_double(sales.payment_mix(Models.from_raw(spark, data_dir)))
+    return money_as_double(sales.payment_mix(open_models(spark, data_dir, warehouse_dir)))
 
 
-def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_calendar(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The whole calendar, with the orders bought, approved, due and delivered on each day."""
-    return sales.order_calendar(Models.from_raw(spark, data_dir))
+    return sales.order_calendar(open_models(spark, data_dir, warehouse_dir))
 
 
-def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_category(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The ten best-selling products of each category."""
-    return money_as_double(products.best_sellers(Models.from_raw(spark, data_dir)))
+    return money_as_double(products.best_sellers(open_models(spark, data_dir, warehouse_dir)))
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The whole catalogue in classes A, B and C by cumulative share of sales."""
-    return money_as_double(products.abc_classes(Models.from_raw(spark, data_dir)))
+    return money_as_double(products.abc_classes(open_models(spark, data_dir, warehouse_dir)))
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The estimated price distribution of each category."""
-    return products.price_quantiles(Models.from_raw(spark, data_dir))
+    return products.price_quantiles(open_models(spark, data_dir, warehouse_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +82,9 @@ def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.centrality(Models.from_raw(spark, data_dir))
 
 
-def seller_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_monthly_ranking(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every seller's monthly rank, market share and growth."""
-    return money_as_double(sellers.monthly_ranking(Models.from_raw(spark, data_dir)))
+    return money_as_double(sellers.monthly_ranking(open_models(spark, data_dir, warehouse_dir)))
 
 
 def seller_shipping_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +98,14 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_order_backlog(
-    spark: SparkSession, data_dir: str, first_day: date = CALENDAR_START, last_day: date = LAST_FULL_DAY
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: date = CALENDAR_START,
+    last_day: date = LAST_FULL_DAY,
 ) -> DataFrame:
     """The open and the overdue orders of every day and customer state."""
-    return delivery.backlog(Models.from_raw(spark, data_dir), first_day, last_day)
+    return delivery.backlog(open_models(spark, data_dir, warehouse_dir), first_day, last_day)
 
 
 def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,34 +113,36 @@ def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.stage_times(Models.from_raw(spark, data_dir))
 
 
-def delivery_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_by_lane(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Speed and punctuality of each route from seller state to customer state."""
-    return delivery.by_lane(Models.from_raw(spark, data_dir))
+    return delivery.by_lane(open_models(spark, data_dir, warehouse_dir))
 
 
-def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def freight_by_distance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Mean freight per 250 km of distance between seller and customer."""
-    return delivery.freight_by_distance(Models.from_raw(spark, data_dir))
+    return delivery.freight_by_distance(open_models(spark, data_dir, warehouse_dir))
 
 
-def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_score_by_delay(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How review scores fall with late delivery."""
-    return delivery.review_scores(Models.from_raw(spark, data_dir))
+    return delivery.review_scores(open_models(spark, data_dir, warehouse_dir))
 
 
-def buyer_lifetime_value(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+def buyer_lifetime_value(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = REPORT_DATE
+) -> DataFrame:
     """Recency, frequency and value of each person over all their orders."""
-    return money_as_double(buyers.lifetime_value(Models.from_raw(spark, data_dir), today))
+    return money_as_double(buyers.lifetime_value(open_models(spark, data_dir, warehouse_dir), today))
 
 
-def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_cohort_retention(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How many of each month's new buyers come back in later months."""
-    return buyers.cohort_retention(Models.from_raw(spark, data_dir))
+    return buyers.cohort_retention(open_models(spark, data_dir, warehouse_dir))
 
 
-def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_buyers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimated distinct buyers per day and over the trailing 7 and 28 days."""
-    return buyers.active_buyers(Models.from_raw(spark, data_dir))
+    return buyers.active_buyers(open_models(spark, data_dir, warehouse_dir))
 
 
 def buyer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from martwright.functions.text import clean_lower
 from martwright.functions.times import date_key, days_from_to, month_of_key, year_of_key
 from martwright.models.aggregates import line_totals
 from martwright.models.current import batch_versions
+from martwright.models.dimensions import CATEGORY
 from martwright.models.facts import PURCHASE_KEY
 from martwright.models.graph import Models
 from martwright.operators.joins import lookup
@@ -16,8 +17,6 @@ from martwright.operators.latest import validity_periods
 from martwright.reports.star import on_calendar, with_attributes
 from martwright.sources.catalog import CATEGORY_NAMES, CUSTOMERS, PAYMENTS, PRODUCTS, SELLERS
 
-CATEGORY = "product_category_name"
-
 
 def by_category(models: Models) -> DataFrame:
     """Orders, products, sellers, units and GMV per current product category, with its English name."""

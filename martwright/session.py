@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -49,5 +50,5 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     """Submit one independent Spark job per item at the same time, so that small jobs do not idle the cluster."""
     items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        futures = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in futures.items()}

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system and the Hadoop path of a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,6 +25,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among those matching a wildcard pattern, without fetching the others."""
+    system, location = locate(spark, pattern)
+    in_order = system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small metadata file."""
     system, location = locate(spark, path)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.csv_text import field_text, split_fields
 from martwright.functions.numbers import or_zero
 from martwright.functions.times import parse_plain_timestamp
-from martwright.sources.catalog import SOURCES
+from martwright.sources.records import declared_columns
 
 
 def header_drift(headers: DataFrame) -> DataFrame:
@@ -14,11 +14,8 @@ def header_drift(headers: DataFrame) -> DataFrame:
 
     Files are loaded by position, so a moved or dropped column would fill the wrong field without any error.
     """
-    declared = F.coalesce(
-        *(F.when(F.col("file_name") == source.file_name, F.lit(list(source.columns))) for source in SOURCES)
-    )
     lists = headers.withColumns(
-        {"declared": declared, "written": F.coalesce(F.split("header_line", ","), F.array())}
+        {"declared": declared_columns()["name"], "written": F.coalesce(F.split("header_line", ","), F.array())}
     ).select("*", F.posexplode(F.arrays_zip("declared", "written")).alias("position", "names"))
     expected, found = F.col("names.declared"), F.col("names.written")
     drift = (

@@ -1,5 +1,6 @@
 """Judging and typing CSV records: rows of `batch_date`, `file_name` and `record_text`, from files or a stream."""
 
+import json
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,16 @@ from martwright.functions.times import as_utc
 from martwright.sources.catalog import SOURCES, TEXT, Source
 
 
+def declared_columns() -> Column:
+    """The `name` and `type` of each column that a row's `file_name` should have; null for a file of no source."""
+    layouts = {
+        source.file_name: [{"name": name, "type": kind.simpleString()} for name, kind in source.columns.items()]
+        for source in SOURCES
+    }
+    by_file = F.from_json(F.lit(json.dumps(layouts)), "map<string, array<struct<name: string, type: string>>>")
+    return by_file[F.col("file_name")]
+
+
 def with_fields(records: DataFrame) -> DataFrame:
     """Add the array `fields`. As a generator's output it is split once, however many filters use it later."""
     return records.withColumn("fields", F.explode(F.array(split_fields(F.col("record_text")))))
@@ -20,29 +31,28 @@ def judge_records(records: DataFrame) -> DataFrame:
 
     Adds `fields`, `field_cnt`, and for a bad record the `reason` and, if a value misfits, the leftmost `bad_column`.
     """
-    file_name, field_cnt = F.col("file_name"), F.col("field_cnt")
-    expected_cnt = F.coalesce(*(F.when(file_name == source.file_name, len(source.columns)) for source in SOURCES))
-    misfit = F.coalesce(*(F.when(file_name == source.file_name, _first_misfit(source)) for source in SOURCES))
+    declared, field_cnt = declared_columns(), F.col("field_cnt")
+    expected_cnt = F.size(declared)
+    # Looping over the columns keeps the code small. Spelled out per source, it is too long for the JVM to compile.
+    misfits = F.filter(declared, lambda column, position: _is_misfit(F.get("fields", position), column["type"]))
     reason = (
         F.when(field_cnt < expected_cnt, "too_few_fields")
         .when(field_cnt > expected_cnt, "too_many_fields")
         .when(F.col("bad_column").isNotNull(), "bad_value")
     )
     return (
-        with_fields(records.where(file_name.isin([source.file_name for source in SOURCES])))
+        with_fields(records.where(F.col("file_name").isin([source.file_name for source in SOURCES])))
         .withColumn("field_cnt", F.size("fields").cast("long"))
-        .withColumn("bad_column", F.when(field_cnt == expected_cnt, misfit))
+        .withColumn("bad_column", F.when(field_cnt == expected_cnt, F.get(misfits, 0)["name"]))
         .withColumn("reason", reason)
     )
 
 
-def _first_misfit(source: Source) -> Column:
-    misfits = [
-        F.when(is_misfit(F.get("fields", position), data_type), name)
-        for position, (name, data_type) in enumerate(source.columns.items())
-        if data_type != TEXT
-    ]
-    return F.coalesce(*misfits, F.lit(None).cast(TEXT))
+def _is_misfit(field: Column, type_name: Column) -> Column:
+    verdict = F.when(type_name == TEXT.simpleString(), False)
+    for data_type in dict.fromkeys(kind for source in SOURCES for kind in source.columns.values() if kind != TEXT):
+        verdict = verdict.when(type_name == data_type.simpleString(), is_misfit(field, data_type))
+    return verdict
 
 
 def raw_rows(judged: DataFrame, source: Source, landing_dir: str, loaded_at: datetime) -> DataFrame:

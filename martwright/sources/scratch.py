@@ -1,33 +1,46 @@
 """Scratch space that outlives any executor: folders of our own inside the cluster's `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.files import locate
 
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
-    return context.getCheckpointDir()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that is removed again when the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/martwright-{uuid4().hex}"
+    """Make a new, empty folder. It is removed with the enclosing `scratch_scope`, or else when the application ends."""
+    scope = _scope_folder.get()
+    folder = f"{scope or _shared_root(spark).rstrip('/')}/martwright-{uuid4().hex}"
     system, location = locate(spark, folder)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    if scope is None:
+        system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a long-lived job does not pile them up.
+
+    This suits a step that leaves its result in a table. Rows materialized inside cannot be read afterwards.
+    """
+    folder = scratch_folder(spark)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        system, location = locate(spark, folder)
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once, into scratch Parquet, and return them from there.
 
@@ -37,4 +50,16 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    written = spark.read.schema(rows.schema).parquet(path)
+    return written.select(*rows.columns) if partition_by else written
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
+    return context.getCheckpointDir()

@@ -53,8 +53,8 @@ class Table:
 
     def version(self) -> int:
         """The number of commits so far; 0 for a table that was never written."""
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        newest = files.last_name(self.spark, f"{self.path}/_commits/*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def exists(self) -> bool:
         """Whether the table was ever written, with or without rows."""

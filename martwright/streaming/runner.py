@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from martwright.sources import files
 from martwright.sources.progress import Step
+from martwright.sources.scratch import scratch_scope
 
 # A backlog is worked off in micro-batches of this size, so that a restart loses a bounded amount of work.
 MICRO_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 2**30)}
@@ -35,7 +36,8 @@ def start_applying(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, Step(f"stream {query_id}", batch_id))
+        with scratch_scope(batch.sparkSession):
+            apply(batch, Step(f"stream {query_id}", batch_id))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}

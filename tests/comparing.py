@@ -1,9 +1,11 @@
-"""Comparing a DataFrame with the result of plain SQL."""
+"""Comparing a DataFrame with another, or with the result of plain SQL."""
 
-import math
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -13,11 +15,23 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            pattern = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{pattern}'")
+            if path.stem in statement:
+                pattern = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{pattern}'")
         return database.sql(statement).to_arrow_table()
 
 
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as tuples. Unlike with `collect`, timestamps keep their zone."""
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    """Require exactly these rows, in any order."""
+    assert Counter(tuples(actual)) == Counter(expected)
+
+
 def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     """Require the same columns, types and rows, in any order. Doubles may differ by rounding noise."""
     found = actual.toArrow()
@@ -25,19 +39,16 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     assert _types(found) == _types(expected)
     assert found.num_rows == expected.num_rows
     exact_first = sorted(found.column_names, key=lambda name: pa.types.is_floating(found[name].type))
-    for left, right in zip(_sorted_rows(found, exact_first), _sorted_rows(expected, exact_first)):
-        assert left == right or all(_close(left[name], right[name]) for name in left), f"{left}\n!=\n{right}"
+    found, expected = (table.sort_by([(name, "ascending") for name in exact_first]) for table in (found, expected))
+    for name in exact_first:
+        left, right = found[name], expected[name].cast(found[name].type)
+        if pa.types.is_floating(left.type):
+            assert left.is_null().equals(right.is_null()), f"nulls of {name}"
+            np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-11, err_msg=name)
+        elif not left.equals(right):
+            row = next(number for number, pair in enumerate(zip(left, right)) if pair[0] != pair[1])
+            assert found.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist(), name
 
 
 def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: str(field.type).removeprefix("large_").partition("[")[0] for field in table.schema}
-
-
-def _sorted_rows(table: pa.Table, columns: list[str]) -> list[dict]:
-    return table.select(columns).sort_by([(name, "ascending") for name in columns]).to_pylist()
-
-
-def _close(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)
-    return left == right
