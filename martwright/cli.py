@@ -26,11 +26,14 @@ from martwright.sources.inspection import header_drift, infer_column_types
 from martwright.sources.landing import Landing, check_manifest
 from martwright.sources.raw import RawLayer
 from martwright.sources.scratch import materialize
+from martwright.sources.table import Table
 
 _SOURCES = {source.name: source for source in SOURCES}
 _UPDATES = {
     "fact_orders": incremental.update_order_fact,
     "fact_order_items": incremental.update_item_fact,
+    "agg_orders": incremental.update_order_summary,
+    "agg_sales_daily": incremental.update_sales_daily,
     "agg_seller_monthly": incremental.update_seller_monthly,
 }
 _QUERY_PACKAGES = ("sources", "models", "plans", "quality", "reports", "streaming", "predictions")
@@ -101,7 +104,7 @@ def _daily(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _update(spark: SparkSession, args: Namespace) -> bool:
-    """Bring one month-partitioned mart up to date from the batches that are new to it."""
+    """Bring one fact or KPI table up to date from the batches that are new to it."""
     _UPDATES[args.mart](RawLayer(spark, args.raw), args.table, args.through)
     return True
 
@@ -119,6 +122,26 @@ def _docs(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _register(spark: SparkSession, args: Namespace) -> bool:
+    """Make the marts, as they are now, readable as views in a database of the catalog."""
+    Warehouse(spark, args.warehouse).register(args.database)
+    return True
+
+
+def _unused(spark: SparkSession, args: Namespace) -> bool:
+    """List the folders that a table no longer needs, for a retention job to remove."""
+    for folder in Table(spark, args.table).unused_folders():
+        print(folder)
+    return True
+
+
+def _queries(spark: SparkSession, args: Namespace) -> bool:
+    """List the ready-made queries and what each returns."""
+    for name, query in ready_made_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+    return True
+
+
 def _query(spark: SparkSession, args: Namespace) -> bool:
     """Run a ready-made report, prediction or stream by name."""
     query = ready_made_queries()[args.name]
@@ -140,7 +163,8 @@ _ARGUMENTS = {
     "--landing": dict(required=True, help="folder with one dt=YYYY-MM-DD folder of CSV files per batch"),
     "--raw": dict(required=True, help="folder of the raw tables"),
     "--warehouse": dict(required=True, help="folder of the marts"),
-    "--table": dict(required=True, help="folder of the table to keep up to date"),
+    "--table": dict(required=True, help="folder of the table"),
+    "--database": dict(required=True, help="an existing database in the session's catalog"),
     "--through": dict(required=True, type=date.fromisoformat, help="the last batch that has been loaded whole"),
     "--at": dict(type=datetime.fromisoformat, help="time at which freshness is judged, in UTC (default: now)"),
     "--as-of": dict(type=date.fromisoformat, help="ignore the batches after this day"),
@@ -162,6 +186,9 @@ _COMMANDS = {
     "update": (_update, ["mart", "--raw", "--table", "--through"]),
     "check": (_check, ["--raw", "--warehouse", "--model"]),
     "docs": (_docs, ["--warehouse"]),
+    "register": (_register, ["--warehouse", "--database"]),
+    "unused": (_unused, ["--table"]),
+    "queries": (_queries, []),
     "query": (_query, ["name", "--raw", "--marts", "--state", "--output"]),
 }
 

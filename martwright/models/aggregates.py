@@ -10,15 +10,11 @@ from pyspark.sql import functions as F
 
 from martwright.functions.numbers import or_zero, ratio, sums
 from martwright.functions.times import month_of_key
-from martwright.models.facts import PURCHASE_KEY
-from martwright.operators.joins import lookup
+from martwright.models.facts import MONTH, PURCHASE_KEY
+from martwright.operators.joins import lookup, union_all
 
-LINE_TOTALS = {
-    "items_cnt": "item_qty",
-    "items_price_sum": "item_price",
-    "freight_sum": "item_freight",
-    "gmv_sum": "item_gmv",
-}
+MONEY_TOTALS = {"items_price_sum": "item_price", "freight_sum": "item_freight", "gmv_sum": "item_gmv"}
+LINE_TOTALS = {"items_cnt": "item_qty", **MONEY_TOTALS}
 
 
 def line_totals(lines: DataFrame, *keys: Column | str) -> DataFrame:
@@ -39,46 +35,79 @@ def order_summary(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def seller_monthly(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """KPIs per seller and purchase month. An order counts once for each seller that has items in it."""
+    year, month = F.floor(F.col(MONTH) / 100).alias("year"), (F.col(MONTH) % 100).alias("month")
+    return (
+        lookup(line_totals(lines, "order_id", "seller_key"), orders, "order_id", "inner")
+        .groupBy(month_of_key(PURCHASE_KEY).alias(MONTH), "seller_key")
+        .agg(*_totals())
+        .select(MONTH, year, month, "seller_key", *_kpis(MONTH))
+    )
+
+
 def sales_daily(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """KPIs per purchase day with items. The delivery KPIs cover all orders of the day, with or without items."""
-    is_dated = F.col(PURCHASE_KEY).isNotNull()
+    return daily_kpis(daily_totals(orders, lines))
+
+
+def daily_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The sums and counts behind the daily KPIs, for every day with orders. All of them add up across orders."""
+    orders_with_values = [F.count(total).alias(f"{total}_orders") for total in MONEY_TOTALS]
     return (
         orders.join(line_totals(lines, "order_id"), "order_id", "left")
         .groupBy(PURCHASE_KEY)
-        .agg(*_sales_kpis(), *_delivery_kpis(is_dated), F.when(is_dated, F.count("*")).alias("orders_in_fact_cnt"))
-        .where(F.col("orders_cnt") > 0)
+        .agg(*_totals(), F.count("*").alias("orders_in_fact_cnt"), *orders_with_values)
     )
 
 
-def seller_monthly(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """KPIs per seller and purchase month. An order counts once for each seller that has items in it."""
-    year_month = F.col("year_month")
-    kpis = (
-        lookup(line_totals(lines, "order_id", "seller_key"), orders, "order_id", "inner")
-        .withColumn("year_month", month_of_key(PURCHASE_KEY))
-        .groupBy("year_month", "seller_key")
-        .agg(*_sales_kpis(), *_delivery_kpis(year_month.isNotNull()))
+def revised_daily_totals(totals: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+    """Daily totals less what some orders used to contribute, plus what they do now. Decimals make this exact.
+
+    As in a rebuild, a sum that has lost its last value is null, and a day that has lost its last order is gone.
+    """
+    measures = [name for name in totals.columns if name != PURCHASE_KEY]
+    negated = withdrawn.withColumns({name: -F.col(name) for name in measures})
+    return (
+        union_all([totals, negated, added])
+        .groupBy(PURCHASE_KEY)
+        .agg(*sums(*measures))
+        .where(F.col("orders_in_fact_cnt") > 0)
+        .withColumns({total: F.when(F.col(f"{total}_orders") > 0, F.col(total)) for total in MONEY_TOTALS})
     )
-    year, month = F.floor(year_month / 100).alias("year"), (year_month % 100).alias("month")
-    return kpis.select(year_month, year, month, *kpis.columns[1:])
 
 
-def _sales_kpis() -> list[Column]:
-    orders_with_items = F.count("items_cnt")
+def daily_kpis(totals: DataFrame) -> DataFrame:
+    """The daily KPI table that daily totals stand for."""
+    all_orders = F.when(F.col(PURCHASE_KEY).isNotNull(), F.col("orders_in_fact_cnt")).alias("orders_in_fact_cnt")
+    return totals.where(F.col("orders_cnt") > 0).select(PURCHASE_KEY, *_kpis(PURCHASE_KEY), all_orders)
+
+
+def delivery_counts() -> list[Column]:
+    """Aggregates over order fact rows: how many were delivered, and how many on time."""
     return [
-        orders_with_items.alias("orders_cnt"),
-        *sums(*LINE_TOTALS),
-        ratio(F.sum("gmv_sum"), orders_with_items).alias("avg_order_value"),
-        ratio(F.sum("gmv_sum"), F.sum("items_cnt")).alias("avg_item_value"),
+        F.count_if("is_delivered").alias("delivered_orders_cnt"),
+        F.count_if("is_delivered_on_time").alias("on_time_orders_cnt"),
     ]
 
 
-def _delivery_kpis(is_dated: Column) -> list[Column]:
-    """Punctuality describes a period, so it is null for the orders without a purchase date."""
-    return [F.when(is_dated, measure).alias(name) for name, measure in punctuality().items()]
+def on_time_rate() -> Column:
+    """The ratio of the two `delivery_counts`."""
+    return ratio("on_time_orders_cnt", "delivered_orders_cnt")
 
 
-def punctuality() -> dict[str, Column]:
-    """Aggregates over order fact rows: how many were delivered, how many on time, and their ratio."""
-    delivered, on_time = F.count_if("is_delivered"), F.count_if("is_delivered_on_time")
-    return {"delivered_orders_cnt": delivered, "on_time_orders_cnt": on_time, "on_time_rate": ratio(on_time, delivered)}
+def _totals() -> list[Column]:
+    return [F.count("items_cnt").alias("orders_cnt"), *sums(*LINE_TOTALS), *delivery_counts()]
+
+
+def _kpis(period: str) -> list[Column | str]:
+    """Punctuality describes a period, so it is null for the orders without a purchase date."""
+    is_dated = F.col(period).isNotNull()
+    return [
+        "orders_cnt",
+        *LINE_TOTALS,
+        ratio("gmv_sum", "orders_cnt").alias("avg_order_value"),
+        ratio("gmv_sum", "items_cnt").alias("avg_item_value"),
+        *(F.when(is_dated, F.col(name)).alias(name) for name in ("delivered_orders_cnt", "on_time_orders_cnt")),
+        F.when(is_dated, on_time_rate()).alias("on_time_rate"),
+    ]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from martwright.operators.latest import latest_per_key
-from martwright.sources.catalog import Source
+from martwright.sources.catalog import LINEAGE, Source
 
 # The batch date comes first, so that an old batch that is loaded again never beats a newer one.
 RECENCY = ("load_date", "ingestion_ts", "source_file")
@@ -25,6 +25,11 @@ CURRENT_ORDER_COLUMNS = (
 )
 
 
+def attributes_of(source: Source, staged: DataFrame) -> list[str]:
+    """The columns that describe a business key, as opposed to the key itself and the lineage."""
+    return [name for name in staged.columns if name not in (*source.keys, *LINEAGE)]
+
+
 def version_order(source: Source, staged_columns: Sequence[str], wanted: Sequence[str] | None = None) -> list[str]:
     """The columns that rank the versions of a key: recency, then the values, so that no choice is left to chance.
 

@@ -1,4 +1,4 @@
-"""Dimensions: current rows with surrogate keys, the calendar, and the customer history."""
+"""Dimensions: current rows with surrogate keys, their histories, and the calendar."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.keys import surrogate_key
 from martwright.functions.times import date_key, week_of_year, week_start
-from martwright.models.current import batch_versions
+from martwright.models.current import attributes_of, batch_versions
 from martwright.operators.latest import validity_periods
 from martwright.sources.catalog import CUSTOMERS, PRODUCTS, SELLERS, Source
 
@@ -50,12 +50,12 @@ def calendar(spark: SparkSession, first: date = CALENDAR_START, last: date = CAL
     )
 
 
-def customer_history(staged: DataFrame) -> DataFrame:
-    """The type 2 customer dimension: a new version whenever a batch changes the person or the address."""
-    attributes = ["customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"]
-    versions = batch_versions(CUSTOMERS, staged.where(F.col("customer_id").isNotNull()), attributes)
-    return validity_periods(versions, CUSTOMERS.keys, "load_date", attributes).select(
-        surrogate_key("customer_id", "valid_from").alias("version_key"),
+def dimension_history(source: Source, staged: DataFrame) -> DataFrame:
+    """The type 2 form of a dimension: a new version whenever a batch changes any cleaned attribute of a known id."""
+    attributes = attributes_of(source, staged)
+    versions = batch_versions(source, staged.dropna(subset=source.keys), attributes)
+    return validity_periods(versions, source.keys, "load_date", attributes).select(
+        surrogate_key(*source.keys, "valid_from").alias("version_key"),
         "*",
         F.col("valid_to").isNull().alias("is_current"),
     )

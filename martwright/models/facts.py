@@ -1,13 +1,14 @@
 """The two facts: one row per order, and one row per unit sold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import surrogate_key
-from martwright.functions.times import date_key, days_between, utc_date
+from martwright.functions.times import date_key, days_between, month_of_key, utc_date
 from martwright.operators.joins import lookup
 
-PURCHASE_KEY = "order_purchase_date_key"
+# The day of purchase as YYYYMMDD, and its month as YYYYMM.
+PURCHASE_KEY, MONTH = "order_purchase_date_key", "year_month"
 
 # What each builder reads from the current orders or items.
 PURCHASE_INPUTS = ("order_id", "customer_id", "order_purchase_ts")
@@ -63,14 +64,13 @@ def order_fact(orders: DataFrame) -> DataFrame:
     )
 
 
-def purchases(orders: DataFrame) -> DataFrame:
+def purchases(orders: DataFrame, *carried: Column | str) -> DataFrame:
     """Who bought each current order and on which day: the part of the order fact that its items inherit."""
-    return orders.withColumn("purchased", utc_date("order_purchase_ts")).select(
-        "order_id", surrogate_key("customer_id").alias("customer_key"), date_key("purchased").alias(PURCHASE_KEY)
-    )
+    inherited = surrogate_key("customer_id").alias("customer_key"), date_key("purchased").alias(PURCHASE_KEY)
+    return orders.withColumn("purchased", utc_date("order_purchase_ts")).select("order_id", *inherited, *carried)
 
 
-def order_lines(items: DataFrame, *carried: str) -> DataFrame:
+def order_lines(items: DataFrame, *carried: Column | str) -> DataFrame:
     """Keys and amounts of each current item, whether or not its order has arrived. GMV is price plus freight."""
     return items.select(
         "order_id",
@@ -86,7 +86,11 @@ def order_lines(items: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def item_fact(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def item_fact(order_purchases: DataFrame, lines: DataFrame, *carried: Column | str) -> DataFrame:
     """The order lines whose order has arrived, each with that order's customer and purchase date."""
-    inherited = orders.select("order_id", "customer_key", PURCHASE_KEY)
-    return lookup(lines, inherited, "order_id", "inner").select(*ITEM_FACT_COLUMNS)
+    return lookup(lines, order_purchases, "order_id", "inner").select(*ITEM_FACT_COLUMNS, *carried)
+
+
+def with_month(fact: DataFrame) -> DataFrame:
+    """Add the purchase month, by which tables that are merged into are partitioned."""
+    return fact.withColumn(MONTH, month_of_key(PURCHASE_KEY))

@@ -1,19 +1,19 @@
 """The 19 models, what feeds each of them, and one object that hands them out."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from martwright.models import aggregates, dimensions, facts
 from martwright.models.current import CURRENT_ORDER_COLUMNS, current_rows
+from martwright.models.order_rows import OrderRows
 from martwright.models.staging import stage
 from martwright.operators.joins import lookup
-from martwright.operators.merge import KeySet
+from martwright.operators.sieve import Sieve
 from martwright.session import side_by_side
 from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Source
-from martwright.sources.raw import RawLayer
+from martwright.sources.raw import RawLayer, RawRows
 from martwright.sources.scratch import materialize
 
 MODELLED_SOURCES = (CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS)
@@ -29,6 +29,11 @@ def current_name(source: Source) -> str:
     return f"int_{source.name}_latest"
 
 
+def dimension_name(source: Source) -> str:
+    """The name of a source's dimension."""
+    return f"dim_{source.name}"
+
+
 class Models:
     """The models as lazy DataFrames: `models["fact_orders"]`.
 
@@ -37,7 +42,7 @@ class Models:
     are cheaper to derive than the whole.
     """
 
-    def __init__(self, raw: RawLayer, stored: Mapping[str, DataFrame] | None = None):
+    def __init__(self, raw: RawRows, stored: Mapping[str, DataFrame] | None = None):
         self.raw = raw
         self.spark = raw.spark
         self.stored = dict(stored or {})
@@ -64,6 +69,15 @@ class Models:
             self._derived[name] = MODELS[name].build(self)
         return self._derived[name]
 
+    def narrowed(self, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+        """Some columns of some models. Spark cannot prune the choice of a current row by itself, so this does."""
+
+        def cut(name: str) -> DataFrame:
+            build = None if name in self.stored else MODELS[name].build_columns
+            return (build(self, columns[name]) if build else self[name]).select(*columns[name])
+
+        return {name: cut(name) for name in columns}
+
     def staged(self, source: Source) -> DataFrame:
         """All rows of a source, cleaned."""
         if source not in self._derived:
@@ -78,7 +92,7 @@ class Models:
 
     def dimension(self, source: Source, *attributes: str) -> DataFrame:
         """The surrogate key and some attributes of the customer, product or seller dimension."""
-        rows = self.stored.get(f"dim_{source.name}")
+        rows = self.stored.get(dimension_name(source))
         if rows is None:
             rows = dimensions.dimension(source, self.current(source, *dict.fromkeys([*source.keys, *attributes])))
         return rows.select(dimensions.SURROGATE_KEYS[source], *attributes)
@@ -101,49 +115,69 @@ class Models:
             return self.lines()
         return lookup(self.lines(), self.current(ORDERS, "order_id"), "order_id", "left_semi")
 
-    def purchased_since(self, first_key: int) -> tuple[DataFrame, DataFrame]:
-        """The order fact from a purchase date key on, and lines that cover those orders.
+    def purchased_when(self, is_wanted: Column) -> tuple[DataFrame, DataFrame]:
+        """The order fact rows whose purchase date key meets a condition, and lines that cover those orders.
 
-        Raw history is first narrowed to the orders of which some version is that recent, so that only their rows
-        have to be reduced to the current state.
+        Raw history is first narrowed to the orders of which some version meets it, so that only their rows have to be
+        reduced to the current state.
         """
-        is_recent = F.col(facts.PURCHASE_KEY) >= first_key
         if "fact_order_items" in self.stored:
-            return self["fact_orders"].where(is_recent), self["fact_order_items"].where(is_recent)
-        candidates = KeySet.of(ORDERS.keys, facts.purchases(self.staged(ORDERS)).where(is_recent))
-        orders = current_rows(ORDERS, candidates.matching(self.staged(ORDERS)), facts.ORDER_FACT_INPUTS)
-        items = current_rows(ORDER_ITEMS, candidates.matching(self.staged(ORDER_ITEMS)), facts.LINE_INPUTS)
-        return facts.order_fact(orders).where(is_recent), facts.order_lines(items)
+            return self["fact_orders"].where(is_wanted), self["fact_order_items"].where(is_wanted)
+        candidates = Sieve(ORDERS.keys, facts.purchases(self.staged(ORDERS)).where(is_wanted))
+        narrowed = Models(OrderRows.of(self.raw).passing(candidates))
+        return narrowed["fact_orders"].where(is_wanted), narrowed.lines()
 
 
 @dataclass(frozen=True)
 class Model:
-    """How a model is derived, and the models whose checks must pass before it may be built."""
+    """How a model is derived.
+
+    Attributes:
+        inputs: The models whose checks must pass before this one may be built.
+        build_columns: A cheaper way than `build` to derive only some columns, if there is one.
+    """
 
     build: Callable[[Models], DataFrame]
     inputs: tuple[str, ...] = ()
+    build_columns: Callable[[Models, Sequence[str]], DataFrame] | None = None
+
+
+def _staging(source: Source) -> Model:
+    return Model(lambda m: m.staged(source))
+
+
+def _current(source: Source, *layout: str) -> Model:
+    return Model(lambda m: m.current(source, *layout), (staging_name(source),), lambda m, some: m.current(source, *some))
+
+
+def _dimension(source: Source) -> Model:
+    return Model(
+        lambda m: dimensions.dimension(source, m.current(source)),
+        (current_name(source),),
+        lambda m, some: m.dimension(source, *(name for name in some if name != dimensions.SURROGATE_KEYS[source])),
+    )
 
 
 _FACTS = ("fact_orders", "fact_order_items")
 
 STAGING = {
-    "stg_customers": Model(lambda m: m.staged(CUSTOMERS)),
-    "stg_order_items": Model(lambda m: m.staged(ORDER_ITEMS)),
-    "stg_orders": Model(lambda m: m.staged(ORDERS)),
-    "stg_products": Model(lambda m: m.staged(PRODUCTS)),
-    "stg_sellers": Model(lambda m: m.staged(SELLERS)),
+    "stg_customers": _staging(CUSTOMERS),
+    "stg_order_items": _staging(ORDER_ITEMS),
+    "stg_orders": _staging(ORDERS),
+    "stg_products": _staging(PRODUCTS),
+    "stg_sellers": _staging(SELLERS),
 }
 CURRENT = {
-    "int_customers_latest": Model(lambda m: m.current(CUSTOMERS), ("stg_customers",)),
-    "int_order_items_latest": Model(lambda m: m.current(ORDER_ITEMS), ("stg_order_items",)),
-    "int_orders_latest": Model(lambda m: m.current(ORDERS, *CURRENT_ORDER_COLUMNS), ("stg_orders",)),
-    "int_products_latest": Model(lambda m: m.current(PRODUCTS), ("stg_products",)),
-    "int_sellers_latest": Model(lambda m: m.current(SELLERS), ("stg_sellers",)),
+    "int_customers_latest": _current(CUSTOMERS),
+    "int_order_items_latest": _current(ORDER_ITEMS),
+    "int_orders_latest": _current(ORDERS, *CURRENT_ORDER_COLUMNS),
+    "int_products_latest": _current(PRODUCTS),
+    "int_sellers_latest": _current(SELLERS),
 }
 DIMENSIONS = {
-    "dim_customers": Model(lambda m: dimensions.dimension(CUSTOMERS, m.current(CUSTOMERS)), ("int_customers_latest",)),
-    "dim_products": Model(lambda m: dimensions.dimension(PRODUCTS, m.current(PRODUCTS)), ("int_products_latest",)),
-    "dim_sellers": Model(lambda m: dimensions.dimension(SELLERS, m.current(SELLERS)), ("int_sellers_latest",)),
+    "dim_customers": _dimension(CUSTOMERS),
+    "dim_products": _dimension(PRODUCTS),
+    "dim_sellers": _dimension(SELLERS),
     "dim_date": Model(lambda m: dimensions.calendar(m.spark)),
 }
 FACTS = {

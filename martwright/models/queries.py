@@ -6,10 +6,10 @@ The marts are written to `warehouse_dir`, or to scratch space without one, and r
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.numbers import money_as_double
-from martwright.models.dimensions import customer_history
+from martwright.models.dimensions import dimension_history
 from martwright.models.graph import Models
 from martwright.plans.warehouse import Warehouse
-from martwright.sources.catalog import CUSTOMERS
+from martwright.sources.catalog import CUSTOMERS, PRODUCTS, SELLERS, Source
 from martwright.sources.scratch import scratch_folder
 
 
@@ -105,8 +105,22 @@ def agg_seller_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def dim_customers_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the type 2 customer dimension, with the period in which each version held."""
-    table = Warehouse(spark, warehouse_dir or scratch_folder(spark)).table("dim_customers_history")
-    table.replace(customer_history(Models.from_raw(spark, data_dir).staged(CUSTOMERS)))
+    return _written_history(spark, data_dir, warehouse_dir, CUSTOMERS)
+
+
+def dim_sellers_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the type 2 seller dimension, which tells from where a seller shipped at any time."""
+    return _written_history(spark, data_dir, warehouse_dir, SELLERS)
+
+
+def dim_products_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the type 2 product dimension, which tells a product's category, size and listing at any time."""
+    return _written_history(spark, data_dir, warehouse_dir, PRODUCTS)
+
+
+def _written_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None, source: Source) -> DataFrame:
+    table = Warehouse(spark, warehouse_dir or scratch_folder(spark)).table(f"dim_{source.name}_history")
+    table.replace(dimension_history(source, Models.from_raw(spark, data_dir).staged(source)))
     return table.read()
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.numbers import or_zero
+from martwright.functions.numbers import or_zero, sums
 from martwright.operators.joins import lookup
 from martwright.sources.scratch import materialize
 
@@ -83,12 +83,17 @@ class Baskets:
         )
 
     def with_neighbour_counts(self) -> DataFrame:
-        """`items` with `neighbours_cnt`: the distinct other items that each shares a basket with."""
-        met_away = _basket_mates(self._away_from_home(), self.members).where(F.col("home") != F.col("mate_home"))
-        at_home = self.members.select(F.col("basket").alias("home"), F.col("item").alias("mate"))
-        only_away = lookup(met_away.select("item", "home", "mate").distinct(), at_home, ["home", "mate"], "left_anti")
-        counted = self.items.join(only_away.groupBy("item").count(), "item", "left")
-        return counted.withColumn("neighbours_cnt", F.col("home_size") - 1 + or_zero("count")).drop("count")
+        """`items` with `neighbours_cnt`: the distinct other items that each shares a basket with.
+
+        An item meets everything in its home, and the residents of each basket that it visits; both are plain counts.
+        Pairs are needed only for visitors from different homes, so copies of a large basket are not expanded either.
+        """
+        away = self._away_from_home()
+        residents = self.items.groupBy(F.col("home").alias("basket")).agg(F.count("*").alias("met"))
+        hosts = lookup(away, residents, "basket", "inner").select("item", "met")
+        visitors = self._met_only_away().select(F.explode(F.array("item", "mate")).alias("item"), F.lit(1).alias("met"))
+        counted = self.items.join(hosts.unionByName(visitors).groupBy("item").agg(*sums("met")), "item", "left")
+        return counted.withColumn("neighbours_cnt", F.col("home_size") - 1 + or_zero("met")).drop("met")
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """The `score` of each `item` in the network whose edge weights are the numbers of shared baskets.
@@ -111,6 +116,15 @@ class Baskets:
     def _away_from_home(self) -> DataFrame:
         return self.members.where(F.col("basket") != F.col("home"))
 
+    def _met_only_away(self) -> DataFrame:
+        """Each pair that shares a basket although neither `item` nor `mate` is in the other's home."""
+        away = self._away_from_home()
+        top_homes = away.groupBy("basket").agg(F.max("home").alias("top_home"))
+        from_lesser_homes = lookup(away, top_homes, "basket", "inner").where(F.col("home") < F.col("top_home"))
+        pairs = _basket_mates(from_lesser_homes, away).where(F.col("home") < F.col("mate_home"))
+        guests = away.select(F.col("basket").alias("home"), F.col("item").alias("mate"))
+        return lookup(pairs.select("item", "home", "mate").distinct(), guests, ["home", "mate"], "left_anti")
+
 
 def _basket_mates(members: DataFrame, mates: DataFrame) -> DataFrame:
     """Match each of `members` with the `mates` in its basket, tile by tile."""

@@ -6,75 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup, union_all
+from martwright.operators.sieve import Sieve
 from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.table import Partition, Table
 
-# Keys are broadcast up to this size in memory, counting this much overhead for each.
-BROADCAST_BYTES, _BYTES_PER_KEY = 128 * 2**20, 96
-
-
-class KeySet:
-    """The distinct keys of some changed rows, for parting stored rows into those they touch and the rest.
-
-    Null counts as a key value. The keys are measured: if they are small they are broadcast, so that the stored rows
-    stay where they are; if not, both sides are shuffled.
-    """
-
-    def __init__(self, keys: DataFrame):
-        size = keys.agg(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_KEY)).first()[0]
-        self.is_broadcast = (size or 0) <= BROADCAST_BYTES
-        self._keys = F.broadcast(keys) if self.is_broadcast else keys
-
-    @classmethod
-    def of(cls, columns: Sequence[str], *frames: DataFrame) -> "KeySet":
-        """The keys that occur in any of the frames."""
-        return cls(materialize(union_all(frame.select(*columns) for frame in frames).distinct()))
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys."""
-        return lookup(rows, self._keys, self._keys.columns, "left_semi", match_nulls=True)
-
-    def others(self, rows: DataFrame) -> DataFrame:
-        """The rows that have none of the keys."""
-        return lookup(rows, self._keys, self._keys.columns, "left_anti", match_nulls=True)
-
-
-def partitions_in(column: str, *frames: DataFrame) -> list[Partition]:
-    """The values that the frames have in a partition column. These are days or months, so the list is short."""
-    return [row[0] for row in union_all(frame.select(column) for frame in frames).distinct().collect()]
-
-
-def replace_keys(
-    table: Table, keys: KeySet, rows: DataFrame, partitions: list[Partition] | None, properties: dict | None = None
-) -> None:
-    """Replace the stored rows of `keys` by `rows`. `partitions` must cover both; None means the whole table."""
-    untouched = keys.others(table.read(partitions))
-    if keys.is_broadcast:
-        table.replace_partitions(table.clustered(rows).unionByName(untouched), partitions, properties, as_they_lie=True)
-    else:
-        table.replace_partitions(rows.unionByName(untouched), partitions, properties)
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def merge_into(
     table: Table,
     updates: DataFrame,
     keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame] | None = None,
+    combine: Combine | None = None,
     properties: dict | None = None,
 ) -> None:
     """Merge `updates`, one row per key, into a table, creating it if absent. Nothing is deleted.
 
-    An update replaces the stored row of its key, unless `combine` is given to reduce the two to one. Of a partitioned
-    table only the key columns are scanned whole; just the partitions that a key leaves or enters are rewritten.
+    An update replaces the stored row of its key, unless `combine` is given to reduce rows to one per key. Of a
+    partitioned table only the key columns are scanned whole. Just the partitions that a key leaves or enters are
+    rewritten, and their untouched rows are copied without a shuffle.
     """
     if not table.exists():
         table.replace(updates, properties)
         return
     with scratch_scope(table.spark):
         updates = materialize(updates)
-        touched, partitions = KeySet(updates.select(*keys)), None
-        if table.partition_by is not None:
-            partitions = partitions_in(table.partition_by, touched.matching(table.read()), updates)
-        if combine is not None:
-            updates = combine(updates.unionByName(touched.matching(table.read(partitions)))).select(*updates.columns)
-        replace_keys(table, touched, updates, partitions, properties)
+        if table.partition_by is None:
+            table.replace_partitions(_merged(table.read(), updates, keys, combine), None, properties)
+            return
+        touched = Sieve(keys, updates)
+        partitions = partitions_in(table.partition_by, touched.matching(table.read()), updates)
+        stored = table.read(partitions)
+        changed = table.clustered(_merged(touched.passing(stored), updates, keys, combine))
+        rows = changed.unionByName(touched.failing(stored))
+        table.replace_partitions(rows, partitions, properties, is_clustered=True)
+
+
+def partitions_in(column: str, *frames: DataFrame) -> list[Partition]:
+    """The values that the frames have in a partition column. These are days or months, so the list is short."""
+    return [row[0] for row in union_all(frame.select(column) for frame in frames).distinct().collect()]
+
+
+def _merged(stored: DataFrame, updates: DataFrame, keys: Sequence[str], combine: Combine | None) -> DataFrame:
+    if combine is not None:
+        return combine(updates.unionByName(stored)).select(*updates.columns)
+    return updates.unionByName(lookup(stored, updates.select(*keys), keys, "left_anti", match_nulls=True))

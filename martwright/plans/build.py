@@ -10,9 +10,8 @@ from pyspark.sql import Row, SparkSession
 from martwright.gate import ERROR, PASS, WARN
 from martwright.models.graph import LAYERS, MARTS, MODELS, Models
 from martwright.plans.warehouse import Warehouse
-from martwright.quality.checks import run_checks
 from martwright.quality.freshness import check_freshness
-from martwright.quality.suite import SUITE
+from martwright.quality.suite import SUITE, check_models
 from martwright.sources.raw import RawLayer
 
 log = logging.getLogger(__name__)
@@ -59,8 +58,8 @@ def _check_layer(models: Models, names: list[str], build: Build) -> None:
     """Run the checks of newly built models in one job, except those that involve a skipped model."""
     build.statuses.update(dict.fromkeys(names, PASS))
     built = {name for name, status in build.statuses.items() if status != SKIPPED}
-    checks = [check for check in SUITE if check.model in names and check.models <= built]
-    results = run_checks(checks, models).report.collect() if checks else []
+    checks = [check for check in SUITE if check.model in names and all(model in built for model, _ in check.reads)]
+    results = check_models(checks, models).report.collect() if checks else []
     for result in (result for result in results if result.status != PASS):
         log.info("%s: %s on %s.%s", result.status, result.check_type, result.model, result.column_name)
         build.findings.append(result)

@@ -1,9 +1,12 @@
-"""Keeping the daily KPI table up to date with a short look-back."""
+"""Two ways to keep the daily KPIs up to date: a short look-back, and exact revision however late a row comes."""
 
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import date_key, date_of_key
-from martwright.models.aggregates import sales_daily
+from martwright.models.aggregates import daily_kpis, daily_totals, revised_daily_totals, sales_daily
 from martwright.models.descriptions import described
 from martwright.models.facts import PURCHASE_KEY
 from martwright.models.graph import Models
@@ -25,13 +28,48 @@ def merge_sales_daily(
     if cutoff is None:
         table.replace(described(models["agg_sales_daily"]), properties)
     else:
-        recent_days = described(sales_daily(*models.purchased_since(cutoff)))
-        merge_into(table, recent_days, [PURCHASE_KEY], properties=properties)
+        recent_days = sales_daily(*models.purchased_when(F.col(PURCHASE_KEY) >= cutoff))
+        merge_into(table, described(recent_days), [PURCHASE_KEY], properties=properties)
 
 
 def lookback_cutoff(table: Table, lookback_days: int) -> int | None:
     """The first date key to recompute, or None if the table gives nothing to start from."""
     if not table.exists():
         return None
-    newest = table.read().agg(F.max(PURCHASE_KEY).alias(PURCHASE_KEY))
-    return newest.select(date_key(F.date_sub(date_of_key(PURCHASE_KEY), lookback_days))).first()[0]
+    newest = table.read().orderBy(F.desc(PURCHASE_KEY))
+    cutoff = newest.select(date_key(F.date_sub(date_of_key(PURCHASE_KEY), lookback_days))).first()
+    return cutoff[0] if cutoff else None
+
+
+@dataclass(frozen=True)
+class RevisedSalesDaily:
+    """Daily KPIs that stay equal to a rebuild, at the cost of aggregating only the orders that change.
+
+    Beside the KPIs lie the additive totals that they are derived from. Both tables have one row per day.
+    """
+
+    spark: SparkSession
+    path: str
+
+    @property
+    def kpis(self) -> Table:
+        return Table(self.spark, self.path)
+
+    @property
+    def totals(self) -> Table:
+        return Table(self.spark, f"{self.path}/totals")
+
+    def revise(self, before: Models | None, after: Models, properties: dict) -> None:
+        """Swap what some orders contributed `before` for what they contribute `after`. None starts the totals anew."""
+        totals = _totals_of(after)
+        if before is not None:
+            totals = revised_daily_totals(self.totals.read(), _totals_of(before), totals)
+        self.totals.replace(totals, properties)
+
+    def publish(self) -> None:
+        """Derive the KPI table from the totals. Unlike a revision, this may be repeated."""
+        self.kpis.replace(described(daily_kpis(self.totals.read())))
+
+
+def _totals_of(models: Models) -> DataFrame:
+    return daily_totals(models["fact_orders"], models.lines())

@@ -1,98 +1,158 @@
-"""Keeping marts equal to a full rebuild while reading only the batches that are new to them."""
+"""Keeping marts equal to a full rebuild while recomputing only what new batches affect.
 
+Each table records the last batch that it has processed in the same commit as its rows. So a first run loads
+everything, a stopped run changes nothing, and a repeated run does nothing.
+"""
+
+from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import month_key, month_of_key
+from martwright.models import facts
 from martwright.models.aggregates import seller_monthly
 from martwright.models.current import current_rows, version_order
-from martwright.models.dimensions import dimension
-from martwright.models.facts import PURCHASE_KEY, order_fact, order_lines
+from martwright.models.dimensions import SURROGATE_KEYS, dimension
+from martwright.models.facts import MONTH, PURCHASE_KEY, with_month
 from martwright.models.graph import Models
-from martwright.models.staging import stage_customers
+from martwright.models.order_rows import OrderRows
+from martwright.models.staging import stage
 from martwright.operators.latest import latest_per_key
-from martwright.operators.merge import KeySet, merge_into, replace_keys
-from martwright.plans.order_book import MONTH, OrderBook, as_item_fact
-from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS
-from martwright.sources.progress import Step
+from martwright.operators.merge import merge_into, partitions_in
+from martwright.operators.sieve import Sieve
+from martwright.plans.daily_sales import RevisedSalesDaily
+from martwright.sources.catalog import ORDER_ITEMS, ORDERS, Source
 from martwright.sources.raw import RawLayer
-from martwright.sources.scratch import materialize
-from martwright.sources.table import Table
+from martwright.sources.table import Partition, Table
 
 # The table property that holds the last load date a table has processed.
 PROCESSED_THROUGH = "processed_through"
 
 
+@dataclass(frozen=True)
+class _Run:
+    """The batches that are new to a table: those after `processed`, which is None at first, up to `day`."""
+
+    raw: RawLayer
+    table: Table
+    day: date
+
+    @cached_property
+    def processed(self) -> date | None:
+        recorded = self.table.properties().get(PROCESSED_THROUGH)
+        return date.fromisoformat(recorded) if recorded else None
+
+    @property
+    def is_due(self) -> bool:
+        return self.processed is None or self.processed < self.day
+
+    @property
+    def progress(self) -> dict:
+        return {PROCESSED_THROUGH: self.day.isoformat()}
+
+    @cached_property
+    def new(self) -> RawLayer:
+        return self.raw.newer_than(self.processed).as_of(self.day)
+
+    @cached_property
+    def touched(self) -> Sieve:
+        """The orders that have a new row or a new item row."""
+        return OrderRows.of(self.new).mentioned()
+
+    def touched_as_of(self, day: date) -> Models:
+        """Models that cover the touched orders. The rest of the history is scanned, but not parsed or shuffled."""
+        history = OrderRows.of(self.raw.as_of(day))
+        return Models(history.passing(self.touched) if self.processed else history)
+
+    def merge(self, rows: DataFrame, source: Source) -> None:
+        """Store recomputed rows by the key of a source, with `merged_on` and the month that they are partitioned by."""
+        stamped = with_month(rows.withColumn("merged_on", F.lit(self.day)))
+        if self.processed:
+            merge_into(self.table, stamped, source.keys, properties=self.progress)
+        else:
+            self.table.replace(stamped, self.progress)
+
+
 def update_order_fact(raw: RawLayer, path: str, run_date: date) -> Table:
     """Merge the orders that the unprocessed batches up to `run_date` mention into the order fact at `path`.
 
-    A newer batch always outranks what is stored, so the new rows alone decide the current state of their orders.
+    A newer batch always outranks what is stored, so older batches are not read at all.
     """
-    table, step = Table(raw.spark, path, MONTH), Step(PROCESSED_THROUGH, run_date.isoformat())
-    if not step.is_applied_to(table):
-        recomputed = Models(_unprocessed(raw, table, run_date))["fact_orders"]
-        merge_into(table, _stamped(recomputed, run_date), ORDERS.keys, properties=step.properties)
-    return table
+    run = _Run(raw, Table(raw.spark, path, MONTH), run_date)
+    if run.is_due:
+        run.merge(Models(run.new)["fact_orders"], ORDERS)
+    return run.table
 
 
 def update_item_fact(raw: RawLayer, path: str, run_date: date) -> Table:
     """Merge the items that have a new row, or whose order has one, into the item fact at `path`."""
-    table, step = Table(raw.spark, path, MONTH), Step(PROCESSED_THROUGH, run_date.isoformat())
-    if step.is_applied_to(table):
-        return table
-    new = _unprocessed(raw, table, run_date)
-    revision = OrderBook(table).revise(new.read(ORDERS), new.read(ORDER_ITEMS))
-    properties = revision.properties | step.properties
-    if new.after is None:
-        table.replace_partitions(_stamped(as_item_fact(revision.items), run_date), None, properties, as_they_lie=True)
-        return table
-
-    is_new, new_orders = F.col("load_date") > new.after, KeySet.of(ORDERS.keys, new.read(ORDERS))
-    affected = revision.items.where(is_new).unionByName(new_orders.matching(revision.items.where(~is_new)))
-    rows = materialize(_stamped(as_item_fact(affected), run_date))
-    replace_keys(table, KeySet(rows.select(*ORDER_ITEMS.keys)), rows, revision.months, properties)
-    return table
+    run = _Run(raw, Table(raw.spark, path, MONTH), run_date)
+    if run.is_due:
+        models, order_loaded = run.touched_as_of(run_date), F.col("load_date").alias("order_loaded")
+        orders = facts.purchases(models.current(ORDERS, *facts.PURCHASE_INPUTS, "load_date"), order_loaded)
+        lines = facts.order_lines(models.current(ORDER_ITEMS, *facts.LINE_INPUTS, "load_date"), "load_date")
+        is_new = F.greatest("load_date", "order_loaded") > run.processed if run.processed else F.lit(True)
+        run.merge(facts.item_fact(orders, lines, is_new.alias("is_new")).where("is_new").drop("is_new"), ORDER_ITEMS)
+    return run.table
+
+
+def update_order_summary(raw: RawLayer, path: str, run_date: date) -> Table:
+    """Merge the orders that have a new row, or a new item row, into the order summary at `path`."""
+    run = _Run(raw, Table(raw.spark, path, MONTH), run_date)
+    if run.is_due:
+        summaries = run.touched_as_of(run_date)["agg_orders"]
+        run.merge(run.touched.matching(summaries) if run.processed else summaries, ORDERS)
+    return run.table
+
+
+def update_sales_daily(raw: RawLayer, path: str, run_date: date) -> Table:
+    """Revise every day of the daily KPIs at `path` that the unprocessed batches affect, however long ago it was."""
+    sales = RevisedSalesDaily(raw.spark, path)
+    run = _Run(raw, sales.totals, run_date)
+    if run.is_due:
+        before = run.touched_as_of(run.processed) if run.processed else None
+        sales.revise(before, run.touched_as_of(run_date), run.progress)
+    sales.publish()
+    return sales.kpis
 
 
 def update_seller_monthly(raw: RawLayer, path: str, run_date: date) -> Table:
-    """Rebuild those month partitions of the seller KPIs at `path` that the unprocessed batches affect."""
-    table, step = Table(raw.spark, path, MONTH), Step(PROCESSED_THROUGH, run_date.isoformat())
-    if not step.is_applied_to(table):
-        new = _unprocessed(raw, table, run_date)
-        revision = OrderBook(table).revise(new.read(ORDERS), new.read(ORDER_ITEMS))
-        kpis = seller_monthly(order_fact(revision.orders), order_lines(revision.items))
-        table.replace_partitions(kpis, revision.months, revision.properties | step.properties)
-    return table
+    """Rebuild those month partitions of the seller KPIs at `path` that a touched order was or now is in."""
+    run, models = _Run(raw, Table(raw.spark, path, MONTH), run_date), Models(raw.as_of(run_date))
+    if run.processed is None:
+        run.table.replace(models["agg_seller_monthly"], run.progress)
+    elif run.is_due:
+        as_stored = run.touched.matching(run.touched_as_of(run.processed).purchases())
+        months = partitions_in(MONTH, with_month(as_stored), with_month(Models(run.new).purchases()))
+        run.table.replace_partitions(seller_monthly(*models.purchased_when(_in_months(months))), months, run.progress)
+    return run.table
 
 
-def upsert_customers(raw_customers: DataFrame, path: str, run_no: int) -> Table:
-    """Merge newly ingested raw rows, from batches of any age, into the customer dimension at `path`.
+def upsert_dimension(source: Source, raw_rows: DataFrame, path: str, run_no: int) -> Table:
+    """Merge newly ingested customers, products or sellers, from batches of any age, into the dimension at `path`.
 
     A stored row gives way only to one that ranks higher, so the late reload of an old batch overwrites nothing newer.
     `first_run` is the run that inserted a key and `last_run` the one that brought its row. The table is partitioned
     by the month of the row's batch, where most changes fall into the newest partitions.
     """
-    table = Table(raw_customers.sparkSession, path, "load_month")
-    staged, run = stage_customers(raw_customers), F.lit(run_no).cast("long")
-    arrivals = dimension(CUSTOMERS, current_rows(CUSTOMERS, staged)).withColumns(
+    table, key = Table(raw_rows.sparkSession, path, "load_month"), [SURROGATE_KEYS[source]]
+    staged, run = stage(source, raw_rows), F.lit(run_no).cast("long")
+    arrivals = dimension(source, current_rows(source, staged)).withColumns(
         {"first_run": run, "last_run": run, "load_month": month_key("load_date")}
     )
-    ranking = [*version_order(CUSTOMERS, staged.columns), "seniority", "last_run", "load_month", "customer_id"]
+    ranking = [*version_order(source, staged.columns), "seniority", "last_run", "load_month", *source.keys]
 
     def keep_higher_ranked(versions: DataFrame) -> DataFrame:
         ties_to_stored = versions.withColumn("seniority", -F.col("last_run"))
-        return latest_per_key(ties_to_stored, ["customer_key"], ranking, F.min("first_run").alias("first_run"))
+        return latest_per_key(ties_to_stored, key, ranking, F.min("first_run").alias("first_run"))
 
-    merge_into(table, arrivals, ["customer_key"], keep_higher_ranked)
+    merge_into(table, arrivals, key, keep_higher_ranked)
     return table
 
 
-def _unprocessed(raw: RawLayer, table: Table, run_date: date) -> RawLayer:
-    processed = table.properties().get(PROCESSED_THROUGH)
-    return raw.newer_than(processed and date.fromisoformat(processed)).as_of(run_date)
-
-
-def _stamped(fact: DataFrame, run_date: date) -> DataFrame:
-    return fact.withColumns({"merged_on": F.lit(run_date), MONTH: month_of_key(PURCHASE_KEY)})
+def _in_months(months: list[Partition]) -> Column:
+    is_listed = month_of_key(PURCHASE_KEY).isin([month for month in months if month is not None])
+    return F.when(F.col(PURCHASE_KEY).isNull(), None in months).otherwise(is_listed)

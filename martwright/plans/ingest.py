@@ -133,6 +133,6 @@ def _load_until_first_failure(day: date, delivery: Delivery) -> BatchLoad:
 
 def _store(delivery: Delivery, raw: RawLayer, days: Mapping[Source, list[date]]) -> None:
     def replace_batches(source: Source) -> None:
-        raw.writable_table(source).replace_partitions(delivery.rows(source, days[source]), days[source])
+        raw.replace_batches(source, delivery.rows(source, days[source]), days[source])
 
     side_by_side(raw.spark, replace_batches, days)

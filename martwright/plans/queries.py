@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import money_as_double
+from martwright.models.facts import MONTH
 from martwright.models.graph import MARTS, Models
 from martwright.operators.joins import union_all
 from martwright.plans import incremental
 from martwright.plans.build import build_warehouse, refresh_warehouse
 from martwright.plans.daily_sales import merge_sales_daily
-from martwright.plans.order_book import MONTH
 from martwright.plans.warehouse import Warehouse, control_totals
 from martwright.session import literal_frame
 from martwright.sources.catalog import CUSTOMERS
@@ -84,6 +84,20 @@ def fact_order_items_incremental(
     return _caught_up(incremental.update_item_fact, RawLayer(spark, data_dir), output_dir, run_dates).drop(MONTH)
 
 
+def agg_orders_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dates: Sequence[date] = CATCH_UP_RUNS
+) -> DataFrame:
+    """The order summary after merging new batches run by run, with the run that last recomputed each order."""
+    return _caught_up(incremental.update_order_summary, RawLayer(spark, data_dir), output_dir, run_dates).drop(MONTH)
+
+
+def agg_sales_daily_revised(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dates: Sequence[date] = CATCH_UP_RUNS
+) -> DataFrame:
+    """The daily KPIs after revising, run by run, every day that new batches affect. No look-back leaves any stale."""
+    return _caught_up(incremental.update_sales_daily, RawLayer(spark, data_dir), output_dir, run_dates)
+
+
 def agg_seller_monthly_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dates: Sequence[date] = CATCH_UP_RUNS
 ) -> DataFrame:
@@ -98,7 +112,8 @@ def dim_customers_upsert(
     customers, path = RawLayer(spark, data_dir).read(CUSTOMERS), output_dir or scratch_folder(spark)
     for run_no, (start, end) in enumerate(pairwise([None, *cuts, None]), start=1):
         arrivals = customers.where(F.col("ingestion_ts") >= start) if start else customers
-        incremental.upsert_customers(arrivals.where(F.col("ingestion_ts") < end) if end else arrivals, path, run_no)
+        arrivals = arrivals.where(F.col("ingestion_ts") < end) if end else arrivals
+        incremental.upsert_dimension(CUSTOMERS, arrivals, path, run_no)
     return Table(spark, path).read().drop("load_month")
 
 

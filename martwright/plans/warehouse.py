@@ -46,6 +46,20 @@ class Warehouse:
 
         return models.with_stored(side_by_side(self.spark, write, marts))
 
+    def register(self, database: str) -> None:
+        """Point one described view per mart, in a database of the catalog, at the mart's present files.
+
+        This is how SQL and BI tools read the warehouse. They keep seeing the same build until the next call.
+        """
+        for mart, rows in self.written().items():
+            table = self.table(mart)
+            columns = [f"{field.name} COMMENT {_sql_text(field.metadata.get('comment'))}" for field in rows.schema]
+            (folder,) = table.folders()
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {database}.{mart} ({', '.join(columns)})"
+                f" COMMENT {_sql_text(table.properties().get('description'))} AS SELECT * FROM parquet.`{folder}`"
+            )
+
 
 def open_models(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> Models:
     """The models over a raw folder. The marts that a warehouse holds are read from there instead of being derived."""
@@ -70,3 +84,8 @@ def control_totals(mart: str, rows: DataFrame) -> DataFrame:
         total("item_gmv", "order_gmv", "gmv_sum").cast("double").alias("gmv_sum"),
         total("is_delivered", "delivered_orders_cnt").cast("long").alias("delivered_cnt"),
     )
+
+
+def _sql_text(text: str | None) -> str:
+    escaped = (text or "").replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.times import days_between, utc_date
-from martwright.models.current import batch_versions, version_order
+from martwright.models.current import attributes_of, batch_versions, version_order
 from martwright.models.graph import MODELLED_SOURCES, Models, staging_name
 from martwright.operators.joins import lookup, union_all
 from martwright.operators.latest import latest_per_key, with_change_flags
-from martwright.sources.catalog import LINEAGE, ORDER_ITEMS, ORDERS, SOURCES, Source
+from martwright.sources.catalog import ORDER_ITEMS, ORDERS, SOURCES, Source
 from martwright.sources.raw import RawLayer
 
 
@@ -66,7 +66,7 @@ def batch_changes(models: Models) -> DataFrame:
 
     def counts(source: Source) -> DataFrame:
         staged = models.staged(source)
-        attributes = [name for name in staged.columns if name not in (*source.keys, *LINEAGE)]
+        attributes = attributes_of(source, staged)
         versions = with_change_flags(batch_versions(source, staged, attributes), source.keys, "load_date", attributes)
         return versions.groupBy(F.lit(staging_name(source)).alias("model"), "load_date").agg(
             F.count_if("is_first").alias("new_cnt"),

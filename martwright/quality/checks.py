@@ -7,7 +7,7 @@ each task before the shuffle, a hot key costs nothing.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
 from decimal import Decimal
 from functools import cache
@@ -52,18 +52,21 @@ class Check:
 
     @property
     def subject(self) -> Subject:
+        """The rows to look at."""
         return Subject(self.model)
 
     @property
-    def models(self) -> set[str]:
-        """Every model that has to exist for the check to run."""
-        return {self.model}
+    def reads(self) -> list[tuple[str, str]]:
+        """Every (model, column) that has to exist for the check to run."""
+        return [(self.model, column) for column in self.column.split(",")]
 
     @property
     def grouped_by(self) -> list[str]:
+        """The columns by which suspect rows are counted."""
         return []
 
     def is_suspect(self) -> Column:
+        """Whether a row may contribute to a failure."""
         raise NotImplementedError
 
     @staticmethod
@@ -154,8 +157,8 @@ class References(_ValueCheck):
     parent_column: str
 
     @property
-    def models(self) -> set[str]:
-        return {self.model, self.parent}
+    def reads(self) -> list[tuple[str, str]]:
+        return [(self.model, self.column), (self.parent, self.parent_column)]
 
     @staticmethod
     def failures(suspects: Column, parents: Column) -> Column:
@@ -181,8 +184,9 @@ class Reconciles(Check):
         return Subject(self.model, self.detail, self.key)
 
     @property
-    def models(self) -> set[str]:
-        return {self.model, self.detail}
+    def reads(self) -> list[tuple[str, str]]:
+        keys = [(self.model, self.key), (self.detail, self.key)]
+        return [*keys, (self.model, self.column), (self.detail, self.detail_column)]
 
     def detail_sum(self) -> Column:
         return F.col(f"sum({self.detail_column})")
@@ -194,6 +198,14 @@ class Reconciles(Check):
         return F.abs(self.difference()) > F.lit(self.tolerance)
 
 
+def columns_read(checks: Iterable[Check]) -> dict[str, list[str]]:
+    """The columns that the checks need of each model."""
+    columns = defaultdict(list)
+    for model, column in dict.fromkeys(read for check in checks for read in check.reads):
+        columns[model].append(column)
+    return columns
+
+
 def run_checks(checks: Sequence[Check], frames: Frames) -> Gate:
     """Run all the checks, failing or not, and report one row for each with its `failures` and `status`."""
     evidence = _evidence(checks, frames)

@@ -31,7 +31,7 @@ def data_dictionary(warehouse: Warehouse) -> DataFrame:
 
 
 def _checks_on(mart: str, column: str) -> str:
-    return ",".join(sorted(check.kind for check in SUITE if check.model == mart and column in check.column.split(",")))
+    return ",".join(sorted(check.kind for check in SUITE if check.model == mart and (mart, column) in check.reads))
 
 
 def _null_counts(mart: str, rows: DataFrame) -> DataFrame:

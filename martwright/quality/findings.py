@@ -5,26 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.models.current import attributes_of
 from martwright.models.graph import MODELLED_SOURCES, Models, current_name, staging_name
 from martwright.operators.joins import lookup, union_all
-from martwright.quality.checks import AcceptedRange, AcceptedValues, Check, Frames, NotNull, References
-from martwright.sources.catalog import CUSTOMERS, LINEAGE, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Source
+from martwright.operators.sieve import Sieve
+from martwright.quality.checks import AcceptedRange, AcceptedValues, Check, NotNull, References, columns_read
+from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Source
 
 # Which source refers to which, by the parent's key column.
 _PARENTS = {ORDER_ITEMS: (ORDERS, PRODUCTS, SELLERS), ORDERS: (CUSTOMERS,)}
 
 
 def duplicate_keys(models: Models) -> DataFrame:
-    """Business keys that a batch holds more than once. `variant_cnt` is 1 for plain repeats, more for conflicts."""
+    """Business keys that a batch holds more than once. `variant_cnt` is 1 for plain repeats, more for conflicts.
+
+    A first pass shuffles only a hash of each key. Whole rows are compared just where that hash repeats.
+    """
 
     def duplicates(source: Source) -> DataFrame:
-        staged = models.staged(source)
-        content = [name for name in staged.columns if name not in LINEAGE]
+        staged, key = models.staged(source), [*source.keys, "load_date"]
+        hashed = staged.withColumn("key_hash", F.xxhash64(*key))
+        repeated = Sieve(["key_hash"], hashed.groupBy("key_hash").count().where(F.col("count") > 1))
         item_id = F.col("order_item_id") if source is ORDER_ITEMS else F.lit(None).cast("long")
         return (
-            staged.groupBy(*content, "load_date")
+            repeated.passing(hashed)
+            .groupBy(*key, *attributes_of(source, staged))
             .count()
-            .groupBy(*source.keys, "load_date")
+            .groupBy(*key)
             .agg(F.sum("count").alias("row_cnt"), F.count("*").alias("variant_cnt"))
             .where(F.col("row_cnt") > 1)
             .select(
@@ -66,8 +73,10 @@ def orphan_keys(models: Models) -> DataFrame:
     return referred.join(known, ["missing_id", "column_name"], "left_anti").select(*referred.columns)
 
 
-def rejected_values(checks: Sequence[Check], frames: Frames) -> DataFrame:
+def rejected_values(checks: Sequence[Check], models: Models) -> DataFrame:
     """Each value that one of the accepted-values checks rejects, with the number of rows that hold it."""
+    checks = [check for check in checks if isinstance(check, AcceptedValues)]
+    frames = models.narrowed(columns_read(checks))
     rejected = union_all(
         frames[check.model]
         .where(check.is_suspect())
@@ -78,15 +87,15 @@ def rejected_values(checks: Sequence[Check], frames: Frames) -> DataFrame:
             F.lit(check.severity).alias("severity"),
         )
         for check in checks
-        if isinstance(check, AcceptedValues)
     )
     return rejected.groupBy(*rejected.columns).agg(F.count("*").alias("row_cnt"))
 
 
-def failing_rows(model: str, checks: Sequence[Check], frames: Frames) -> DataFrame:
+def failing_rows(model: str, checks: Sequence[Check], models: Models) -> DataFrame:
     """The rows of a model that fail a check on their own, with all their `failed_checks` and the `failed_cnt`."""
-    rows, labels = frames[model], []
-    for number, check in enumerate(check for check in checks if check.model == model):
+    checks = [check for check in checks if check.model == model]
+    rows, frames, labels = models[model], models.narrowed(columns_read(checks)), []
+    for number, check in enumerate(checks):
         fails = check.is_suspect()
         if isinstance(check, References):
             keys = frames[check.parent].select(F.col(check.parent_column).alias(check.column)).distinct()
@@ -98,7 +107,7 @@ def failing_rows(model: str, checks: Sequence[Check], frames: Frames) -> DataFra
 
     in_order = [F.when(fails, label) for label, fails in sorted(labels, key=lambda labelled: labelled[0])]
     return (
-        rows.select(*frames[model].columns, F.concat_ws(",", *in_order).alias("failed_checks"))
+        rows.select(*models[model].columns, F.concat_ws(",", *in_order).alias("failed_checks"))
         .where(F.col("failed_checks") != "")
         .withColumn("failed_cnt", F.size(F.split("failed_checks", ",")).cast("long"))
     )

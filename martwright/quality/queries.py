@@ -14,10 +14,9 @@ from martwright.plans.build import refresh_warehouse
 from martwright.plans.queries import DAILY_RUNS, replay_daily_merges
 from martwright.plans.warehouse import Warehouse, open_models
 from martwright.quality import audit, findings, profile, reconcile
-from martwright.quality.checks import run_checks
 from martwright.quality.dictionary import data_dictionary
 from martwright.quality.freshness import check_freshness
-from martwright.quality.suite import SUITE, declared_checks, run_suite
+from martwright.quality.suite import SUITE, check_models, declared_checks, run_suite
 from martwright.sources.catalog import ORDER_ITEMS, PAYMENTS
 from martwright.sources.raw import RawLayer
 from martwright.sources.scratch import scratch_folder
@@ -38,27 +37,27 @@ def dq_suite_report(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 def dq_staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of the staging layer's checks, over all batches."""
-    return run_checks(declared_checks(STAGING), Models.from_raw(spark, data_dir)).report
+    return check_models(declared_checks(STAGING), Models.from_raw(spark, data_dir)).report
 
 
 def dq_current_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of the current-state layer's checks."""
-    return run_checks(declared_checks(CURRENT), Models.from_raw(spark, data_dir)).report
+    return check_models(declared_checks(CURRENT), Models.from_raw(spark, data_dir)).report
 
 
 def dq_dimension_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The result of the four dimensions' checks."""
-    return run_checks(declared_checks(DIMENSIONS), open_models(spark, data_dir, warehouse_dir)).report
+    return check_models(declared_checks(DIMENSIONS), open_models(spark, data_dir, warehouse_dir)).report
 
 
 def dq_fact_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The result of the two facts' checks, their keys into the dimensions included."""
-    return run_checks(declared_checks(FACTS), open_models(spark, data_dir, warehouse_dir)).report
+    return check_models(declared_checks(FACTS), open_models(spark, data_dir, warehouse_dir)).report
 
 
 def dq_aggregate_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The result of the three KPI tables' checks."""
-    return run_checks(declared_checks(AGGREGATES), open_models(spark, data_dir, warehouse_dir)).report
+    return check_models(declared_checks(AGGREGATES), open_models(spark, data_dir, warehouse_dir)).report
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The 178 checks that the 19 models have to pass."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 from martwright.functions.numbers import ONE_CENT
@@ -16,6 +16,7 @@ from martwright.quality.checks import (
     References,
     Unique,
     UniqueCombination,
+    columns_read,
     run_checks,
 )
 from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Source
@@ -169,9 +170,14 @@ def declared_checks(models: Collection[str]) -> list[Check]:
     return [check for check in DECLARED_CHECKS if check.model in models]
 
 
+def check_models(checks: Sequence[Check], models: Models) -> Gate:
+    """Run checks on the models, deriving no column that they do not look at."""
+    return run_checks(checks, models.narrowed(columns_read(checks)))
+
+
 def run_suite(models: Models, names: Collection[str] = MODELS) -> Gate:
     """Run every check of all or some models, reconciliations included. The gate passes unless one gives an error."""
     if "agg_orders" in names:
         # The facts are then needed for their own checks, for the KPI tables and for both sides of the reconciliations.
         models = models.materialized(FACTS)
-    return run_checks([check for check in SUITE if check.model in names], models)
+    return check_models([check for check in SUITE if check.model in names], models)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.geo import great_circle_km, is_valid_point
 from martwright.functions.numbers import ratio, sums
 from martwright.functions.times import date_of_key, days_between, days_from_to, hours_between, month_key, utc_date
-from martwright.models.aggregates import punctuality
+from martwright.models.aggregates import delivery_counts, on_time_rate
 from martwright.models.current import batch_versions
 from martwright.models.dimensions import SURROGATE_KEYS
 from martwright.models.facts import PURCHASE_KEY
@@ -124,7 +124,8 @@ def by_lane(models: Models) -> DataFrame:
         .groupBy("seller_state", "customer_state")
         .agg(
             F.count("*").alias("orders_cnt"),
-            *(measure.alias(name) for name, measure in punctuality().items()),
+            *delivery_counts(),
+            on_time_rate().alias("on_time_rate"),
             F.avg("delivery_days").alias("avg_delivery_days"),
             F.avg(F.when(delay < 0, -delay)).alias("avg_days_late"),
         )

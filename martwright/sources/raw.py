@@ -1,8 +1,9 @@
 """The raw layer: every batch ever loaded, uncleaned, with lineage."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,26 @@ from martwright.sources import files
 from martwright.sources.catalog import SOURCES, Source
 from martwright.sources.table import Table
 
+# Table properties: the batches that a load has replaced, and whether the table holds the exported history itself.
+_REPLACED, _IMPORTED = "replaced_batches", "imported"
+
+
+class RawRows(Protocol):
+    """Anything that hands out raw rows by source."""
+
+    @property
+    def spark(self) -> SparkSession: ...
+
+    def read(self, source: Source) -> DataFrame: ...
+
 
 @dataclass(frozen=True)
 class RawLayer:
     """The raw tables in one folder, optionally narrowed to a range of batches.
 
-    Source X is the table `raw_X`, partitioned by `load_date`, that the load jobs write. Where that table does not
-    exist yet, a plain Parquet export `raw_X.parquet` of the same rows stands in for it.
+    The load jobs write source X to the table `raw_X`, partitioned by `load_date`. History from an earlier platform
+    can stay in a plain Parquet export `raw_X.parquet`, which is only ever read: a loaded batch hides the export's
+    rows of the same date.
     """
 
     spark: SparkSession
@@ -39,26 +53,46 @@ class RawLayer:
         return Table(self.spark, f"{self.root}/{source.table_name}", "load_date")
 
     def export_path(self, source: Source) -> str:
-        """Where the plain Parquet export of a source lies, as one file or a folder of files."""
-        return f"{self.root}/{source.table_name}.parquet"
+        """Where the export of a source lies, as one file or a folder of files."""
+        is_linked = files.exists(self.spark, self._link)
+        return f"{files.read_text(self.spark, self._link) if is_linked else self.root}/{source.table_name}.parquet"
 
     def read(self, source: Source) -> DataFrame:
         """The rows of a source. Partitions outside the range of batches are pruned."""
-        table, schema = self.table(source), source.raw_schema
-        rows = table.read() if table.exists() else self.spark.read.schema(schema).parquet(self.export_path(source))
+        rows = self._all_batches(source)
         if self.after is not None:
             rows = rows.where(F.col("load_date") > self.after)
         if self.through is not None:
             rows = rows.where(F.col("load_date") <= self.through)
-        return rows.select(*schema.names)
+        return rows
 
-    def writable_table(self, source: Source) -> Table:
-        """The table to load into. An export in this folder is imported first, as the table would hide it."""
+    def replace_batches(self, source: Source, rows: DataFrame, days: Collection[date]) -> None:
+        """Make `rows` the content of some batches. They come from one file per batch, so they need no shuffle."""
         table = self.table(source)
-        if not table.exists() and files.exists(self.spark, self.export_path(source)):
-            self.import_history(RawLayer(self.spark, self.root), [source])
-        return table
+        replaced = sorted({*table.properties().get(_REPLACED, []), *map(date.isoformat, days)})
+        table.replace_partitions(rows, days, {_REPLACED: replaced}, is_clustered=True)
+
+    def link_history(self, export_dir: str) -> None:
+        """Continue the exports in another folder, without copying them."""
+        files.publish_text(self.spark, self._link, export_dir)
 
     def import_history(self, origin: "RawLayer", sources: Iterable[Source] = SOURCES) -> None:
-        """Start the partitioned tables from another raw layer, such as the export of an earlier platform."""
-        side_by_side(self.spark, lambda source: self.table(source).replace(origin.read(source)), sources)
+        """Copy all batches of a raw layer, which may be this one, into the partitioned tables."""
+        side_by_side(
+            self.spark, lambda source: self.table(source).replace(origin.read(source), {_IMPORTED: True}), sources
+        )
+
+    @property
+    def _link(self) -> str:
+        return f"{self.root}/_history"
+
+    def _all_batches(self, source: Source) -> DataFrame:
+        table, export_path = self.table(source), self.export_path(source)
+        reader = self.spark.read.schema(source.raw_schema)
+        if not table.exists():
+            return reader.parquet(export_path)
+        properties = table.properties()
+        if properties.get(_IMPORTED) or not files.exists(self.spark, export_path):
+            return table.read()
+        is_hidden = F.col("load_date").isin([date.fromisoformat(day) for day in properties.get(_REPLACED, [])])
+        return reader.parquet(export_path).where(~is_hidden).unionByName(table.read())

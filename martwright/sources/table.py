@@ -11,6 +11,7 @@ A table takes one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 from martwright.session import literal_frame
 from martwright.sources import files
 
-Partition = int | date | None
+Partition = int | date | str | None
 
 # The name that Spark gives to the folder of the null partition.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -36,7 +37,11 @@ class _Commit:
 
     def folders_of(self, partitions: Iterable[Partition]) -> list[str]:
         wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 @dataclass(frozen=True)
@@ -77,8 +82,10 @@ class Table:
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
 
     def replace(self, rows: DataFrame, properties: dict | None = None) -> None:
-        """Make `rows` the whole table."""
-        self._write(self.clustered(rows), None, properties)
+        """Start the table anew with `rows`. Earlier properties described other rows, so they go too."""
+        version = self.version()
+        folders = self._write_folders(self.clustered(rows))
+        self._publish(version + 1, _Commit(rows.schema.jsonValue(), folders, properties or {}))
 
     def append(self, rows: DataFrame, properties: dict | None = None) -> None:
         """Add `rows` to the table."""
@@ -89,30 +96,38 @@ class Table:
         rows: DataFrame,
         partitions: Iterable[Partition] | None,
         properties: dict | None = None,
-        as_they_lie: bool = False,
+        is_clustered: bool = False,
     ) -> None:
         """Make `rows` the content of `partitions` (of all, if None). A listed partition without rows disappears.
 
-        `as_they_lie` saves the shuffle for rows that are clustered already, such as those read from a like table.
+        `is_clustered` saves the shuffle for rows that lie together by partition, such as those read from this table.
         """
-        self._write(rows if as_they_lie else self.clustered(rows), partitions, properties)
+        self._write(rows if is_clustered else self.clustered(rows), partitions, properties)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a small partition becomes one file and a large one is written by many tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
+    def compact(self, min_folders: int) -> None:
+        """Rewrite each partition that appends have spread over many folders, but not the newest, which still grows."""
+        folder_counts = Counter(map(_partition_of, self._commit(self.version()).folders))
+        scattered = [name for name in sorted(folder_counts)[:-1] if folder_counts[name] >= min_folders]
+        if scattered:
+            self.replace_partitions(self.read(scattered), scattered)
+
     def restore(self, version: int) -> None:
-        """Go back to an earlier version, by committing it again."""
-        current = self.version()
-        if current != version:
-            self._publish(current + 1, self._commit(version))
+        """Undo a bad write by committing an earlier version again, with the progress recorded then."""
+        self._publish(self.version() + 1, self._commit(version))
+
+    def folders(self) -> list[str]:
+        """The folders of plain Parquet files that make up the table now."""
+        return [f"{self.path}/{folder}" for folder in self._commit(self.version()).folders]
 
     def unused_folders(self) -> list[str]:
         """The folders that the newest commit does not list: replaced data, and the writes of stopped jobs."""
         writes = [name for name in files.list_names(self.spark, self.path) if name.startswith("write=")]
-        used = set(self._commit(self.version()).folders)
-        found = [folder for write in writes for folder in self._partition_folders(write) or [write]]
-        return [f"{self.path}/{folder}" for folder in found if folder not in used]
+        found = {f"{self.path}/{folder}" for write in writes for folder in self._partition_folders(write) or [write]}
+        return sorted(found.difference(self.folders()))
 
     def _write(self, rows: DataFrame, replaced: Iterable[Partition] | None, properties: dict | None) -> None:
         version = self.version()

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.session import side_by_side
 from martwright.sources.catalog import SOURCES, Source
-from martwright.sources.progress import Step
 from martwright.sources.raw import RawLayer
 from martwright.sources.records import judge_records, raw_rows
 from martwright.sources.table import Table
-from martwright.streaming.runner import start_applying
+from martwright.streaming.runner import Step, start_applying
+
+# An earlier day that this many micro-batches have added to is rewritten into few files.
+COMPACT_AT_FOLDERS = 16
 
 
 def quarantine_table(raw: RawLayer) -> Table:
@@ -33,9 +35,10 @@ def ingest_records(records: DataFrame, landing_dir: str, raw: RawLayer, every: s
             if source is None:
                 table, rows = quarantine_table(raw), judged.where(F.col("reason").isNotNull()).drop("fields")
             else:
-                table, rows = raw.writable_table(source), raw_rows(judged, source, landing_dir, loaded_at)
+                table, rows = raw.table(source), raw_rows(judged, source, landing_dir, loaded_at)
             if not step.is_applied_to(table):
                 table.append(rows, step.properties)
+            table.compact(COMPACT_AT_FOLDERS)
 
         judged.persist()
         try:

@@ -1,28 +1,24 @@
-"""Keeping current orders, the item fact and the daily KPIs up to date from streams of raw rows.
-
-With no limit on lateness, no key can ever be forgotten. The state is therefore kept in partitioned tables, not in
-executor memory, and a micro-batch rewrites only the purchase months that it touches.
-"""
-
-from collections.abc import Callable
+"""Keeping current orders, the item fact and the daily KPIs up to date from streams of raw rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.numbers import sums
-from martwright.functions.times import month_key, month_of_key
-from martwright.models.aggregates import sales_daily
+from martwright.functions.times import month_key
 from martwright.models.current import CURRENT_ORDER_COLUMNS, version_order
-from martwright.models.facts import PURCHASE_KEY, order_fact, order_lines
+from martwright.models.facts import MONTH, item_fact, with_month
+from martwright.models.graph import Models
+from martwright.models.order_rows import OrderRows
 from martwright.models.staging import stage_orders
 from martwright.operators.latest import latest_per_key
 from martwright.operators.merge import merge_into
-from martwright.plans.order_book import MONTH, OrderBook, Revision, as_item_fact
+from martwright.plans.daily_sales import RevisedSalesDaily
 from martwright.sources.catalog import ORDER_ITEMS, ORDERS
-from martwright.sources.progress import Step
+from martwright.sources.scratch import materialize
 from martwright.sources.table import Table
-from martwright.streaming.runner import start_applying
+from martwright.streaming.journal import IS_NEW, Journal
+from martwright.streaming.runner import Step, start_applying
 
 
 def follow_current_orders(orders: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -41,38 +37,52 @@ def follow_current_orders(orders: DataFrame, path: str, every: str | None = None
 
 
 def follow_item_fact(orders: DataFrame, items: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep the item fact at `path` up to date. An item waits for its order however long that takes."""
-    return _follow_order_book(orders, items, path, lambda revision: as_item_fact(revision.items), every)
+    """Keep the item fact at `path` up to date, by recomputing the items of each order that a micro-batch mentions.
 
+    An item waits in the journal for its order however long that takes.
+    """
+    table = Table(orders.sparkSession, path, MONTH)
+    journal = Journal(table, ORDERS.keys)
 
-def follow_sales_daily(orders: DataFrame, items: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep the daily KPIs at `path` up to date, revising or removing any day that a late row affects."""
+    def apply(rows: DataFrame, step: Step) -> None:
+        if not step.is_applied_to(table):
+            entry = journal.record(rows)
+            models = _models_of(entry.rows)
+            purchases = models.purchases() if entry.is_first else entry.touched.matching(models.purchases())
+            recomputed = with_month(item_fact(purchases, models.lines()))
+            merge_into(table, recomputed, ORDER_ITEMS.keys, properties=step.properties)
 
-    def days_of(revision: Revision) -> DataFrame:
-        kpis = sales_daily(order_fact(revision.orders), order_lines(revision.items))
-        return kpis.withColumn(MONTH, month_of_key(PURCHASE_KEY)).repartition(MONTH)
+    return start_applying(_one_stream(orders, items), apply, path, every)
 
-    return _follow_order_book(orders, items, path, days_of, every)
 
+def follow_sales_daily(orders: DataFrame, items: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Keep the daily KPIs at `path` up to date, revising or removing any day that a late row affects.
 
-def _follow_order_book(
-    orders: DataFrame, items: DataFrame, path: str, build: Callable[[Revision], DataFrame], every: str | None
-) -> StreamingQuery:
-    """`build` gives the table's rows for the months of a revision, clustered by month."""
-    table = Table(orders.sparkSession, path, MONTH)
+    Each order that a micro-batch mentions withdraws what it contributed so far, and adds what it contributes now.
+    """
+    sales = RevisedSalesDaily(orders.sparkSession, path)
+    journal = Journal(sales.totals, ORDERS.keys)
 
     def apply(rows: DataFrame, step: Step) -> None:
-        if step.is_applied_to(table):
-            return
-        revision = OrderBook(table).revise(
-            rows.where(F.col("is_order")).select(*ORDERS.raw_schema.names),
-            rows.where(~F.col("is_order")).select(*ORDER_ITEMS.raw_schema.names),
-        )
-        properties = revision.properties | step.properties
-        table.replace_partitions(build(revision), revision.months, properties, as_they_lie=True)
-
-    # One query reads both streams, so that they share a checkpoint and the table has a single writer.
-    both = orders.withColumn("is_order", F.lit(True)).unionByName(
-        items.withColumn("is_order", F.lit(False)), allowMissingColumns=True
-    )
-    return start_applying(both, apply, path, every)
+        if not step.is_applied_to(sales.totals):
+            entry = journal.record(rows)
+            if entry.is_first:
+                sales.revise(None, _models_of(entry.rows), step.properties)
+            else:
+                history = materialize(entry.rows)
+                sales.revise(_models_of(history.where(~F.col(IS_NEW))), _models_of(history), step.properties)
+        sales.publish()
+
+    return start_applying(_one_stream(orders, items), apply, path, every)
+
+
+def _one_stream(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Read by one query, the two streams share a checkpoint and their table has a single writer."""
+    tagged_items = items.withColumn("is_order", F.lit(False))
+    return orders.withColumn("is_order", F.lit(True)).unionByName(tagged_items, allowMissingColumns=True)
+
+
+def _models_of(rows: DataFrame) -> Models:
+    orders = rows.where(F.col("is_order")).select(*ORDERS.raw_schema.names)
+    items = rows.where(~F.col("is_order")).select(*ORDER_ITEMS.raw_schema.names)
+    return Models(OrderRows(orders, items))

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.numbers import sums
 from martwright.gate import ERROR, PASS
 from martwright.models.staging import stage_orders
-from martwright.operators.merge import merge_into, partitions_in
+from martwright.operators.merge import merge_into
 from martwright.sources.catalog import ORDER_ITEMS
-from martwright.sources.progress import Step
 from martwright.sources.table import Table
-from martwright.streaming.runner import start_applying
+from martwright.streaming.journal import IS_NEW, Journal
+from martwright.streaming.runner import Step, start_applying
 
 
 def follow_hourly_purchases(orders: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -56,27 +56,35 @@ def follow_hourly_purchases(orders: DataFrame, path: str, every: str | None = No
 def follow_item_quality(items: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep the table at `path` at one row per batch date, with its null ids, negative amounts and duplicate keys.
 
-    Each micro-batch appends its counts per key to a table partitioned by batch date, and the dates it touched are
-    then summarised again. That finds duplicates whose rows came in different micro-batches.
+    Each micro-batch adds its own counts to the stored ones. A key counts as a duplicate in the micro-batch that brings
+    its second row, which the journal of earlier rows tells.
     """
-    report, tallies = Table(items.sparkSession, path), Table(items.sparkSession, f"{path}/tallies", "load_date")
     key, counters = ["load_date", *ORDER_ITEMS.keys], ["row_cnt", "null_id_cnt", "negative_cnt"]
-    lacks_id = F.isnull("order_id") | F.isnull("order_item_id") | F.isnull("product_id") | F.isnull("seller_id")
-    is_negative = F.least("price", "freight_value") < 0
+    report = Table(items.sparkSession, path)
+    journal = Journal(report, key)
+
+    def per_batch_date(counts: DataFrame) -> DataFrame:
+        has_faults = F.greatest("null_id_cnt", "negative_cnt", "duplicate_key_cnt") > 0
+        totals = counts.groupBy("load_date").agg(*sums(*counters, "duplicate_key_cnt"))
+        return totals.withColumn("status", F.when(has_faults, ERROR).otherwise(PASS))
 
     def apply(rows: DataFrame, step: Step) -> None:
-        if not step.is_applied_to(tallies):
-            counted = rows.groupBy(*key).agg(F.count("*"), F.count_if("lacks_id"), F.count_if("is_negative"))
-            tallies.append(counted.toDF(*key, *counters), step.properties)
-        summary = (
-            tallies.read(partitions_in("load_date", rows))
-            .groupBy(*key)
-            .agg(*sums(*counters))
-            .groupBy("load_date")
-            .agg(*sums(*counters), F.count_if(F.col("row_cnt") > 1).alias("duplicate_key_cnt"))
+        if step.is_applied_to(report):
+            return
+        is_new = F.col(IS_NEW)
+        per_key = (
+            journal.record(rows)
+            .rows.groupBy(*key)
+            .agg(
+                F.count_if(is_new).alias("row_cnt"),
+                F.count_if(is_new & F.col("lacks_id")).alias("null_id_cnt"),
+                F.count_if(is_new & F.col("is_negative")).alias("negative_cnt"),
+                ((F.count("*") > 1) & (F.count_if(~is_new) <= 1)).cast("long").alias("duplicate_key_cnt"),
+            )
         )
-        has_faults = F.greatest("null_id_cnt", "negative_cnt", "duplicate_key_cnt") > 0
-        merge_into(report, summary.withColumn("status", F.when(has_faults, ERROR).otherwise(PASS)), ["load_date"])
+        merge_into(report, per_batch_date(per_key), ["load_date"], per_batch_date, step.properties)
 
+    lacks_id = F.isnull("order_id") | F.isnull("order_item_id") | F.isnull("product_id") | F.isnull("seller_id")
+    is_negative = F.least("price", "freight_value") < 0
     flagged = items.select(*key, lacks_id.alias("lacks_id"), is_negative.alias("is_negative"))
     return start_applying(flagged, apply, path, every)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.numbers import money_as_double
+from martwright.models.facts import MONTH
 from martwright.operators.joins import union_all
-from martwright.plans.order_book import MONTH
 from martwright.sources import landed
 from martwright.sources.catalog import ORDER_ITEMS, ORDERS, SOURCES, Source
 from martwright.sources.raw import RawLayer

@@ -1,19 +1,37 @@
 """Starting streams whose micro-batches are applied to tables exactly once."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from martwright.sources import files
-from martwright.sources.progress import Step
 from martwright.sources.scratch import scratch_scope
+from martwright.sources.table import Table
 
 # A backlog is worked off in micro-batches of this size, so that a restart loses a bounded amount of work.
 MICRO_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 2**30)}
 
 
+@dataclass(frozen=True)
+class Step:
+    """A micro-batch of a stream. Tables commit it along with their rows, so that its replay changes nothing."""
+
+    stream: str
+    batch_no: int
+
+    def is_applied_to(self, table: Table) -> bool:
+        """Whether the table already holds this micro-batch."""
+        return table.properties().get(self.stream, -1) >= self.batch_no
+
+    @property
+    def properties(self) -> dict:
+        """The table properties to commit with this micro-batch's rows."""
+        return {self.stream: self.batch_no}
+
+
 def parquet_feed(
     spark: SparkSession, path: str, schema: StructType | str, limit: Mapping[str, str] = MICRO_BATCH_LIMIT
 ) -> DataFrame:

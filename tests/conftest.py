@@ -5,7 +5,9 @@ from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from martwright.operators import sieve
 from martwright.session import build_session
 from tests.rows import write_untidy_copy
 
@@ -42,6 +44,12 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def overfull_sieves(monkeypatch) -> None:
+    """Make sieves let every key pass, as they do when they hold billions."""
+    monkeypatch.setattr(sieve, "_word_and_bits", lambda keys: (F.lit(0), F.lit(1)))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Enough history to judge estimates and predictions on."""

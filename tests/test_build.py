@@ -55,36 +55,49 @@ def test_the_daily_run_resumes_and_never_publishes_half_a_batch(spark, tmp_path)
     assert_rows(warehouse.table("agg_sales_daily").read().select("items_cnt", "gmv_sum"), [(1, 11)])
 
 
-class TestRefreshedWarehouse:
-    @pytest.fixture(scope="class")
-    def warehouse_dir(self, spark, untidy_dir, tmp_path_factory) -> str:
-        folder = str(tmp_path_factory.mktemp("warehouse"))
-        refresh_warehouse(spark, untidy_dir, folder)
-        return folder
-
-    def test_all_models_are_views(self, spark, warehouse_dir):
-        assert all(spark.catalog.tableExists(model) for model in MODELS)
-        assert all(warehouse_dir in file for file in spark.table("fact_orders").inputFiles())
-
-    @pytest.mark.parametrize("name", ["star_sales_cube", "top_products_by_category", "dq_aggregate_checks"])
-    def test_queries_on_the_marts_need_no_raw_history(self, spark, untidy_dir, warehouse_dir, tmp_path, name):
-        rows = ready_made_queries()[name](spark, str(tmp_path), warehouse_dir)
-        assert_same_rows(rows, run_sql(untidy_dir, PlainSql().statement(name)))
-
-    def test_the_catalog_documents_and_counts_every_column(self, spark, untidy_dir, warehouse_dir):
-        expected = []
-        for mart in MARTS:
-            rows = run_sql(untidy_dir, PlainSql().statement(mart))
-            about = mart, descriptions.TABLES[mart], rows.num_rows
-            expected += [(*about, name, descriptions.COLUMNS[name], rows[name].null_count) for name in rows.schema.names]
-        catalog = warehouse_catalog(spark, untidy_dir, warehouse_dir).toArrow()
-        listed = catalog.select(["model", "model_description", "row_cnt", "column_name", "description", "null_cnt"])
-        assert sorted(tuples(listed)) == sorted(expected)
-        guarded = tuples(catalog.select(["model", "built_from", "column_name", "checks"]))
-        assert ("dim_sellers", "int_sellers_latest", "seller_id", "not_null,unique") in guarded
-
-    def test_the_check_command_fails_only_for_models_with_errors(self, spark, untidy_dir, warehouse_dir, capsys):
-        command = ["check", "--raw", untidy_dir, "--warehouse", warehouse_dir, "--model"]
-        assert main([*command, "dim_date"], spark) == 0
-        assert main([*command, "dim_sellers"], spark) == 1
-        assert "seller_id" in capsys.readouterr().out
+@pytest.fixture(scope="module")
+def warehouse_dir(spark, untidy_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    refresh_warehouse(spark, untidy_dir, folder)
+    return folder
+
+
+def test_all_models_are_views(spark, warehouse_dir):
+    assert all(spark.catalog.tableExists(model) for model in MODELS)
+    assert all(warehouse_dir in file for file in spark.table("fact_orders").inputFiles())
+
+
+@pytest.mark.parametrize("name", ["star_sales_cube", "top_products_by_category", "dq_aggregate_checks"])
+def test_queries_on_the_marts_need_no_raw_history(spark, untidy_dir, warehouse_dir, tmp_path, name):
+    rows = ready_made_queries()[name](spark, str(tmp_path), warehouse_dir)
+    assert_same_rows(rows, run_sql(untidy_dir, PlainSql().statement(name)))
+
+
+def test_the_catalog_documents_and_counts_every_column(spark, untidy_dir, warehouse_dir):
+    expected = []
+    for mart in MARTS:
+        rows = run_sql(untidy_dir, PlainSql().statement(mart))
+        about = mart, descriptions.TABLES[mart], rows.num_rows
+        expected += [(*about, name, descriptions.COLUMNS[name], rows[name].null_count) for name in rows.schema.names]
+    catalog = warehouse_catalog(spark, untidy_dir, warehouse_dir).toArrow()
+    listed = catalog.select(["model", "model_description", "row_cnt", "column_name", "description", "null_cnt"])
+    assert sorted(tuples(listed)) == sorted(expected)
+    guarded = tuples(catalog.select(["model", "built_from", "column_name", "checks"]))
+    assert ("dim_sellers", "int_sellers_latest", "seller_id", "not_null,unique") in guarded
+
+
+def test_the_check_command_fails_only_for_models_with_errors(spark, untidy_dir, warehouse_dir, capsys):
+    command = ["check", "--raw", untidy_dir, "--warehouse", warehouse_dir, "--model"]
+    assert main([*command, "dim_date"], spark) == 0
+    assert main([*command, "dim_sellers"], spark) == 1
+    assert "seller_id" in capsys.readouterr().out
+
+
+def test_registered_marts_can_be_read_with_sql_and_carry_their_descriptions(spark, warehouse_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE analytics LOCATION '{tmp_path}'")
+    assert main(["register", "--warehouse", warehouse_dir, "--database", "analytics"], spark) == 0
+    stored = Warehouse(spark, warehouse_dir).table("dim_sellers").read()
+    assert_same_rows(spark.sql("SELECT * FROM analytics.dim_sellers"), stored)
+    assert spark.catalog.getTable("analytics.dim_sellers").description == descriptions.TABLES["dim_sellers"]
+    comments = {column.name: column.description for column in spark.catalog.listColumns("analytics.dim_sellers")}
+    assert comments == {name: descriptions.COLUMNS[name] for name in stored.columns}

@@ -18,6 +18,7 @@ FIRST, SECOND = september(1), september(2)
 UPDATES = {
     "fact_orders": incremental.update_order_fact,
     "fact_order_items": incremental.update_item_fact,
+    "agg_orders": incremental.update_order_summary,
     "agg_seller_monthly": incremental.update_seller_monthly,
 }
 
@@ -41,6 +42,7 @@ def raw(spark, tmp_path_factory) -> RawLayer:
         *(item(order_id) for order_id in {row["order_id"] for row in orders}),
         item("repriced", price="20.00", seller="s2", day=SECOND),
         item("yesterday", None, day=SECOND),
+        item("today", price=None, day=SECOND),
         item("never sent", day=SECOND),
     ]
     return RawLayer(spark, write_raw(tmp_path_factory.mktemp("raw"), orders=orders, order_items=items))
@@ -65,6 +67,22 @@ def test_updates_equal_a_rebuild_despite_stops_and_repeats(raw, tmp_path, mart):
     assert not table.read([201802]).inputFiles()
 
 
+@pytest.mark.parametrize("mart", ["fact_order_items", "agg_orders"])
+def test_an_overfull_sieve_restamps_no_untouched_row(raw, tmp_path, overfull_sieves, mart):
+    for day in (FIRST, SECOND):
+        table = UPDATES[mart](raw, str(tmp_path), day)
+    stamps = table.read().where("order_id IN ('settled', 'moved')").select("order_id", "merged_on")
+    assert_rows(stamps, [("settled", FIRST), ("moved", SECOND)])
+
+
+def test_revised_days_equal_a_rebuild_despite_stops_and_repeats(raw, tmp_path):
+    incremental.update_sales_daily(raw, str(tmp_path), FIRST)
+    for watched in (tmp_path / "totals", tmp_path):
+        with stopped_at_commit(watched):
+            incremental.update_sales_daily(raw, str(tmp_path), SECOND)
+    assert_same_rows(incremental.update_sales_daily(raw, str(tmp_path), SECOND).read(), Models(raw)["agg_sales_daily"])
+
+
 def test_the_look_back_covers_one_day_and_leaves_older_ones_to_reconciliation(raw, tmp_path):
     table = Table(raw.spark, str(tmp_path))
     for batches in (raw.newer_than(SECOND), raw.as_of(FIRST), raw):
@@ -72,6 +90,7 @@ def test_the_look_back_covers_one_day_and_leaves_older_ones_to_reconciliation(ra
 
     recent = table.read().where(f"{PURCHASE_KEY} > 20180800").select(PURCHASE_KEY, "items_cnt")
     assert_rows(recent, [(20180831, 2), (20180901, 1)])
+    assert all(field.metadata["comment"] for field in table.read().schema)
     issues = stale_days(table.read(), Models(raw)["agg_sales_daily"]).select(PURCHASE_KEY, "issue")
     missing = [(key, "missing") for key in (20180315, 20180515, 20180615)]
     assert_rows(issues, [(20180215, "vanished"), (20180415, "stale"), *missing])
@@ -86,7 +105,7 @@ def test_a_late_reload_of_an_old_batch_never_overwrites_a_customer(spark, tmp_pa
         customer("added", "after"),
     ]
     for run_no, rows in [(1, first), (2, second), (2, second)]:
-        table = incremental.upsert_customers(raw_frame(spark, CUSTOMERS, rows), str(tmp_path), run_no)
+        table = incremental.upsert_dimension(CUSTOMERS, raw_frame(spark, CUSTOMERS, rows), str(tmp_path), run_no)
     assert_rows(
         table.read().select("customer_id", "customer_city", "first_run", "last_run"),
         [("kept", "newer", 1, 1), ("changed", "after", 1, 2), (None, "after", 1, 2), ("added", "after", 2, 2)],

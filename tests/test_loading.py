@@ -90,3 +90,12 @@ def test_a_scan_refuses_and_names_a_file_with_an_unclosed_quote(spark, tmp_path,
     landing = write_batch(tmp_path / "landing", september(2), sellers=["s4,01310,santos,SP"])
     assert_rows(scan_source(spark, landing, SELLERS, f"{tmp_path}/scan").select("seller_id"), [("s4",)])
     assert "dt=2018-09-01/sellers.csv has 2 bad record(s), such as: unclosed_quote" in caplog.text
+
+
+def test_a_linked_history_is_continued_without_being_copied(spark, tmp_path, raw):
+    raw.link_history(write_raw(tmp_path / "export", orders=[order("old"), order("redelivered", day=september(2))]))
+    for day in (2, 3):
+        landing = write_batch(tmp_path / "landing", september(day), orders=[f"new on {day},c1,,,,,,"])
+        reload_batch(spark, landing, raw.root, september(day), [ORDERS])
+    assert_rows(raw.read(ORDERS).select("order_id"), [("old",), ("new on 2",), ("new on 3",)])
+    assert raw.table(ORDERS).read().count() == 2

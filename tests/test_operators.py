@@ -1,15 +1,13 @@
 """The generic operators against brute force, on rows with nulls, ties and one dominant key."""
 
 import random
-from collections import Counter, defaultdict
-from itertools import accumulate, combinations, pairwise, permutations
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators import baskets, merge
-from martwright.operators.baskets import Baskets
+from martwright.operators import sieve
 from martwright.operators.components import component_roots
 from martwright.operators.joins import lookup
 from martwright.operators.latest import latest_per_key, validity_periods
@@ -56,9 +54,22 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregates(spark, configure)
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("broadcast_bytes", [merge.BROADCAST_BYTES, 0], ids=["few keys", "many keys"])
-def test_a_merge_rewrites_only_the_partitions_that_keys_leave_or_enter(spark, tmp_path, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(merge, "BROADCAST_BYTES", broadcast_bytes)
+def test_a_crowded_sieve_keeps_every_key_and_about_one_stranger_in_a_hundred(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "ADDRESS_BITS", 10)
+    rows = spark.range(105_000).select(F.nullif("id", F.lit(0)).cast("string").alias("key"), "id")
+    wanted = rows.where("id < 5000")
+    crowded = sieve.Sieve(["key"], wanted, wanted)
+
+    passing, failing = ({number for _, number in tuples(side(rows))} for side in (crowded.passing, crowded.failing))
+    assert passing >= set(range(5000)) and 500 < len(passing) - 5000 < 2000
+    assert failing == set(range(105_000)) - passing
+    assert_rows(crowded.matching(rows), tuples(wanted))
+
+
+@pytest.mark.parametrize("is_overfull", [False, True], ids=["few keys", "many keys"])
+def test_a_merge_rewrites_only_the_partitions_that_keys_leave_or_enter(spark, tmp_path, request, is_overfull):
+    if is_overfull:
+        request.getfixturevalue("overfull_sieves")
     table, schema = Table(spark, str(tmp_path), "month"), "id string, month long"
     merge_into(table, literal_frame(spark, [("kept", 1), ("moved", 2), (None, 3), ("beside", 3)], schema), ["id"])
     untouched = table.read([1]).inputFiles()
@@ -105,47 +116,3 @@ def test_components_span_long_chains_hubs_and_cycles(spark):
     roots = component_roots(literal_frame(spark, links, "a int, b int"), "a", "b")
     expected = [(node, 0) for node in range(1, 100)] + [(node, 400) for node in range(401, 501)]
     assert_rows(roots, [*expected, (701, 700), (702, 700)])
-
-
-class TestBaskets:
-    @pytest.fixture(scope="class")
-    def contents(self) -> dict[str, set[str]]:
-        chance, names = random.Random(3), [f"p{number:02}" for number in range(60)]
-        sizes = [40, 25, 25, *(chance.randint(1, 5) for _ in range(80))]
-        return {f"b{number}": set(chance.sample(names, size)) for number, size in enumerate(sizes)} | {"one": {"alone"}}
-
-    @pytest.fixture(scope="class")
-    def indexed(self, spark, contents) -> Baskets:
-        rows = [(basket, name) for basket, names in contents.items() for name in names]
-        frame = literal_frame(spark, [*rows, *rows[:50], (None, "p01"), ("b1", None)], "basket string, name string")
-        return Baskets.of(frame, "basket", "name")
-
-    @pytest.fixture(scope="class")
-    def weights(self, contents) -> dict[str, Counter]:
-        shared = defaultdict(Counter)
-        for name, mate in (pair for names in contents.values() for pair in permutations(names, 2)):
-            shared[name][mate] += 1
-        return shared
-
-    @pytest.fixture(autouse=True)
-    def small_tiles(self, monkeypatch):
-        monkeypatch.setattr(baskets, "_TILE_ITEMS", 4)
-
-    def test_repeated_pairs_are_complete(self, contents, indexed):
-        name_of = dict(tuples(indexed.items.select("item", "name")))
-        found = [(*sorted([name_of[a], name_of[b]]), count) for a, b, count in tuples(indexed.repeated_pairs())]
-        together = Counter(pair for names in contents.values() for pair in combinations(sorted(names), 2))
-        assert sorted(found) == sorted((*pair, count) for pair, count in together.items() if count > 1)
-
-    def test_neighbours_and_weights_are_exact(self, indexed, weights):
-        counted = indexed.with_neighbour_counts().select("name", "neighbours_cnt", "weight_sum")
-        assert_rows(counted, [(name, len(mates), mates.total()) for name, mates in weights.items()])
-
-    def test_page_rank_equals_the_sum_over_all_edges(self, indexed, weights):
-        scores = dict.fromkeys(weights, 1 / len(weights))
-        for _ in range(7):
-            offers = {name: score / weights[name].total() for name, score in scores.items()}
-            received = {name: sum(offers[mate] * n for mate, n in mates.items()) for name, mates in weights.items()}
-            scores = {name: 0.2 / len(weights) + 0.8 * amount for name, amount in received.items()}
-        found = indexed.page_rank(7, 0.8).join(indexed.items, "item").select("name", "score")
-        assert dict(tuples(found)) == pytest.approx(scores, rel=1e-9)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from martwright.models.graph import MODELS, Models
-from martwright.quality.checks import run_checks
-from martwright.quality.suite import declared_checks
+from martwright.models.order_rows import OrderRows
+from martwright.operators.sieve import Sieve
+from martwright.quality.suite import check_models, declared_checks
 from martwright.sources.catalog import ORDERS
 from martwright.sources.raw import RawLayer
 from tests.rows import order, september, write_raw
@@ -39,7 +40,18 @@ def test_the_item_fact_reads_only_the_order_columns_it_needs(models):
 
 
 def test_all_checks_of_a_model_share_one_scan(models):
-    assert plan_of(run_checks(declared_checks(["stg_orders"]), models).report).count("FileScan") == 1
+    assert plan_of(check_models(declared_checks(["stg_orders"]), models).report).count("FileScan") == 1
+
+
+def test_checks_read_only_the_keys_of_their_parents(models):
+    plan = plan_of(check_models(declared_checks(["fact_orders"]), models).report)
+    assert "raw_customers" in plan and "customer_city" not in plan
+
+
+def test_a_sieve_shuffles_its_own_words_but_not_the_sieved_rows(models):
+    history = OrderRows.of(models.raw)
+    plan = plan_of(Sieve(ORDERS.keys, history.orders).passing(history.items))
+    assert re.findall(r"Exchange hashpartitioning\((\D+)", plan) == ["_groupingexpression#"]
 
 
 def test_a_range_of_batches_prunes_raw_partitions(spark, tmp_path):

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from martwright.plain_sql import PlainSql
-from martwright.streaming import queries
-from tests.comparing import assert_same_rows, run_sql
+from martwright.session import literal_frame
+from martwright.sources.table import Table
+from martwright.streaming import journal, queries
+from tests.comparing import assert_rows, assert_same_rows, run_sql
 from tests.faults import stopped_at_commit
 
 PARTS = 3
@@ -48,3 +50,18 @@ def test_shuffled_rows_and_restarts_change_nothing(spark, untidy_dir, tmp_path,
             run()
     deliver(untidy_dir, inbox, feeds, 2)
     assert_same_rows(run(), run_sql(untidy_dir, PlainSql().statement(name)))
+
+
+def test_the_journal_joins_small_entries_and_keeps_one_copy_of_a_replayed_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "FAN_IN", 2)
+    target = Table(spark, str(tmp_path))
+    seen = journal.Journal(target, ["key"])
+    for number in range(5):
+        rows = literal_frame(spark, [(None, number), (f"only in {number}", number)], "key string, number int")
+        seen.record(rows)
+        replayed = seen.record(rows)
+        target.replace(rows)
+
+    earlier = [(None, number, False) for number in range(4)]
+    assert_rows(replayed.rows, [*earlier, (None, 4, True), ("only in 4", 4, True)])
+    assert {Path(file).parent.name for file in replayed.rows.inputFiles()} == {"entry=4", "entry=5"}

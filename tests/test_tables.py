@@ -50,6 +50,16 @@ def test_a_table_can_be_rewritten_from_itself_and_restored(table):
     assert_rows(table.read(), FIRST_ROWS)
 
 
+def test_compaction_joins_scattered_partitions_but_leaves_the_growing_one(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "month")
+    for name in "ab":
+        table.append(monthly(spark, (name, 1), (name, 2)), {"last": name})
+    table.compact(min_folders=2)
+    assert sorted(Path(folder).name for folder in table.folders()) == ["month=1", "month=2", "month=2"]
+    assert_rows(table.read(), [("a", 1), ("a", 2), ("b", 1), ("b", 2)])
+    assert table.properties() == {"last": "b"}
+
+
 def test_rows_with_other_columns_are_refused(spark, table):
     with pytest.raises(ValueError, match="differs from the columns"):
         table.append(literal_frame(spark, [(1, 1)], "id long, month long"))
