@@ -3,13 +3,13 @@
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.times import as_utc
 from martwright.gate import PASS, Gate
 from martwright.models.graph import MODELS
 from martwright.plans import incremental
@@ -20,6 +20,7 @@ from martwright.plans.warehouse import Warehouse, open_models
 from martwright.quality.dictionary import data_dictionary
 from martwright.quality.freshness import check_freshness
 from martwright.quality.suite import run_suite
+from martwright.registry import ready_made_queries
 from martwright.session import build_session
 from martwright.sources.catalog import SOURCES
 from martwright.sources.inspection import header_drift, infer_column_types
@@ -36,7 +37,6 @@ _UPDATES = {
     "agg_sales_daily": incremental.update_sales_daily,
     "agg_seller_monthly": incremental.update_seller_monthly,
 }
-_QUERY_PACKAGES = ("sources", "models", "plans", "quality", "reports", "streaming", "predictions")
 
 # The most rows that a command prints of one result.
 _SCREEN_ROWS = 200
@@ -45,16 +45,15 @@ _SCREEN_ROWS = 200
 def _inspect(spark: SparkSession, args: Namespace) -> bool:
     """Show missing files, header drift, bad records and detected types of batches, without loading anything."""
     landing = Landing(spark, args.landing)
-    delivery = landing.read(args.dates)
-    bad_records = delivery.records().where(F.col("reason").isNotNull())
-    faults = [
-        check_manifest(landing.listing(args.dates), args.dates).report,
-        header_drift(delivery.headers()),
-        bad_records.select("batch_date", "file_name", "reason", "bad_column", "record_text"),
-    ]
-    for report in [*faults, infer_column_types(delivery.headers(), delivery.records())]:
-        _show(report)
-    return all(report.isEmpty() for report in faults)
+    with landing.open(args.dates) as delivery:
+        faults = [
+            check_manifest(landing.listing(args.dates), args.dates).report,
+            header_drift(delivery.headers()),
+            delivery.bad_records().select("batch_date", "file_name", "reason", "bad_column", "record_text"),
+        ]
+        for report in [*faults, infer_column_types(delivery.headers(), delivery.records())]:
+            _show(report)
+        return all(report.isEmpty() for report in faults)
 
 
 def _load(spark: SparkSession, args: Namespace) -> bool:
@@ -136,19 +135,22 @@ def _unused(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _queries(spark: SparkSession, args: Namespace) -> bool:
-    """List the ready-made queries and what each returns."""
+    """List the ready-made queries, their parameters and what each returns."""
     for name, query in ready_made_queries().items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        options = list(inspect.signature(query).parameters)[2:]
+        print(f"{name}({', '.join(options)}): {inspect.getdoc(query).splitlines()[0]}")
     return True
 
 
 def _query(spark: SparkSession, args: Namespace) -> bool:
     """Run a ready-made report, prediction or stream by name."""
     query = ready_made_queries()[args.name]
-    folders = {"warehouse_dir": args.marts, "output_dir": args.state}
-    given = {name: folder for name, folder in folders.items() if folder}
-    if not given.keys() <= inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{args.name} does not take this combination of --marts and --state")
+    parameters = inspect.signature(query).parameters
+    texts = {"warehouse_dir": args.marts, "output_dir": args.state} | dict(args.set or [])
+    unknown = [name for name, text in texts.items() if text and name not in parameters]
+    if unknown:
+        raise SystemExit(f"{args.name} does not take {', '.join(unknown)}")
+    given = {name: _parsed_like(parameters[name].default, text) for name, text in texts.items() if text}
     rows = query(spark, args.raw, **given)
     if args.output:
         rows.write.parquet(args.output)
@@ -173,6 +175,7 @@ _ARGUMENTS = {
     "--model": dict(action="append", choices=MODELS, metavar="NAME", help="repeatable (default: all)"),
     "--marts": dict(help="warehouse to use, instead of deriving the marts from the raw tables"),
     "--state": dict(help="folder in which a stream or a series of runs keeps its tables and resumes"),
+    "--set": dict(action="append", nargs=2, metavar=("NAME", "VALUE"), help="a date or time of the query; repeatable"),
     "--output": dict(help="new folder for the whole result as Parquet (default: show the first rows)"),
 }
 _COMMANDS = {
@@ -189,20 +192,10 @@ _COMMANDS = {
     "register": (_register, ["--warehouse", "--database"]),
     "unused": (_unused, ["--table"]),
     "queries": (_queries, []),
-    "query": (_query, ["name", "--raw", "--marts", "--state", "--output"]),
+    "query": (_query, ["name", "--raw", "--marts", "--state", "--set", "--output"]),
 }
 
 
-def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `(spark, data_dir)` in each package's `queries` module, by name."""
-    return {
-        name: function
-        for package in _QUERY_PACKAGES
-        for name, function in inspect.getmembers(import_module(f"martwright.{package}.queries"), inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
-
-
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in a session with the library's defaults unless one is given, and return its exit code."""
     args = _parser().parse_args(argv)
@@ -224,5 +217,14 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _parsed_like(default: object, text: str) -> object:
+    """Read a parameter as a value of its default's type. Several dates are separated by commas."""
+    if isinstance(default, tuple):
+        return tuple(_parsed_like(default[0], part) for part in text.split(","))
+    if isinstance(default, datetime):
+        return as_utc(datetime.fromisoformat(text))
+    return date.fromisoformat(text) if isinstance(default, date) else text
+
+
 def _show(rows: DataFrame) -> None:
     rows.orderBy(*rows.columns).show(_SCREEN_ROWS, truncate=False)

@@ -147,7 +147,9 @@ def _staging(source: Source) -> Model:
 
 
 def _current(source: Source, *layout: str) -> Model:
-    return Model(lambda m: m.current(source, *layout), (staging_name(source),), lambda m, some: m.current(source, *some))
+    return Model(
+        lambda m: m.current(source, *layout), (staging_name(source),), lambda m, some: m.current(source, *some)
+    )
 
 
 def _dimension(source: Source) -> Model:

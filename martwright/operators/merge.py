@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup, union_all
 from martwright.operators.sieve import Sieve

@@ -67,16 +67,21 @@ def _check_layer(models: Models, names: list[str], build: Build) -> None:
             build.statuses[result.model] = FAILED if result.status == ERROR else WARN
 
 
-def refresh_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str, incremental: bool = False) -> Models:
-    """Write all nine marts from the whole raw history, unchecked, and expose all 19 models as views.
+def refresh_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str) -> Models:
+    """Replace all nine marts from the whole raw history, unchecked, and expose all 19 models as views."""
+    models = write_marts(spark, raw_dir, warehouse_dir)
+    expose_as_views(models, MODELS)
+    return models
+
 
-    With `incremental`, the daily KPIs are merged rather than rebuilt. The KPI tables are computed from the facts just
-    written, so the raw history is reduced only once.
+def write_marts(spark: SparkSession, raw_dir: str, warehouse_dir: str, incremental: bool = False) -> Models:
+    """Write the nine marts. With `incremental`, the daily KPIs are merged rather than rebuilt.
+
+    The KPI tables are computed from the facts just written, so the item history is reduced only once.
     """
     warehouse, models = Warehouse(spark, warehouse_dir), Models.from_raw(spark, raw_dir)
     for layer in LAYERS:
         models = warehouse.store(models, [name for name in layer if name in MARTS], incremental)
-    expose_as_views(models, MODELS)
     return models
 
 

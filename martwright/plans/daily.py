@@ -5,10 +5,11 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from martwright.plans.build import build_warehouse, refresh_warehouse
-from martwright.plans.ingest import load_batch
+from martwright.plans.build import build_warehouse, write_marts
+from martwright.plans.ingest import open_batches
 from martwright.sources import files
 from martwright.sources.landing import Landing
+from martwright.sources.raw import RawLayer
 
 PUBLISHED, ALREADY_PUBLISHED, NOT_LOADED, BLOCKED = "published", "already_published", "not_loaded", "blocked"
 
@@ -27,19 +28,21 @@ def run_daily(
     repeats finished work nor lets an old batch publish the half-loaded rows of a newer, failed one. With `checked`,
     freshness and data checks can block the build, and the batch is then tried again by the next run.
     """
-    days = Landing(spark, landing_dir).batch_dates() if batch_dates is None else sorted(batch_dates)
-    return {day: _publish(spark, landing_dir, raw_dir, warehouse_dir, day, checked) for day in days}
-
-
-def _publish(spark: SparkSession, landing_dir: str, raw_dir: str, warehouse_dir: str, day: date, checked: bool) -> str:
-    marker = f"{warehouse_dir}/_published/{day}"
-    if files.exists(spark, marker):
-        return ALREADY_PUBLISHED
-    if not load_batch(spark, landing_dir, raw_dir, day).is_complete:
-        return NOT_LOADED
+    landing = Landing(spark, landing_dir)
+    days = landing.batch_dates() if batch_dates is None else sorted(batch_dates)
+    published = files.list_names(spark, f"{warehouse_dir}/_published")
+    outcomes = dict.fromkeys(days, ALREADY_PUBLISHED)
+    with open_batches(landing, [day for day in days if str(day) not in published]) as intake:
+        for day, load in intake.loads.items():
+            intake.store(RawLayer(spark, raw_dir), [day])
+            outcomes[day] = _publish(spark, raw_dir, warehouse_dir, day, checked) if load.is_complete else NOT_LOADED
+    return outcomes
+
+
+def _publish(spark: SparkSession, raw_dir: str, warehouse_dir: str, day: date, checked: bool) -> str:
     if not checked:
-        refresh_warehouse(spark, raw_dir, warehouse_dir, incremental=True)
+        write_marts(spark, raw_dir, warehouse_dir, incremental=True)
     elif not build_warehouse(spark, raw_dir, warehouse_dir, datetime.now(UTC)).succeeded:
         return BLOCKED
-    files.publish_text(spark, marker, datetime.now(UTC).isoformat())
+    files.publish_text(spark, f"{warehouse_dir}/_published/{day}", datetime.now(UTC).isoformat())
     return PUBLISHED

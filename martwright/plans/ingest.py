@@ -2,7 +2,8 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,7 +16,6 @@ from martwright.session import literal_frame, side_by_side
 from martwright.sources.catalog import SOURCES, Source
 from martwright.sources.landing import Delivery, Landing, check_manifest
 from martwright.sources.raw import RawLayer
-from martwright.sources.scratch import scratch_scope
 from martwright.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -37,27 +37,41 @@ class BatchLoad:
         return self.problem is None
 
 
-def load_batch(spark: SparkSession, landing_dir: str, raw_dir: str, batch_date: date) -> BatchLoad:
-    """Check one batch and load it, replacing its partition in each raw table. See `load_batches`."""
-    return load_batches(spark, landing_dir, raw_dir, [batch_date])[0]
+@dataclass(frozen=True)
+class Intake:
+    """Batches that have been checked, with the outcome for each. They can be stored together or one by one."""
 
+    delivery: Delivery
+    loads: dict[date, BatchLoad]
 
-def load_batches(spark: SparkSession, landing_dir: str, raw_dir: str, batch_dates: Sequence[date]) -> list[BatchLoad]:
-    """Check batches and load them, each independently of the others.
+    def store(self, raw: RawLayer, batch_dates: Iterable[date]) -> None:
+        """Replace these batches' partitions by the files that load, with one commit per table."""
+        _store(self.delivery, raw, _loaded_days(self.loads[day] for day in batch_dates))
+
+
+@contextmanager
+def open_batches(landing: Landing, batch_dates: Sequence[date]) -> Iterator[Intake]:
+    """Check batches, all in one pass, for storing inside the `with` block.
 
     A batch that lacks one of the nine files loads nothing. Otherwise its sources load in catalog order up to the first
-    file with a bad record: that one fails and the rest are skipped. All files are read in one pass and each table is
-    committed once, so a backfill of many days costs no more jobs than one day.
+    file with a bad record: that one fails and the rest are skipped.
     """
-    landing = Landing(spark, landing_dir)
-    loads = _turned_away(landing, batch_dates)
-    ready = [day for day in batch_dates if day not in loads]
-    if ready:
-        with scratch_scope(spark):
-            delivery = landing.read(ready)
-            loads |= {day: _load_until_first_failure(day, delivery) for day in ready}
-            _store(delivery, RawLayer(spark, raw_dir), _loaded_days(loads.values()))
-    return [loads[day] for day in batch_dates]
+    turned_away = _turned_away(landing, batch_dates)
+    with landing.open(day for day in batch_dates if day not in turned_away) as delivery:
+        loads = {day: turned_away.get(day) or _until_first_failure(day, delivery) for day in batch_dates}
+        yield Intake(delivery, loads)
+
+
+def load_batch(spark: SparkSession, landing_dir: str, raw_dir: str, batch_date: date) -> BatchLoad:
+    """Check one batch and load it, replacing its partition in each raw table. See `open_batches` for the rules."""
+    return load_batches(spark, landing_dir, raw_dir, [batch_date])[0]
+
+
+def load_batches(spark: SparkSession, landing_dir: str, raw_dir: str, batch_dates: Sequence[date]) -> list[BatchLoad]:
+    """Check batches and load them, each independently of the others. Many days cost no more jobs than one."""
+    with open_batches(Landing(spark, landing_dir), batch_dates) as intake:
+        intake.store(RawLayer(spark, raw_dir), batch_dates)
+    return list(intake.loads.values())
 
 
 def reload_batch(
@@ -68,8 +82,7 @@ def reload_batch(
     Each file stands for itself: one that is absent or has a bad record leaves its table as it was, and one without
     records empties its partition.
     """
-    with scratch_scope(spark):
-        delivery = Landing(spark, landing_dir).read([batch_date], sources)
+    with Landing(spark, landing_dir).open([batch_date], sources) as delivery:
         accepted = [source for source in SOURCES if (batch_date, source) in delivery.accepted]
         _store(delivery, RawLayer(spark, raw_dir), {source: [batch_date] for source in accepted})
     return accepted
@@ -81,8 +94,8 @@ def scan_source(spark: SparkSession, landing_dir: str, source: Source, table_pat
     A file with a bad record gives no rows and is named in a warning.
     """
     landing, table = Landing(spark, landing_dir), Table(spark, table_path)
-    with scratch_scope(spark):
-        table.replace(landing.read(landing.batch_dates(), [source]).rows(source))
+    with landing.open(landing.batch_dates(), [source]) as delivery:
+        table.replace(delivery.rows(source))
     return table.read()
 
 
@@ -122,7 +135,7 @@ def _turned_away(landing: Landing, batch_dates: Sequence[date]) -> dict[date, Ba
     return loads
 
 
-def _load_until_first_failure(day: date, delivery: Delivery) -> BatchLoad:
+def _until_first_failure(day: date, delivery: Delivery) -> BatchLoad:
     statuses = dict.fromkeys(SOURCES, SKIPPED)
     for source in SOURCES:
         if (day, source) in delivery.refused:

@@ -1,6 +1,6 @@
 -- After each run a day holds the row of the last run that recomputed it.
 WITH computed AS (
-    SELECT *, strptime(order_purchase_date_key::TEXT, '%Y%m%d')::DATE AS day
+    SELECT *, strptime(printf('%08d', order_purchase_date_key), '%Y%m%d')::DATE AS day
     FROM (
         SELECT 1 AS run, * FROM {agg_sales_daily@2018-09-24}
         UNION ALL SELECT 2, * FROM {agg_sales_daily@2018-09-25}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from martwright.models import descriptions
+from martwright.models.facts import MONTH, PURCHASE_KEY
 from martwright.models.graph import MARTS, Models
 from martwright.plans.daily_sales import merge_sales_daily
 from martwright.session import side_by_side
@@ -41,7 +42,7 @@ class Warehouse:
             if incremental and mart == "agg_sales_daily":
                 merge_sales_daily(models, table, properties=properties)
             else:
-                table.replace(descriptions.described(models[mart]), properties)
+                table.replace(descriptions.described(_in_purchase_order(models[mart])), properties)
             return table.read()
 
         return models.with_stored(side_by_side(self.spark, write, marts))
@@ -86,6 +87,12 @@ def control_totals(mart: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def _in_purchase_order(mart: DataFrame) -> DataFrame:
+    """Sort each file by day or month. That takes no shuffle, and a reader of one period skips the pages of others."""
+    periods = [name for name in (PURCHASE_KEY, MONTH) if name in mart.columns]
+    return mart.sortWithinPartitions(*periods) if periods else mart
+
+
 def _sql_text(text: str | None) -> str:
     escaped = (text or "").replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

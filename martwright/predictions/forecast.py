@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import or_zero, ratio
@@ -39,11 +39,8 @@ def forecast_orders(models: Models, first_day: date, days: int = 28) -> DataFram
     levels = history.groupBy("customer_state").agg(
         (F.sum(F.col("count") * F.pow(LEVEL_MEMORY, weeks_old)) * (1 - LEVEL_MEMORY)).alias("per_week")
     )
-    rhythm = (
-        history.groupBy(weekday)
-        .agg(F.sum(F.col("count") * F.pow(RHYTHM_MEMORY, weeks_old)).alias("weight"))
-        .withColumn("share", ratio("weight", F.sum("weight").over(Window.partitionBy())))
-    )
+    recent_orders = F.sum(F.col("count") * F.pow(RHYTHM_MEMORY, weeks_old))
+    rhythm = history.groupBy(weekday).agg(ratio(recent_orders, history.agg(recent_orders).scalar()).alias("share"))
     horizon = levels.withColumn("date_day", days_from_to(first_day, first_day + timedelta(days - 1)))
     return (
         horizon.select("*", weekday)

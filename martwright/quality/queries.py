@@ -95,24 +95,39 @@ def warehouse_catalog(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return data_dictionary(Warehouse(spark, warehouse_dir))
 
 
-def reconcile_agg_orders(spark: SparkSession, data_dir: str, stored_on: date = MONTH_END_CLOSE) -> DataFrame:
-    """Where an order summary stored on an earlier day disagrees with today's items. Any row means failure."""
-    raw = RawLayer(spark, data_dir)
-    stored = Warehouse(spark, scratch_folder(spark)).store(Models(raw.as_of(stored_on)), ["agg_orders"])
-    return reconcile.check_order_summary(stored["agg_orders"], Models(raw).lines()).report
+def reconcile_agg_orders(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stored_on: date = MONTH_END_CLOSE
+) -> DataFrame:
+    """Where a stored order summary disagrees with today's items. Any row means failure.
+
+    Without a warehouse, the summary is first stored as it stood on `stored_on`.
+    """
+    raw, warehouse = RawLayer(spark, data_dir), Warehouse(spark, warehouse_dir or scratch_folder(spark))
+    if warehouse_dir is None:
+        warehouse.store(Models(raw.as_of(stored_on)), ["agg_orders"])
+    return reconcile.check_order_summary(warehouse.table("agg_orders").read(), Models(raw).lines()).report
 
 
-def reconcile_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that a series of merges with a one-day look-back has left wrong."""
+def reconcile_sales_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The days that merging with a one-day look-back has left wrong in the stored daily KPIs.
+
+    Without a warehouse, a series of such merges is run first.
+    """
     raw = RawLayer(spark, data_dir)
-    merged = replay_daily_merges(raw, scratch_folder(spark), DAILY_RUNS).read()
-    return money_as_double(reconcile.stale_days(merged, Models(raw.as_of(DAILY_RUNS[-1]))["agg_sales_daily"]))
+    if warehouse_dir is None:
+        merged, raw = replay_daily_merges(raw, scratch_folder(spark), DAILY_RUNS), raw.as_of(DAILY_RUNS[-1])
+    else:
+        merged = Warehouse(spark, warehouse_dir).table("agg_sales_daily")
+    return money_as_double(reconcile.stale_days(merged.read(), Models(raw)["agg_sales_daily"]))
 
 
-def reconcile_seller_monthly(spark: SparkSession, data_dir: str, closed_on: date = MONTH_END_CLOSE) -> DataFrame:
+def reconcile_seller_monthly(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, closed_on: date = MONTH_END_CLOSE
+) -> DataFrame:
     """The seller months that were complete on `closed_on` and have been restated since."""
-    raw, last_closed_day = RawLayer(spark, data_dir), closed_on.replace(day=1) - timedelta(1)
-    closed, fresh = Models(raw.as_of(closed_on))["agg_seller_monthly"], Models(raw)["agg_seller_monthly"]
+    closed = Models(RawLayer(spark, data_dir).as_of(closed_on))["agg_seller_monthly"]
+    fresh = open_models(spark, data_dir, warehouse_dir)["agg_seller_monthly"]
+    last_closed_day = closed_on.replace(day=1) - timedelta(1)
     return money_as_double(reconcile.restated_seller_months(closed, fresh, int(f"{last_closed_day:%Y%m}")))
 
 

@@ -16,11 +16,12 @@ from martwright.operators.joins import lookup
 from martwright.operators.latest import validity_periods
 from martwright.reports.star import on_calendar, with_attributes
 from martwright.sources.catalog import CATEGORY_NAMES, CUSTOMERS, PAYMENTS, PRODUCTS, SELLERS
+from martwright.sources.scratch import materialize
 
 
 def by_category(models: Models) -> DataFrame:
     """Orders, products, sellers, units and GMV per current product category, with its English name."""
-    totals = (
+    totals = materialize(
         with_attributes(models.sold_lines(), models, PRODUCTS, CATEGORY)
         .groupBy(CATEGORY)
         .agg(
@@ -36,7 +37,7 @@ def by_category(models: Models) -> DataFrame:
         CATEGORY,
         F.col("product_category_name_english").alias("category_english"),
         *totals.columns[1:],
-        ratio("gmv_sum", F.sum("gmv_sum").over(Window.partitionBy())).alias("gmv_share"),
+        ratio("gmv_sum", totals.agg(F.sum("gmv_sum")).scalar()).alias("gmv_share"),
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_text import has_odd_quotes
-from martwright.operators.joins import union_all
 from martwright.sources.scratch import materialize
 
 HEADER, RECORD, UNCLOSED = "header", "record", "unclosed_quote"
@@ -34,10 +33,10 @@ def csv_records(spark: SparkSession, paths: Sequence[str], labels: Mapping[str,
         F.col("value").alias("text"),
         has_odd_quotes(F.col("value")).alias("is_toggle"),
     )
-    # Persisting pins the splits, so both passes see the same line numbers. A lost block is read again identically.
-    lines.persist()
+    # Persisting pins the splits, so every pass sees the same line numbers. A lost block is read again identically.
+    lines = lines.withColumns(labels).persist()
     try:
-        splits = materialize(_split_summaries(lines).withColumns(labels))
+        splits = materialize(_split_summaries(lines))
         yield _assemble(lines.join(splits, ["path", "offset"]), list(labels))
     finally:
         lines.unpersist()
@@ -81,6 +80,5 @@ def _assemble(lines: DataFrame, labels: list[str]) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("offset", "line_no", "text"))).alias("fragments"))
         .withColumns({"text": F.array_join("fragments.text", "\n"), "role": F.lit(RECORD)})
     )
-    return union_all(
-        part.select(*labels, F.col("text").alias("record_text"), "role") for part in (plain, single, stitched)
-    )
+    columns = [*labels, F.col("text").alias("record_text"), "role"]
+    return plain.select(columns).unionByName(materialize(single.select(columns).unionByName(stitched.select(columns))))

@@ -1,11 +1,12 @@
 """The landing folder: one subfolder `dt=YYYY-MM-DD` per batch, with one CSV file per source."""
 
 import logging
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.gate import Gate
@@ -13,25 +14,24 @@ from martwright.session import literal_frame
 from martwright.sources import files
 from martwright.sources.catalog import SOURCES, Source
 from martwright.sources.csv_files import HEADER, RECORD, UNCLOSED, csv_records
-from martwright.sources.records import judge_records, raw_rows
-from martwright.sources.scratch import materialize
+from martwright.sources.records import judge_records, raw_rows, with_fields
+from martwright.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
-_BATCH_AND_FILE = r".*/dt=(\d{4}-\d\d-\d\d)/([^/]+)"
-
 
 @dataclass(frozen=True)
 class Delivery:
-    """Landing files that were read and judged once, into a transient table.
+    """Landing files that have been opened and judged.
 
     Attributes:
+        texts: The `batch_date`, `file_name`, `record_text` and `role` of every header and record.
         accepted: The (batch date, source) of each file without a bad record.
         refused: For each other file, a message that names it and says what is wrong.
     """
 
     root: str
-    judged: DataFrame
+    texts: DataFrame
     accepted: frozenset[tuple[date, Source]]
     refused: dict[tuple[date, Source], str]
     read_at: datetime
@@ -42,12 +42,16 @@ class Delivery:
         return raw_rows(self.records().where(F.col("batch_date").isin(days)), source, self.root, self.read_at)
 
     def records(self) -> DataFrame:
-        """All records with their `fields`; the bad ones also have a `reason` and their `record_text`."""
-        return self.judged.where(F.col("role") != HEADER)
+        """All records, with their `fields`."""
+        return with_fields(self.texts.where(F.col("role") == RECORD))
+
+    def bad_records(self) -> DataFrame:
+        """The records for which files were refused, with the `reason` and any `bad_column`."""
+        return _bad_records(self.texts)
 
     def headers(self) -> DataFrame:
         """The `header_line` of each file that has one."""
-        first_lines = self.judged.where(F.col("role") == HEADER)
+        first_lines = self.texts.where(F.col("role") == HEADER)
         return first_lines.select("batch_date", "file_name", F.col("record_text").alias("header_line")).distinct()
 
 
@@ -71,41 +75,47 @@ class Landing:
         """One row of `batch_date` and `file_name` per object in these batches. No content is read."""
         return literal_frame(self.spark, self._objects(batch_dates), "batch_date date, file_name string")
 
-    def read(self, batch_dates: Iterable[date], sources: Iterable[Source] = SOURCES) -> Delivery:
-        """Read and judge those of the sources' files that exist. A file with any bad record is refused whole."""
+    @contextmanager
+    def open(self, batch_dates: Iterable[date], sources: Iterable[Source] = SOURCES) -> Iterator[Delivery]:
+        """Judge those of the sources' files that exist, and keep them readable for the `with` block.
+
+        A file with any bad record is refused whole.
+        """
         by_name = {source.file_name: source for source in sources}
         paths = {
             (day, by_name[name]): f"{self.folder(day)}/{name}"
             for day, name in self._objects(batch_dates)
             if name in by_name
         }
-        judged = self._judge(list(paths.values()))
-        refused = {}
-        for day, name, count, example in _faults_per_file(judged).collect():
-            file = day, by_name[name]
-            refused[file] = f"{paths[file]} has {count} bad record(s), such as: {example}"
-            log.warning("Refused: %s", refused[file])
-        return Delivery(self.root, judged, frozenset(paths.keys() - refused.keys()), refused, datetime.now(UTC))
+        with scratch_scope(self.spark), csv_records(self.spark, list(paths.values()), _batch_and_file()) as texts:
+            refused = {}
+            for day, name, count, example in _faults_per_file(texts).collect():
+                file = day, by_name[name]
+                refused[file] = f"{paths[file]} has {count} bad record(s), such as: {example}"
+                log.warning("Refused: %s", refused[file])
+            yield Delivery(self.root, texts, frozenset(paths.keys() - refused.keys()), refused, datetime.now(UTC))
 
     def _objects(self, batch_dates: Iterable[date]) -> list[tuple[date, str]]:
         return [(day, name) for day in batch_dates for name in files.list_names(self.spark, self.folder(day))]
 
-    def _judge(self, paths: Sequence[str]) -> DataFrame:
-        labels = {
-            "batch_date": F.regexp_extract("path", _BATCH_AND_FILE, 1).cast("date"),
-            "file_name": F.regexp_extract("path", _BATCH_AND_FILE, 2),
-        }
-        role = F.col("role")
-        reason = F.when(role == RECORD, F.col("reason")).when(role == UNCLOSED, UNCLOSED)
-        text_if_needed = F.when((role == HEADER) | F.col("reason").isNotNull(), F.col("record_text"))
-        with csv_records(self.spark, paths, labels) as records:
-            judged = judge_records(records).withColumn("reason", reason).withColumn("record_text", text_if_needed)
-            return materialize(judged, "file_name")
+
+def _batch_and_file() -> dict[str, Column]:
+    day_and_name = F.substring_index(F.substring_index("path", "/dt=", -1), "/", 2)
+    return {
+        "batch_date": F.substring_index(day_and_name, "/", 1).cast("date"),
+        "file_name": F.substring_index(day_and_name, "/", -1),
+    }
+
+
+def _bad_records(texts: DataFrame) -> DataFrame:
+    judged = judge_records(texts.where(F.col("role") != HEADER))
+    reason = F.when(F.col("role") == UNCLOSED, UNCLOSED).otherwise(F.col("reason"))
+    return judged.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def _faults_per_file(judged: DataFrame) -> DataFrame:
-    bad = judged.where(F.col("reason").isNotNull())
-    return bad.groupBy("batch_date", "file_name").agg(F.count("*"), F.min(F.concat_ws(" in ", "reason", "bad_column")))
+def _faults_per_file(texts: DataFrame) -> DataFrame:
+    example = F.min(F.concat_ws(" in ", "reason", "bad_column"))
+    return _bad_records(texts).groupBy("batch_date", "file_name").agg(F.count("*"), example)
 
 
 def check_manifest(listing: DataFrame, batch_dates: Iterable[date]) -> Gate:

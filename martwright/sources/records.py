@@ -55,14 +55,14 @@ def _is_misfit(field: Column, type_name: Column) -> Column:
     return verdict
 
 
-def raw_rows(judged: DataFrame, source: Source, landing_dir: str, loaded_at: datetime) -> DataFrame:
-    """The good records of one source as rows of its raw table: typed, and stamped with their lineage."""
+def raw_rows(sound: DataFrame, source: Source, landing_dir: str, loaded_at: datetime) -> DataFrame:
+    """One source's share of some sound records with `fields`, as rows of its raw table: typed and with lineage."""
     values = [
         field_value(F.get("fields", position), data_type).alias(name)
         for position, (name, data_type) in enumerate(source.columns.items())
     ]
     batch_folder = F.concat(F.lit(f"{landing_dir.rstrip('/')}/dt="), F.col("batch_date").cast(TEXT))
-    return judged.where((F.col("file_name") == source.file_name) & F.col("reason").isNull()).select(
+    return sound.where(F.col("file_name") == source.file_name).select(
         *values,
         F.col("batch_date").alias("load_date"),
         F.lit(as_utc(loaded_at)).alias("ingestion_ts"),

@@ -29,13 +29,13 @@ def ingest_records(records: DataFrame, landing_dir: str, raw: RawLayer, every: s
     """
 
     def apply(judged: DataFrame, step: Step) -> None:
-        loaded_at = datetime.now(UTC)
+        loaded_at, is_sound = datetime.now(UTC), F.col("reason").isNull()
 
         def append(source: Source | None) -> None:
             if source is None:
-                table, rows = quarantine_table(raw), judged.where(F.col("reason").isNotNull()).drop("fields")
+                table, rows = quarantine_table(raw), judged.where(~is_sound).drop("fields")
             else:
-                table, rows = raw.table(source), raw_rows(judged, source, landing_dir, loaded_at)
+                table, rows = raw.table(source), raw_rows(judged.where(is_sound), source, landing_dir, loaded_at)
             if not step.is_applied_to(table):
                 table.append(rows, step.properties)
             table.compact(COMPACT_AT_FOLDERS)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.numbers import sums
 from martwright.gate import ERROR, PASS
 from martwright.models.staging import stage_orders
-from martwright.operators.merge import merge_into
+from martwright.operators.merge import merge_into, partitions_in
 from martwright.sources.catalog import ORDER_ITEMS
 from martwright.sources.table import Table
 from martwright.streaming.journal import IS_NEW, Journal
@@ -57,7 +57,7 @@ def follow_item_quality(items: DataFrame, path: str, every: str | None = None) -
     """Keep the table at `path` at one row per batch date, with its null ids, negative amounts and duplicate keys.
 
     Each micro-batch adds its own counts to the stored ones. A key counts as a duplicate in the micro-batch that brings
-    its second row, which the journal of earlier rows tells.
+    its second row. The journal tells which that is; its files from other batch dates are skipped by their statistics.
     """
     key, counters = ["load_date", *ORDER_ITEMS.keys], ["row_cnt", "null_id_cnt", "negative_cnt"]
     report = Table(items.sparkSession, path)
@@ -71,10 +71,10 @@ def follow_item_quality(items: DataFrame, path: str, every: str | None = None) -
     def apply(rows: DataFrame, step: Step) -> None:
         if step.is_applied_to(report):
             return
-        is_new = F.col(IS_NEW)
+        entry, is_new = journal.record(rows), F.col(IS_NEW)
         per_key = (
-            journal.record(rows)
-            .rows.groupBy(*key)
+            entry.rows.where(F.col("load_date").isin(partitions_in("load_date", entry.rows.where(is_new))))
+            .groupBy(*key)
             .agg(
                 F.count_if(is_new).alias("row_cnt"),
                 F.count_if(is_new & F.col("lacks_id")).alias("null_id_cnt"),

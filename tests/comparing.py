@@ -23,8 +23,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples. Unlike with `collect`, timestamps keep their zone."""
-    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _in_arrow(rows).columns)))
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
@@ -32,10 +31,9 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert Counter(tuples(actual)) == Counter(expected)
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same columns, types and rows, in any order. Doubles may differ by rounding noise."""
-    found = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, expected = _in_arrow(actual), _in_arrow(expected)
     assert _types(found) == _types(expected)
     assert found.num_rows == expected.num_rows
     exact_first = sorted(found.column_names, key=lambda name: pa.types.is_floating(found[name].type))
@@ -50,5 +48,9 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
             assert found.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist(), name
 
 
+def _in_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: str(field.type).removeprefix("large_").partition("[")[0] for field in table.schema}

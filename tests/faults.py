@@ -1,4 +1,4 @@
-"""Stopping a job at its most delicate moment."""
+"""Stopping a job at its most delicate moment, and taking away what executors hold."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from martwright.sources import files
 
@@ -24,3 +25,9 @@ def stopped_at_commit(table: Path | str, just_after: bool = False) -> Iterator[N
 
     with patch.object(files, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+def lose_cached_blocks(spark: SparkSession) -> None:
+    """Drop the blocks of everything persisted, as the loss of all executors would, so that they are computed again."""
+    for blocks in list(spark._jsc.getPersistentRDDs().values()):
+        blocks.unpersist(True)

@@ -1,16 +1,19 @@
 """Building the warehouse: what checks block, what is stored, and the daily run from files to marts."""
 
+from datetime import date
+
 import pytest
 
-from martwright.cli import main, ready_made_queries
+from martwright.cli import main
 from martwright.models import descriptions
-from martwright.models.graph import AGGREGATES, MARTS, MODELS
+from martwright.models.graph import AGGREGATES, LAYERS, MARTS, MODELS
 from martwright.plain_sql import PlainSql
 from martwright.plans.build import refresh_warehouse
 from martwright.plans.daily import run_daily
-from martwright.plans.queries import warehouse_build
+from martwright.plans.queries import BUILD_RUNS, warehouse_build
 from martwright.plans.warehouse import Warehouse
 from martwright.quality.queries import warehouse_catalog
+from martwright.registry import ready_made_queries
 from martwright.sources.catalog import ORDER_ITEMS
 from martwright.sources.raw import RawLayer
 from tests.comparing import assert_rows, assert_same_rows, run_sql, tuples
@@ -40,6 +43,31 @@ def test_errors_block_what_they_feed_and_blocked_tables_keep_their_rows(spark, t
     )
 
 
+def test_builds_of_the_sample_history_follow_from_its_checks_in_plain_sql(spark, sample_dir):
+    sound, stale, faulty = BUILD_RUNS
+    sizes = {mart: run_sql(sample_dir, PlainSql().statement(mart, str(sound))).num_rows for mart in MARTS}
+    expected = [(stale, model, "stale", sizes.get(model)) for model in MODELS]
+    for day in (sound, faulty):
+        for model, status in statuses_by_plain_sql(sample_dir, day).items():
+            if model in MARTS and status != "skipped":
+                sizes[model] = run_sql(sample_dir, PlainSql().statement(model, str(day))).num_rows
+            expected.append((day, model, status, sizes.get(model)))
+    assert_rows(warehouse_build(spark, sample_dir), expected)
+
+
+def statuses_by_plain_sql(data_dir: str, day: date) -> dict[str, str]:
+    report, checks = PlainSql().statement("dq_suite_report", str(day)), PlainSql().statement("declared_checks")
+    findings = tuples(run_sql(data_dir, f"SELECT model, rule, status FROM ({report}) NATURAL JOIN ({checks})"))
+    statuses = {}
+    for layer in LAYERS:
+        blocked = [name for name in layer if {statuses[feed] for feed in layer[name].inputs} & {"failed", "skipped"}]
+        statuses |= dict.fromkeys(blocked, "skipped")
+        for name in layer.keys() - blocked:
+            seen = {status for model, parent, status in findings if model == name and statuses.get(parent) != "skipped"}
+            statuses[name] = "failed" if "error" in seen else "warn" if "warn" in seen else "pass"
+    return statuses
+
+
 def test_the_daily_run_resumes_and_never_publishes_half_a_batch(spark, tmp_path):
     # The records are made up for the test; the second batch fails after its items have been loaded.
     first, second, sold = september(1), september(2), "o1,{},p1,s1,,10.00,1.00"
@@ -73,6 +101,11 @@ def test_queries_on_the_marts_need_no_raw_history(spark, untidy_dir, warehouse_d
     assert_same_rows(rows, run_sql(untidy_dir, PlainSql().statement(name)))
 
 
+@pytest.mark.parametrize("name", ["reconcile_agg_orders", "reconcile_sales_daily"])
+def test_a_fresh_warehouse_reconciles_with_its_raw_history(spark, untidy_dir, warehouse_dir, name):
+    assert_rows(ready_made_queries()[name](spark, untidy_dir, warehouse_dir), [])
+
+
 def test_the_catalog_documents_and_counts_every_column(spark, untidy_dir, warehouse_dir):
     expected = []
     for mart in MARTS:

@@ -36,3 +36,12 @@ def test_stale_sources_stop_a_build_before_it_writes(spark, tmp_path):
 def test_a_folder_that_a_query_cannot_use_is_an_error(spark):
     with pytest.raises(SystemExit, match="does not take"):
         main(["query", "stg_orders", "--raw", "raw", "--state", "state"], spark)
+
+
+def test_a_query_takes_its_dates_from_the_command_line(spark, tmp_path, capsys):
+    assert main(["queries"], spark) == 0
+    assert "source_freshness(at): How long before" in capsys.readouterr().out
+
+    raw, output = write_raw(tmp_path / "raw", **sound_history()), f"{tmp_path}/output"
+    main(["query", "source_freshness", "--raw", raw, "--set", "at", "2018-09-01T05:00", "--output", output], spark)
+    assert_rows(spark.read.parquet(output).select("age_hours").distinct(), [(2,)])

@@ -10,7 +10,7 @@ from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, REVIEWS,
 from martwright.sources.landing import Landing
 from martwright.sources.raw import RawLayer
 from tests.comparing import assert_rows
-from tests.faults import stopped_at_commit
+from tests.faults import lose_cached_blocks, stopped_at_commit
 from tests.rows import at, customer, item, order, september, sound_history, write_batch, write_raw
 
 DAY = september(1)
@@ -71,7 +71,7 @@ def test_a_reload_replaces_one_batch_and_spares_tables_without_a_sound_file(spar
 
 
 @pytest.mark.parametrize("split_bytes", ["128m", "300"], ids=["one split", "many splits"])
-def test_texts_that_span_lines_survive_any_split_of_their_file(spark, configure, tmp_path, split_bytes):
+def test_texts_that_span_lines_survive_any_split_and_a_lost_cache(spark, configure, tmp_path, split_bytes):
     chance, pieces = random.Random(4), ["\n", "\r\n", '"', ",", "\\", "ótimo ", "🙂", '"\n"']
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 8))) for _ in range(60)]
     texts += ["plain"] * 40 + ["a line without quotes\n" * 50]
@@ -79,10 +79,11 @@ def test_texts_that_span_lines_survive_any_split_of_their_file(spark, configure,
     landing = write_batch(tmp_path / "landing", DAY, order_reviews=records)
 
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
-    delivery = Landing(spark, landing).read([DAY], [REVIEWS])
-    configure({"spark.sql.files.maxPartitionBytes": "128m"})
     expected = [(f"r{number}", text) for number, text in enumerate(texts)]
-    assert_rows(delivery.rows(REVIEWS).select("review_id", "review_message"), expected)
+    with Landing(spark, landing).open([DAY], [REVIEWS]) as delivery:
+        configure({"spark.sql.files.maxPartitionBytes": "128m"})
+        lose_cached_blocks(spark)
+        assert_rows(delivery.rows(REVIEWS).select("review_id", "review_message"), expected)
 
 
 def test_a_scan_refuses_and_names_a_file_with_an_unclosed_quote(spark, tmp_path, caplog):

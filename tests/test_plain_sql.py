@@ -1,14 +1,31 @@
 """Every query that has a plain SQL statement returns the same rows as that statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
-from martwright.cli import ready_made_queries
 from martwright.plain_sql import PlainSql
+from martwright.registry import ready_made_queries
 from tests.comparing import assert_same_rows, run_sql
 
 QUERIES, STATEMENTS = ready_made_queries(), PlainSql()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, untidy_dir) -> Iterator[dict[str, Future]]:
+    """The selected queries, started together: on so few rows, one at a time would leave most cores idle."""
+
+    def result_of(name: str) -> pa.Table:
+        return QUERIES[name](spark, untidy_dir).toArrow()
+
+    selected = [test.callspec.params["name"] for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(result_of, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS.names])
-def test_query_matches_its_statement(spark, untidy_dir, name):
-    assert_same_rows(QUERIES[name](spark, untidy_dir), run_sql(untidy_dir, STATEMENTS.statement(name)))
+def test_query_matches_its_statement(results, untidy_dir, name):
+    assert_same_rows(results[name].result(), run_sql(untidy_dir, STATEMENTS.statement(name)))

@@ -72,7 +72,8 @@ def test_suggested_categories_beat_the_commonest(spark, sample_dir):
 
 def test_segments_explain_most_of_the_variance(spark, sample_dir):
     buyers = queries.buyer_segments(spark, sample_dir).toArrow().to_pandas()
-    assert sorted(buyers.customer_unique_id) == sorted(model_rows(sample_dir, "buyer_lifetime_value").customer_unique_id)
+    everyone = model_rows(sample_dir, "buyer_lifetime_value")
+    assert sorted(buyers.customer_unique_id) == sorted(everyone.customer_unique_id)
     features = pd.concat(
         [buyers.recency_days.clip(0, 730), np.log(buyers.orders_cnt), np.log1p(buyers.gmv_sum.clip(0))], axis=1
     )
