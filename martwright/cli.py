@@ -123,8 +123,9 @@ def _docs(spark: SparkSession, args: Namespace) -> bool:
 
 def _register(spark: SparkSession, args: Namespace) -> bool:
     """Make the marts, as they are now, readable as views in a database of the catalog."""
-    Warehouse(spark, args.warehouse).register(args.database)
-    return True
+    marts = Warehouse(spark, args.warehouse).register(args.database)
+    print(f"{args.database}: registered {', '.join(marts) or 'nothing'}")
+    return bool(marts)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> bool:

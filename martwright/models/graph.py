@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from martwright.functions.planning import computed_once
 from martwright.models import aggregates, dimensions, facts
 from martwright.models.current import CURRENT_ORDER_COLUMNS, current_rows
 from martwright.models.order_rows import OrderRows
@@ -123,7 +124,9 @@ class Models:
         """
         if "fact_order_items" in self.stored:
             return self["fact_orders"].where(is_wanted), self["fact_order_items"].where(is_wanted)
-        candidates = Sieve(ORDERS.keys, facts.purchases(self.staged(ORDERS)).where(is_wanted))
+        key = facts.PURCHASE_KEY
+        versions = facts.purchases(self.staged(ORDERS)).withColumn(key, computed_once(key))
+        candidates = Sieve(ORDERS.keys, versions.where(is_wanted))
         narrowed = Models(OrderRows.of(self.raw).passing(candidates))
         return narrowed["fact_orders"].where(is_wanted), narrowed.lines()
 

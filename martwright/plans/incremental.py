@@ -1,10 +1,10 @@
 """Keeping marts equal to a full rebuild while recomputing only what new batches affect.
 
 Each table records the last batch that it has processed in the same commit as its rows. So a first run loads
-everything, a stopped run changes nothing, and a repeated run does nothing.
+everything, a stopped run changes nothing, and a repeated run does nothing. Reloading a processed batch can take rows
+back, which no merge could follow, so the run after it loads everything again.
 """
 
-from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
@@ -32,30 +32,15 @@ from martwright.sources.table import Partition, Table
 PROCESSED_THROUGH = "processed_through"
 
 
-@dataclass(frozen=True)
 class _Run:
-    """The batches that are new to a table: those after `processed`, which is None at first, up to `day`."""
+    """The batches that are `new` to a table: those after `processed`, which is None for a full load, up to `day`."""
 
-    raw: RawLayer
-    table: Table
-    day: date
-
-    @cached_property
-    def processed(self) -> date | None:
-        recorded = self.table.properties().get(PROCESSED_THROUGH)
-        return date.fromisoformat(recorded) if recorded else None
-
-    @property
-    def is_due(self) -> bool:
-        return self.processed is None or self.processed < self.day
-
-    @property
-    def progress(self) -> dict:
-        return {PROCESSED_THROUGH: self.day.isoformat()}
-
-    @cached_property
-    def new(self) -> RawLayer:
-        return self.raw.newer_than(self.processed).as_of(self.day)
+    def __init__(self, raw: RawLayer, table: Table, day: date):
+        self.raw, self.table, self.day = raw, table, day
+        self.processed = _processed_through(raw, table)
+        self.is_due = self.processed is None or self.processed < day
+        self.new = raw.newer_than(self.processed).as_of(day)
+        self.progress = _progress(raw, day)
 
     @cached_property
     def touched(self) -> Sieve:
@@ -153,6 +138,19 @@ def upsert_dimension(source: Source, raw_rows: DataFrame, path: str, run_no: int
     return table
 
 
+def _progress(raw: RawLayer, day: date) -> dict:
+    return {PROCESSED_THROUGH: day.isoformat(), "processed_loads": raw.as_of(day).fingerprint([ORDERS, ORDER_ITEMS])}
+
+
+def _processed_through(raw: RawLayer, table: Table) -> date | None:
+    """The last batch that a table holds, unless it or an earlier one has been loaded since."""
+    recorded = table.properties()
+    if PROCESSED_THROUGH not in recorded:
+        return None
+    day = date.fromisoformat(recorded[PROCESSED_THROUGH])
+    return day if _progress(raw, day).items() <= recorded.items() else None
+
+
 def _in_months(months: list[Partition]) -> Column:
     is_listed = month_of_key(PURCHASE_KEY).isin([month for month in months if month is not None])
     return F.when(F.col(PURCHASE_KEY).isNull(), None in months).otherwise(is_listed)

@@ -12,6 +12,7 @@ from martwright.models.facts import MONTH, PURCHASE_KEY
 from martwright.models.graph import MARTS, Models
 from martwright.plans.daily_sales import merge_sales_daily
 from martwright.session import side_by_side
+from martwright.sources import files
 from martwright.sources.raw import RawLayer
 from martwright.sources.table import Table
 
@@ -47,19 +48,22 @@ class Warehouse:
 
         return models.with_stored(side_by_side(self.spark, write, marts))
 
-    def register(self, database: str) -> None:
-        """Point one described view per mart, in a database of the catalog, at the mart's present files.
+    def register(self, database: str) -> list[str]:
+        """Point a described view in a catalog database at each written mart's present files, and return the marts.
 
         This is how SQL and BI tools read the warehouse. They keep seeing the same build until the next call.
         """
-        for mart, rows in self.written().items():
+        marts = self.written()
+        for mart, rows in marts.items():
             table = self.table(mart)
             columns = [f"{field.name} COMMENT {_sql_text(field.metadata.get('comment'))}" for field in rows.schema]
             (folder,) = table.folders()
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {database}.{mart} ({', '.join(columns)})"
-                f" COMMENT {_sql_text(table.properties().get('description'))} AS SELECT * FROM parquet.`{folder}`"
+                f" COMMENT {_sql_text(table.properties().get('description'))}"
+                f" AS SELECT * FROM parquet.`{files.qualified(self.spark, folder)}`"
             )
+        return list(marts)
 
 
 def open_models(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> Models:

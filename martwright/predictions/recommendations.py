@@ -15,9 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.numbers import or_zero
 from martwright.models.dimensions import BUYER, CATEGORY
 from martwright.models.graph import Models
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, union_all
 from martwright.operators.ranking import numbered
 from martwright.reports.star import with_attributes
 from martwright.sources.catalog import CUSTOMERS, PRODUCTS
@@ -41,44 +42,45 @@ def purchased_products(models: Models) -> DataFrame:
 def recommend(purchases: DataFrame, per_buyer: int = 10, prior: float = PRIOR_PURCHASES) -> DataFrame:
     """Each buyer's best products among those that others bought, with `rank_no` from 1 and the model's `score`."""
     owned = materialize(purchases)
-    popularity = owned.groupBy("product_id", CATEGORY).agg(F.count("*").alias("buyers"))
-    by_popularity = [F.desc("buyers"), "product_id"]
-    overall = numbered(popularity, [], by_popularity, "buyers").select(
-        *popularity.columns, "row_no", (F.col("buyers") / F.col("group_total")).alias("share_of_all")
-    )
-    in_category = numbered(overall.drop("row_no"), [CATEGORY], by_popularity, "buyers")
-
-    general = F.col("share_of_all") * prior
-    personal = F.col("owned") * F.col("buyers") / F.col("group_total")
-    candidates = (
-        _leading(owned, overall, [], per_buyer)
-        .select(BUYER, "product_id", general.alias("weight"))
-        .unionByName(
-            _leading(owned, in_category, [CATEGORY], per_buyer).select(
-                BUYER, "product_id", (general + personal).alias("weight")
-            )
-        )
-    )
+    buyers = owned.groupBy(BUYER).agg(F.count("*").alias("owned"))
+    vetoes = owned.select(BUYER, "product_id", F.lit(True).alias("is_owned"))
     by_weight = Window.partitionBy(BUYER).orderBy(F.desc("weight"), "product_id")
     best = (
-        candidates.groupBy(BUYER, "product_id")
-        .agg(F.max("weight").alias("weight"))
-        .join(owned, [BUYER, "product_id"], "left_anti")
+        _candidates(owned, buyers, per_buyer, prior)
+        .unionByName(vetoes, allowMissingColumns=True)
+        .groupBy(BUYER, "product_id")
+        .agg(F.max("weight").alias("weight"), F.max("is_owned").alias("is_owned"))
+        .where(F.col("is_owned").isNull())
         .withColumn("rank_no", F.row_number().over(by_weight))
         .where(F.col("rank_no") <= per_buyer)
     )
-    return best.join(owned.groupBy(BUYER).count(), BUYER).select(
-        BUYER, F.col("rank_no").cast("long"), "product_id", (F.col("weight") / (F.col("count") + prior)).alias("score")
+    score = F.col("weight") / (F.col("owned") + prior)
+    return best.join(buyers, BUYER).select(BUYER, F.col("rank_no").cast("long"), "product_id", score.alias("score"))
+
+
+def _candidates(owned: DataFrame, buyers: DataFrame, wanted: int, prior: float) -> DataFrame:
+    """Products that include each buyer's best, with the score's numerator as `weight`. Of two, the greater holds.
+
+    The catalogue's leaders alone would fill a buyer's list, so the last of them sets a floor for all other products.
+    """
+    popularity = owned.groupBy("product_id", CATEGORY).agg(F.count("*").alias("buyers"))
+    by_popularity, share = [F.desc("buyers"), "product_id"], F.col("buyers") / F.col("group_total")
+    overall = numbered(popularity, [], by_popularity, "buyers").withColumn("weight", share * prior)
+    in_category = numbered(overall.select(*popularity.columns, "weight"), [CATEGORY], by_popularity, "buyers")
+
+    floors = overall.select((F.col("row_no") - wanted).alias("owned"), F.col("weight").alias("floor"))
+    tastes = owned.groupBy(BUYER, CATEGORY).agg(F.count("*").alias("owned"))
+    tastes = lookup(tastes, lookup(buyers, floors, "owned").drop("owned"), BUYER)
+    personal = _leading(tastes, in_category, [CATEGORY], wanted).withColumn(
+        "weight", F.col("weight") + F.col("owned") * share
     )
+    lists = _leading(buyers, overall, [], wanted), personal.where(F.col("weight") >= or_zero("floor"))
+    return union_all(rows.select(BUYER, "product_id", "weight") for rows in lists)
 
 
-def _leading(owned: DataFrame, ranking: DataFrame, scope: Sequence[str], wanted: int) -> DataFrame:
-    """For each buyer and scope they bought in, enough of its leading products that `wanted` are new to them."""
+def _leading(counts: DataFrame, ranking: DataFrame, scope: Sequence[str], wanted: int) -> DataFrame:
+    """For each buyer and scope, enough leading products that `wanted` are left without the `owned` ones."""
     depth = F.col("owned") + wanted
-    places = (
-        owned.groupBy(BUYER, *scope)
-        .agg(F.count("*").alias("owned"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PIECE))))
-        .withColumn("row_no", F.explode(F.sequence("start", F.least(F.col("start") + _PIECE - 1, depth))))
-    )
+    pieces = counts.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PIECE))))
+    places = pieces.withColumn("row_no", F.explode(F.sequence("start", F.least(F.col("start") + _PIECE - 1, depth))))
     return lookup(places, ranking, [*scope, "row_no"], "inner", match_nulls=True)

@@ -61,7 +61,8 @@ def abc_classes(models: Models) -> DataFrame:
 
 def price_quantiles(models: Models, rank_error: float = 0.001) -> DataFrame:
     """The price distribution of each category. Each quantile is a real price within `rank_error` of its rank."""
-    priced = models.sold_lines().select("product_key", F.col("item_price").cast("double")).dropna()
+    price = F.col("item_price")
+    priced = models.sold_lines().where(price.isNotNull()).select("product_key", price.cast("double"))
     estimates = F.percentile_approx("item_price", list(PRICE_QUANTILES.values()), int(1 / rank_error))
     return (
         with_attributes(priced, models, PRODUCTS, CATEGORY)

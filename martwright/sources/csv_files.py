@@ -17,14 +17,17 @@ from martwright.sources.scratch import materialize
 
 HEADER, RECORD, UNCLOSED = "header", "record", "unclosed_quote"
 
+# A quote that stays open for longer is taken for a stray one, rather than gathering all that follows it in one task.
+MAX_QUOTED_BYTES = 256 * 2**20
+
 
 @contextmanager
 def csv_records(spark: SparkSession, paths: Sequence[str], labels: Mapping[str, Column]) -> Iterator[DataFrame]:
     """Open files as rows of `record_text` and `role`, to be consumed inside the `with` block.
 
     A path is a file, or a folder of parts that each start with the header. `role` is HEADER for a first line, RECORD,
-    or UNCLOSED for each line from a quote that the file never closes. `labels` are further columns, computed from
-    the column `path`.
+    or UNCLOSED for the lines after a stray quote. Records end as the header does, with LF or CRLF. `labels` are
+    further columns, computed from the column `path`.
     """
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
@@ -48,13 +51,19 @@ def _split_summaries(lines: DataFrame) -> DataFrame:
     splits = lines.groupBy("path", "offset").agg(
         F.min("line_no").alias("first_line"),
         (F.count_if("is_toggle") - header_toggles.cast("int")).alias("split_toggles"),
+        F.min_by(F.col("text").endswith("\r"), "line_no").alias("is_crlf"),
+        F.sum(F.octet_length("text") + 1).alias("bytes"),
     )
-    whole_file = Window.partitionBy("path")
-    return splits.withColumns(
+    whole_file, has_no_toggle = Window.partitionBy("path"), F.col("split_toggles") == 0
+    between_two_toggles = whole_file.orderBy("toggles_before").rangeBetween(0, 0)
+    stretch_bytes = F.sum(F.when(has_no_toggle, F.col("bytes"))).over(between_two_toggles)
+    toggles_before = F.sum("split_toggles").over(whole_file.orderBy("offset")) - F.col("split_toggles")
+    return splits.withColumn("toggles_before", toggles_before).withColumns(
         {
-            "toggles_before": F.sum("split_toggles").over(whole_file.orderBy("offset")) - F.col("split_toggles"),
             "file_toggles": F.sum("split_toggles").over(whole_file),
             "header_line": F.min_by("first_line", "offset").over(whole_file),
+            "is_crlf": F.min_by("is_crlf", "offset").over(whole_file),
+            "is_too_long_to_quote": has_no_toggle & (stretch_bytes > MAX_QUOTED_BYTES),
         }
     )
 
@@ -69,16 +78,17 @@ def _assemble(lines: DataFrame, labels: list[str]) -> DataFrame:
         "toggles", F.col("toggles_before") + F.count_if("is_toggle").over(so_far)
     )
     ends_inside = F.col("toggles") % 2 == 1
-    is_unclosed = ends_inside & (F.col("toggles") == F.col("file_toggles"))
+    is_unclosed = ends_inside & ((F.col("toggles") == F.col("file_toggles")) | F.col("is_too_long_to_quote"))
     is_fragment = (ends_inside | F.col("is_toggle")) & ~is_unclosed
     single = counted.where(~is_fragment).withColumn("role", F.when(is_unclosed, UNCLOSED).otherwise(RECORD))
 
     # Toggles 1 and 2 enclose a file's first multi-line record, 3 and 4 its second, and so on.
     stitched = (
         counted.where(is_fragment)
-        .groupBy(*labels, "header_line", F.ceil(F.col("toggles") / 2))
+        .groupBy(*labels, "header_line", "is_crlf", F.ceil(F.col("toggles") / 2))
         .agg(F.sort_array(F.collect_list(F.struct("offset", "line_no", "text"))).alias("fragments"))
         .withColumns({"text": F.array_join("fragments.text", "\n"), "role": F.lit(RECORD)})
     )
-    columns = [*labels, F.col("text").alias("record_text"), "role"]
+    record = F.when(F.col("is_crlf"), F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text"))
+    columns = [*labels, record.alias("record_text"), "role"]
     return plain.select(columns).unionByName(materialize(single.select(columns).unionByName(stitched.select(columns))))

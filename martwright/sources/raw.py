@@ -3,6 +3,7 @@
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
+from hashlib import sha256
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.session import side_by_side
 from martwright.sources import files
 from martwright.sources.catalog import SOURCES, Source
-from martwright.sources.table import Table
+from martwright.sources.table import Table, partition_of
 
 # Table properties: the batches that a load has replaced, and whether the table holds the exported history itself.
 _REPLACED, _IMPORTED = "replaced_batches", "imported"
@@ -66,6 +67,16 @@ class RawLayer:
             rows = rows.where(F.col("load_date") <= self.through)
         return rows
 
+    def fingerprint(self, sources: Iterable[Source]) -> str:
+        """A digest that changes whenever a job writes to one of the batches in range. No data is read for it."""
+        first, last = str(self.after or date.min), str(self.through or date.max)
+        traces = []
+        for table in map(self.table, sources):
+            replaced = [f"load_date={day}" for day in table.properties().get(_REPLACED, [])]
+            written = [folder.removeprefix(table.path) for folder in table.folders()]
+            traces.append(sorted(name for name in replaced + written if first < partition_of(name) <= last))
+        return sha256(repr(traces).encode()).hexdigest()
+
     def replace_batches(self, source: Source, rows: DataFrame, days: Collection[date]) -> None:
         """Make `rows` the content of some batches. They come from one file per batch, so they need no shuffle."""
         table = self.table(source)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_text import field_value, is_misfit, split_fields
+from martwright.functions.planning import computed_once
 from martwright.functions.times import as_utc
 from martwright.sources.catalog import SOURCES, TEXT, Source
 
@@ -22,8 +23,8 @@ def declared_columns() -> Column:
 
 
 def with_fields(records: DataFrame) -> DataFrame:
-    """Add the array `fields`. As a generator's output it is split once, however many filters use it later."""
-    return records.withColumn("fields", F.explode(F.array(split_fields(F.col("record_text")))))
+    """Add the array `fields`."""
+    return records.withColumn("fields", computed_once(split_fields(F.col("record_text"))))
 
 
 def judge_records(records: DataFrame) -> DataFrame:

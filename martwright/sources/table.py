@@ -37,10 +37,11 @@ class _Commit:
 
     def folders_of(self, partitions: Iterable[Partition]) -> list[str]:
         wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+        return [folder for folder in self.folders if partition_of(folder) in wanted]
 
 
-def _partition_of(folder: str) -> str:
+def partition_of(folder: str) -> str:
+    """The partition value that a folder is named after."""
     return folder.rpartition("=")[2]
 
 
@@ -48,8 +49,8 @@ def _partition_of(folder: str) -> str:
 class Table:
     """A stored table, optionally partitioned by one date or integer column.
 
-    Every write takes `properties`: JSON values that are committed together with the rows and kept until a later
-    write sets them again. Jobs record their progress there, so progress and data cannot disagree.
+    Every write takes `properties`: JSON values that are committed together with the rows. Jobs record their progress
+    there, so progress and data cannot disagree.
     """
 
     spark: SparkSession
@@ -110,7 +111,7 @@ class Table:
 
     def compact(self, min_folders: int) -> None:
         """Rewrite each partition that appends have spread over many folders, but not the newest, which still grows."""
-        folder_counts = Counter(map(_partition_of, self._commit(self.version()).folders))
+        folder_counts = Counter(map(partition_of, self._commit(self.version()).folders))
         scattered = [name for name in sorted(folder_counts)[:-1] if folder_counts[name] >= min_folders]
         if scattered:
             self.replace_partitions(self.read(scattered), scattered)

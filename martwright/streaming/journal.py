@@ -1,7 +1,7 @@
 """What a stream has received so far, for tables whose next change depends on earlier rows.
 
 With no limit on lateness, no row can ever be forgotten, and one order may have more items than a task can hold. So
-this state lies in Parquet, which a micro-batch adds to and scans through a sieve, but never shuffles.
+this state lies in Parquet, where a micro-batch adds to it and picks the rows of its own keys out with a sieve.
 """
 
 from collections.abc import Sequence

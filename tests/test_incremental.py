@@ -6,13 +6,14 @@ from martwright.models.facts import PURCHASE_KEY
 from martwright.models.graph import Models
 from martwright.plans import incremental
 from martwright.plans.daily_sales import merge_sales_daily
+from martwright.plans.ingest import reload_batch
 from martwright.quality.reconcile import stale_days
-from martwright.sources.catalog import CUSTOMERS
+from martwright.sources.catalog import CUSTOMERS, ORDERS
 from martwright.sources.raw import RawLayer
 from martwright.sources.table import Table
 from tests.comparing import assert_rows, assert_same_rows
 from tests.faults import stopped_at_commit
-from tests.rows import at, customer, item, order, raw_frame, september, write_raw
+from tests.rows import at, customer, item, order, raw_frame, september, write_batch, write_raw
 
 FIRST, SECOND = september(1), september(2)
 UPDATES = {
@@ -83,6 +84,18 @@ def test_revised_days_equal_a_rebuild_despite_stops_and_repeats(raw, tmp_path):
     assert_same_rows(incremental.update_sales_daily(raw, str(tmp_path), SECOND).read(), Models(raw)["agg_sales_daily"])
 
 
+def test_reloading_a_processed_batch_takes_its_rows_back(spark, tmp_path):
+    raw = RawLayer(spark, write_raw(tmp_path / "raw", orders=[order("taken back"), order("kept", day=SECOND)]))
+    incremental.update_order_fact(raw, f"{tmp_path}/fact", SECOND)
+
+    # The record is made up for the test.
+    for records, expected in [([], ["kept"]), (["added,c1,,,,,,"], ["kept", "added"])]:
+        reload_batch(spark, write_batch(tmp_path / "landing", FIRST, orders=records), raw.root, FIRST, [ORDERS])
+        table = incremental.update_order_fact(raw, f"{tmp_path}/fact", SECOND)
+        assert_rows(table.read().select("order_id"), zip(expected))
+    assert incremental.update_order_fact(raw, table.path, SECOND).version() == 3
+
+
 def test_the_look_back_covers_one_day_and_leaves_older_ones_to_reconciliation(raw, tmp_path):
     table = Table(raw.spark, str(tmp_path))
     for batches in (raw.newer_than(SECOND), raw.as_of(FIRST), raw):

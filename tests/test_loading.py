@@ -2,10 +2,12 @@
 
 import random
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
 from martwright.plans.ingest import load_batch, load_batches, load_report, reload_batch, scan_source
+from martwright.sources import csv_files
 from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, REVIEWS, SELLERS, SOURCES
 from martwright.sources.landing import Landing
 from martwright.sources.raw import RawLayer
@@ -93,10 +95,28 @@ def test_a_scan_refuses_and_names_a_file_with_an_unclosed_quote(spark, tmp_path,
     assert "dt=2018-09-01/sellers.csv has 2 bad record(s), such as: unclosed_quote" in caplog.text
 
 
+def test_stray_quotes_far_apart_refuse_the_file_instead_of_forming_one_huge_record(spark, configure, tmp_path):
+    records = ['s1,01310,"santos,SP', *["s2,01310,santos,SP"] * 100, 's3,01310,santos",SP']
+    landing = Landing(spark, write_batch(tmp_path, DAY, sellers=records))
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    with patch.object(csv_files, "MAX_QUOTED_BYTES", 1000), landing.open([DAY], [SELLERS]) as delivery:
+        assert delivery.refused[DAY, SELLERS].endswith("unclosed_quote")
+
+
+def test_a_carriage_return_ends_a_record_only_in_a_file_whose_header_has_one(spark, tmp_path):
+    landing = write_batch(tmp_path / "landing", september(1), sellers=["s1,,,kept\r"])
+    write_batch(tmp_path / "landing", september(2))
+    (tmp_path / "landing/dt=2018-09-02/sellers.csv").write_bytes(b'a,b,c,d\r\ns2,,,SP\r\ns3,,,"two\r\nlines"\r\n')
+    states = scan_source(spark, landing, SELLERS, f"{tmp_path}/scan").select("seller_id", "seller_state")
+    assert_rows(states, [("s1", "kept\r"), ("s2", "SP"), ("s3", "two\r\nlines")])
+
+
 def test_a_linked_history_is_continued_without_being_copied(spark, tmp_path, raw):
     raw.link_history(write_raw(tmp_path / "export", orders=[order("old"), order("redelivered", day=september(2))]))
+    first_batch = raw.as_of(DAY).fingerprint([ORDERS])
     for day in (2, 3):
         landing = write_batch(tmp_path / "landing", september(day), orders=[f"new on {day},c1,,,,,,"])
         reload_batch(spark, landing, raw.root, september(day), [ORDERS])
     assert_rows(raw.read(ORDERS).select("order_id"), [("old",), ("new on 2",), ("new on 3",)])
     assert raw.table(ORDERS).read().count() == 2
+    assert raw.as_of(DAY).fingerprint([ORDERS]) == first_batch != raw.fingerprint([ORDERS])
