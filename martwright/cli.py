@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -135,14 +135,6 @@ def _unused(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
-def _queries(spark: SparkSession, args: Namespace) -> bool:
-    """List the ready-made queries, their parameters and what each returns."""
-    for name, query in ready_made_queries().items():
-        options = list(inspect.signature(query).parameters)[2:]
-        print(f"{name}({', '.join(options)}): {inspect.getdoc(query).splitlines()[0]}")
-    return True
-
-
 def _query(spark: SparkSession, args: Namespace) -> bool:
     """Run a ready-made report, prediction or stream by name."""
     query = ready_made_queries()[args.name]
@@ -163,6 +155,7 @@ def _query(spark: SparkSession, args: Namespace) -> bool:
 _ARGUMENTS = {
     "dates": dict(nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD", help="the batches"),
     "mart": dict(choices=_UPDATES),
+    "name": dict(choices=ready_made_queries(), metavar="NAME", help="one of the queries below"),
     "--landing": dict(required=True, help="folder with one dt=YYYY-MM-DD folder of CSV files per batch"),
     "--raw": dict(required=True, help="folder of the raw tables"),
     "--warehouse": dict(required=True, help="folder of the marts"),
@@ -192,7 +185,6 @@ _COMMANDS = {
     "docs": (_docs, ["--warehouse"]),
     "register": (_register, ["--warehouse", "--database"]),
     "unused": (_unused, ["--table"]),
-    "queries": (_queries, []),
     "query": (_query, ["name", "--raw", "--marts", "--state", "--set", "--output"]),
 }
 
@@ -206,18 +198,25 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _parser() -> ArgumentParser:
-    names = dict(choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
-    arguments = _ARGUMENTS | {"name": names}
     parser = ArgumentParser(prog="martwright", description="From dated CSV batches of orders to checked marts.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, flags) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        texts = dict(help=run.__doc__, description=run.__doc__, epilog=_query_list() if run is _query else None)
+        command = commands.add_parser(name, formatter_class=RawDescriptionHelpFormatter, **texts)
         command.set_defaults(run=run)
         for flag in flags:
-            command.add_argument(flag, **arguments[flag])
+            command.add_argument(flag, **_ARGUMENTS[flag])
     return parser
 
 
+def _query_list() -> str:
+    lines = ["queries and their parameters:"]
+    for name, query in ready_made_queries().items():
+        options = list(inspect.signature(query).parameters)[2:]
+        lines += [f"  {name}({', '.join(options)})", f"      {inspect.getdoc(query).splitlines()[0]}"]
+    return "\n".join(lines)
+
+
 def _parsed_like(default: object, text: str) -> object:
     """Read a parameter as a value of its default's type. Several dates are separated by commas."""
     if isinstance(default, tuple):

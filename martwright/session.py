@@ -26,10 +26,6 @@ DEFAULTS = {
     # Beyond 2,000 partitions Spark otherwise reports only average block sizes, which hides a hot key from splitting.
     "spark.shuffle.accurateBlockSkewedFactor": "3",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

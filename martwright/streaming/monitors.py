@@ -11,7 +11,7 @@ from martwright.operators.merge import merge_into, partitions_in
 from martwright.sources.catalog import ORDER_ITEMS
 from martwright.sources.table import Table
 from martwright.streaming.journal import IS_NEW, Journal
-from martwright.streaming.runner import Step, start_applying
+from martwright.streaming.runner import Step, prefer_state_on_disk, start_applying
 
 
 def follow_hourly_purchases(orders: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -50,6 +50,7 @@ def follow_hourly_purchases(orders: DataFrame, path: str, every: str | None = No
         else:
             merge_into(table, per_hour(updated), hour, per_hour, step.properties)
 
+    prefer_state_on_disk(orders.sparkSession)
     return start_applying(sightings, apply, path, every)
 
 

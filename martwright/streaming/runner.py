@@ -14,6 +14,14 @@ from martwright.sources.table import Table
 # A backlog is worked off in micro-batches of this size, so that a restart loses a bounded amount of work.
 MICRO_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 2**30)}
 
+# Unless the session says otherwise, state is kept on disk: it never expires, so it would outgrow any heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Step:
@@ -43,6 +51,12 @@ def parquet_feed(
     return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
+def prefer_state_on_disk(spark: SparkSession) -> None:
+    """Have the stateful streams that the session starts from now on use RocksDB."""
+    for name, value in _STATE_ON_DISK.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def start_applying(
     stream: DataFrame, apply: Callable[[DataFrame, Step], None], folder: str, every: str | None
 ) -> StreamingQuery:

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from martwright.sources.catalog import (
     CUSTOMERS,
+    GEOLOCATION,
     ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
@@ -91,7 +92,7 @@ def write_batch(landing: Path, day: date, **records: list[str] | None) -> str:
 
 
 def write_untidy_copy(origin: str, folder: Path) -> str:
-    """Copy a data folder, adding repeated rows, rows with nulls, and rivals that tie with a row on all its lineage."""
+    """Copy a data folder, adding repeats, nulls, extreme values, and rivals that tie with a row on all lineage."""
     chance = random.Random(7)
     for source in SOURCES:
         table = pq.read_table(f"{origin}/{source.table_name}.parquet")
@@ -101,12 +102,22 @@ def write_untidy_copy(origin: str, folder: Path) -> str:
             rows += [dict(row), row | {changed: chance.choice(rows)[changed]}, row | {nulled: None}]
         for row in chance.sample(rows, len(rows) // 10):
             row[chance.choice(columns)] = None
-        rows.append(rows[0] | dict.fromkeys(columns))
+        rows += [rows[0] | dict.fromkeys(columns), *_extreme_rows().get(source, [])]
         pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{source.table_name}.parquet")
     for name in ("landing_files.parquet", "landing_records.parquet"):
         pq.write_table(pq.read_table(f"{origin}/{name}"), folder / name)
     return str(folder)
 
 
+def _extreme_rows() -> dict[Source, list[dict]]:
+    """Dates before the epoch, numbers at the ends of their types, and texts that UTF-16 would sort the other way."""
+    return {
+        CUSTOMERS: [customer("", city="\uffff"), customer("", city="🙂")],
+        GEOLOCATION: [raw_row(GEOLOCATION, "01310", float("nan"), float("inf"), None, None)],
+        ORDERS: [order("", "0001-01-02", by=""), order("🙂", "1969-12-31 23:59:59.5", delivered="9999-12-30")],
+        ORDER_ITEMS: [item("", -(2**63)), item("🙂", 2**63 - 1, price="-0.01", freight="0.01")],
+    }
+
+
 def _raw_table(source: Source, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(source.raw_schema))

@@ -38,10 +38,13 @@ def test_a_folder_that_a_query_cannot_use_is_an_error(spark):
         main(["query", "stg_orders", "--raw", "raw", "--state", "state"], spark)
 
 
-def test_a_query_takes_its_dates_from_the_command_line(spark, tmp_path, capsys):
-    assert main(["queries"], spark) == 0
-    assert "source_freshness(at): How long before" in capsys.readouterr().out
+def test_the_help_lists_each_query_with_its_parameters_and_purpose(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "source_freshness(at)\n      How long before" in capsys.readouterr().out
 
+
+def test_a_query_takes_its_dates_from_the_command_line(spark, tmp_path):
     raw, output = write_raw(tmp_path / "raw", **sound_history()), f"{tmp_path}/output"
     main(["query", "source_freshness", "--raw", raw, "--set", "at", "2018-09-01T05:00", "--output", output], spark)
     assert_rows(spark.read.parquet(output).select("age_hours").distinct(), [(2,)])
