@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from martwright.functions.times import as_utc
 from martwright.gate import PASS, Gate
 from martwright.models.graph import MODELS
-from martwright.plans import incremental
 from martwright.plans.build import build_warehouse, refresh_warehouse
 from martwright.plans.daily import ALREADY_PUBLISHED, PUBLISHED, run_daily
+from martwright.plans.incremental import UPDATES, update_warehouse
 from martwright.plans.ingest import load_batches, reload_batch
 from martwright.plans.warehouse import Warehouse, open_models
 from martwright.quality.dictionary import data_dictionary
@@ -30,13 +30,6 @@ from martwright.sources.scratch import materialize
 from martwright.sources.table import Table
 
 _SOURCES = {source.name: source for source in SOURCES}
-_UPDATES = {
-    "fact_orders": incremental.update_order_fact,
-    "fact_order_items": incremental.update_item_fact,
-    "agg_orders": incremental.update_order_summary,
-    "agg_sales_daily": incremental.update_sales_daily,
-    "agg_seller_monthly": incremental.update_seller_monthly,
-}
 
 # The most rows that a command prints of one result.
 _SCREEN_ROWS = 200
@@ -103,8 +96,8 @@ def _daily(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _update(spark: SparkSession, args: Namespace) -> bool:
-    """Bring one fact or KPI table up to date from the batches that are new to it."""
-    _UPDATES[args.mart](RawLayer(spark, args.raw), args.table, args.through)
+    """Bring the marts up to date by recomputing only what new batches affect, without checks."""
+    update_warehouse(spark, args.raw, args.warehouse, args.through, set(args.mart or UPDATES))
     return True
 
 
@@ -154,7 +147,6 @@ def _query(spark: SparkSession, args: Namespace) -> bool:
 
 _ARGUMENTS = {
     "dates": dict(nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD", help="the batches"),
-    "mart": dict(choices=_UPDATES),
     "name": dict(choices=ready_made_queries(), metavar="NAME", help="one of the queries below"),
     "--landing": dict(required=True, help="folder with one dt=YYYY-MM-DD folder of CSV files per batch"),
     "--raw": dict(required=True, help="folder of the raw tables"),
@@ -167,6 +159,7 @@ _ARGUMENTS = {
     "--checked": dict(action="store_true", help="let freshness and data checks block the build"),
     "--source": dict(action="append", choices=_SOURCES, metavar="NAME", help="repeatable (default: all)"),
     "--model": dict(action="append", choices=MODELS, metavar="NAME", help="repeatable (default: all)"),
+    "--mart": dict(action="append", choices=UPDATES, metavar="NAME", help="repeatable (default: all)"),
     "--marts": dict(help="warehouse to use, instead of deriving the marts from the raw tables"),
     "--state": dict(help="folder in which a stream or a series of runs keeps its tables and resumes"),
     "--set": dict(action="append", nargs=2, metavar=("NAME", "VALUE"), help="a date or time of the query; repeatable"),
@@ -180,7 +173,7 @@ _COMMANDS = {
     "build": (_build, ["--raw", "--warehouse", "--at", "--as-of"]),
     "refresh": (_refresh, ["--raw", "--warehouse"]),
     "daily": (_daily, ["--landing", "--raw", "--warehouse", "--checked", "dates"]),
-    "update": (_update, ["mart", "--raw", "--table", "--through"]),
+    "update": (_update, ["--raw", "--warehouse", "--through", "--mart"]),
     "check": (_check, ["--raw", "--warehouse", "--model"]),
     "docs": (_docs, ["--warehouse"]),
     "register": (_register, ["--warehouse", "--database"]),

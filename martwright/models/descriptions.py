@@ -91,9 +91,16 @@ COLUMNS = {
     "on_time_orders_cnt": "Orders delivered by the promised day.",
     "on_time_rate": "On-time orders as a fraction of delivered ones; null if none was delivered.",
     "orders_in_fact_cnt": "All orders of the day, with or without items.",
+    "merged_on": "Date of the incremental run that last recomputed the row.",
+    "load_month": "Month of load_date, as the number YYYYMM.",
 }
 
 
+def table_properties(mart: str) -> dict:
+    """What to commit with a mart's rows, so that its description is stored with it."""
+    return {"description": TABLES[mart]}
+
+
 def described(mart: DataFrame) -> DataFrame:
     """Attach each column's description as its comment, which Parquet files and DESCRIBE carry along."""
     return mart.select(*(F.col(name).alias(name, metadata={"comment": COLUMNS[name]}) for name in mart.columns))

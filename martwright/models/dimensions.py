@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import surrogate_key
-from martwright.functions.times import date_key, week_of_year, week_start
+from martwright.functions.times import date_key, month_key, week_of_year, week_start
 from martwright.models.current import attributes_of, batch_versions
 from martwright.operators.latest import validity_periods
 from martwright.sources.catalog import CUSTOMERS, PRODUCTS, SELLERS, Source
@@ -19,6 +19,8 @@ SURROGATE_KEYS = {CUSTOMERS: "customer_key", PRODUCTS: "product_key", SELLERS: "
 # The person behind a customer record, and the category of a product.
 BUYER, CATEGORY = "customer_unique_id", "product_category_name"
 
+LOAD_MONTH = "load_month"
+
 SUNDAY, SATURDAY = 1, 7
 
 
@@ -27,6 +29,11 @@ def dimension(source: Source, current: DataFrame) -> DataFrame:
     return current.select(surrogate_key(*source.keys).alias(SURROGATE_KEYS[source]), "*")
 
 
+def with_load_month(rows: DataFrame) -> DataFrame:
+    """Add the month of each row's batch. Dimensions that are merged into are partitioned by it, as old rows settle."""
+    return rows.withColumn(LOAD_MONTH, month_key("load_date"))
+
+
 def calendar(spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
     """One row per day from `first` to `last`. Weeks start on Sunday, which is day 1."""
     day = F.col("date_day")

@@ -1,30 +1,31 @@
 """Two ways to keep the daily KPIs up to date: a short look-back, and exact revision however late a row comes."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import date_key, date_of_key
 from martwright.models.aggregates import daily_kpis, daily_totals, revised_daily_totals, sales_daily
-from martwright.models.descriptions import described
+from martwright.models.descriptions import described, table_properties
 from martwright.models.facts import PURCHASE_KEY
 from martwright.models.graph import Models
 from martwright.operators.merge import merge_into
+from martwright.sources.raw import RawLayer
 from martwright.sources.table import Table
 
 LOOKBACK_DAYS = 1
 
 
-def merge_sales_daily(
-    models: Models, table: Table, lookback_days: int = LOOKBACK_DAYS, properties: dict | None = None
-) -> None:
+def merge_sales_daily(models: Models, table: Table, lookback_days: int = LOOKBACK_DAYS) -> None:
     """Recompute the days from the newest stored one minus the look-back, and merge them in. Nothing is deleted.
 
     Earlier days keep their values even if late rows have changed them; `quality.reconcile.stale_days` finds those.
     A table that is absent or has no dated row is loaded in full.
     """
-    cutoff = lookback_cutoff(table, lookback_days)
+    cutoff, properties = lookback_cutoff(table, lookback_days), table_properties("agg_sales_daily")
     if cutoff is None:
         table.replace(described(models["agg_sales_daily"]), properties)
     else:
@@ -32,6 +33,14 @@ def merge_sales_daily(
         merge_into(table, described(recent_days), [PURCHASE_KEY], properties=properties)
 
 
+def replay_daily_merges(raw: RawLayer, path: str, run_dates: Iterable[date]) -> Table:
+    """Merge the daily KPIs into the table at `path` once for each date, from the batches up to that date."""
+    table = Table(raw.spark, path)
+    for day in run_dates:
+        merge_sales_daily(Models(raw.as_of(day)), table)
+    return table
+
+
 def lookback_cutoff(table: Table, lookback_days: int) -> int | None:
     """The first date key to recompute, or None if the table gives nothing to start from."""
     if not table.exists():
@@ -68,7 +77,7 @@ class RevisedSalesDaily:
 
     def publish(self) -> None:
         """Derive the KPI table from the totals. Unlike a revision, this may be repeated."""
-        self.kpis.replace(described(daily_kpis(self.totals.read())))
+        self.kpis.replace(described(daily_kpis(self.totals.read())), table_properties("agg_sales_daily"))
 
 
 def _totals_of(models: Models) -> DataFrame:

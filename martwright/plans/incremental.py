@@ -5,25 +5,29 @@ everything, a stopped run changes nothing, and a repeated run does nothing. Relo
 back, which no merge could follow, so the run after it loads everything again.
 """
 
+from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.times import month_key, month_of_key
+from martwright.functions.times import month_of_key
 from martwright.models import facts
 from martwright.models.aggregates import seller_monthly
 from martwright.models.current import current_rows, version_order
-from martwright.models.dimensions import SURROGATE_KEYS, dimension
+from martwright.models.descriptions import described, table_properties
+from martwright.models.dimensions import LOAD_MONTH, SURROGATE_KEYS, dimension, with_load_month
 from martwright.models.facts import MONTH, PURCHASE_KEY, with_month
-from martwright.models.graph import Models
+from martwright.models.graph import Models, dimension_name
 from martwright.models.order_rows import OrderRows
 from martwright.models.staging import stage
 from martwright.operators.latest import latest_per_key
 from martwright.operators.merge import merge_into, partitions_in
 from martwright.operators.sieve import Sieve
 from martwright.plans.daily_sales import RevisedSalesDaily
+from martwright.plans.warehouse import Warehouse
+from martwright.session import side_by_side
 from martwright.sources.catalog import ORDER_ITEMS, ORDERS, Source
 from martwright.sources.raw import RawLayer
 from martwright.sources.table import Partition, Table
@@ -31,16 +35,18 @@ from martwright.sources.table import Partition, Table
 # The table property that holds the last load date a table has processed.
 PROCESSED_THROUGH = "processed_through"
 
+_ORDER_SOURCES = (ORDERS, ORDER_ITEMS)
+
 
 class _Run:
     """The batches that are `new` to a table: those after `processed`, which is None for a full load, up to `day`."""
 
-    def __init__(self, raw: RawLayer, table: Table, day: date):
-        self.raw, self.table, self.day = raw, table, day
-        self.processed = _processed_through(raw, table)
+    def __init__(self, mart: str, raw: RawLayer, table: Table, day: date, sources: Sequence[Source] = _ORDER_SOURCES):
+        self.raw, self.table, self.day, self.sources = raw, table, day, sources
+        self.processed = self._processed_through()
         self.is_due = self.processed is None or self.processed < day
         self.new = raw.newer_than(self.processed).as_of(day)
-        self.progress = _progress(raw, day)
+        self.properties = table_properties(mart) | self._progress(day)
 
     @cached_property
     def touched(self) -> Sieve:
@@ -52,13 +58,33 @@ class _Run:
         history = OrderRows.of(self.raw.as_of(day))
         return Models(history.passing(self.touched) if self.processed else history)
 
-    def merge(self, rows: DataFrame, source: Source) -> None:
-        """Store recomputed rows by the key of a source, with `merged_on` and the month that they are partitioned by."""
-        stamped = with_month(rows.withColumn("merged_on", F.lit(self.day)))
+    def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store recomputed rows by key, with this run's day as `merged_on`."""
+        stamped = described(rows.withColumn("merged_on", F.lit(self.day)))
         if self.processed:
-            merge_into(self.table, stamped, source.keys, properties=self.progress)
+            merge_into(self.table, stamped, keys, properties=self.properties)
         else:
-            self.table.replace(stamped, self.progress)
+            self.table.replace(stamped, self.properties)
+
+    def _progress(self, day: date) -> dict:
+        return {PROCESSED_THROUGH: day.isoformat(), "processed_loads": self.raw.as_of(day).fingerprint(self.sources)}
+
+    def _processed_through(self) -> date | None:
+        """The last batch that the table holds, unless it or an earlier one has been loaded since."""
+        recorded = self.table.properties()
+        if PROCESSED_THROUGH not in recorded:
+            return None
+        day = date.fromisoformat(recorded[PROCESSED_THROUGH])
+        return day if self._progress(day).items() <= recorded.items() else None
+
+
+def update_dimension(source: Source, raw: RawLayer, path: str, run_date: date) -> Table:
+    """Merge the customers, products or sellers of the unprocessed batches up to `run_date` into their dimension."""
+    mart = dimension_name(source)
+    run = _Run(mart, raw, Table(raw.spark, path, LOAD_MONTH), run_date, [source])
+    if run.is_due:
+        run.merge(with_load_month(Models(run.new)[mart]), [SURROGATE_KEYS[source]])
+    return run.table
 
 
 def update_order_fact(raw: RawLayer, path: str, run_date: date) -> Table:
@@ -66,91 +92,97 @@ def update_order_fact(raw: RawLayer, path: str, run_date: date) -> Table:
 
     A newer batch always outranks what is stored, so older batches are not read at all.
     """
-    run = _Run(raw, Table(raw.spark, path, MONTH), run_date)
+    run = _Run("fact_orders", raw, Table(raw.spark, path, MONTH), run_date, [ORDERS])
     if run.is_due:
-        run.merge(Models(run.new)["fact_orders"], ORDERS)
+        run.merge(with_month(Models(run.new)["fact_orders"]), ORDERS.keys)
     return run.table
 
 
 def update_item_fact(raw: RawLayer, path: str, run_date: date) -> Table:
     """Merge the items that have a new row, or whose order has one, into the item fact at `path`."""
-    run = _Run(raw, Table(raw.spark, path, MONTH), run_date)
+    run = _Run("fact_order_items", raw, Table(raw.spark, path, MONTH), run_date)
     if run.is_due:
         models, order_loaded = run.touched_as_of(run_date), F.col("load_date").alias("order_loaded")
         orders = facts.purchases(models.current(ORDERS, *facts.PURCHASE_INPUTS, "load_date"), order_loaded)
         lines = facts.order_lines(models.current(ORDER_ITEMS, *facts.LINE_INPUTS, "load_date"), "load_date")
         is_new = F.greatest("load_date", "order_loaded") > run.processed if run.processed else F.lit(True)
-        run.merge(facts.item_fact(orders, lines, is_new.alias("is_new")).where("is_new").drop("is_new"), ORDER_ITEMS)
+        affected = facts.item_fact(orders, lines, is_new.alias("is_new")).where("is_new").drop("is_new")
+        run.merge(with_month(affected), ORDER_ITEMS.keys)
     return run.table
 
 
 def update_order_summary(raw: RawLayer, path: str, run_date: date) -> Table:
     """Merge the orders that have a new row, or a new item row, into the order summary at `path`."""
-    run = _Run(raw, Table(raw.spark, path, MONTH), run_date)
+    run = _Run("agg_orders", raw, Table(raw.spark, path, MONTH), run_date)
     if run.is_due:
-        summaries = run.touched_as_of(run_date)["agg_orders"]
-        run.merge(run.touched.matching(summaries) if run.processed else summaries, ORDERS)
+        summaries = with_month(run.touched_as_of(run_date)["agg_orders"])
+        run.merge(run.touched.matching(summaries) if run.processed else summaries, ORDERS.keys)
     return run.table
 
 
 def update_sales_daily(raw: RawLayer, path: str, run_date: date) -> Table:
     """Revise every day of the daily KPIs at `path` that the unprocessed batches affect, however long ago it was."""
     sales = RevisedSalesDaily(raw.spark, path)
-    run = _Run(raw, sales.totals, run_date)
+    run = _Run("agg_sales_daily", raw, sales.totals, run_date)
     if run.is_due:
         before = run.touched_as_of(run.processed) if run.processed else None
-        sales.revise(before, run.touched_as_of(run_date), run.progress)
+        sales.revise(before, run.touched_as_of(run_date), run.properties)
     sales.publish()
     return sales.kpis
 
 
 def update_seller_monthly(raw: RawLayer, path: str, run_date: date) -> Table:
     """Rebuild those month partitions of the seller KPIs at `path` that a touched order was or now is in."""
-    run, models = _Run(raw, Table(raw.spark, path, MONTH), run_date), Models(raw.as_of(run_date))
+    run, models = _Run("agg_seller_monthly", raw, Table(raw.spark, path, MONTH), run_date), Models(raw.as_of(run_date))
     if run.processed is None:
-        run.table.replace(models["agg_seller_monthly"], run.progress)
+        run.table.replace(described(models["agg_seller_monthly"]), run.properties)
     elif run.is_due:
         as_stored = run.touched.matching(run.touched_as_of(run.processed).purchases())
         months = partitions_in(MONTH, with_month(as_stored), with_month(Models(run.new).purchases()))
-        run.table.replace_partitions(seller_monthly(*models.purchased_when(_in_months(months))), months, run.progress)
+        rebuilt = seller_monthly(*models.purchased_when(_in_months(months)))
+        run.table.replace_partitions(described(rebuilt), months, run.properties)
     return run.table
 
 
+UPDATES = {
+    **{dimension_name(source): partial(update_dimension, source) for source in SURROGATE_KEYS},
+    "fact_orders": update_order_fact,
+    "fact_order_items": update_item_fact,
+    "agg_orders": update_order_summary,
+    "agg_sales_daily": update_sales_daily,
+    "agg_seller_monthly": update_seller_monthly,
+}
+
+
+def update_warehouse(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str, run_date: date, marts: Iterable[str] = UPDATES
+) -> None:
+    """Bring all or some marts up to `run_date`, each from its own progress, and write the calendar if it is absent."""
+    raw, warehouse = RawLayer(spark, raw_dir), Warehouse(spark, warehouse_dir)
+    if not warehouse.table("dim_date").exists():
+        warehouse.store(Models(raw), ["dim_date"])
+    side_by_side(spark, lambda mart: UPDATES[mart](raw, warehouse.table(mart).path, run_date), marts)
+
+
 def upsert_dimension(source: Source, raw_rows: DataFrame, path: str, run_no: int) -> Table:
     """Merge newly ingested customers, products or sellers, from batches of any age, into the dimension at `path`.
 
     A stored row gives way only to one that ranks higher, so the late reload of an old batch overwrites nothing newer.
-    `first_run` is the run that inserted a key and `last_run` the one that brought its row. The table is partitioned
-    by the month of the row's batch, where most changes fall into the newest partitions.
+    `first_run` is the run that inserted a key and `last_run` the one that brought its row.
     """
-    table, key = Table(raw_rows.sparkSession, path, "load_month"), [SURROGATE_KEYS[source]]
+    table, key = Table(raw_rows.sparkSession, path, LOAD_MONTH), [SURROGATE_KEYS[source]]
     staged, run = stage(source, raw_rows), F.lit(run_no).cast("long")
-    arrivals = dimension(source, current_rows(source, staged)).withColumns(
-        {"first_run": run, "last_run": run, "load_month": month_key("load_date")}
-    )
-    ranking = [*version_order(source, staged.columns), "seniority", "last_run", "load_month", *source.keys]
+    arrivals = with_load_month(dimension(source, current_rows(source, staged)))
+    ranking = [*version_order(source, staged.columns), "seniority", "last_run", LOAD_MONTH, *source.keys]
 
     def keep_higher_ranked(versions: DataFrame) -> DataFrame:
         ties_to_stored = versions.withColumn("seniority", -F.col("last_run"))
         return latest_per_key(ties_to_stored, key, ranking, F.min("first_run").alias("first_run"))
 
-    merge_into(table, arrivals, key, keep_higher_ranked)
+    merge_into(table, arrivals.withColumns({"first_run": run, "last_run": run}), key, keep_higher_ranked)
     return table
 
 
-def _progress(raw: RawLayer, day: date) -> dict:
-    return {PROCESSED_THROUGH: day.isoformat(), "processed_loads": raw.as_of(day).fingerprint([ORDERS, ORDER_ITEMS])}
-
-
-def _processed_through(raw: RawLayer, table: Table) -> date | None:
-    """The last batch that a table holds, unless it or an earlier one has been loaded since."""
-    recorded = table.properties()
-    if PROCESSED_THROUGH not in recorded:
-        return None
-    day = date.fromisoformat(recorded[PROCESSED_THROUGH])
-    return day if _progress(raw, day).items() <= recorded.items() else None
-
-
 def _in_months(months: list[Partition]) -> Column:
     is_listed = month_of_key(PURCHASE_KEY).isin([month for month in months if month is not None])
     return F.when(F.col(PURCHASE_KEY).isNull(), None in months).otherwise(is_listed)

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import money_as_double
+from martwright.models.dimensions import LOAD_MONTH
 from martwright.models.facts import MONTH
-from martwright.models.graph import MARTS, Models
+from martwright.models.graph import MARTS
 from martwright.operators.joins import union_all
 from martwright.plans import incremental
 from martwright.plans.build import build_warehouse, refresh_warehouse
-from martwright.plans.daily_sales import merge_sales_daily
+from martwright.plans.daily_sales import replay_daily_merges
 from martwright.plans.warehouse import Warehouse, control_totals
 from martwright.session import literal_frame
 from martwright.sources.catalog import CUSTOMERS
@@ -54,12 +55,14 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     return union_all(control_totals(mart, models[mart]) for mart in MARTS)
 
 
-def replay_daily_merges(raw: RawLayer, path: str, run_dates: Sequence[date]) -> Table:
-    """Merge the daily KPIs into the table at `path` once for each date."""
-    table = Table(raw.spark, path)
+def warehouse_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dates: Sequence[date] = CATCH_UP_RUNS
+) -> DataFrame:
+    """Keep all nine marts up to date run by run, without rebuilding them, and return their control totals."""
+    warehouse = Warehouse(spark, output_dir or scratch_folder(spark))
     for day in run_dates:
-        merge_sales_daily(Models(raw.as_of(day)), table)
-    return table
+        incremental.update_warehouse(spark, data_dir, warehouse.root, day)
+    return union_all(control_totals(mart, rows) for mart, rows in warehouse.written().items())
 
 
 def agg_sales_daily_incremental(
@@ -114,7 +117,7 @@ def dim_customers_upsert(
         arrivals = customers.where(F.col("ingestion_ts") >= start) if start else customers
         arrivals = arrivals.where(F.col("ingestion_ts") < end) if end else arrivals
         incremental.upsert_dimension(CUSTOMERS, arrivals, path, run_no)
-    return Table(spark, path).read().drop("load_month")
+    return Table(spark, path).read().drop(LOAD_MONTH)
 
 
 def _caught_up(

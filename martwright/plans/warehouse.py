@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from martwright.models import descriptions
+from martwright.models.descriptions import described, table_properties
+from martwright.models.dimensions import LOAD_MONTH
 from martwright.models.facts import MONTH, PURCHASE_KEY
 from martwright.models.graph import MARTS, Models
 from martwright.plans.daily_sales import merge_sales_daily
 from martwright.session import side_by_side
-from martwright.sources import files
 from martwright.sources.raw import RawLayer
 from martwright.sources.table import Table
+from martwright.sources.views import create_view
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,8 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{mart}")
 
     def written(self) -> dict[str, DataFrame]:
-        """Every mart that has been written, as it stands now."""
-        return {mart: self.table(mart).read() for mart in MARTS if self.table(mart).exists()}
+        """Every mart that has been written, as it stands now, with the same columns whichever job wrote it."""
+        return {mart: _without_bookkeeping(self.table(mart).read()) for mart in MARTS if self.table(mart).exists()}
 
     def store(self, models: Models, marts: Iterable[str], incremental: bool = False) -> Models:
         """Write marts that do not feed each other, and return models that build on the written tables.
@@ -39,11 +40,11 @@ class Warehouse:
         """
 
         def write(mart: str) -> DataFrame:
-            table, properties = self.table(mart), {"description": descriptions.TABLES[mart]}
+            table = self.table(mart)
             if incremental and mart == "agg_sales_daily":
-                merge_sales_daily(models, table, properties=properties)
+                merge_sales_daily(models, table)
             else:
-                table.replace(descriptions.described(_in_purchase_order(models[mart])), properties)
+                table.replace(described(_in_purchase_order(models[mart])), table_properties(mart))
             return table.read()
 
         return models.with_stored(side_by_side(self.spark, write, marts))
@@ -55,14 +56,7 @@ class Warehouse:
         """
         marts = self.written()
         for mart, rows in marts.items():
-            table = self.table(mart)
-            columns = [f"{field.name} COMMENT {_sql_text(field.metadata.get('comment'))}" for field in rows.schema]
-            (folder,) = table.folders()
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {database}.{mart} ({', '.join(columns)})"
-                f" COMMENT {_sql_text(table.properties().get('description'))}"
-                f" AS SELECT * FROM parquet.`{files.qualified(self.spark, folder)}`"
-            )
+            create_view(f"{database}.{mart}", self.table(mart), rows.schema)
         return list(marts)
 
 
@@ -91,12 +85,12 @@ def control_totals(mart: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def _without_bookkeeping(mart: DataFrame) -> DataFrame:
+    """Leave out the run date and the partition column that incremental runs add."""
+    return mart.drop("merged_on", MONTH if PURCHASE_KEY in mart.columns else LOAD_MONTH)
+
+
 def _in_purchase_order(mart: DataFrame) -> DataFrame:
     """Sort each file by day or month. That takes no shuffle, and a reader of one period skips the pages of others."""
     periods = [name for name in (PURCHASE_KEY, MONTH) if name in mart.columns]
     return mart.sortWithinPartitions(*periods) if periods else mart
-
-
-def _sql_text(text: str | None) -> str:
-    escaped = (text or "").replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

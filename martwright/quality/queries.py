@@ -11,7 +11,8 @@ from martwright.functions.numbers import money_as_double
 from martwright.models.facts import PURCHASE_KEY
 from martwright.models.graph import AGGREGATES, CURRENT, DIMENSIONS, FACTS, STAGING, Models
 from martwright.plans.build import refresh_warehouse
-from martwright.plans.queries import DAILY_RUNS, replay_daily_merges
+from martwright.plans.daily_sales import replay_daily_merges
+from martwright.plans.queries import DAILY_RUNS
 from martwright.plans.warehouse import Warehouse, open_models
 from martwright.quality import audit, findings, profile, reconcile
 from martwright.quality.dictionary import data_dictionary

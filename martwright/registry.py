@@ -20,7 +20,5 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in (sources, models, plans, quality, reports, streaming, predictions)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -26,7 +26,7 @@ from martwright.sources import files
 Partition = int | date | str | None
 
 # The name that Spark gives to the folder of the null partition.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class _Commit:
     properties: dict = field(default_factory=dict)
 
     def folders_of(self, partitions: Iterable[Partition]) -> list[str]:
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
         return [folder for folder in self.folders if partition_of(folder) in wanted]
 
 
@@ -75,12 +75,12 @@ class Table:
         commit = self._commit(self.version())
         if commit.schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        schema = StructType.fromJson(commit.schema)
+        schema = StructType.fromJson(commit.schema).toNullable()
         folders = commit.folders if partitions is None else commit.folders_of(partitions)
         if not folders:
             return literal_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).to(schema)
 
     def replace(self, rows: DataFrame, properties: dict | None = None) -> None:
         """Start the table anew with `rows`. Earlier properties described other rows, so they go too."""

@@ -2,11 +2,13 @@
 
 import pytest
 
+from martwright.cli import main
 from martwright.models.facts import PURCHASE_KEY
-from martwright.models.graph import Models
+from martwright.models.graph import MARTS, Models
 from martwright.plans import incremental
 from martwright.plans.daily_sales import merge_sales_daily
 from martwright.plans.ingest import reload_batch
+from martwright.plans.warehouse import Warehouse
 from martwright.quality.reconcile import stale_days
 from martwright.sources.catalog import CUSTOMERS, ORDERS
 from martwright.sources.raw import RawLayer
@@ -16,12 +18,6 @@ from tests.faults import stopped_at_commit
 from tests.rows import at, customer, item, order, raw_frame, september, write_batch, write_raw
 
 FIRST, SECOND = september(1), september(2)
-UPDATES = {
-    "fact_orders": incremental.update_order_fact,
-    "fact_order_items": incremental.update_item_fact,
-    "agg_orders": incremental.update_order_summary,
-    "agg_seller_monthly": incremental.update_seller_monthly,
-}
 
 
 @pytest.fixture(scope="module")
@@ -49,9 +45,9 @@ def raw(spark, tmp_path_factory) -> RawLayer:
     return RawLayer(spark, write_raw(tmp_path_factory.mktemp("raw"), orders=orders, order_items=items))
 
 
-@pytest.mark.parametrize("mart", UPDATES)
+@pytest.mark.parametrize("mart", ["fact_orders", "fact_order_items", "agg_orders", "agg_seller_monthly"])
 def test_updates_equal_a_rebuild_despite_stops_and_repeats(raw, tmp_path, mart):
-    update, path = UPDATES[mart], str(tmp_path)
+    update, path = incremental.UPDATES[mart], str(tmp_path)
     table = update(raw, path, FIRST)
     settled_files = table.read([201801]).inputFiles()
 
@@ -71,11 +67,24 @@ def test_updates_equal_a_rebuild_despite_stops_and_repeats(raw, tmp_path, mart):
 @pytest.mark.parametrize("mart", ["fact_order_items", "agg_orders"])
 def test_an_overfull_sieve_restamps_no_untouched_row(raw, tmp_path, overfull_sieves, mart):
     for day in (FIRST, SECOND):
-        table = UPDATES[mart](raw, str(tmp_path), day)
+        table = incremental.UPDATES[mart](raw, str(tmp_path), day)
     stamps = table.read().where("order_id IN ('settled', 'moved')").select("order_id", "merged_on")
     assert_rows(stamps, [("settled", FIRST), ("moved", SECOND)])
 
 
+def test_an_updated_warehouse_reads_like_a_refreshed_one_in_python_and_sql(spark, untidy_dir, tmp_path):
+    warehouse, rebuilt = Warehouse(spark, f"{tmp_path}/marts"), Models(RawLayer(spark, untidy_dir).as_of(september(30)))
+    for day in ("2018-09-01", "2018-09-30"):
+        assert main(["update", "--raw", untidy_dir, "--warehouse", warehouse.root, "--through", day], spark) == 0
+    spark.sql(f"CREATE DATABASE updated LOCATION '{tmp_path}/database'")
+    assert warehouse.register("updated") == list(MARTS)
+
+    for mart, rows in warehouse.written().items():
+        assert rows.columns == rebuilt[mart].columns and all(field.metadata["comment"] for field in rows.schema)
+        assert_same_rows(spark.table(f"updated.{mart}"), rebuilt[mart])
+        assert spark.catalog.getTable(f"updated.{mart}").description
+
+
 def test_revised_days_equal_a_rebuild_despite_stops_and_repeats(raw, tmp_path):
     incremental.update_sales_daily(raw, str(tmp_path), FIRST)
     for watched in (tmp_path / "totals", tmp_path):

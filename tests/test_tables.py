@@ -9,6 +9,7 @@ from martwright.session import literal_frame, side_by_side
 from martwright.sources import files
 from martwright.sources.scratch import scratch_folder, scratch_scope
 from martwright.sources.table import Table
+from martwright.sources.views import create_view
 from tests.comparing import assert_rows
 from tests.faults import stopped_at_commit
 
@@ -60,6 +61,14 @@ def test_compaction_joins_scattered_partitions_but_leaves_the_growing_one(spark,
     assert table.properties() == {"last": "b"}
 
 
+def test_a_view_keeps_its_rows_until_it_is_created_again(spark, table):
+    create_view("default.monthly", table, table.read().schema)
+    table.replace(monthly(spark))
+    assert_rows(spark.table("default.monthly"), FIRST_ROWS)
+    create_view("default.monthly", table, table.read().schema)
+    assert_rows(spark.table("default.monthly"), [])
+
+
 def test_rows_with_other_columns_are_refused(spark, table):
     with pytest.raises(ValueError, match="differs from the columns"):
         table.append(literal_frame(spark, [(1, 1)], "id long, month long"))
