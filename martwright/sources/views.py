@@ -1,5 +1,7 @@
 """Catalog views over stored tables, for readers that speak SQL and do not have this library."""
 
+from collections import defaultdict
+
 from pyspark.sql.types import StructField, StructType
 
 from martwright.sources import files
@@ -9,18 +11,23 @@ from martwright.sources.table import NULL_PARTITION, Table
 def create_view(name: str, table: Table, columns: StructType) -> None:
     """Create or replace a view of some columns of the table's present files, with their descriptions."""
     comments = ", ".join(f"{field.name} COMMENT {_text(field.metadata.get('comment', ''))}" for field in columns)
-    no_rows = f"SELECT {', '.join(_constant('NULL', field) for field in columns)} WHERE false"
-    query = " UNION ALL ".join(_select_folder(table, folder, columns) for folder in table.folders()) or no_rows
     description = _text(table.properties().get("description", ""))
-    table.spark.sql(f"CREATE OR REPLACE VIEW {name} ({comments}) COMMENT {description} AS {query}")
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} ({comments}) COMMENT {description} AS {_query(table, columns)}")
+
+
+def _query(table: Table, columns: StructType) -> str:
+    root, folders = files.qualified(table.spark, table.path), defaultdict(list)
+    for folder in table.folders():
+        folders[_selection(folder, columns)].append(folder.removeprefix(f"{table.path}/"))
+    scans = [f"SELECT {selection} FROM parquet.`{root}/{{{','.join(names)}}}`" for selection, names in folders.items()]
+    return " UNION ALL ".join(scans) or f"SELECT {', '.join(_constant('NULL', field) for field in columns)} WHERE false"
 
 
-def _select_folder(table: Table, folder: str, columns: StructType) -> str:
-    """A partition's value is in the name of its folder, not in its files."""
+def _selection(folder: str, columns: StructType) -> str:
+    """How the columns are read from a folder. A partition's value is in the folder's name, not in its files."""
     partition_column, _, value = folder.rpartition("/")[2].partition("=")
     literal = "NULL" if value == NULL_PARTITION else _text(value)
-    selected = (_constant(literal, field) if field.name == partition_column else field.name for field in columns)
-    return f"SELECT {', '.join(selected)} FROM parquet.`{files.qualified(table.spark, folder)}`"
+    return ", ".join(_constant(literal, field) if field.name == partition_column else field.name for field in columns)
 
 
 def _constant(literal: str, field: StructField) -> str:
