@@ -111,13 +111,14 @@ class _Measure:
 def _measure(elements: list[Element], link_share: float) -> dict[Element, _Measure]:
     """Measure each element from the listed ones among its children.
 
-    Tags that only style words are not counted. An element's own running text, outside any block, counts as one child.
+    Tags that only style words are not counted. An element's own running text, outside any block, counts as one child,
+    whose line breaks stand for paragraphs and so do not thin it out.
     """
     measures: dict[Element, _Measure] = {}
     for element in reversed(elements):
         counts, running_text, density_sum = Counts(), Counts(), 0.0
         blocks, has_title = int(element.tag in BLOCKS), element.tag in ("h1", "main")
-        running_text.tags = blocks
+        running_text.tags = blocks + (element.tag == "br")
         for child in element.children:
             if isinstance(child, str):
                 running_text.chars += len(child.strip())
@@ -129,6 +130,7 @@ def _measure(elements: list[Element], link_share: float) -> dict[Element, _Measu
         if element.tag == "a" and "href" in element.attributes:
             counts = Counts(counts.chars, counts.tags + 1, counts.chars, counts.link_tags + 1)
         if blocks:
+            running_text.tags = 1 + running_text.link_tags
             density_sum += running_text.density(link_share)
         measures[element] = _Measure(counts, counts.density(link_share), density_sum, blocks, has_title)
     return measures
@@ -165,7 +167,7 @@ def _furniture_marks(element: Element) -> set[str]:
 
 
 def _dense_parts(path: list[Element], measures: dict[Element, _Measure], threshold: float) -> list[Element]:
-    """The heart, which starts the path to the body, and those branches off that path that continue it, in page order."""
+    """The heart, which starts the path to the body, and the branches off that path that continue it, in order."""
     heart, parts = measures[path[0]], {path[0]}
     has_title = heart.has_title
     for inner, outer in zip(path, path[1:]):

@@ -12,7 +12,7 @@ from martwright.llm.pii_patterns import Span, digits_of, has_digit, luhn_remaind
 
 # For each kind of span that the model adds, the words that announce it in English, German, French and Spanish.
 CUES = {
-    "telephone": "call cell fax mobile phone tel telephone handy telefon rufnummer portable téléphone móvil teléfono",
+    "telephone": "call cell fax mobile phone tel telephone handy telefon portable téléphone móvil teléfono",
     "payment": "amex card credit debit mastercard visa karte kreditkarte carte tarjeta",
     "iban": "account bank iban konto compte cuenta",
     "ssn": "ssn social security taxpayer",

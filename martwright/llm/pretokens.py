@@ -7,6 +7,7 @@ at once, and no Python string is made for any of them.
 
 import re
 from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -51,7 +52,8 @@ class PreTokenizer:
         """For each character of the joined texts, and for their end, whether a pre-token starts there."""
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         classes = _classes(points)
-        special_spans = [found.span() for found in self._special.finditer(joined)]
+        text_spans = pairwise(text_starts.tolist())
+        special_spans = [found.span() for span in text_spans for found in self._special.finditer(joined, *span)]
         is_edge = np.zeros(len(points) + 1, bool)
         is_edge[text_starts] = is_edge[np.array(special_spans, np.int64)] = True
 

@@ -1,7 +1,7 @@
 """Minimum covariance determinant estimates for any number of groups of any size, in DataFrame operations alone.
 
 The estimate is the mean and covariance of that share of a group whose covariance has the least determinant. It is found
-by concentration steps (Rousseeuw and Van Driessen, 1999) from two fixed starts: take the rows nearest to the present
+by concentration steps (Rousseeuw and Van Driessen, 1999) from several starts: take the rows nearest to the present
 estimate, and estimate again from them. A ridge keeps the covariance invertible where most rows agree in a coordinate
 (Boudt, Rousseeuw, Vanduffel and Verdonck, 2020).
 
@@ -24,7 +24,6 @@ _SHELLS_PER_DOUBLING = 16
 _LEAST_GAIN = 0.01
 # Estimates of this many numbers in all, which is 16 MB, are broadcast. More are joined by a shuffle.
 _BROADCAST_NUMBERS = 2_000_000
-_NORMAL_QUARTILE_RANGE = 1.349
 
 
 class RobustCovariance:
@@ -43,14 +42,17 @@ class RobustCovariance:
     def fit(self, rows: DataFrame) -> DataFrame:
         """Per `group`: its `centre`, the `precision` matrix row by row, and the `log_determinant` of its covariance."""
         estimates = materialize(self._starts(rows))
-        finished, count = [], estimates.count()
+        settled, count = [], estimates.count()
+        place = F.row_number().over(Window.partitionBy("group").orderBy(F.round("log_determinant", 6), "start"))
         while count:
-            stepped = materialize(self._concentrated(self.attach(rows, estimates, count, "inner")))
-            finished.append(stepped.where("is_settled"))
-            estimates = stepped.where(~F.col("is_settled"))
+            stepped = self._concentrated(self.attach(rows, estimates, count, "inner"))
+            # Two steps are enough to tell which start leads furthest.
+            stepped = materialize(stepped.withColumn("is_behind", place > 1 if len(settled) == 1 else F.lit(False)))
+            leading = stepped.where(~F.col("is_behind")).drop("is_behind")
+            settled.append(leading.where("is_settled"))
+            estimates = leading.where(~F.col("is_settled"))
             count = estimates.count()
-        best = F.min(F.struct("log_determinant", "centre", "precision")).alias("best")
-        return materialize(union_all([estimates, *finished]).groupBy("group").agg(best).select("group", "best.*"))
+        return union_all([estimates, *settled]).select("group", "log_determinant", "centre", "precision")
 
     def attach(self, rows: DataFrame, estimates: DataFrame, count: int, how: str) -> DataFrame:
         """Join each row to the estimates of its group, of which there are `count` in all."""
@@ -67,20 +69,21 @@ class RobustCovariance:
         return F.abs(F.expr(" + ".join(terms)))
 
     def _starts(self, rows: DataFrame) -> DataFrame:
-        """Two first estimates per group: by medians and quartile ranges, and by the moments of all its rows."""
-        # Rounding to a tenth of the least spread leaves few distinct values, so exact quartiles need little memory.
+        """First estimates from the rows on either side of each coordinate's median.
+
+        A cluster of outliers lies on one side in some coordinate, so at least one start is free of it.
+        """
+        # Rounding to a tenth of the least spread leaves few distinct values, so exact medians need little memory.
         steps = [math.sqrt(ridge) / 10 for ridge in self._ridge]
-        rounded = [F.round(F.col("vector")[axis] / step) * step for axis, step in enumerate(steps)]
-        quartiles = F.array(*(F.percentile(value, [0.25, 0.5, 0.75]) for value in rounded)).alias("quartiles")
-        summaries = rows.groupBy("group").agg(quartiles, self._moments().alias("moments"))
-
-        spread = "(quartiles[{0}][2] - quartiles[{0}][0]) / " + str(_NORMAL_QUARTILE_RANGE)
-        variances = self._with_ridge({(axis, axis): f"pow({spread.format(axis)}, 2)" for axis in range(self._width)})
-        medians = F.transform("quartiles", lambda each: each[1])
-        fits = F.array(F.struct(medians.alias("centre"), variances.alias("covariance")), self._by_moments(1.0))
-        both = summaries.select("group", F.posexplode(fits).alias("start", "fit"), F.lit(math.inf).alias("before"))
-        # A start rests on no subset, so its determinant is nothing for the first step to beat.
-        return self._inverted(both).withColumn("log_determinant", F.lit(math.inf))
+        medians = [F.median(F.ceil(F.col("vector")[axis] / step) * step) for axis, step in enumerate(steps)]
+        middles = materialize(rows.groupBy("group").agg(F.array(*medians).alias("medians")))
+        sides = (f"{2 * axis} + int(vector[{axis}] > medians[{axis}])" for axis in range(self._width))
+        attached = self.attach(rows, middles, middles.count(), "inner")
+        halves = attached.withColumn("start", F.expr(f"explode(array({', '.join(sides)}))"))
+        moments = halves.groupBy("group", "start").agg(self._moments().alias("moments"))
+        fits = moments.withColumns({"fit": self._by_moments(1.0), "before": F.lit(math.inf)})
+        # A start rests on too few rows, so its determinant is nothing for the first step to beat.
+        return self._inverted(fits).withColumn("log_determinant", F.lit(math.inf))
 
     def _concentrated(self, attached: DataFrame) -> DataFrame:
         shell = F.floor(_SHELLS_PER_DOUBLING * F.log2(self.squared_distance() + 1e-6)).alias("shell")
@@ -103,20 +106,15 @@ class RobustCovariance:
         return F.expr(f"array({', '.join(means)})")
 
     def _by_moments(self, widening: float) -> Column:
-        covariances = {
-            (row, column): f"{widening}D * (moments[{self._width + place}] - moments[{row}] * moments[{column}])"
-            for place, (row, column) in enumerate(self._pairs)
-        }
-        centre = F.slice("moments", 1, self._width)
-        return F.struct(centre.alias("centre"), self._with_ridge(covariances).alias("covariance"))
-
-    def _with_ridge(self, upper: dict[tuple[int, int], str]) -> Column:
-        """A whole symmetric matrix, row by row, from the entries on and above its diagonal."""
-        entries = (
-            f"{upper.get((min(row, column), max(row, column)), 0)} + {self._ridge[row] if row == column else 0}D"
-            for row, column in product(range(self._width), repeat=2)
-        )
-        return F.expr(f"array({', '.join(entries)})")
+        """The centre, and the covariance row by row, with the ridge added."""
+
+        def entry(row: int, column: int) -> str:
+            place = self._width + self._pairs.index((min(row, column), max(row, column)))
+            ridge = self._ridge[row] if row == column else 0
+            return f"{widening}D * (moments[{place}] - moments[{row}] * moments[{column}]) + {ridge}D"
+
+        entries = ", ".join(entry(*cell) for cell in product(range(self._width), repeat=2))
+        return F.expr(f"struct(slice(moments, 1, {self._width}) AS centre, array({entries}) AS covariance)")
 
     def _inverted(self, fits: DataFrame) -> DataFrame:
         """Invert each covariance by Gauss-Jordan pivoting. The product of the pivots is its determinant."""

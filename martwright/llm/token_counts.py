@@ -60,8 +60,8 @@ def count_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     texts = docs.where(F.col("text") != "").select(F.make_valid_utf8("text").alias("text"))
     tallies = texts.mapInArrow(tally, "pre_token binary, occurrences long")
-    distinct = tallies.groupBy("pre_token").agg(F.sum("occurrences").alias("occurrences"))
-    return with_computed(distinct, lambda words: [vocabulary.encode(words).value_lengths()], "n_pieces int", "pre_token")
+    totals = tallies.groupBy("pre_token").agg(F.sum("occurrences").alias("occurrences"))
+    return with_computed(totals, lambda words: [vocabulary.encode(words).value_lengths()], "n_pieces int", "pre_token")
 
 
 def _most_common(pieces: DataFrame, most: int) -> pa.Table:

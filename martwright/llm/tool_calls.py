@@ -27,7 +27,7 @@ _TURN = ["conv_id", "turn", "turn_hash"]
 def format_conversations(messages: DataFrame, tools: DataFrame, part_bytes: int = 1 << 22) -> DataFrame:
     """One row per conversation: `conv_id`, `part`, `transcript`, `n_messages`, `n_calls` and `faults`.
 
-    `transcript` is `{"messages": [...]}` with the messages of `link_tool_calls` in their order, and `faults` lists their
+    `transcript` is `{"messages": [...]}` with the messages of `link_tool_calls` in order, and `faults` lists their
     distinct faults. A conversation of over `part_bytes` of text continues in further rows, with a rising `part`, so
     that none is too long for a task; a message is never cut, nor a call parted from its result.
 
@@ -100,17 +100,22 @@ def _waves(calls: Column) -> Column:
     """
 
     def needed_places(ids: Column) -> Column:
-        places = F.transform(calls["references"], lambda named: F.transform(named, lambda id: F.array_position(ids, id)))
-        return F.transform(places, lambda each: F.array_remove(each, 0).cast("array<int>"))
+        def places(references: Column) -> Column:
+            return F.array_remove(F.transform(references, lambda other: F.array_position(ids, other).cast("int")), 0)
+
+        return F.transform(calls["references"], places)
 
     def settled(needs: Column) -> Column:
         def one_pass(state: Column, _: Column) -> Column:
             def wave(places: Column) -> Column:
                 earlier = F.transform(places, lambda place: F.element_at(state["waves"], place))
-                return F.when(F.forall(earlier, lambda each: each.isNotNull()), F.nvl(F.array_max(earlier) + 1, F.lit(0)))
+                is_ready = F.forall(earlier, lambda each: each.isNotNull())
+                return F.when(is_ready, F.coalesce(F.array_max(earlier) + 1, F.lit(0)))
+
+            def moved(waves: Column) -> Column:
+                return _struct({"waves": waves, "moving": waves != state["waves"]})
 
-            moved = using(F.transform(needs, wave), lambda new: _struct({"waves": new, "moving": new != state["waves"]}))
-            return F.when(state["moving"], moved).otherwise(state)
+            return F.when(state["moving"], using(F.transform(needs, wave), moved)).otherwise(state)
 
         unsettled = _struct({"waves": F.array_repeat(F.lit(None).cast("int"), F.size(needs)), "moving": F.lit(True)})
         return F.aggregate(needs, unsettled, one_pass)["waves"]
