@@ -17,6 +17,7 @@ from martwright.functions.times import parse_plain_timestamp
 
 # Group 1 is the opening quote, if any, and group 2 the content. Possessive loops keep long texts off the JVM stack.
 _FIELD = r'\G("?)((?<=")(?:[^"]++|"")*+|[^,]*+)\1,'
+_WHOLE_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\n]*+)'
 
 
 def split_fields(record: Column) -> Column:
@@ -25,6 +26,11 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
+def is_well_formed(record: Column) -> Column:
+    """Whether every line break lies in a quoted field, and every field that starts with a quote also ends with it."""
+    return record.rlike(rf"\A{_WHOLE_FIELD}(?:,{_WHOLE_FIELD})*+\z")
+
+
 def has_odd_quotes(line: Column) -> Column:
     """Whether a line leaves a quoted field open, or closes one that an earlier line opened."""
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1

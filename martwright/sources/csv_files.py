@@ -12,22 +12,23 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.csv_text import has_odd_quotes
+from martwright.functions.csv_text import has_odd_quotes, is_well_formed, split_fields
+from martwright.operators.joins import lookup, union_all
 from martwright.sources.scratch import materialize
 
-HEADER, RECORD, UNCLOSED = "header", "record", "unclosed_quote"
-
-# A quote that stays open for longer is taken for a stray one, rather than gathering all that follows it in one task.
-MAX_QUOTED_BYTES = 256 * 2**20
+HEADER, RECORD, UNCLOSED, STRAY = "header", "record", "unclosed_quote", "stray_quote"
 
 
 @contextmanager
-def csv_records(spark: SparkSession, paths: Sequence[str], labels: Mapping[str, Column]) -> Iterator[DataFrame]:
+def csv_records(
+    spark: SparkSession, paths: Sequence[str], labels: Mapping[str, Column], field_count: Column
+) -> Iterator[DataFrame]:
     """Open files as rows of `record_text` and `role`, to be consumed inside the `with` block.
 
     A path is a file, or a folder of parts that each start with the header. `role` is HEADER for a first line, RECORD,
-    or UNCLOSED for the lines after a stray quote. Records end as the header does, with LF or CRLF. `labels` are
-    further columns, computed from the column `path`.
+    UNCLOSED for the lines after a quote that never closes, or STRAY for those between two quotes that cannot enclose a
+    field of a record with `field_count` fields. Records end as the header does, with LF or CRLF, and may have any
+    length. `labels` are further columns, computed from the column `path`; `field_count` is computed from them.
     """
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
@@ -40,7 +41,15 @@ def csv_records(spark: SparkSession, paths: Sequence[str], labels: Mapping[str,
     lines = lines.withColumns(labels).persist()
     try:
         splits = materialize(_split_summaries(lines))
-        yield _assemble(lines.join(splits, ["path", "offset"]), list(labels))
+        placed = lines.join(splits, ["path", "offset"])
+        is_header = F.col("line_no") == F.col("header_line")
+        is_plain = is_header | ((F.col("split_toggles") == 0) & (F.col("toggles_before") % 2 == 0))
+        columns = [*labels, _without_line_end().alias("record_text"), "role"]
+        records = placed.where(is_plain).withColumn("role", F.when(is_header, HEADER).otherwise(RECORD)).select(columns)
+        if not splits.where(F.col("split_toggles") > 0).isEmpty():
+            others = _assemble(placed.where(~is_plain), list(labels), field_count)
+            records = records.unionByName(materialize(union_all(rows.select(columns) for rows in others)))
+        yield records
     finally:
         lines.unpersist()
 
@@ -52,43 +61,49 @@ def _split_summaries(lines: DataFrame) -> DataFrame:
         F.min("line_no").alias("first_line"),
         (F.count_if("is_toggle") - header_toggles.cast("int")).alias("split_toggles"),
         F.min_by(F.col("text").endswith("\r"), "line_no").alias("is_crlf"),
-        F.sum(F.octet_length("text") + 1).alias("bytes"),
     )
-    whole_file, has_no_toggle = Window.partitionBy("path"), F.col("split_toggles") == 0
-    between_two_toggles = whole_file.orderBy("toggles_before").rangeBetween(0, 0)
-    stretch_bytes = F.sum(F.when(has_no_toggle, F.col("bytes"))).over(between_two_toggles)
+    whole_file = Window.partitionBy("path")
     toggles_before = F.sum("split_toggles").over(whole_file.orderBy("offset")) - F.col("split_toggles")
     return splits.withColumn("toggles_before", toggles_before).withColumns(
         {
             "file_toggles": F.sum("split_toggles").over(whole_file),
             "header_line": F.min_by("first_line", "offset").over(whole_file),
             "is_crlf": F.min_by("is_crlf", "offset").over(whole_file),
-            "is_too_long_to_quote": has_no_toggle & (stretch_bytes > MAX_QUOTED_BYTES),
         }
     )
 
 
-def _assemble(lines: DataFrame, labels: list[str]) -> DataFrame:
-    is_header = F.col("line_no") == F.col("header_line")
-    is_plain = is_header | ((F.col("split_toggles") == 0) & (F.col("toggles_before") % 2 == 0))
-    plain = lines.where(is_plain).withColumn("role", F.when(is_header, HEADER).otherwise(RECORD))
-
+def _assemble(lines: DataFrame, labels: list[str], field_count: Column) -> list[DataFrame]:
+    """Sort the lines of splits with toggles into single lines, stitched records and the lines between stray quotes."""
     so_far = Window.partitionBy("first_line").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    counted = lines.where(~is_plain).withColumn(
-        "toggles", F.col("toggles_before") + F.count_if("is_toggle").over(so_far)
-    )
+    counted = lines.withColumn("toggles", F.col("toggles_before") + F.count_if("is_toggle").over(so_far))
     ends_inside = F.col("toggles") % 2 == 1
-    is_unclosed = ends_inside & ((F.col("toggles") == F.col("file_toggles")) | F.col("is_too_long_to_quote"))
+    is_unclosed = ends_inside & (F.col("toggles") == F.col("file_toggles"))
     is_fragment = (ends_inside | F.col("is_toggle")) & ~is_unclosed
     single = counted.where(~is_fragment).withColumn("role", F.when(is_unclosed, UNCLOSED).otherwise(RECORD))
 
     # Toggles 1 and 2 enclose a file's first multi-line record, 3 and 4 its second, and so on.
+    fragments = counted.where(is_fragment).withColumn("stretch", F.struct("header_line", F.ceil(F.col("toggles") / 2)))
+    judged = lookup(fragments, _stray_stretches(fragments, ends_inside, field_count), "stretch")
     stitched = (
-        counted.where(is_fragment)
-        .groupBy(*labels, "header_line", "is_crlf", F.ceil(F.col("toggles") / 2))
+        judged.where(F.col("role").isNull())
+        .groupBy(*labels, "is_crlf", "stretch")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "line_no", "text"))).alias("fragments"))
         .withColumns({"text": F.array_join("fragments.text", "\n"), "role": F.lit(RECORD)})
     )
-    record = F.when(F.col("is_crlf"), F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text"))
-    columns = [*labels, record.alias("record_text"), "role"]
-    return plain.select(columns).unionByName(materialize(single.select(columns).unionByName(stitched.select(columns))))
+    return [single, stitched, judged.where(F.col("role") == STRAY)]
+
+
+def _stray_stretches(fragments: DataFrame, ends_inside: Column, field_count: Column) -> DataFrame:
+    """The stretches that cannot be one record. Their lines with quotes show that, so no stretch is gathered for it."""
+    starts_inside = ends_inside != F.col("is_toggle")
+    opening, closing = F.when(starts_inside, '"').otherwise(""), F.when(ends_inside, '\n"').otherwise("")
+    completed = F.concat(opening, _without_line_end(), closing)
+    fields = F.sum(F.size(split_fields(completed)) - 1) + 1
+    is_record = F.every(is_well_formed(completed)) & (fields == F.max(field_count))
+    judged = fragments.where(F.col("text").contains('"')).groupBy("stretch").agg(is_record.alias("is_record"))
+    return judged.where(~F.col("is_record")).select("stretch", F.lit(STRAY).alias("role"))
+
+
+def _without_line_end() -> Column:
+    return F.when(F.col("is_crlf"), F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text"))

@@ -31,6 +31,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_stamps(spark: SparkSession, folder: str) -> dict[str, tuple[int, int]]:
+    """The size and modification time of each name directly inside a folder; none if the folder is absent."""
+    system, location = locate(spark, folder)
+    statuses = system.listStatus(location) if system.exists(location) else []
+    return {status.getPath().getName(): (status.getLen(), status.getModificationTime()) for status in statuses}
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name that sorts last among those matching a wildcard pattern, without fetching the others."""
     system, location = locate(spark, pattern)

@@ -5,6 +5,7 @@ from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from martwright.gate import Gate
 from martwright.session import literal_frame
 from martwright.sources import files
 from martwright.sources.catalog import SOURCES, Source
-from martwright.sources.csv_files import HEADER, RECORD, UNCLOSED, csv_records
-from martwright.sources.records import judge_records, raw_rows, with_fields
+from martwright.sources.csv_files import HEADER, RECORD, csv_records
+from martwright.sources.records import declared_columns, judge_records, raw_rows, with_fields
 from martwright.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -71,6 +72,12 @@ class Landing:
         names = files.list_names(self.spark, self.root)
         return [date.fromisoformat(name.removeprefix("dt=")) for name in names if name.startswith("dt=")]
 
+    def delivery_id(self, batch_date: date) -> str | None:
+        """A digest that changes when a source file of the batch is delivered again; None if it has no such file."""
+        stamps = files.list_stamps(self.spark, self.folder(batch_date))
+        found = [(source.file_name, stamps[source.file_name]) for source in SOURCES if source.file_name in stamps]
+        return sha256(repr(found).encode()).hexdigest()[:16] if found else None
+
     def listing(self, batch_dates: Iterable[date]) -> DataFrame:
         """One row of `batch_date` and `file_name` per object in these batches. No content is read."""
         return literal_frame(self.spark, self._objects(batch_dates), "batch_date date, file_name string")
@@ -87,7 +94,8 @@ class Landing:
             for day, name in self._objects(batch_dates)
             if name in by_name
         }
-        with scratch_scope(self.spark), csv_records(self.spark, list(paths.values()), _batch_and_file()) as texts:
+        records = csv_records(self.spark, list(paths.values()), _batch_and_file(), F.size(declared_columns()))
+        with scratch_scope(self.spark), records as texts:
             refused = {}
             for day, name, count, example in _faults_per_file(texts).collect():
                 file = day, by_name[name]
@@ -109,7 +117,7 @@ def _batch_and_file() -> dict[str, Column]:
 
 def _bad_records(texts: DataFrame) -> DataFrame:
     judged = judge_records(texts.where(F.col("role") != HEADER))
-    reason = F.when(F.col("role") == UNCLOSED, UNCLOSED).otherwise(F.col("reason"))
+    reason = F.when(F.col("role") != RECORD, F.col("role")).otherwise(F.col("reason"))
     return judged.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
