@@ -13,7 +13,7 @@ from martwright.plans.warehouse import open_models
 from martwright.predictions import delivery
 from martwright.predictions.categories import suggest_categories
 from martwright.predictions.forecast import forecast_orders
-from martwright.predictions.recommendations import purchased_products, recommend
+from martwright.predictions.recommendations import recommend_products
 from martwright.predictions.segments import segment_buyers
 from martwright.reports.buyers import lifetime_value
 from martwright.reports.queries import REPORT_DATE
@@ -58,4 +58,4 @@ def daily_orders_forecast(
 
 def product_recommendations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ten products for each buyer that they have not bought yet."""
-    return recommend(purchased_products(open_models(spark, data_dir, warehouse_dir)))
+    return recommend_products(open_models(spark, data_dir, warehouse_dir))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.numbers import or_zero
+from martwright.functions.numbers import or_zero, ratio, sums
 from martwright.models.dimensions import BUYER, CATEGORY
 from martwright.models.graph import Models
 from martwright.operators.joins import lookup, union_all
@@ -31,22 +31,41 @@ PRIOR_PURCHASES = 10
 _PIECE = 4096
 
 
+def recommend_products(models: Models, per_buyer: int = 10) -> DataFrame:
+    """Recommend products of the whole catalogue to every buyer who has an order."""
+    catalogue = models.dimension(PRODUCTS, "product_id", CATEGORY).where(F.col("product_id").isNotNull())
+    return recommend(purchased_products(models), per_buyer, buyers=_orders_of_buyers(models), catalogue=catalogue)
+
+
 def purchased_products(models: Models) -> DataFrame:
     """The distinct buyer, `product_id` and category of all purchases by known buyers of products in the catalogue."""
-    orders = with_attributes(models.purchases(), models, CUSTOMERS, BUYER).where(F.col(BUYER).isNotNull())
-    bought = lookup(models.lines(), orders, "order_id", "inner").select(BUYER, "product_key").distinct()
-    known = with_attributes(bought, models, PRODUCTS, "product_id", CATEGORY).where(F.col("product_id").isNotNull())
-    return known.drop("product_key")
+    lines = lookup(models.lines(), _orders_of_buyers(models), "order_id", "inner")
+    bought = with_attributes(lines.select(BUYER, "product_key").distinct(), models, PRODUCTS, "product_id", CATEGORY)
+    return bought.where(F.col("product_id").isNotNull()).drop("product_key")
+
+
+def _orders_of_buyers(models: Models) -> DataFrame:
+    return with_attributes(models.purchases(), models, CUSTOMERS, BUYER).where(F.col(BUYER).isNotNull())
 
 
-def recommend(purchases: DataFrame, per_buyer: int = 10, prior: float = PRIOR_PURCHASES) -> DataFrame:
-    """Each buyer's best products among those that others bought, with `rank_no` from 1 and the model's `score`."""
+def recommend(
+    purchases: DataFrame,
+    per_buyer: int = 10,
+    prior: float = PRIOR_PURCHASES,
+    buyers: DataFrame | None = None,
+    catalogue: DataFrame | None = None,
+) -> DataFrame:
+    """Each buyer's best products among those that they do not own, with `rank_no` from 1 and the model's `score`.
+
+    Further `buyers` without purchases get everyone's favourites, and unsold products of the `catalogue` rank last.
+    """
     owned = materialize(purchases)
-    buyers = owned.groupBy(BUYER).agg(F.count("*").alias("owned"))
+    buyers = materialize(_tallied(owned, buyers, [BUYER], "owned"))
+    popularity = _tallied(owned, catalogue, ["product_id", CATEGORY], "buyers")
     vetoes = owned.select(BUYER, "product_id", F.lit(True).alias("is_owned"))
     by_weight = Window.partitionBy(BUYER).orderBy(F.desc("weight"), "product_id")
     best = (
-        _candidates(owned, buyers, per_buyer, prior)
+        _candidates(owned, buyers, popularity, per_buyer, prior)
         .unionByName(vetoes, allowMissingColumns=True)
         .groupBy(BUYER, "product_id")
         .agg(F.max("weight").alias("weight"), F.max("is_owned").alias("is_owned"))
@@ -58,13 +77,19 @@ def recommend(purchases: DataFrame, per_buyer: int = 10, prior: float = PRIOR_PU
     return best.join(buyers, BUYER).select(BUYER, F.col("rank_no").cast("long"), "product_id", score.alias("score"))
 
 
-def _candidates(owned: DataFrame, buyers: DataFrame, wanted: int, prior: float) -> DataFrame:
+def _tallied(owned: DataFrame, others: DataFrame | None, keys: list[str], name: str) -> DataFrame:
+    """The number of purchases per key, which is 0 for a key that only `others` has."""
+    weighted = [(rows, weight) for rows, weight in [(owned, 1), (others, 0)] if rows is not None]
+    ones = union_all(rows.select(*keys, F.lit(weight).alias(name)) for rows, weight in weighted)
+    return ones.groupBy(*keys).agg(*sums(name))
+
+
+def _candidates(owned: DataFrame, buyers: DataFrame, popularity: DataFrame, wanted: int, prior: float) -> DataFrame:
     """Products that include each buyer's best, with the score's numerator as `weight`. Of two, the greater holds.
 
     The catalogue's leaders alone would fill a buyer's list, so the last of them sets a floor for all other products.
     """
-    popularity = owned.groupBy("product_id", CATEGORY).agg(F.count("*").alias("buyers"))
-    by_popularity, share = [F.desc("buyers"), "product_id"], F.col("buyers") / F.col("group_total")
+    by_popularity, share = [F.desc("buyers"), "product_id"], or_zero(ratio("buyers", "group_total"))
     overall = numbered(popularity, [], by_popularity, "buyers").withColumn("weight", share * prior)
     in_category = numbered(overall.select(*popularity.columns, "weight"), [CATEGORY], by_popularity, "buyers")
 

@@ -22,5 +22,6 @@ def segment_buyers(lifetime_values: DataFrame, segments: int = 5, seed: int = 1)
         F.log1p(F.greatest("gmv_sum", F.lit(0))),
     ]
     points = buyers.withColumn("features", standardised_vector(buyers, features))
-    model = KMeans(k=segments, seed=seed, maxIter=20, tol=0.01).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=20, tol=0.01, solver="row").fit(points)
     return model.transform(points).select(*buyers.columns, F.col("prediction").cast("long").alias("segment"))

@@ -14,9 +14,9 @@ from martwright.plain_sql import PlainSql
 from martwright.predictions import queries
 from martwright.predictions.recommendations import purchased_products, recommend
 from martwright.session import literal_frame
-from martwright.sources.catalog import SOURCES
+from martwright.sources.catalog import PRODUCTS, SOURCES
 from tests.comparing import assert_rows, assert_same_rows, run_sql, tuples
-from tests.rows import order, sound_history, write_raw
+from tests.rows import customer, item, order, raw_row, sound_history, write_raw
 
 PURCHASES = "customer_unique_id string, product_id string, product_category_name string"
 
@@ -102,6 +102,28 @@ def test_the_forecast_learns_the_weekly_rhythm_and_ignores_the_future(spark, tmp
     assert forecast == pytest.approx({date(2018, 8, day): float(day % 7 == 6) for day in range(1, 29)})
 
 
+@pytest.mark.parametrize("count", [1, 2, 4])
+def test_fewer_buyers_than_segments_each_get_one(spark, tmp_path, count):
+    customers = [customer(f"c{number}", person=f"u{number}") for number in range(count)]
+    orders = [order(f"o{number}", f"2018-0{number + 1}-01", by=f"c{number}") for number in range(count)]
+    buyers = queries.buyer_segments(spark, write_raw(tmp_path, customers=customers, orders=orders)).collect()
+    assert len({buyer.segment for buyer in buyers}) == count and all(0 <= buyer.segment <= 4 for buyer in buyers)
+
+
+def test_every_buyer_gets_ten_products_even_without_purchases_or_sales(spark, tmp_path):
+    folder = write_raw(
+        tmp_path,
+        customers=[customer(name, person=name) for name in ("owner", "no items", "unlisted product")],
+        orders=[order(name, by=name) for name in ("owner", "no items", "unlisted product")],
+        order_items=[item("owner", product="p15"), item("unlisted product", product="unlisted")],
+        products=[raw_row(PRODUCTS, f"p{number:02}", f"shelf {number % 2}", *[1] * 7) for number in range(20)],
+    )
+    unsold = [f"p{number:02}" for number in range(10)]
+    lists = {"owner": unsold, "no items": ["p15", *unsold[:9]], "unlisted product": ["p15", *unsold[:9]]}
+    expected = [(buyer, *entry) for buyer, products in lists.items() for entry in enumerate(products, 1)]
+    assert_rows(queries.product_recommendations(spark, folder).drop("score"), expected)
+
+
 def test_recommendations_equal_scoring_every_product_for_every_buyer(spark):
     chance, prior = random.Random(5), 3
     category_of = {f"p{number:02}": chance.choice(["toys", "tools", "books", None]) for number in range(40)}
