@@ -86,12 +86,18 @@ class Baskets:
         """`items` with `neighbours_cnt`: the distinct other items that each shares a basket with.
 
         An item meets everything in its home, and the residents of each basket that it visits; both are plain counts.
-        Pairs are needed only for visitors from different homes, so copies of a large basket are not expanded either.
+        Pairs are needed only for visitors from different homes. Items that are in just the same baskets meet the same
+        others, so one of them stands in for all there, and large baskets that overlap are not expanded either.
         """
         away = self._away_from_home()
         residents = self.items.groupBy(F.col("home").alias("basket")).agg(F.count("*").alias("met"))
         hosts = lookup(away, residents, "basket", "inner").select("item", "met")
-        visitors = self._met_only_away().select(F.explode(F.array("item", "mate")).alias("item"), F.lit(1).alias("met"))
+        twins = self._twins()
+        stand_ins = materialize(twins.groupBy(F.col("stand_in").alias("item")).agg(F.count("*").alias("met")))
+        pairs = _met_only_away(materialize(lookup(away, stand_ins, "item", "left_semi")))
+        ways = F.array(F.struct("item", "mate"), F.struct(F.col("mate").alias("item"), F.col("item").alias("mate")))
+        met = lookup(pairs.select(F.inline(ways)), stand_ins, "item", "inner").groupBy(F.col("mate").alias("stand_in"))
+        visitors = lookup(twins, met.agg(*sums("met")), "stand_in", "inner").select("item", "met")
         counted = self.items.join(hosts.unionByName(visitors).groupBy("item").agg(*sums("met")), "item", "left")
         return counted.withColumn("neighbours_cnt", F.col("home_size") - 1 + or_zero("met")).drop("met")
 
@@ -116,14 +122,21 @@ class Baskets:
     def _away_from_home(self) -> DataFrame:
         return self.members.where(F.col("basket") != F.col("home"))
 
-    def _met_only_away(self) -> DataFrame:
-        """Each pair that shares a basket although neither `item` nor `mate` is in the other's home."""
-        away = self._away_from_home()
-        top_homes = away.groupBy("basket").agg(F.max("home").alias("top_home"))
-        from_lesser_homes = lookup(away, top_homes, "basket", "inner").where(F.col("home") < F.col("top_home"))
-        pairs = _basket_mates(from_lesser_homes, away).where(F.col("home") < F.col("mate_home"))
-        guests = away.select(F.col("basket").alias("home"), F.col("item").alias("mate"))
-        return lookup(pairs.select("item", "home", "mate").distinct(), guests, ["home", "mate"], "left_anti")
+    def _twins(self) -> DataFrame:
+        """Each `item` of several baskets, and as its `stand_in` the least item with the same, by a 128-bit digest."""
+        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in (0, 1))).alias("digest")
+        digests = self.members.groupBy("item").agg(digest, F.count("*").alias("baskets")).where(F.col("baskets") > 1)
+        least = digests.groupBy("digest").agg(F.min("item").alias("stand_in"))
+        return materialize(lookup(digests, least, "digest", "inner").select("item", "stand_in"))
+
+
+def _met_only_away(away: DataFrame) -> DataFrame:
+    """Each pair of visitors that shares a basket although neither `item` nor `mate` is in the other's home."""
+    top_homes = away.groupBy("basket").agg(F.max("home").alias("top_home"))
+    from_lesser_homes = lookup(away, top_homes, "basket", "inner").where(F.col("home") < F.col("top_home"))
+    pairs = _basket_mates(from_lesser_homes, away).where(F.col("home") < F.col("mate_home"))
+    guests = away.select(F.col("basket").alias("home"), F.col("item").alias("mate"))
+    return lookup(pairs.select("item", "home", "mate").distinct(), guests, ["home", "mate"], "left_anti")
 
 
 def _basket_mates(members: DataFrame, mates: DataFrame) -> DataFrame:

@@ -61,6 +61,13 @@ def test_huge_overlapping_baskets_are_counted_without_their_billions_of_pairs(sp
     assert_rows(counts, [(59_999, 35_000), (84_999, 25_000), (49_999, 25_000)])
 
 
+def test_a_huge_basket_across_two_larger_ones_is_not_expanded_either(spark):
+    ranges = {"first": (0, 300_000), "second": (300_000, 600_000), "across": (200_000, 400_000)}
+    rows = union_all(spark.range(*ends).withColumn("basket", F.lit(name)) for name, ends in ranges.items())
+    counts = Baskets.of(rows, "basket", "id").with_neighbour_counts().groupBy("neighbours_cnt").count()
+    assert_rows(counts, [(299_999, 400_000), (399_999, 200_000)])
+
+
 def test_page_rank_equals_the_sum_over_all_edges(indexed, weights):
     scores = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(7):
