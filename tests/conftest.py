@@ -50,13 +50,19 @@ def overfull_sieves(monkeypatch) -> None:
     monkeypatch.setattr(sieve, "_word_and_bits", lambda keys: (F.lit(0), F.lit(1)))
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Enough history to judge estimates and predictions on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def untidy_dir(tmp_path_factory) -> str:
     """A short history with many more nulls, repeats and ties than a real one."""
-    return write_untidy_copy(f"{os.environ['TEST_DATA_DIR']}/sf0.001", tmp_path_factory.mktemp("untidy"))
+    return write_untidy_copy(_sample("sf0.001"), tmp_path_factory.mktemp("untidy"))
