@@ -5,16 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from martwright.functions.planning import computed_once
 from martwright.models import aggregates, dimensions, facts
 from martwright.models.current import CURRENT_ORDER_COLUMNS, current_rows
-from martwright.models.order_rows import OrderRows
 from martwright.models.staging import stage
 from martwright.operators.joins import lookup
-from martwright.operators.sieve import Sieve
 from martwright.session import side_by_side
 from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Source
-from martwright.sources.raw import RawLayer, RawRows
+from martwright.sources.raw import RawLayer
 from martwright.sources.scratch import materialize
 
 MODELLED_SOURCES = (CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS)
@@ -43,10 +40,11 @@ class Models:
     are cheaper to derive than the whole.
     """
 
-    def __init__(self, raw: RawRows, stored: Mapping[str, DataFrame] | None = None):
+    def __init__(self, raw: RawLayer | None, stored: Mapping[str, DataFrame] | None = None):
+        """Without a raw layer, only the stored models and those that follow from them can be had."""
         self.raw = raw
-        self.spark = raw.spark
         self.stored = dict(stored or {})
+        self.spark = raw.spark if raw else next(iter(self.stored.values())).sparkSession
         self._derived: dict[str | Source, DataFrame] = {}
 
     @classmethod
@@ -117,18 +115,9 @@ class Models:
         return lookup(self.lines(), self.current(ORDERS, "order_id"), "order_id", "left_semi")
 
     def purchased_when(self, is_wanted: Column) -> tuple[DataFrame, DataFrame]:
-        """The order fact rows whose purchase date key meets a condition, and lines that cover those orders.
-
-        Raw history is first narrowed to the orders of which some version meets it, so that only their rows have to be
-        reduced to the current state.
-        """
-        if "fact_order_items" in self.stored:
-            return self["fact_orders"].where(is_wanted), self["fact_order_items"].where(is_wanted)
-        key = facts.PURCHASE_KEY
-        versions = facts.purchases(self.staged(ORDERS)).withColumn(key, computed_once(key))
-        candidates = Sieve(ORDERS.keys, versions.where(is_wanted))
-        narrowed = Models(OrderRows.of(self.raw).passing(candidates))
-        return narrowed["fact_orders"].where(is_wanted), narrowed.lines()
+        """The order fact rows whose purchase date key meets a condition, and lines that cover those orders."""
+        lines = self["fact_order_items"].where(is_wanted) if "fact_order_items" in self.stored else self.lines()
+        return self["fact_orders"].where(is_wanted), lines
 
 
 @dataclass(frozen=True)

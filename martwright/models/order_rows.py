@@ -1,38 +1,32 @@
-"""Raw orders and items apart from the raw layer: a micro-batch, say, or the history of the orders that it mentions."""
+"""Staged orders and items in one frame, for the state that incremental runs and streams keep in a single table."""
 
-from dataclasses import dataclass
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
+from martwright.models.current import RECENCY
+from martwright.models.graph import Models, current_name
+from martwright.models.staging import stage
+from martwright.operators.latest import latest_per_key
+from martwright.sources.catalog import ORDER_ITEMS, ORDERS
 
-from martwright.operators.sieve import Sieve
-from martwright.sources.catalog import ORDER_ITEMS, ORDERS, Source
-from martwright.sources.raw import RawRows
+ROW_KEYS = ("is_order", *ORDER_ITEMS.keys)
 
 
-@dataclass(frozen=True)
-class OrderRows:
-    """Stands in for the raw layer, so that `Models` derives the facts and KPIs of just these rows."""
+def order_rows(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
+    """The staged rows of both, told apart by `is_order`. Each has nulls in the other's columns."""
+    orders = stage(ORDERS, raw_orders).drop("order_purchase_dt").withColumn("is_order", F.lit(True))
+    items = stage(ORDER_ITEMS, raw_items).withColumn("is_order", F.lit(False))
+    return orders.unionByName(items, allowMissingColumns=True).drop("source_uri")
 
-    orders: DataFrame
-    items: DataFrame
 
-    @classmethod
-    def of(cls, raw: RawRows) -> "OrderRows":
-        """All orders and items of a raw layer."""
-        return cls(raw.read(ORDERS), raw.read(ORDER_ITEMS))
+def current_order_rows(rows: DataFrame) -> DataFrame:
+    """The current row of each order and item. Columns added to `order_rows` decide only between equal versions."""
+    ranking = [*RECENCY, *(name for name in rows.columns if name not in (*ROW_KEYS, *RECENCY))]
+    return latest_per_key(rows, ROW_KEYS, ranking).select(*rows.columns)
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.orders.sparkSession
 
-    def read(self, source: Source) -> DataFrame:
-        """The rows of one of the two sources."""
-        return {ORDERS: self.orders, ORDER_ITEMS: self.items}[source]
-
-    def mentioned(self) -> Sieve:
-        """The orders that have a row or an item here."""
-        return Sieve(ORDERS.keys, self.orders, self.items)
-
-    def passing(self, orders: Sieve) -> "OrderRows":
-        """Every version of some orders and of their items. A few other orders may come along, also whole."""
-        return OrderRows(orders.passing(self.orders), orders.passing(self.items))
+def models_of(current: DataFrame) -> Models:
+    """The facts and KPIs of just these current rows."""
+    is_order = F.col("is_order")
+    stored = {current_name(ORDERS): current.where(is_order), current_name(ORDER_ITEMS): current.where(~is_order)}
+    return Models(None, stored)

@@ -18,27 +18,32 @@ def merge_into(
     keys: Sequence[str],
     combine: Combine | None = None,
     properties: dict | None = None,
+    withdrawn: DataFrame | None = None,
+    within: Sequence[Partition] | None = None,
 ) -> None:
-    """Merge `updates`, one row per key, into a table, creating it if absent. Nothing is deleted.
+    """Merge `updates`, one row per key, into a table, creating it if absent.
 
-    An update replaces the stored row of its key, unless `combine` is given to reduce rows to one per key. Of a
-    partitioned table only the key columns are scanned whole. Just the partitions that a key leaves or enters are
-    rewritten, and their untouched rows are copied without a shuffle.
+    An update replaces the stored row of its key, unless `combine` is given to reduce rows to one per key. Without
+    `combine`, the keys of `withdrawn` that have no update are deleted.
+
+    Just the partitions that a key leaves or enters are rewritten, and their untouched rows are copied without a
+    shuffle. To find them, the table's key columns are scanned, unless the caller knows them to lie `within` some.
     """
     if not table.exists():
         table.replace(updates, properties)
         return
     with scratch_scope(table.spark):
         updates = materialize(updates)
+        replaced = union_all(frame.select(*keys) for frame in (updates, withdrawn) if frame is not None)
         if table.partition_by is None:
-            table.replace_partitions(_merged(table.read(), updates, keys, combine), None, properties)
+            table.replace_partitions(_merged(table.read(), updates, replaced, combine), None, properties)
             return
-        touched = Sieve(keys, updates)
-        partitions = partitions_in(table.partition_by, touched.matching(table.read()), updates)
-        stored = table.read(partitions)
-        changed = table.clustered(_merged(touched.passing(stored), updates, keys, combine))
-        rows = changed.unionByName(touched.failing(stored))
-        table.replace_partitions(rows, partitions, properties, is_clustered=True)
+        touched = Sieve(keys, replaced)
+        if within is None:
+            within = partitions_in(table.partition_by, touched.matching(table.read()), updates)
+        stored = table.read(within)
+        changed = table.clustered(_merged(touched.passing(stored), updates, replaced, combine))
+        table.replace_partitions(changed.unionByName(touched.failing(stored)), within, properties, is_clustered=True)
 
 
 def partitions_in(column: str, *frames: DataFrame) -> list[Partition]:
@@ -46,7 +51,7 @@ def partitions_in(column: str, *frames: DataFrame) -> list[Partition]:
     return [row[0] for row in union_all(frame.select(column) for frame in frames).distinct().collect()]
 
 
-def _merged(stored: DataFrame, updates: DataFrame, keys: Sequence[str], combine: Combine | None) -> DataFrame:
+def _merged(stored: DataFrame, updates: DataFrame, replaced: DataFrame, combine: Combine | None) -> DataFrame:
     if combine is not None:
         return combine(updates.unionByName(stored)).select(*updates.columns)
-    return updates.unionByName(lookup(stored, updates.select(*keys), keys, "left_anti", match_nulls=True))
+    return updates.unionByName(lookup(stored, replaced, replaced.columns, "left_anti", match_nulls=True))

@@ -12,7 +12,9 @@ from martwright.models.aggregates import daily_kpis, daily_totals, revised_daily
 from martwright.models.descriptions import described, table_properties
 from martwright.models.facts import PURCHASE_KEY
 from martwright.models.graph import Models
+from martwright.models.order_rows import models_of
 from martwright.operators.merge import merge_into
+from martwright.plans.order_book import OrderBook, months_of
 from martwright.sources.raw import RawLayer
 from martwright.sources.table import Table
 
@@ -25,7 +27,11 @@ def merge_sales_daily(models: Models, table: Table, lookback_days: int = LOOKBAC
     Earlier days keep their values even if late rows have changed them; `quality.reconcile.stale_days` finds those.
     A table that is absent or has no dated row is loaded in full.
     """
-    cutoff, properties = lookback_cutoff(table, lookback_days), table_properties("agg_sales_daily")
+    _merge_days(models, table, lookback_cutoff(table, lookback_days))
+
+
+def _merge_days(models: Models, table: Table, cutoff: int | None) -> None:
+    properties = table_properties("agg_sales_daily")
     if cutoff is None:
         table.replace(described(models["agg_sales_daily"]), properties)
     else:
@@ -34,10 +40,15 @@ def merge_sales_daily(models: Models, table: Table, lookback_days: int = LOOKBAC
 
 
 def replay_daily_merges(raw: RawLayer, path: str, run_dates: Iterable[date]) -> Table:
-    """Merge the daily KPIs into the table at `path` once for each date, from the batches up to that date."""
-    table = Table(raw.spark, path)
+    """Merge the daily KPIs into the table at `path` once for each date, from the batches up to that date.
+
+    Each run merges its new batches into an order book beside the table, and reads the book from the cutoff's month on.
+    """
+    table, book = Table(raw.spark, path), OrderBook(raw.spark, f"{path}/book")
     for day in run_dates:
-        merge_sales_daily(Models(raw.as_of(day)), table)
+        months, cutoff = months_of(book.update(raw, day).pages()), lookback_cutoff(table, LOOKBACK_DAYS)
+        recent = [month for month in months if cutoff is None or (month or 0) >= cutoff // 100]
+        _merge_days(models_of(book.table.read(recent)), table, cutoff)
     return table
 
 

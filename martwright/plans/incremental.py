@@ -1,157 +1,158 @@
-"""Keeping marts equal to a full rebuild while recomputing only what new batches affect.
+"""Keeping marts equal to a full rebuild while recomputing only what new or reloaded batches affect.
 
-Each table records the last batch that it has processed in the same commit as its rows. So a first run loads
-everything, a stopped run changes nothing, and a repeated run does nothing. Reloading a processed batch can take rows
-back, which no merge could follow, so the run after it loads everything again.
+Each table records what it has processed in the same commit as its rows. So a first run loads everything, a stopped run
+changes nothing, and a repeated run does nothing. The dimensions and the order fact take new batches directly. The other
+marts take the changed months of an `OrderBook`, which lies in their own folder unless they are given one to share.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import month_of_key
 from martwright.models import facts
-from martwright.models.aggregates import seller_monthly
 from martwright.models.current import current_rows, version_order
 from martwright.models.descriptions import described, table_properties
 from martwright.models.dimensions import LOAD_MONTH, SURROGATE_KEYS, dimension, with_load_month
 from martwright.models.facts import MONTH, PURCHASE_KEY, with_month
 from martwright.models.graph import Models, dimension_name
-from martwright.models.order_rows import OrderRows
+from martwright.models.order_rows import models_of
 from martwright.models.staging import stage
+from martwright.operators.joins import lookup
 from martwright.operators.latest import latest_per_key
-from martwright.operators.merge import merge_into, partitions_in
+from martwright.operators.merge import merge_into
 from martwright.operators.sieve import Sieve
-from martwright.plans.daily_sales import RevisedSalesDaily
+from martwright.plans import order_book
+from martwright.plans.order_book import OrderBook, months_of
+from martwright.plans.progress import PROCESSED_THROUGH, Run
 from martwright.plans.warehouse import Warehouse
 from martwright.session import side_by_side
 from martwright.sources.catalog import ORDER_ITEMS, ORDERS, Source
 from martwright.sources.raw import RawLayer
 from martwright.sources.table import Partition, Table
 
-# The table property that holds the last load date a table has processed.
-PROCESSED_THROUGH = "processed_through"
+# The table property that lists the pages of the order book that a mart was derived from.
+_BOOK_PAGES = "book_pages"
 
-_ORDER_SOURCES = (ORDERS, ORDER_ITEMS)
 
+class _BookChanges:
+    """Where the order book has changed since a mart was last derived from it: in some `months`, or None for all."""
 
-class _Run:
-    """The batches that are `new` to a table: those after `processed`, which is None for a full load, up to `day`."""
+    def __init__(self, mart: str, raw: RawLayer, table: Table, day: date, book: OrderBook | None):
+        book = (book or OrderBook(raw.spark, f"{table.path}/book")).update(raw, day)
+        pages, seen, progress = book.pages(), table.properties().get(_BOOK_PAGES), book.table.properties()
+        self.table, self.is_due = table, pages != seen
+        self.months = None if seen is None else months_of(set(pages) ^ set(seen))
+        self.rows = book.table.read(self.months).drop(MONTH)
+        self.properties = table_properties(mart) | progress | {_BOOK_PAGES: pages}
+        self._run = Run(raw, table, date.fromisoformat(progress[PROCESSED_THROUGH]), order_book.SOURCES)
 
-    def __init__(self, mart: str, raw: RawLayer, table: Table, day: date, sources: Sequence[Source] = _ORDER_SOURCES):
-        self.raw, self.table, self.day, self.sources = raw, table, day, sources
-        self.processed = self._processed_through()
-        self.is_due = self.processed is None or self.processed < day
-        self.new = raw.newer_than(self.processed).as_of(day)
-        self.properties = table_properties(mart) | self._progress(day)
+    def replace_months(self, derive: Callable[[DataFrame], DataFrame]) -> Table:
+        """Derive the changed months whole."""
+        if self.is_due:
+            self.table.replace_partitions(described(derive(self.rows)), self.months, self.properties)
+        return self.table
 
-    @cached_property
-    def touched(self) -> Sieve:
-        """The orders that have a new row or a new item row."""
-        return OrderRows.of(self.new).mentioned()
+    def merge(self, derive: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> Table:
+        """Derive only the orders that have a new row. A reload may take rows away, so it replaces their months."""
+        if self.months is None or self._run.has_reloads or not self.is_due:
+            return self.replace_months(derive)
+        is_new = F.col("merged_on") > self._run.processed
+        affected = derive(Sieve(ORDERS.keys, self.rows.where(is_new)).passing(self.rows)).where(is_new)
+        merge_into(self.table, described(affected), keys, properties=self.properties, within=self.months)
+        return self.table
 
-    def touched_as_of(self, day: date) -> Models:
-        """Models that cover the touched orders. The rest of the history is scanned, but not parsed or shuffled."""
-        history = OrderRows.of(self.raw.as_of(day))
-        return Models(history.passing(self.touched) if self.processed else history)
 
-    def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store recomputed rows by key, with this run's day as `merged_on`."""
-        stamped = described(rows.withColumn("merged_on", F.lit(self.day)))
-        if self.processed:
-            merge_into(self.table, stamped, keys, properties=self.properties)
-        else:
-            self.table.replace(stamped, self.properties)
+def update_dimension(source: Source, raw: RawLayer, path: str, run_date: date) -> Table:
+    """Merge the customers, products or sellers of the unprocessed batches up to `run_date` into their dimension."""
 
-    def _progress(self, day: date) -> dict:
-        return {PROCESSED_THROUGH: day.isoformat(), "processed_loads": self.raw.as_of(day).fingerprint(self.sources)}
+    def derive(staged: DataFrame) -> DataFrame:
+        return with_load_month(dimension(source, current_rows(source, staged)))
 
-    def _processed_through(self) -> date | None:
-        """The last batch that the table holds, unless it or an earlier one has been loaded since."""
-        recorded = self.table.properties()
-        if PROCESSED_THROUGH not in recorded:
-            return None
-        day = date.fromisoformat(recorded[PROCESSED_THROUGH])
-        return day if self._progress(day).items() <= recorded.items() else None
+    return _merge_source(dimension_name(source), source, derive, raw, Table(raw.spark, path, LOAD_MONTH), run_date)
 
 
-def update_dimension(source: Source, raw: RawLayer, path: str, run_date: date) -> Table:
-    """Merge the customers, products or sellers of the unprocessed batches up to `run_date` into their dimension."""
-    mart = dimension_name(source)
-    run = _Run(mart, raw, Table(raw.spark, path, LOAD_MONTH), run_date, [source])
-    if run.is_due:
-        run.merge(with_load_month(Models(run.new)[mart]), [SURROGATE_KEYS[source]])
-    return run.table
+def update_order_fact(raw: RawLayer, path: str, run_date: date) -> Table:
+    """Merge the orders that the unprocessed batches up to `run_date` mention into the order fact at `path`."""
 
+    def derive(staged: DataFrame) -> DataFrame:
+        return with_month(facts.order_fact(current_rows(ORDERS, staged, facts.ORDER_FACT_INPUTS)))
 
-def update_order_fact(raw: RawLayer, path: str, run_date: date) -> Table:
-    """Merge the orders that the unprocessed batches up to `run_date` mention into the order fact at `path`.
+    return _merge_source("fact_orders", ORDERS, derive, raw, Table(raw.spark, path, MONTH), run_date)
 
-    A newer batch always outranks what is stored, so older batches are not read at all.
-    """
-    run = _Run("fact_orders", raw, Table(raw.spark, path, MONTH), run_date, [ORDERS])
+
+def _merge_source(
+    mart: str, source: Source, derive: Callable[[DataFrame], DataFrame], raw: RawLayer, table: Table, day: date
+) -> Table:
+    """Update a mart that has one row per key of a source, with the run's day as `merged_on`."""
+    run = Run(raw, table, day, [source])
     if run.is_due:
-        run.merge(with_month(Models(run.new)["fact_orders"]), ORDERS.keys)
-    return run.table
+        rows = derive(stage(source, run.versions(source, source.keys))).withColumn("merged_on", F.lit(run.day))
+        properties = table_properties(mart) | run.progress
+        if run.processed:
+            withdrawn = run.touched(source.keys) if run.has_reloads else None
+            merge_into(table, described(rows), source.keys, properties=properties, withdrawn=withdrawn)
+        else:
+            table.replace(described(rows), properties)
+    return table
 
 
-def update_item_fact(raw: RawLayer, path: str, run_date: date) -> Table:
+def update_item_fact(raw: RawLayer, path: str, run_date: date, book: OrderBook | None = None) -> Table:
     """Merge the items that have a new row, or whose order has one, into the item fact at `path`."""
-    run = _Run("fact_order_items", raw, Table(raw.spark, path, MONTH), run_date)
-    if run.is_due:
-        models, order_loaded = run.touched_as_of(run_date), F.col("load_date").alias("order_loaded")
-        orders = facts.purchases(models.current(ORDERS, *facts.PURCHASE_INPUTS, "load_date"), order_loaded)
-        lines = facts.order_lines(models.current(ORDER_ITEMS, *facts.LINE_INPUTS, "load_date"), "load_date")
-        is_new = F.greatest("load_date", "order_loaded") > run.processed if run.processed else F.lit(True)
-        affected = facts.item_fact(orders, lines, is_new.alias("is_new")).where("is_new").drop("is_new")
-        run.merge(with_month(affected), ORDER_ITEMS.keys)
-    return run.table
 
+    def derive(rows: DataFrame) -> DataFrame:
+        orders = facts.purchases(rows.where("is_order"), F.col("merged_on").alias("order_merged_on"))
+        lines = facts.order_lines(rows.where(~F.col("is_order")), "merged_on")
+        return with_month(facts.item_fact(orders, lines, F.greatest("merged_on", "order_merged_on").alias("merged_on")))
+
+    changes = _BookChanges("fact_order_items", raw, Table(raw.spark, path, MONTH), run_date, book)
+    return changes.merge(derive, ORDER_ITEMS.keys)
 
-def update_order_summary(raw: RawLayer, path: str, run_date: date) -> Table:
+
+def update_order_summary(raw: RawLayer, path: str, run_date: date, book: OrderBook | None = None) -> Table:
     """Merge the orders that have a new row, or a new item row, into the order summary at `path`."""
-    run = _Run("agg_orders", raw, Table(raw.spark, path, MONTH), run_date)
-    if run.is_due:
-        summaries = with_month(run.touched_as_of(run_date)["agg_orders"])
-        run.merge(run.touched.matching(summaries) if run.processed else summaries, ORDERS.keys)
-    return run.table
 
+    def derive(rows: DataFrame) -> DataFrame:
+        # Items without an order id belong to no order, not even to the one without an id.
+        own_rows = rows.where(F.col("is_order") | F.col("order_id").isNotNull())
+        stamps = own_rows.groupBy("order_id").agg(F.max("merged_on").alias("merged_on"))
+        return with_month(lookup(models_of(rows)["agg_orders"], stamps, "order_id", match_nulls=True))
 
-def update_sales_daily(raw: RawLayer, path: str, run_date: date) -> Table:
-    """Revise every day of the daily KPIs at `path` that the unprocessed batches affect, however long ago it was."""
-    sales = RevisedSalesDaily(raw.spark, path)
-    run = _Run("agg_sales_daily", raw, sales.totals, run_date)
-    if run.is_due:
-        before = run.touched_as_of(run.processed) if run.processed else None
-        sales.revise(before, run.touched_as_of(run_date), run.properties)
-    sales.publish()
-    return sales.kpis
+    return _BookChanges("agg_orders", raw, Table(raw.spark, path, MONTH), run_date, book).merge(derive, ORDERS.keys)
 
 
-def update_seller_monthly(raw: RawLayer, path: str, run_date: date) -> Table:
+def update_sales_daily(raw: RawLayer, path: str, run_date: date, book: OrderBook | None = None) -> Table:
+    """Revise every month of the daily KPIs at `path` that the unprocessed batches affect, however long ago it was."""
+    table = Table(raw.spark, path)
+    changes = _BookChanges("agg_sales_daily", raw, table, run_date, book)
+    if changes.is_due:
+        days = models_of(changes.rows)["agg_sales_daily"]
+        if changes.months is not None:
+            days = days.unionByName(table.read().where(~_in_months(changes.months))).hint("rebalance")
+        table.replace(described(days), changes.properties)
+    return table
+
+
+def update_seller_monthly(raw: RawLayer, path: str, run_date: date, book: OrderBook | None = None) -> Table:
     """Rebuild those month partitions of the seller KPIs at `path` that a touched order was or now is in."""
-    run, models = _Run("agg_seller_monthly", raw, Table(raw.spark, path, MONTH), run_date), Models(raw.as_of(run_date))
-    if run.processed is None:
-        run.table.replace(described(models["agg_seller_monthly"]), run.properties)
-    elif run.is_due:
-        as_stored = run.touched.matching(run.touched_as_of(run.processed).purchases())
-        months = partitions_in(MONTH, with_month(as_stored), with_month(Models(run.new).purchases()))
-        rebuilt = seller_monthly(*models.purchased_when(_in_months(months)))
-        run.table.replace_partitions(described(rebuilt), months, run.properties)
-    return run.table
+    changes = _BookChanges("agg_seller_monthly", raw, Table(raw.spark, path, MONTH), run_date, book)
+    return changes.replace_months(lambda rows: models_of(rows)["agg_seller_monthly"])
 
 
-UPDATES = {
-    **{dimension_name(source): partial(update_dimension, source) for source in SURROGATE_KEYS},
-    "fact_orders": update_order_fact,
+_FROM_BOOK = {
     "fact_order_items": update_item_fact,
     "agg_orders": update_order_summary,
     "agg_sales_daily": update_sales_daily,
     "agg_seller_monthly": update_seller_monthly,
 }
+UPDATES = {
+    **{dimension_name(source): partial(update_dimension, source) for source in SURROGATE_KEYS},
+    "fact_orders": update_order_fact,
+    **_FROM_BOOK,
+}
 
 
 def update_warehouse(
@@ -161,7 +162,11 @@ def update_warehouse(
     raw, warehouse = RawLayer(spark, raw_dir), Warehouse(spark, warehouse_dir)
     if not warehouse.table("dim_date").exists():
         warehouse.store(Models(raw), ["dim_date"])
-    side_by_side(spark, lambda mart: UPDATES[mart](raw, warehouse.table(mart).path, run_date), marts)
+    updates = {mart: UPDATES[mart] for mart in marts}
+    if sharing := updates.keys() & _FROM_BOOK:
+        book = OrderBook(spark, f"{warehouse_dir}/order_book").update(raw, run_date)
+        updates |= {mart: partial(updates[mart], book=book) for mart in sharing}
+    side_by_side(spark, lambda mart: updates[mart](raw, warehouse.table(mart).path, run_date), updates)
 
 
 def upsert_dimension(source: Source, raw_rows: DataFrame, path: str, run_no: int) -> Table:

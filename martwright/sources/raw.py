@@ -1,10 +1,8 @@
 """The raw layer: every batch ever loaded, uncleaned, with lineage."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
-from hashlib import sha256
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +15,8 @@ from martwright.sources.table import Table, partition_of
 # Table properties: the batches that a load has replaced, and whether the table holds the exported history itself.
 _REPLACED, _IMPORTED = "replaced_batches", "imported"
 
-
-class RawRows(Protocol):
-    """Anything that hands out raw rows by source."""
-
-    @property
-    def spark(self) -> SparkSession: ...
-
-    def read(self, source: Source) -> DataFrame: ...
+# The folders that some batches once had; None for a batch that then came from the export.
+Deliveries = Mapping[date, list[str] | None]
 
 
 @dataclass(frozen=True)
@@ -67,15 +59,26 @@ class RawLayer:
             rows = rows.where(F.col("load_date") <= self.through)
         return rows
 
-    def fingerprint(self, sources: Iterable[Source]) -> str:
-        """A digest that changes whenever a job writes to one of the batches in range. No data is read for it."""
-        first, last = str(self.after or date.min), str(self.through or date.max)
-        traces = []
-        for table in map(self.table, sources):
-            replaced = [f"load_date={day}" for day in table.properties().get(_REPLACED, [])]
-            written = [folder.removeprefix(table.path) for folder in table.folders()]
-            traces.append(sorted(name for name in replaced + written if first < partition_of(name) <= last))
-        return sha256(repr(traces).encode()).hexdigest()
+    def deliveries(self, source: Source) -> dict[str, list[str]]:
+        """For each batch in range that a job has written, its folders. They change with each load. No data is read."""
+        table, first, last = self.table(source), str(self.after or date.min), str(self.through or date.max)
+        folders = {day: [] for day in table.properties().get(_REPLACED, [])}
+        for folder in table.folders():
+            folders.setdefault(partition_of(folder), []).append(folder.removeprefix(f"{table.path}/"))
+        return {day: names for day, names in folders.items() if first < day <= last}
+
+    def still_holds(self, source: Source, deliveries: Deliveries) -> bool:
+        """Whether earlier deliveries can still be read, or retention has removed some."""
+        return all(files.exists(self.spark, folder) for folder in self._folders(source, deliveries))
+
+    def read_deliveries(self, source: Source, deliveries: Deliveries) -> list[DataFrame]:
+        """The source columns of earlier deliveries, even if they have been replaced since."""
+        reader, export_path = self.spark.read.schema(source.raw_schema), self.export_path(source)
+        folders, exported = self._folders(source, deliveries), [day for day in deliveries if deliveries[day] is None]
+        frames = [reader.parquet(*folders)] if folders else []
+        if exported and files.exists(self.spark, export_path):
+            frames.append(reader.parquet(export_path).where(F.col("load_date").isin(exported)))
+        return [frame.select(*source.columns) for frame in frames]
 
     def replace_batches(self, source: Source, rows: DataFrame, days: Collection[date]) -> None:
         """Make `rows` the content of some batches. They come from one file per batch, so they need no shuffle."""
@@ -97,6 +100,9 @@ class RawLayer:
     def _link(self) -> str:
         return f"{self.root}/_history"
 
+    def _folders(self, source: Source, deliveries: Deliveries) -> list[str]:
+        return [f"{self.table(source).path}/{name}" for names in deliveries.values() for name in names or []]
+
     def _all_batches(self, source: Source) -> DataFrame:
         table, export_path = self.table(source), self.export_path(source)
         reader = self.spark.read.schema(source.raw_schema)

@@ -1,66 +1,62 @@
-"""What a stream has received so far, for tables whose next change depends on earlier rows.
+"""A keyed table to which a micro-batch adds at the cost of its own size, however large the table is.
 
-With no limit on lateness, no row can ever be forgotten, and one order may have more items than a task can hold. So
-this state lies in Parquet, where a micro-batch adds to it and picks the rows of its own keys out with a sieve.
+With no limit on lateness, no key can ever be forgotten, and one order may have more items than a task can hold. So a
+stream's rows lie in Parquet. A micro-batch appends one entry and rewrites nothing. Entries are folded into fewer and
+larger ones as they add up, which drops superseded versions, and rewrites each row only once per level.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.sieve import Sieve
-from martwright.sources.table import Table
+from martwright.sources.table import Table, partition_of
 
-# This many entries are joined into one, and as many joined ones again, so that small files do not pile up.
-FAN_IN = 16
+# This many entries are folded into one, and as many folded ones again.
+FAN_IN = 8
+# Files are sorted by a hash of the key into this many buckets, so that Parquet can skip the pages of all other keys.
+BUCKETS = 1024
 
-IS_NEW = "is_new"
-
-
-@dataclass(frozen=True)
-class Entry:
-    """A recorded micro-batch.
-
-    Attributes:
-        rows: Its rows, for which IS_NEW is true, and all earlier rows that pass the sieve of its keys.
-        touched: That sieve.
-        is_first: Whether nothing came before it.
-    """
-
-    rows: DataFrame
-    touched: Sieve
-    is_first: bool
+_LAST_ENTRY = "last_entry"
 
 
 class Journal:
-    """The input of a table that takes one commit per micro-batch: entry n holds the rows behind its version n.
-
-    A micro-batch that stops before the table's commit is replayed under the same number, and replaces its own entry.
-    """
-
-    def __init__(self, target: Table, keys: Sequence[str]):
-        self._target, self._keys = target, keys
-        self._entries = Table(target.spark, f"{target.path}/journal", "entry")
-
-    def record(self, rows: DataFrame) -> Entry:
-        """Store the micro-batch that the table is about to take in."""
-        applied = self._target.version()
-        self._join_small_entries(applied)
-        numbered = rows.withColumn("entry", F.lit(applied + 1))
-        self._entries.replace_partitions(numbered, [applied + 1], is_clustered=True)
+    """The table at `path`. `fold` reduces rows that share the `keys` to what they amount to, in the same columns."""
 
-        rows = self._entries.read([applied + 1])
-        touched = Sieve(self._keys, rows)
-        if applied:
-            rows = touched.passing(self._entries.read())
-        return Entry(rows.withColumn(IS_NEW, F.col("entry") > applied).drop("entry"), touched, applied == 0)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]):
+        self.table = Table(spark, path, "entry")
+        self._keys, self._fold = keys, fold
+        self._bucket = F.pmod(F.hash(*keys), F.lit(BUCKETS))
 
-    def _join_small_entries(self, applied: int) -> None:
-        span = 1
-        while applied and applied % (span * FAN_IN) == 0:
+    def append(self, rows: DataFrame, properties: dict) -> None:
+        """Add rows, in one commit with the properties. Every `FAN_IN`th entry takes in those before it."""
+        number, span = self.table.properties().get(_LAST_ENTRY, 0) + 1, 1
+        while number % (span * FAN_IN) == 0:
             span *= FAN_IN
-        if span > 1:
-            newest = range(applied - span + 1, applied + 1)
-            self._entries.replace_partitions(self._entries.read(newest).withColumn("entry", F.lit(applied)), newest)
+        absorbed = [entry for entry in self._entries() if entry > number - span]
+        folded = self._fold(rows.unionByName(self._rows(absorbed)) if absorbed else rows)
+        entry = folded.withColumns({"bucket": self._bucket, "entry": F.lit(number)})
+        in_order, properties = entry.sortWithinPartitions("entry", "bucket"), properties | {_LAST_ENTRY: number}
+        self.table.replace_partitions(in_order, absorbed, properties, is_clustered=True)
+
+    def read(self) -> DataFrame:
+        """The folded table. Of the oldest and largest entry, only the keys that later ones mention are shuffled."""
+        entries = self._entries()
+        oldest, later = self._rows(entries[:1]), self._rows(entries[1:])
+        if len(entries) < 2:
+            return oldest
+        revised = Sieve(self._keys, later)
+        return revised.failing(oldest).unionByName(self._fold(revised.passing(oldest).unionByName(later)))
+
+    def earlier(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the keys that `rows` have, not yet folded. A few other keys may come along, also whole."""
+        buckets = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+        near = self.table.read().where(F.col("bucket").isin(buckets))
+        return Sieve(self._keys, rows).passing(near.drop("bucket", "entry"))
+
+    def _entries(self) -> list[int]:
+        return sorted({int(partition_of(folder)) for folder in self.table.folders()})
+
+    def _rows(self, entries: Sequence[int]) -> DataFrame:
+        return self.table.read(entries).drop("bucket", "entry")

@@ -1,58 +1,69 @@
 """Keeping current orders, the item fact and the daily KPIs up to date from streams of raw rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.numbers import sums
-from martwright.functions.times import month_key
 from martwright.models.current import CURRENT_ORDER_COLUMNS, version_order
-from martwright.models.facts import MONTH, item_fact, with_month
-from martwright.models.graph import Models
-from martwright.models.order_rows import OrderRows
+from martwright.models.facts import ITEM_FACT_COLUMNS
+from martwright.models.order_rows import current_order_rows, models_of, order_rows
 from martwright.models.staging import stage_orders
 from martwright.operators.latest import latest_per_key
-from martwright.operators.merge import merge_into
 from martwright.plans.daily_sales import RevisedSalesDaily
 from martwright.sources.catalog import ORDER_ITEMS, ORDERS
 from martwright.sources.scratch import materialize
-from martwright.sources.table import Table
-from martwright.streaming.journal import IS_NEW, Journal
+from martwright.streaming.journal import Journal
 from martwright.streaming.runner import Step, start_applying
 
 
-def follow_current_orders(orders: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table at `path` at one row per order: its highest-ranking version so far, and the `rows_seen`."""
-    table, ranking = Table(orders.sparkSession, path, MONTH), version_order(ORDERS, CURRENT_ORDER_COLUMNS)
+def current_orders_journal(spark: SparkSession, path: str) -> Journal:
+    """The table of `follow_current_orders`: per order its highest-ranking version so far, and the `rows_seen`."""
+
+    def fold(versions: DataFrame) -> DataFrame:
+        ranking = version_order(ORDERS, CURRENT_ORDER_COLUMNS)
+        return latest_per_key(versions, ORDERS.keys, ranking, *sums("rows_seen")).select(*versions.columns)
+
+    return Journal(spark, path, ORDERS.keys, fold)
+
+
+def item_fact_journal(spark: SparkSession, path: str) -> Journal:
+    """The table of `follow_item_fact`: the item fact, with the `revision` of the table that last computed each row."""
 
-    def reduced(versions: DataFrame) -> DataFrame:
-        current = latest_per_key(versions, ORDERS.keys, ranking, *sums("rows_seen"))
-        return current.select(*CURRENT_ORDER_COLUMNS, "rows_seen", month_key("order_purchase_dt").alias(MONTH))
+    def fold(versions: DataFrame) -> DataFrame:
+        ranking = ["revision", *(name for name in ITEM_FACT_COLUMNS if name not in ORDER_ITEMS.keys)]
+        return latest_per_key(versions, ORDER_ITEMS.keys, ranking).select(*versions.columns)
+
+    return Journal(spark, path, ORDER_ITEMS.keys, fold)
+
+
+def follow_current_orders(orders: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Keep the `current_orders_journal` at `path` up to date. A micro-batch looks up nothing."""
+    journal = current_orders_journal(orders.sparkSession, path)
 
     def apply(versions: DataFrame, step: Step) -> None:
-        if not step.is_applied_to(table):
-            merge_into(table, reduced(versions), ORDERS.keys, reduced, step.properties)
+        if not step.is_applied_to(journal.table):
+            journal.append(versions, step.properties)
 
-    return start_applying(stage_orders(orders).withColumn("rows_seen", F.lit(1)), apply, path, every)
+    counted = stage_orders(orders).select(*CURRENT_ORDER_COLUMNS, F.lit(1).cast("long").alias("rows_seen"))
+    return start_applying(counted, apply, path, every)
 
 
 def follow_item_fact(orders: DataFrame, items: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep the item fact at `path` up to date, by recomputing the items of each order that a micro-batch mentions.
+    """Keep the `item_fact_journal` at `path` up to date, recomputing the items of each order in a micro-batch.
 
-    An item waits in the journal for its order however long that takes.
+    An item waits for its order however long that takes.
     """
-    table = Table(orders.sparkSession, path, MONTH)
-    journal = Journal(table, ORDERS.keys)
+    fact = item_fact_journal(orders.sparkSession, path)
 
-    def apply(rows: DataFrame, step: Step) -> None:
-        if not step.is_applied_to(table):
-            entry = journal.record(rows)
-            models = _models_of(entry.rows)
-            purchases = models.purchases() if entry.is_first else entry.touched.matching(models.purchases())
-            recomputed = with_month(item_fact(purchases, models.lines()))
-            merge_into(table, recomputed, ORDER_ITEMS.keys, properties=step.properties)
+    def revise(before: DataFrame | None, after: DataFrame, step: Step) -> None:
+        if not step.is_applied_to(fact.table):
+            recomputed = models_of(after)["fact_order_items"]
+            fact.append(recomputed.withColumn("revision", F.lit(fact.table.version() + 1)), step.properties)
 
-    return start_applying(_one_stream(orders, items), apply, path, every)
+    return _follow_orders(orders, items, revise, path, every)
 
 
 def follow_sales_daily(orders: DataFrame, items: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -61,28 +72,38 @@ def follow_sales_daily(orders: DataFrame, items: DataFrame, path: str, every: st
     Each order that a micro-batch mentions withdraws what it contributed so far, and adds what it contributes now.
     """
     sales = RevisedSalesDaily(orders.sparkSession, path)
-    journal = Journal(sales.totals, ORDERS.keys)
 
-    def apply(rows: DataFrame, step: Step) -> None:
+    def revise(before: DataFrame | None, after: DataFrame, step: Step) -> None:
         if not step.is_applied_to(sales.totals):
-            entry = journal.record(rows)
-            if entry.is_first:
-                sales.revise(None, _models_of(entry.rows), step.properties)
-            else:
-                history = materialize(entry.rows)
-                sales.revise(_models_of(history.where(~F.col(IS_NEW))), _models_of(history), step.properties)
+            sales.revise(None if before is None else models_of(before), models_of(after), step.properties)
         sales.publish()
 
-    return start_applying(_one_stream(orders, items), apply, path, every)
-
+    return _follow_orders(orders, items, revise, path, every)
 
-def _one_stream(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Read by one query, the two streams share a checkpoint and their table has a single writer."""
-    tagged_items = items.withColumn("is_order", F.lit(False))
-    return orders.withColumn("is_order", F.lit(True)).unionByName(tagged_items, allowMissingColumns=True)
 
+def _follow_orders(
+    orders: DataFrame,
+    items: DataFrame,
+    revise: Callable[[DataFrame | None, DataFrame, Step], None],
+    path: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Call `revise` with the current rows of each micro-batch's orders before it (None at first) and after it.
 
-def _models_of(rows: DataFrame) -> Models:
-    orders = rows.where(F.col("is_order")).select(*ORDERS.raw_schema.names)
-    items = rows.where(~F.col("is_order")).select(*ORDER_ITEMS.raw_schema.names)
-    return Models(OrderRows(orders, items))
+    One query reads both streams, so they share a checkpoint. The state is committed last, so a replay finds it as it
+    was.
+    """
+    state = Journal(orders.sparkSession, f"{path}/journal", ORDERS.keys, current_order_rows)
+
+    def apply(batch: DataFrame, step: Step) -> None:
+        if step.is_applied_to(state.table):
+            return
+        arrivals = materialize(current_order_rows(batch))
+        if state.table.exists():
+            before = materialize(current_order_rows(state.earlier(arrivals)))
+            revise(before, current_order_rows(before.unionByName(arrivals)), step)
+        else:
+            revise(None, arrivals, step)
+        state.append(arrivals, step.properties)
+
+    return start_applying(order_rows(orders, items), apply, path, every)

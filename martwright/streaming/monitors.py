@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.numbers import sums
+from martwright.functions.numbers import or_zero, sums
 from martwright.gate import ERROR, PASS
 from martwright.models.staging import stage_orders
 from martwright.operators.merge import merge_into, partitions_in
 from martwright.sources.catalog import ORDER_ITEMS
+from martwright.sources.scratch import materialize
 from martwright.sources.table import Table
-from martwright.streaming.journal import IS_NEW, Journal
-from martwright.streaming.runner import Step, prefer_state_on_disk, start_applying
+from martwright.streaming.journal import Journal
+from martwright.streaming.runner import Step, start_applying
 
 
 def follow_hourly_purchases(orders: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -50,7 +51,6 @@ def follow_hourly_purchases(orders: DataFrame, path: str, every: str | None = No
         else:
             merge_into(table, per_hour(updated), hour, per_hour, step.properties)
 
-    prefer_state_on_disk(orders.sparkSession)
     return start_applying(sightings, apply, path, every)
 
 
@@ -62,7 +62,7 @@ def follow_item_quality(items: DataFrame, path: str, every: str | None = None) -
     """
     key, counters = ["load_date", *ORDER_ITEMS.keys], ["row_cnt", "null_id_cnt", "negative_cnt"]
     report = Table(items.sparkSession, path)
-    journal = Journal(report, key)
+    journal = Journal(items.sparkSession, f"{path}/journal", key, lambda rows: rows.groupBy(*key).agg(*sums("seen")))
 
     def per_batch_date(counts: DataFrame) -> DataFrame:
         has_faults = F.greatest("null_id_cnt", "negative_cnt", "duplicate_key_cnt") > 0
@@ -70,20 +70,20 @@ def follow_item_quality(items: DataFrame, path: str, every: str | None = None) -
         return totals.withColumn("status", F.when(has_faults, ERROR).otherwise(PASS))
 
     def apply(rows: DataFrame, step: Step) -> None:
-        if step.is_applied_to(report):
+        if step.is_applied_to(journal.table):
             return
-        entry, is_new = journal.record(rows), F.col(IS_NEW)
-        per_key = (
-            entry.rows.where(F.col("load_date").isin(partitions_in("load_date", entry.rows.where(is_new))))
-            .groupBy(*key)
-            .agg(
-                F.count_if(is_new).alias("row_cnt"),
-                F.count_if(is_new & F.col("lacks_id")).alias("null_id_cnt"),
-                F.count_if(is_new & F.col("is_negative")).alias("negative_cnt"),
-                ((F.count("*") > 1) & (F.count_if(~is_new) <= 1)).cast("long").alias("duplicate_key_cnt"),
-            )
-        )
-        merge_into(report, per_batch_date(per_key), ["load_date"], per_batch_date, step.properties)
+        counts = F.count("*"), F.count_if("lacks_id"), F.count_if("is_negative")
+        arrivals = materialize(rows.groupBy(*key).agg(*counts).toDF(*key, *counters))
+        if not step.is_applied_to(report):
+            per_key = arrivals.withColumn("seen", F.lit(0))
+            if journal.table.exists():
+                earlier = journal.earlier(arrivals).where(F.col("load_date").isin(partitions_in("load_date", arrivals)))
+                both = per_key.unionByName(earlier, allowMissingColumns=True)
+                per_key = both.groupBy(*key).agg(*sums(*counters, "seen"))
+            becomes_duplicate = (F.col("seen") <= 1) & (F.col("seen") + or_zero("row_cnt") > 1)
+            counted = per_key.withColumn("duplicate_key_cnt", becomes_duplicate.cast("long"))
+            merge_into(report, per_batch_date(counted), ["load_date"], per_batch_date, step.properties)
+        journal.append(arrivals.select(*key, F.col("row_cnt").alias("seen")), step.properties)
 
     lacks_id = F.isnull("order_id") | F.isnull("order_item_id") | F.isnull("product_id") | F.isnull("seller_id")
     is_negative = F.least("price", "freight_value") < 0

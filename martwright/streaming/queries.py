@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.numbers import money_as_double
-from martwright.models.facts import MONTH
 from martwright.operators.joins import union_all
 from martwright.sources import landed
 from martwright.sources.catalog import ORDER_ITEMS, ORDERS, SOURCES, Source
@@ -40,33 +39,41 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_current_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current state of every order, from a stream of its versions."""
-    return _drained(marts.follow_current_orders, RawLayer(spark, data_dir), [ORDERS], output_dir)
+    table = _drained(marts.follow_current_orders, RawLayer(spark, data_dir), [ORDERS], output_dir)
+    return marts.current_orders_journal(spark, table.path).read()
 
 
 def stream_fact_order_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The item fact, from the streams of orders and items, whichever runs ahead."""
-    return _drained(marts.follow_item_fact, RawLayer(spark, data_dir), [ORDERS, ORDER_ITEMS], output_dir)
+    table = _drained(marts.follow_item_fact, RawLayer(spark, data_dir), [ORDERS, ORDER_ITEMS], output_dir)
+    return money_as_double(marts.item_fact_journal(spark, table.path).read().drop("revision"))
 
 
 def stream_sales_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily KPIs, from the streams of orders and items, with old days revised as needed."""
-    return _drained(marts.follow_sales_daily, RawLayer(spark, data_dir), [ORDERS, ORDER_ITEMS], output_dir)
+    table = _drained(marts.follow_sales_daily, RawLayer(spark, data_dir), [ORDERS, ORDER_ITEMS], output_dir)
+    return money_as_double(table.read())
 
 
 def stream_hourly_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Distinct orders per hour of purchase time."""
-    return _drained(monitors.follow_hourly_purchases, RawLayer(spark, data_dir), [ORDERS], output_dir)
+    return _drained(monitors.follow_hourly_purchases, RawLayer(spark, data_dir), [ORDERS], output_dir).read()
 
 
 def stream_item_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Null ids, negative amounts and duplicate keys of the item stream, per batch date."""
-    return _drained(monitors.follow_item_quality, RawLayer(spark, data_dir), [ORDER_ITEMS], output_dir)
+    table = _drained(monitors.follow_item_quality, RawLayer(spark, data_dir), [ORDER_ITEMS], output_dir)
+    return money_as_double(table.read())
 
 
 def _drained(
     follow: Callable[..., StreamingQuery], raw: RawLayer, sources: Sequence[Source], output_dir: str | None
-) -> DataFrame:
+) -> Table:
+    for table in map(raw.table, sources):
+        if table.exists():
+            # A load may replace a batch, and a stream cannot take rows back.
+            raise ValueError(f"{table.path} holds loaded batches, which a stream would miss; use the incremental runs")
     path = output_dir or scratch_folder(raw.spark)
     feeds = [parquet_feed(raw.spark, raw.export_path(source), source.raw_schema) for source in sources]
     follow(*feeds, path).awaitTermination()
-    return money_as_double(Table(raw.spark, path).read().drop(MONTH))
+    return Table(raw.spark, path)

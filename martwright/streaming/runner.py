@@ -1,6 +1,7 @@
 """Starting streams whose micro-batches are applied to tables exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +52,17 @@ def parquet_feed(
     return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
-def prefer_state_on_disk(spark: SparkSession) -> None:
-    """Have the stateful streams that the session starts from now on use RocksDB."""
-    for name, value in _STATE_ON_DISK.items():
-        spark.conf.set(name, spark.conf.get(name, value))
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have the streams started inside use RocksDB. They copy the session's settings, which are restored afterwards."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def start_applying(
@@ -73,4 +81,5 @@ def start_applying(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).foreachBatch(apply_batch).start()
+    with _state_on_disk(stream.sparkSession):
+        return writer.trigger(**trigger).foreachBatch(apply_batch).start()

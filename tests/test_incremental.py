@@ -6,18 +6,19 @@ from martwright.cli import main
 from martwright.models.facts import PURCHASE_KEY
 from martwright.models.graph import MARTS, Models
 from martwright.plans import incremental
-from martwright.plans.daily_sales import merge_sales_daily
+from martwright.plans.daily_sales import merge_sales_daily, replay_daily_merges
 from martwright.plans.ingest import reload_batch
 from martwright.plans.warehouse import Warehouse
 from martwright.quality.reconcile import stale_days
-from martwright.sources.catalog import CUSTOMERS, ORDERS
+from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS
 from martwright.sources.raw import RawLayer
 from martwright.sources.table import Table
 from tests.comparing import assert_rows, assert_same_rows
 from tests.faults import stopped_at_commit
 from tests.rows import at, customer, item, order, raw_frame, september, write_batch, write_raw
 
-FIRST, SECOND = september(1), september(2)
+FIRST, SECOND, THIRD = september(1), september(2), september(3)
+ORDER_MARTS = ["fact_orders", "fact_order_items", "agg_orders", "agg_sales_daily", "agg_seller_monthly"]
 
 
 @pytest.fixture(scope="module")
@@ -74,10 +75,11 @@ def test_an_overfull_sieve_restamps_no_untouched_row(raw, tmp_path, overfull_sie
 
 def test_an_updated_warehouse_reads_like_a_refreshed_one_in_python_and_sql(spark, untidy_dir, tmp_path):
     warehouse, rebuilt = Warehouse(spark, f"{tmp_path}/marts"), Models(RawLayer(spark, untidy_dir).as_of(september(30)))
-    for day in ("2018-09-01", "2018-09-30"):
-        assert main(["update", "--raw", untidy_dir, "--warehouse", warehouse.root, "--through", day], spark) == 0
     spark.sql(f"CREATE DATABASE updated LOCATION '{tmp_path}/database'")
-    assert warehouse.register("updated") == list(MARTS)
+    for day in ("2018-09-01", "2018-09-30"):
+        folders = "--raw", untidy_dir, "--warehouse", warehouse.root
+        assert main(["update", *folders, "--through", day, "--database", "updated"], spark) == 0
+    assert list(warehouse.written()) == list(MARTS)
 
     for mart, rows in warehouse.written().items():
         assert rows.columns == rebuilt[mart].columns and all(field.metadata["comment"] for field in rows.schema)
@@ -87,7 +89,7 @@ def test_an_updated_warehouse_reads_like_a_refreshed_one_in_python_and_sql(spark
 
 def test_revised_days_equal_a_rebuild_despite_stops_and_repeats(raw, tmp_path):
     incremental.update_sales_daily(raw, str(tmp_path), FIRST)
-    for watched in (tmp_path / "totals", tmp_path):
+    for watched in (tmp_path / "book", tmp_path):
         with stopped_at_commit(watched):
             incremental.update_sales_daily(raw, str(tmp_path), SECOND)
     assert_same_rows(incremental.update_sales_daily(raw, str(tmp_path), SECOND).read(), Models(raw)["agg_sales_daily"])
@@ -105,6 +107,44 @@ def test_reloading_a_processed_batch_takes_its_rows_back(spark, tmp_path):
     assert incremental.update_order_fact(raw, table.path, SECOND).version() == 3
 
 
+def test_a_later_run_opens_no_old_batch(raw, tmp_path):
+    stored = RawLayer(raw.spark, f"{tmp_path}/raw")
+    stored.import_history(raw, [ORDERS, ORDER_ITEMS])
+    for day in (FIRST, SECOND):
+        incremental.update_warehouse(raw.spark, stored.root, f"{tmp_path}/marts", day, ORDER_MARTS)
+        looked_back = replay_daily_merges(stored, f"{tmp_path}/days", [day])
+        for file in tmp_path.glob(f"raw/*/*/load_date={day}/*.parquet"):
+            file.write_text("made unreadable by the test")
+
+    for mart in ORDER_MARTS:
+        assert_same_rows(Warehouse(raw.spark, f"{tmp_path}/marts").written()[mart], Models(raw)[mart])
+    recent = looked_back.read().where(f"{PURCHASE_KEY} > 20180800").select(PURCHASE_KEY, "items_cnt")
+    assert_rows(recent, [(20180831, 2), (20180901, 1)])
+
+
+def test_a_reload_touches_only_the_keys_of_its_two_deliveries(spark, tmp_path):
+    first = [order("settled", "2018-01-15"), order("falls back", "2018-02-15"), order("neighbour", "2018-02-16")]
+    second = [order("falls back", "2018-03-15", day=SECOND), order("withdrawn", "2018-04-15", day=SECOND)]
+    items = [*(item(row["order_id"]) for row in first + second), item("falls back", price="99.00", day=SECOND)]
+    raw = RawLayer(spark, write_raw(tmp_path / "raw", orders=first + second, order_items=[*items, item("added")]))
+    warehouse = Warehouse(spark, f"{tmp_path}/marts")
+    for day in (FIRST, SECOND):
+        incremental.update_warehouse(spark, raw.root, warehouse.root, day, ORDER_MARTS)
+    settled_files = {mart: warehouse.table(mart).read([201801]).inputFiles() for mart in ORDER_MARTS}
+
+    # The record is made up for the test.
+    landing = write_batch(tmp_path / "landing", SECOND, orders=["added,c1,,2018-05-15,,,,"])
+    reload_batch(spark, landing, raw.root, SECOND, [ORDERS, ORDER_ITEMS])
+    incremental.update_warehouse(spark, raw.root, warehouse.root, THIRD, ORDER_MARTS)
+
+    for mart in ORDER_MARTS:
+        assert_same_rows(warehouse.written()[mart], Models(raw)[mart])
+        assert warehouse.table(mart).read([201801]).inputFiles() == settled_files[mart]
+    for mart in ORDER_MARTS[:3]:
+        stamps = warehouse.table(mart).read().select("order_id", "merged_on")
+        assert_rows(stamps, [("settled", FIRST), ("neighbour", FIRST), ("falls back", THIRD), ("added", THIRD)])
+
+
 def test_the_look_back_covers_one_day_and_leaves_older_ones_to_reconciliation(raw, tmp_path):
     table = Table(raw.spark, str(tmp_path))
     for batches in (raw.newer_than(SECOND), raw.as_of(FIRST), raw):

@@ -2,12 +2,10 @@
 
 import random
 from decimal import Decimal
-from unittest.mock import patch
 
 import pytest
 
 from martwright.plans.ingest import load_batch, load_batches, load_report, reload_batch, scan_source
-from martwright.sources import csv_files
 from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, REVIEWS, SELLERS, SOURCES
 from martwright.sources.landing import Landing
 from martwright.sources.raw import RawLayer
@@ -95,12 +93,28 @@ def test_a_scan_refuses_and_names_a_file_with_an_unclosed_quote(spark, tmp_path,
     assert "dt=2018-09-01/sellers.csv has 2 bad record(s), such as: unclosed_quote" in caplog.text
 
 
-def test_stray_quotes_far_apart_refuse_the_file_instead_of_forming_one_huge_record(spark, configure, tmp_path):
-    records = ['s1,01310,"santos,SP', *["s2,01310,santos,SP"] * 100, 's3,01310,santos",SP']
-    landing = Landing(spark, write_batch(tmp_path, DAY, sellers=records))
-    configure({"spark.sql.files.maxPartitionBytes": "300"})
-    with patch.object(csv_files, "MAX_QUOTED_BYTES", 1000), landing.open([DAY], [SELLERS]) as delivery:
-        assert delivery.refused[DAY, SELLERS].endswith("unclosed_quote")
+@pytest.mark.parametrize("split_bytes", ["128m", "2000"], ids=["one split", "many splits"])
+def test_quotes_far_apart_are_judged_by_their_places_and_not_by_their_distance(spark, configure, tmp_path, split_bytes):
+    between = ["s2,01310,santos,SP"] * 300
+    sound, opens_inside_a_field = ('s1,01310,"santos', 'centro",SP'), ('s1,01310,san"tos', 'centro",SP')
+    closes_inside_a_field, too_many_fields = ('s1,01310,"santos', 'cen"tro,SP'), ('s1,01310,"santos', 's3",1,santos,SP')
+    for day, (first, last) in enumerate([sound, opens_inside_a_field, closes_inside_a_field, too_many_fields], 1):
+        write_batch(tmp_path, september(day), sellers=[first, *between, last])
+
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    with Landing(spark, str(tmp_path)).open(map(september, range(1, 5)), [SELLERS]) as delivery:
+        assert sorted(day for day, _ in delivery.refused) == [september(2), september(3), september(4)]
+        assert all(message.endswith("302 bad record(s), such as: stray_quote") for message in delivery.refused.values())
+        assert_rows(delivery.rows(SELLERS).select("seller_city"), [("\n".join(["santos", *between, "centro"]),)])
+
+
+def test_a_file_may_be_a_folder_of_parts(spark, tmp_path):
+    landing = write_batch(tmp_path / "landing", DAY, sellers=None)
+    (folder := tmp_path / f"landing/dt={DAY}/sellers.csv").mkdir()
+    for seller in ("s1", "s2"):
+        (folder / f"part-{seller}").write_text(f'a,b,c,d\n{seller},,"two\nlines",\n')
+    cities = scan_source(spark, landing, SELLERS, f"{tmp_path}/scan").select("seller_id", "seller_city")
+    assert_rows(cities, [("s1", "two\nlines"), ("s2", "two\nlines")])
 
 
 def test_a_carriage_return_ends_a_record_only_in_a_file_whose_header_has_one(spark, tmp_path):
@@ -113,10 +127,10 @@ def test_a_carriage_return_ends_a_record_only_in_a_file_whose_header_has_one(spa
 
 def test_a_linked_history_is_continued_without_being_copied(spark, tmp_path, raw):
     raw.link_history(write_raw(tmp_path / "export", orders=[order("old"), order("redelivered", day=september(2))]))
-    first_batch = raw.as_of(DAY).fingerprint([ORDERS])
+    first_batch = raw.as_of(DAY).deliveries(ORDERS)
     for day in (2, 3):
         landing = write_batch(tmp_path / "landing", september(day), orders=[f"new on {day},c1,,,,,,"])
         reload_batch(spark, landing, raw.root, september(day), [ORDERS])
     assert_rows(raw.read(ORDERS).select("order_id"), [("old",), ("new on 2",), ("new on 3",)])
     assert raw.table(ORDERS).read().count() == 2
-    assert raw.as_of(DAY).fingerprint([ORDERS]) == first_batch != raw.fingerprint([ORDERS])
+    assert raw.as_of(DAY).deliveries(ORDERS) == first_batch != raw.deliveries(ORDERS)

@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from martwright.models.graph import MODELS, Models
-from martwright.models.order_rows import OrderRows
 from martwright.operators.sieve import Sieve
 from martwright.quality.suite import check_models, declared_checks
-from martwright.sources.catalog import ORDERS
+from martwright.sources.catalog import ORDER_ITEMS, ORDERS
 from martwright.sources.raw import RawLayer
 from tests.rows import order, september, write_raw
 
@@ -49,8 +48,7 @@ def test_checks_read_only_the_keys_of_their_parents(models):
 
 
 def test_a_sieve_shuffles_its_own_words_but_not_the_sieved_rows(models):
-    history = OrderRows.of(models.raw)
-    plan = plan_of(Sieve(ORDERS.keys, history.orders).passing(history.items))
+    plan = plan_of(Sieve(ORDERS.keys, models.raw.read(ORDERS)).passing(models.raw.read(ORDER_ITEMS)))
     assert re.findall(r"Exchange hashpartitioning\((\D+)", plan) == ["_groupingexpression#"]
 
 

@@ -5,13 +5,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.plain_sql import PlainSql
 from martwright.session import literal_frame
-from martwright.sources.table import Table
+from martwright.sources.catalog import ORDERS
+from martwright.sources.raw import RawLayer
 from martwright.streaming import journal, queries
 from tests.comparing import assert_rows, assert_same_rows, run_sql
 from tests.faults import stopped_at_commit
+from tests.rows import order, raw_frame, september, write_raw
 
 PARTS = 3
 
@@ -52,16 +55,42 @@ def test_shuffled_rows_and_restarts_change_nothing(spark, untidy_dir, tmp_path,
     assert_same_rows(run(), run_sql(untidy_dir, PlainSql().statement(name)))
 
 
-def test_the_journal_joins_small_entries_and_keeps_one_copy_of_a_replayed_one(spark, tmp_path, monkeypatch):
+def newest(rows):
+    return rows.groupBy("key").agg(F.max("number").alias("number"))
+
+
+def test_the_journal_appends_without_rewriting_and_folds_superseded_rows_away(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(journal, "FAN_IN", 2)
-    target = Table(spark, str(tmp_path))
-    seen = journal.Journal(target, ["key"])
+    seen, stored = journal.Journal(spark, str(tmp_path), ["key"], newest), []
     for number in range(5):
-        rows = literal_frame(spark, [(None, number), (f"only in {number}", number)], "key string, number int")
-        seen.record(rows)
-        replayed = seen.record(rows)
-        target.replace(rows)
-
-    earlier = [(None, number, False) for number in range(4)]
-    assert_rows(replayed.rows, [*earlier, (None, 4, True), ("only in 4", 4, True)])
-    assert {Path(file).parent.name for file in replayed.rows.inputFiles()} == {"entry=4", "entry=5"}
+        seen.append(literal_frame(spark, [(None, number), (f"only in {number}", number)], "key string, number int"), {})
+        stored.append(seen.table.read().select("key", "number"))
+
+    singles = [(f"only in {number}", number) for number in range(5)]
+    assert_rows(stored[3], [(None, 3), *singles[:4]])
+    assert set(stored[3].inputFiles()) < set(stored[4].inputFiles())
+    assert {Path(file).parent.name for file in stored[4].inputFiles()} == {"entry=4", "entry=5"}
+    assert_rows(seen.read(), [(None, 4), *singles])
+    assert_rows(seen.earlier(literal_frame(spark, [(None,)], "key string")), [(None, 3), (None, 4)])
+
+
+def test_looking_up_one_key_reads_a_small_part_of_the_journal(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"})
+    seen = journal.Journal(spark, str(tmp_path), ["key"], newest)
+    seen.append(spark.range(400_000).select(F.col("id").alias("key"), F.lit(1).alias("number")), {})
+    found = seen.earlier(literal_frame(spark, [(7,)], "key long"))
+    assert found.collect() == [(7, 1)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
+def test_a_stream_refuses_a_raw_folder_with_loaded_batches(spark, tmp_path):
+    RawLayer(spark, str(tmp_path)).replace_batches(ORDERS, raw_frame(spark, ORDERS, [order("o2")]), [september(1)])
+    with pytest.raises(ValueError, match="holds loaded batches"):
+        queries.stream_current_orders(spark, str(tmp_path))
+
+
+def test_a_stream_leaves_the_settings_of_the_session_alone(spark, tmp_path):
+    before = spark.conf.getAll
+    queries.stream_hourly_purchases(spark, write_raw(tmp_path, orders=[order("o1")]))
+    assert spark.conf.getAll == before and not any("stateStore" in name for name in before)
