@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import as_utc
 from martwright.gate import PASS, Gate
-from martwright.models.graph import MODELS
+from martwright.models.graph import MARTS, MODELS
 from martwright.plans.build import build_warehouse, refresh_warehouse
 from martwright.plans.daily import ALREADY_PUBLISHED, PUBLISHED, run_daily
 from martwright.plans.incremental import UPDATES, update_warehouse
@@ -82,8 +82,8 @@ def _build(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> bool:
-    """Rebuild all marts from the whole raw history, without checks."""
-    refresh_warehouse(spark, args.raw, args.warehouse)
+    """Rebuild all or some marts from the whole raw history, without checks."""
+    refresh_warehouse(spark, args.raw, args.warehouse, args.mart or MARTS)
     return True
 
 
@@ -122,7 +122,7 @@ def _register(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> bool:
-    """List the folders that a table no longer needs, for a retention job to remove."""
+    """List the folders and commit files that a table no longer needs, for a retention job to remove."""
     for folder in Table(spark, args.table).unused_folders():
         print(folder)
     return True
@@ -180,6 +180,7 @@ _COMMANDS = {
     "unused": (_unused, ["--table"]),
     "query": (_query, ["name", "--raw", "--marts", "--state", "--set", "--output"]),
 }
+_WRITING_MARTS = (_build, _refresh, _daily, _update)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -187,7 +188,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
-    return 0 if args.run(spark or build_session(), args) else 1
+    spark = spark or build_session()
+    may_go_on = args.run(spark, args)
+    if args.run in _WRITING_MARTS and args.database:
+        _register(spark, args)
+    return 0 if may_go_on else 1
 
 
 def _parser() -> ArgumentParser:
@@ -199,6 +204,8 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for flag in flags:
             command.add_argument(flag, **_ARGUMENTS[flag])
+        if run in _WRITING_MARTS:
+            command.add_argument("--database", help="renew the marts' views in this database afterwards")
     return parser
 
 

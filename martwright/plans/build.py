@@ -1,7 +1,7 @@
 """Building the warehouse from the raw layer, with or without letting the checks block."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -67,21 +67,23 @@ def _check_layer(models: Models, names: list[str], build: Build) -> None:
             build.statuses[result.model] = FAILED if result.status == ERROR else WARN
 
 
-def refresh_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str) -> Models:
-    """Replace all nine marts from the whole raw history, unchecked, and expose all 19 models as views."""
-    models = write_marts(spark, raw_dir, warehouse_dir)
+def refresh_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str, marts: Collection[str] = MARTS) -> Models:
+    """Replace all or some marts from the whole raw history, unchecked, and expose all 19 models as views."""
+    models = write_marts(spark, raw_dir, warehouse_dir, marts=marts)
     expose_as_views(models, MODELS)
     return models
 
 
-def write_marts(spark: SparkSession, raw_dir: str, warehouse_dir: str, incremental: bool = False) -> Models:
-    """Write the nine marts. With `incremental`, the daily KPIs are merged rather than rebuilt.
+def write_marts(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str, incremental: bool = False, marts: Collection[str] = MARTS
+) -> Models:
+    """Write all or some marts. With `incremental`, the daily KPIs are merged rather than rebuilt.
 
     The KPI tables are computed from the facts just written, so the item history is reduced only once.
     """
     warehouse, models = Warehouse(spark, warehouse_dir), Models.from_raw(spark, raw_dir)
     for layer in LAYERS:
-        models = warehouse.store(models, [name for name in layer if name in MARTS], incremental)
+        models = warehouse.store(models, [name for name in layer if name in marts], incremental)
     return models
 
 

@@ -24,25 +24,30 @@ def run_daily(
 ) -> dict[date, str]:
     """Load batches in date order, all in the folder by default, and rebuild the marts after each complete one.
 
-    A batch that has reached the marts is marked in the warehouse and passed over from then on. So a restart neither
-    repeats finished work nor lets an old batch publish the half-loaded rows of a newer, failed one. With `checked`,
-    freshness and data checks can block the build, and the batch is then tried again by the next run.
+    A batch that has reached the marts is marked in the warehouse and passed over until its files are delivered
+    again. So a restart neither repeats finished work nor lets an old batch publish the half-loaded rows of a newer,
+    failed one. With `checked`, freshness and data checks can block the build, and the next run tries the batch again.
     """
     landing = Landing(spark, landing_dir)
     days = landing.batch_dates() if batch_dates is None else sorted(batch_dates)
     published = files.list_names(spark, f"{warehouse_dir}/_published")
+    marks = {day: f"{day}.{landing.delivery_id(day) or ''}" for day in days}
+    # A batch whose files have been cleared away matches the mark of any delivery.
+    due = [day for day in days if not any(name.startswith(marks[day]) for name in published)]
     outcomes = dict.fromkeys(days, ALREADY_PUBLISHED)
-    with open_batches(landing, [day for day in days if str(day) not in published]) as intake:
+    with open_batches(landing, due) as intake:
         for day, load in intake.loads.items():
             intake.store(RawLayer(spark, raw_dir), [day])
-            outcomes[day] = _publish(spark, raw_dir, warehouse_dir, day, checked) if load.is_complete else NOT_LOADED
+            outcomes[day] = NOT_LOADED
+            if load.is_complete:
+                outcomes[day] = _publish(spark, raw_dir, warehouse_dir, marks[day], checked)
     return outcomes
 
 
-def _publish(spark: SparkSession, raw_dir: str, warehouse_dir: str, day: date, checked: bool) -> str:
+def _publish(spark: SparkSession, raw_dir: str, warehouse_dir: str, mark: str, checked: bool) -> str:
     if not checked:
         write_marts(spark, raw_dir, warehouse_dir, incremental=True)
     elif not build_warehouse(spark, raw_dir, warehouse_dir, datetime.now(UTC)).succeeded:
         return BLOCKED
-    files.publish_text(spark, f"{warehouse_dir}/_published/{day}", datetime.now(UTC).isoformat())
+    files.publish_text(spark, f"{warehouse_dir}/_published/{mark}", datetime.now(UTC).isoformat())
     return PUBLISHED

@@ -58,7 +58,8 @@ def dq_fact_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def dq_aggregate_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The result of the three KPI tables' checks."""
-    return check_models(declared_checks(AGGREGATES), open_models(spark, data_dir, warehouse_dir)).report
+    models = open_models(spark, data_dir, warehouse_dir).materialized(FACTS)
+    return check_models(declared_checks(AGGREGATES), models).report
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

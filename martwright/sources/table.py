@@ -125,10 +125,11 @@ class Table:
         return [f"{self.path}/{folder}" for folder in self._commit(self.version()).folders]
 
     def unused_folders(self) -> list[str]:
-        """The folders that the newest commit does not list: replaced data, and the writes of stopped jobs."""
+        """What the newest commit does not need: replaced data, the writes of stopped jobs, and all earlier commits."""
         writes = [name for name in files.list_names(self.spark, self.path) if name.startswith("write=")]
         found = {f"{self.path}/{folder}" for write in writes for folder in self._partition_folders(write) or [write]}
-        return sorted(found.difference(self.folders()))
+        commits = [name for name in files.list_names(self.spark, f"{self.path}/_commits") if name.endswith(".json")]
+        return [f"{self.path}/_commits/{name}" for name in commits[:-1]] + sorted(found.difference(self.folders()))
 
     def _write(self, rows: DataFrame, replaced: Iterable[Partition] | None, properties: dict | None) -> None:
         version = self.version()

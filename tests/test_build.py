@@ -82,6 +82,11 @@ def test_the_daily_run_resumes_and_never_publishes_half_a_batch(spark, tmp_path)
     assert_rows(raw.read(ORDER_ITEMS).select("order_item_id", "load_date"), [(1, first), (2, second)])
     assert_rows(warehouse.table("agg_sales_daily").read().select("items_cnt", "gmv_sum"), [(1, 11)])
 
+    write_batch(tmp_path / "landing", first)
+    assert run_daily(spark, landing, raw.root, warehouse.root, [first]) == {first: "published"}
+    assert_rows(raw.read(ORDER_ITEMS).select("order_item_id", "load_date"), [(2, second)])
+    assert warehouse.table("fact_order_items").read().where("order_item_id = 1").isEmpty()
+
 
 @pytest.fixture(scope="module")
 def warehouse_dir(spark, untidy_dir, tmp_path_factory) -> str:

@@ -44,6 +44,17 @@ def test_a_stopped_write_changes_nothing(spark, table):
     assert [Path(folder).name for folder in table.unused_folders()] == ["month=9"]
 
 
+def test_a_table_outlives_the_removal_of_all_that_it_lists_as_unused(spark, table):
+    table.replace(monthly(spark, ("d", 2)))
+    commit, *folders = map(Path, table.unused_folders())
+    assert commit.name == "00000001.json" and len(folders) == 3
+    for file in [commit, *(file for folder in folders for file in folder.iterdir())]:
+        file.unlink()
+    table.append(monthly(spark, ("e", 3)))
+    assert table.version() == 3
+    assert_rows(table.read(), [("d", 2), ("e", 3)])
+
+
 def test_a_table_can_be_rewritten_from_itself_and_restored(table):
     table.replace(table.read().where("month > 5"))
     assert table.exists() and table.read().isEmpty()
