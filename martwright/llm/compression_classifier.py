@@ -25,6 +25,7 @@ BLOCKS_PER_EXAMPLE = 8
 DICTIONARY_BYTES = 1 << 16
 _LEVEL = 3
 _FRAME_BYTES = 9
+_LEAST_LINE_BYTES = 12
 
 
 @dataclass(frozen=True)
@@ -72,12 +73,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 60
     """
     examples = materialize(_examples(docs, labels, max_examples))
     excerpts = with_computed(examples, _excerpts, "blocks array<binary>", keep_source=False).toArrow().to_pylist()
-
-    def dictionary(half: int, is_good: bool) -> bytes:
-        chosen = (row["blocks"] for row in excerpts if (row["half"], row["is_good"]) == (half, is_good))
-        return _dictionary([block for blocks in sorted(chosen, key=_shuffled) for block in blocks])
-
-    pairs = [Dictionaries(dictionary(half, True), dictionary(half, False)) for half in (0, 1)]
+    pairs = _dictionaries(excerpts)
     measured = with_computed(
         examples, lambda texts: [list(pair.measure(texts)) for pair in pairs], "by_0 array<double>, by_1 array<double>"
     )
@@ -121,6 +117,21 @@ def _excerpts(texts: pa.Array) -> list[list[list[bytes]]]:
     return [[blocks[:: len(blocks) // BLOCKS_PER_EXAMPLE + 1] for blocks in map(_blocks, _encoded(texts))]]
 
 
+def _dictionaries(excerpts: list[dict]) -> list[Dictionaries]:
+    """The pair of each half. Lines found under both labels are boilerplate, which only one might keep by chance."""
+    lines = {True: set(), False: set()}
+    for row in excerpts:
+        lines[row["is_good"]].update(b"\n".join(row["blocks"]).split(b"\n"))
+    boilerplate = {line for line in lines[True] & lines[False] if len(line) >= _LEAST_LINE_BYTES}
+
+    def dictionary(half: int, is_good: bool) -> bytes:
+        chosen = (row["blocks"] for row in excerpts if (row["half"], row["is_good"]) == (half, is_good))
+        blocks = (block.split(b"\n") for blocks in sorted(chosen, key=_shuffled) for block in blocks)
+        return _dictionary([b"\n".join(line for line in block if line not in boilerplate) for block in blocks])
+
+    return [Dictionaries(dictionary(half, True), dictionary(half, False)) for half in (0, 1)]
+
+
 def _shuffled(blocks: list[bytes]) -> int:
     """A sort key that mixes the examples, and alike in every run."""
     return xxh3_64_intdigest(b"".join(blocks))
