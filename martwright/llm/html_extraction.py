@@ -35,7 +35,7 @@ _ARTICLE_TAGS = ("article", "main")
 
 # Without this floor, the formula rates all blocks of a page without links alike, whatever their length.
 _LEAST_LINK_SHARE = 0.1
-# Sums count this many times inside an element that the page itself calls its article.
+# Sums count this many times inside an element that the page itself calls its article, or heads with its title.
 _DECLARED_WEIGHT = 3
 # A dense part away from the heart needs this share of the heart's sum, or else it is a stray note.
 _LEAST_SUM_SHARE = 0.3
@@ -63,6 +63,7 @@ def main_text(html: str) -> str:
     link_share = max(body.link_chars / max(body.chars, 1), _LEAST_LINK_SHARE)
     content, declared = _without_furniture(whole_page)
     measures = _measure(content, link_share)
+    declared |= {each.parent for each in content if each.tag == "h1" and measures[each.parent].is_flat}
 
     heart = max(content, key=lambda each: measures[each].density_sum * (_DECLARED_WEIGHT if each in declared else 1))
     path = [heart]
@@ -101,11 +102,24 @@ class Counts:
 
 @dataclass(slots=True)
 class _Measure:
+    """`flat_chars` are those in an element's own paragraphs, and `core_chars` the most that any one within it has."""
+
     counts: Counts
     density: float
     density_sum: float
     blocks: int
     has_title: bool
+    flat_chars: int
+    core_chars: int
+
+    @property
+    def is_flat(self) -> bool:
+        return 3 * self.flat_chars >= 2 * self.counts.chars
+
+    @property
+    def is_one_text(self) -> bool:
+        """False for a collection of small pieces, such as comments or teasers."""
+        return 3 * self.core_chars >= 2 * self.counts.chars and 3 * self.counts.link_chars < self.counts.chars
 
 
 def _measure(elements: list[Element], link_share: float) -> dict[Element, _Measure]:
@@ -119,6 +133,7 @@ def _measure(elements: list[Element], link_share: float) -> dict[Element, _Measu
         counts, running_text, density_sum = Counts(), Counts(), 0.0
         blocks, has_title = int(element.tag in BLOCKS), element.tag in ("h1", "main")
         running_text.tags = blocks + (element.tag == "br")
+        flat_chars = core_chars = 0
         for child in element.children:
             if isinstance(child, str):
                 running_text.chars += len(child.strip())
@@ -126,13 +141,18 @@ def _measure(elements: list[Element], link_share: float) -> dict[Element, _Measu
                 (counts if measure.blocks else running_text).add(measure.counts)
                 density_sum += measure.density if measure.blocks else 0
                 blocks, has_title = blocks + measure.blocks, has_title or measure.has_title
+                flat_chars += measure.counts.chars if measure.blocks == 1 else 0
+                core_chars = max(core_chars, measure.core_chars)
         counts.add(running_text)
         if element.tag == "a" and "href" in element.attributes:
             counts = Counts(counts.chars, counts.tags + 1, counts.chars, counts.link_tags + 1)
         if blocks:
             running_text.tags = 1 + running_text.link_tags
             density_sum += running_text.density(link_share)
-        measures[element] = _Measure(counts, counts.density(link_share), density_sum, blocks, has_title)
+        flat_chars += running_text.chars
+        measures[element] = _Measure(
+            counts, counts.density(link_share), density_sum, blocks, has_title, flat_chars, max(core_chars, flat_chars)
+        )
     return measures
 
 
@@ -177,13 +197,16 @@ def _dense_parts(path: list[Element], measures: dict[Element, _Measure], thresho
             if branch is inner or branch not in measures:
                 continue
             measure = measures[branch]
-            is_alike = branch.tag == inner.tag and branch.attributes == inner.attributes
+            is_alike = branch.tag == inner.tag and branch.attributes == inner.attributes and inner is path[0]
             is_named = bool(branch.attributes) or branch.tag not in ("div", "td", "tr")
             is_dense = measure.density >= threshold
             is_large = measure.density_sum >= _LEAST_SUM_SHARE * heart.density_sum
             is_lead = inner is path[0] and outer.parent and (branch.tag in HEADINGS or is_dense and branch.tag == "p")
             is_title = before_heart and not has_title and measure.has_title and not measure.counts.link_chars
-            if is_dense and is_large or is_alike and is_named or is_lead or is_title:
+            # A heart that has the title is taken for the whole article, unless the page goes on in the same markup.
+            goes_on = is_dense and is_large and (is_alike or not heart.has_title)
+            is_section = is_alike and is_named and not heart.has_title
+            if measure.is_one_text and (goes_on or is_section) or is_lead or is_title:
                 parts.add(branch)
                 has_title |= measure.has_title
     return [element for element in reversed(measures) if element in parts]

@@ -23,6 +23,9 @@ LAYOUTS = {
     f'<div class="ad-slot">{NOTE}</div></div><div id="comments"><article><p>{LONG_NOTE}</p></article></div></div>',
     "by density alone": f"<div>{MENU}</div><div>{NOTE}</div><div><div><h1>Title</h1>{BODY}</div><div>{MENU}</div></div>"
     f'<div>{COMMENTS}</div><div>{NOTE} <a href="/legal">Legal</a></div>',
+    "long unmarked comments": f"<div>{MENU}</div><div><h1>Title</h1>{BODY}</div><div>"
+    + "".join(f"<div><h4>user</h4><p>{prose(80, seed)}</p></div>" for seed in range(10, 20))
+    + f'</div><div class="x7"><h3>About</h3><p>{prose(90, 9)}</p></div>',
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<tr><td>{NOTE}</table>",
     "line breaks": f"<div>{MENU}</div><div><b>Title</b><br>{'<br><br>'.join(PARAGRAPHS)}</div><div>{NOTE}</div>",
     "sections": f"{MENU}<div><h1>Title</h1><section><p>{PARAGRAPHS[0]}</section><section><p>{PARAGRAPHS[1]}</section>"
