@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 # The working arrays of a slice take up to thirty times its size, so this bounds the memory of a Python worker.
 SLICE_BYTES = 1 << 22
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def with_computed(
@@ -39,20 +42,36 @@ def with_computed(
         numbered = numbered.withColumn(f"_{source_at}", F.make_valid_utf8(f"_{source_at}"))
     result = StructType([*(numbered.schema[at] for at in kept), *added])
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extend(batches: Batches) -> Batches:
         for batch in batches:
             for part, values in slices(batch.column(source_at)):
                 computed = [pa.array(*column) for column in zip(compute(values), added_types, strict=True)]
                 yield pa.record_batch([batch.column(at)[part] for at in kept] + computed, names=result.names)
 
-    return numbered.mapInArrow(extend, result).toDF(*(rows.columns[at] for at in kept), *added.names)
+    return map_batches(numbered, extend, result).toDF(*(rows.columns[at] for at in kept), *added.names)
+
+
+def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` in little memory.
+
+    A batch is held several times outside an executor's heap, and Spark's default size is 64 MB. So unless the session
+    has its own limit, it gets that of a slice. The setting stays, since Spark reads it only when the rows are computed.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, SLICE_BYTES)
+
+    def transform_and_release(batches: Batches) -> Batches:
+        yield from transform(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(transform_and_release, schema)
 
 
 def slices(values: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     """Cut texts, bytes or lists into runs of about `SLICE_BYTES` elements. Gives their rows and values, nulls empty."""
     is_list = pa.types.is_list(values.type)
     lengths = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy()
-    slice_numbers = np.cumsum(lengths, dtype=np.int64) // SLICE_BYTES
+    slice_numbers = offsets_of(lengths)[:-1] // SLICE_BYTES
     for start, end in pairwise([*np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist(), len(values)]):
         yield slice(start, end), values[start:end].fill_null([] if is_list else "")
 

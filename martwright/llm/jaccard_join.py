@@ -11,8 +11,6 @@ documents are listed. The work still grows with the square of the number of grou
 linked texts fills, as the number of its links does. Shingles are compared by their 64-bit hashes.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
-from martwright.llm.batches import lists_of, with_computed
+from martwright.llm.batches import Batches, lists_of, map_batches, with_computed
 from martwright.llm.documents import KEY, keyed_texts, once_each, without
 from martwright.llm.token_groups import GROUP_TYPE, Group, Similarity, open_groups
 from martwright.operators.components import component_roots
@@ -147,7 +145,7 @@ def _grouped(sets: DataFrame, group_places: int) -> DataFrame:
 def _united(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per group: its `group_id`, and the `group` with its union."""
 
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unite(batches: Batches) -> Batches:
         for batch in batches:
             groups = []
             for listed in batch["members"]:
@@ -159,13 +157,13 @@ def _united(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     found = lookup(Sieve(KEY, members).passing(texts), members, KEY, "inner", match_nulls=True)
     member = F.struct("set_id", "copies", F.make_valid_utf8("text").alias("text"))
     gathered = found.groupBy("group_id").agg(F.collect_set(member).alias("members"))
-    return gathered.mapInArrow(unite, f"group_id long, group {from_arrow_type(GROUP_TYPE).simpleString()}")
+    return map_batches(gathered, unite, f"group_id long, group {from_arrow_type(GROUP_TYPE).simpleString()}")
 
 
 def _qualifying_pairs(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs (`group_id`, `other_id`) between which the matrix cannot rule out a link."""
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probe(batches: Batches) -> Batches:
         for batch in batches:
             found = []
             for group_id, group, shared in zip(batch["group_id"].to_numpy(), batch["group"], batch["shared"]):
@@ -179,7 +177,7 @@ def _qualifying_pairs(groups: DataFrame, similarity: Similarity) -> DataFrame:
     shared = lookup(matrix, spreads, "shingle", "inner").groupBy("group_id")
     shared = shared.agg(F.collect_list(F.struct("shingle", "n_groups")).alias("shared"))
     schema = "group_id long, shingle long, smallest long, largest long, is_leading boolean"
-    probes = materialize(groups.join(shared, "group_id").mapInArrow(probe, schema))
+    probes = materialize(map_batches(groups.join(shared, "group_id"), probe, schema))
 
     meeting = probes.where("is_leading").alias("small").join(probes.alias("large"), "shingle")
     ids = "small.group_id", "large.group_id"
@@ -193,7 +191,7 @@ def _qualifying_pairs(groups: DataFrame, similarity: Similarity) -> DataFrame:
 def _opened(groups: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """What `open_groups` finds within each group and between the groups of each pair."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Batches) -> Batches:
         for batch in batches:
             found = []
             for row, other_row in zip(batch["group"], batch["other"]):
@@ -206,4 +204,4 @@ def _opened(groups: DataFrame, pairs: DataFrame, similarity: Similarity) -> Data
     between = lookup(lookup(pairs, paired, "group_id", "inner"), paired.toDF("other_id", "other"), "other_id", "inner")
     within = groups.where(F.size("group.set_ids") > 1).select("group")
     work = between.select("group", "other").unionByName(within, allowMissingColumns=True)
-    return work.mapInArrow(compare, "set_id long, anchor long, n_links long")
+    return map_batches(work, compare, "set_id long, anchor long, n_links long")

@@ -4,15 +4,13 @@ A pre-token has the same pieces wherever it stands. So they are counted once for
 and a document's count is the sum of those counts, weighted by how often it has each.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import lists, offsets_of, slices, with_computed
+from martwright.llm.batches import Batches, lists, map_batches, offsets_of, slices, with_computed
 from martwright.llm.pretokens import PreTokenizer, PreTokens
 from martwright.llm.vocabulary import Vocabulary
 from martwright.operators.joins import lookup
@@ -52,14 +50,14 @@ def count_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct `pre_token` of the texts, as bytes, with its `occurrences` and the `n_pieces` it is encoded in."""
     splitter = PreTokenizer(vocabulary.special)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Batches) -> Batches:
         for batch in batches:
             for _, texts in slices(batch.column(0)):
                 distinct, sequence, _ = splitter.split(texts)
                 yield pa.record_batch({"pre_token": distinct.cast(pa.binary()), "occurrences": np.bincount(sequence)})
 
     texts = docs.where(F.col("text") != "").select(F.make_valid_utf8("text").alias("text"))
-    tallies = texts.mapInArrow(tally, "pre_token binary, occurrences long")
+    tallies = map_batches(texts, tally, "pre_token binary, occurrences long")
     totals = tallies.groupBy("pre_token").agg(F.sum("occurrences").alias("occurrences"))
     return with_computed(totals, lambda words: [vocabulary.encode(words).value_lengths()], "n_pieces int", "pre_token")
 
