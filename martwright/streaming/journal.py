@@ -15,7 +15,7 @@ from martwright.sources.table import Table, partition_of
 
 # This many entries are folded into one, and as many folded ones again.
 FAN_IN = 8
-# Files are sorted by a hash of the key into this many buckets, so that Parquet can skip the pages of all other keys.
+# Rows are clustered by a hash of the key into this many buckets, so that Parquet can skip those of all other keys.
 BUCKETS = 1024
 
 _LAST_ENTRY = "last_entry"
@@ -36,7 +36,7 @@ class Journal:
             span *= FAN_IN
         absorbed = [entry for entry in self._entries() if entry > number - span]
         folded = self._fold(rows.unionByName(self._rows(absorbed)) if absorbed else rows)
-        entry = folded.withColumns({"bucket": self._bucket, "entry": F.lit(number)})
+        entry = folded.withColumns({"bucket": self._bucket, "entry": F.lit(number)}).hint("rebalance", "bucket")
         in_order, properties = entry.sortWithinPartitions("entry", "bucket"), properties | {_LAST_ENTRY: number}
         self.table.replace_partitions(in_order, absorbed, properties, is_clustered=True)
 

@@ -75,9 +75,10 @@ def test_the_journal_appends_without_rewriting_and_folds_superseded_rows_away(sp
 
 
 def test_looking_up_one_key_reads_a_small_part_of_the_journal(spark, configure, tmp_path):
-    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"})
     seen = journal.Journal(spark, str(tmp_path), ["key"], newest)
     seen.append(spark.range(400_000).select(F.col("id").alias("key"), F.lit(1).alias("number")), {})
+    # An adaptive plan would hide the scan and its row count.
+    configure({"spark.sql.adaptive.enabled": "false"})
     found = seen.earlier(literal_frame(spark, [(7,)], "key long"))
     assert found.collect() == [(7, 1)]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
