@@ -1,5 +1,7 @@
 """Counts of words, symbols and repetition in a text, from built-in functions alone and with no shuffle."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,26 +22,40 @@ def text_statistics(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, unusual: Column) -> Column:
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+            "n_symbols": F.regexp_count(unusual, F.lit(SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": using(_windows(words), _words_in_repeats),
             "n_lines": F.size(lines),
-            "n_upper": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
+            "n_upper": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
+            "n_non_letters": F.regexp_count(unusual, F.lit(r"[^\p{L}\p{M}]")),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    return using(words, lambda words: using(worded_lines, lambda lines: counts(words, lines)))
+    parts = {
+        "words": F.regexp_extract_all(text, F.lit(WORD), 0),
+        "lines": worded_lines,
+        # Dropping the commonest characters first leaves little for the slow Unicode classes to look at.
+        "unusual": F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", ""),
+    }
+    cut = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return using(cut, lambda bound: counts(*(bound[name] for name in parts)))
 
 
 def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, start: F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)))
+    """A 64-bit hash of each run of eight words, built up from those of runs of one, two and four."""
+
+    def doubled(runs: Column, length: int) -> Column:
+        def joined(halves: Column) -> Column:
+            second_halves = F.slice(halves, length + 1, F.size(halves))
+            return F.transform(second_halves, lambda second, start: F.xxhash64(halves[start], second))
+
+        return using(runs, joined)
+
+    return reduce(doubled, (1, 2, 4), F.transform(words, lambda word: F.xxhash64(word)))
 
 
 def _words_in_repeats(windows: Column) -> Column:
