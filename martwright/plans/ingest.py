@@ -1,4 +1,4 @@
-"""Loading landing batches into the raw layer."""
+"""Loading landing batches into the raw layer. `file_tables` maps file names to raw tables, as in `Landing`."""
 
 import logging
 from collections import defaultdict
@@ -14,7 +14,7 @@ from martwright.functions.numbers import sums
 from martwright.operators.joins import union_all
 from martwright.session import literal_frame, side_by_side
 from martwright.sources.catalog import SOURCES, Source
-from martwright.sources.landing import Delivery, Landing, check_manifest
+from martwright.sources.landing import Delivery, Landing
 from martwright.sources.raw import RawLayer
 from martwright.sources.table import Table
 
@@ -62,27 +62,40 @@ def open_batches(landing: Landing, batch_dates: Sequence[date]) -> Iterator[Inta
         yield Intake(delivery, loads)
 
 
-def load_batch(spark: SparkSession, landing_dir: str, raw_dir: str, batch_date: date) -> BatchLoad:
+def load_batch(
+    spark: SparkSession, landing_dir: str, raw_dir: str, batch_date: date, file_tables: Mapping[str, str] | None = None
+) -> BatchLoad:
     """Check one batch and load it, replacing its partition in each raw table. See `open_batches` for the rules."""
-    return load_batches(spark, landing_dir, raw_dir, [batch_date])[0]
+    return load_batches(spark, landing_dir, raw_dir, [batch_date], file_tables)[0]
 
 
-def load_batches(spark: SparkSession, landing_dir: str, raw_dir: str, batch_dates: Sequence[date]) -> list[BatchLoad]:
+def load_batches(
+    spark: SparkSession,
+    landing_dir: str,
+    raw_dir: str,
+    batch_dates: Sequence[date],
+    file_tables: Mapping[str, str] | None = None,
+) -> list[BatchLoad]:
     """Check batches and load them, each independently of the others. Many days cost no more jobs than one."""
-    with open_batches(Landing(spark, landing_dir), batch_dates) as intake:
+    with open_batches(Landing(spark, landing_dir, file_tables), batch_dates) as intake:
         intake.store(RawLayer(spark, raw_dir), batch_dates)
     return list(intake.loads.values())
 
 
 def reload_batch(
-    spark: SparkSession, landing_dir: str, raw_dir: str, batch_date: date, sources: Iterable[Source] = SOURCES
+    spark: SparkSession,
+    landing_dir: str,
+    raw_dir: str,
+    batch_date: date,
+    sources: Iterable[Source] = SOURCES,
+    file_tables: Mapping[str, str] | None = None,
 ) -> list[Source]:
     """Replace one batch in some raw tables by a new delivery, and return the sources that were replaced.
 
     Each file stands for itself: one that is absent or has a bad record leaves its table as it was, and one without
     records empties its partition.
     """
-    with Landing(spark, landing_dir).open([batch_date], sources) as delivery:
+    with Landing(spark, landing_dir, file_tables).open([batch_date], sources) as delivery:
         accepted = [source for source in SOURCES if (batch_date, source) in delivery.accepted]
         _store(delivery, RawLayer(spark, raw_dir), {source: [batch_date] for source in accepted})
     return accepted
@@ -125,7 +138,7 @@ def _loaded_days(loads: Iterable[BatchLoad]) -> dict[Source, list[date]]:
 def _turned_away(landing: Landing, batch_dates: Sequence[date]) -> dict[date, BatchLoad]:
     """The outcome of each batch that fails the manifest check."""
     missing = defaultdict(list)
-    for gap in check_manifest(landing.listing(batch_dates), batch_dates).blocking.collect():
+    for gap in landing.manifest(batch_dates).blocking.collect():
         missing[gap.batch_date, INCOMPLETE_BATCH if gap.found_cnt else EMPTY_BATCH].append(gap.file_name)
     loads = {}
     for (day, status), names in missing.items():

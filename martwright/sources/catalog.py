@@ -1,5 +1,6 @@
 """The nine files that the marketplace exports with every batch, and the raw tables they feed."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -148,3 +149,18 @@ CATEGORY_NAMES = Source(
 
 # In load order.
 SOURCES = (CUSTOMERS, GEOLOCATION, ORDER_ITEMS, PAYMENTS, REVIEWS, ORDERS, PRODUCTS, SELLERS, CATEGORY_NAMES)
+
+
+def sources_by_file(file_tables: Mapping[str, str] | None = None) -> dict[str, Source]:
+    """The source of each of a batch's nine files, in load order.
+
+    `file_tables` maps file names to the raw tables they feed. A table `raw_X` that it leaves out is fed by `X.csv`.
+    """
+    names = {table: name for name, table in (file_tables or {}).items()}
+    unknown = names.keys() - {source.table_name for source in SOURCES}
+    if unknown:
+        raise ValueError(f"There is no raw table named {', '.join(sorted(unknown))}")
+    sources = {names.get(source.table_name, source.file_name): source for source in SOURCES}
+    if len(names) < len(file_tables or {}) or len(sources) < len(SOURCES):
+        raise ValueError("Each raw table needs exactly one file of its own")
+    return sources

@@ -1,7 +1,7 @@
 """The landing folder: one subfolder `dt=YYYY-MM-DD` per batch, with one CSV file per source."""
 
 import logging
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martwright.gate import Gate
 from martwright.session import literal_frame
 from martwright.sources import files
-from martwright.sources.catalog import SOURCES, Source
+from martwright.sources.catalog import SOURCES, Source, sources_by_file
 from martwright.sources.csv_files import HEADER, RECORD, csv_records
 from martwright.sources.records import declared_columns, judge_records, raw_rows, with_fields
 from martwright.sources.scratch import scratch_scope
@@ -26,13 +26,16 @@ class Delivery:
     """Landing files that have been opened and judged.
 
     Attributes:
-        texts: The `batch_date`, `file_name`, `record_text` and `role` of every header and record.
+        texts: The `batch_date`, `file_name`, `record_text` and `role` of every header and record. Here a file
+            goes by its source's usual name.
+        file_names: The name under which each source's files were delivered.
         accepted: The (batch date, source) of each file without a bad record.
         refused: For each other file, a message that names it and says what is wrong.
     """
 
     root: str
     texts: DataFrame
+    file_names: dict[Source, str]
     accepted: frozenset[tuple[date, Source]]
     refused: dict[tuple[date, Source], str]
     read_at: datetime
@@ -40,7 +43,8 @@ class Delivery:
     def rows(self, source: Source, batch_dates: Collection[date] | None = None) -> DataFrame:
         """The raw rows of a source's accepted files, from all batches or the given ones."""
         days = [day for day, of in self.accepted if of is source and (batch_dates is None or day in batch_dates)]
-        return raw_rows(self.records().where(F.col("batch_date").isin(days)), source, self.root, self.read_at)
+        records = self.records().where(F.col("batch_date").isin(days))
+        return raw_rows(records, source, self.root, self.read_at, self.file_names[source])
 
     def records(self) -> DataFrame:
         """All records, with their `fields`."""
@@ -58,10 +62,20 @@ class Delivery:
 
 @dataclass(frozen=True)
 class Landing:
-    """A landing folder. It is only ever read."""
+    """A landing folder. It is only ever read.
+
+    Attributes:
+        file_tables: The raw table that each file feeds, for files that are not named `X.csv` after their `raw_X`.
+    """
 
     spark: SparkSession
     root: str
+    file_tables: Mapping[str, str] | None = None
+
+    @property
+    def sources(self) -> dict[str, Source]:
+        """The source of each file that a batch must have."""
+        return sources_by_file(self.file_tables)
 
     def folder(self, batch_date: date) -> str:
         """The folder of one batch."""
@@ -75,44 +89,53 @@ class Landing:
     def delivery_id(self, batch_date: date) -> str | None:
         """A digest that changes when a source file of the batch is delivered again; None if it has no such file."""
         stamps = files.list_stamps(self.spark, self.folder(batch_date))
-        found = [(source.file_name, stamps[source.file_name]) for source in SOURCES if source.file_name in stamps]
+        found = [(name, stamps[name]) for name in self.sources if name in stamps]
         return sha256(repr(found).encode()).hexdigest()[:16] if found else None
 
     def listing(self, batch_dates: Iterable[date]) -> DataFrame:
         """One row of `batch_date` and `file_name` per object in these batches. No content is read."""
         return literal_frame(self.spark, self._objects(batch_dates), "batch_date date, file_name string")
 
+    def manifest(self, batch_dates: Collection[date]) -> Gate:
+        """The files that these batches lack; see `check_manifest`."""
+        return check_manifest(self.listing(batch_dates), batch_dates, self.file_tables)
+
     @contextmanager
     def open(self, batch_dates: Iterable[date], sources: Iterable[Source] = SOURCES) -> Iterator[Delivery]:
         """Judge those of the sources' files that exist, and keep them readable for the `with` block.
 
         A file with any bad record is refused whole.
         """
-        by_name = {source.file_name: source for source in sources}
+        file_names = {source: name for name, source in self.sources.items()}
+        by_name = {file_names[source]: source for source in sources}
         paths = {
             (day, by_name[name]): f"{self.folder(day)}/{name}"
             for day, name in self._objects(batch_dates)
             if name in by_name
         }
-        records = csv_records(self.spark, list(paths.values()), _batch_and_file(), F.size(declared_columns()))
+        records = csv_records(self.spark, list(paths.values()), _batch_and_file(by_name), F.size(declared_columns()))
         with scratch_scope(self.spark), records as texts:
             refused = {}
             for day, name, count, example in _faults_per_file(texts).collect():
-                file = day, by_name[name]
+                file = day, sources_by_file()[name]
                 refused[file] = f"{paths[file]} has {count} bad record(s), such as: {example}"
                 log.warning("Refused: %s", refused[file])
-            yield Delivery(self.root, texts, frozenset(paths.keys() - refused.keys()), refused, datetime.now(UTC))
+            accepted = frozenset(paths.keys() - refused.keys())
+            yield Delivery(self.root, texts, file_names, accepted, refused, datetime.now(UTC))
 
     def _objects(self, batch_dates: Iterable[date]) -> list[tuple[date, str]]:
         return [(day, name) for day in batch_dates for name in files.list_names(self.spark, self.folder(day))]
 
 
-def _batch_and_file() -> dict[str, Column]:
+def _batch_and_file(sources: Mapping[str, Source]) -> dict[str, Column]:
     day_and_name = F.substring_index(F.substring_index("path", "/dt=", -1), "/", 2)
-    return {
-        "batch_date": F.substring_index(day_and_name, "/", 1).cast("date"),
-        "file_name": F.substring_index(day_and_name, "/", -1),
-    }
+    file_name = in_path = F.substring_index(day_and_name, "/", -1)
+    for name, source in sources.items():
+        if name != source.file_name:
+            # Paths are URIs, in which a plus sign stands for itself.
+            delivered_as = F.url_decode(F.replace(in_path, F.lit("+"), F.lit("%2B")))
+            file_name = F.when(delivered_as == name, source.file_name).otherwise(file_name)
+    return {"batch_date": F.substring_index(day_and_name, "/", 1).cast("date"), "file_name": file_name}
 
 
 def _bad_records(texts: DataFrame) -> DataFrame:
@@ -126,12 +149,14 @@ def _faults_per_file(texts: DataFrame) -> DataFrame:
     return _bad_records(texts).groupBy("batch_date", "file_name").agg(F.count("*"), example)
 
 
-def check_manifest(listing: DataFrame, batch_dates: Iterable[date]) -> Gate:
+def check_manifest(
+    listing: DataFrame, batch_dates: Iterable[date], file_tables: Mapping[str, str] | None = None
+) -> Gate:
     """Report each source file that an expected batch lacks. A batch with such a row may not be loaded.
 
     Names must match exactly. An empty file counts as present, and unexpected objects stand in for nothing.
     """
-    names = [source.file_name for source in SOURCES]
+    names = list(sources_by_file(file_tables))
     expected = literal_frame(listing.sparkSession, [(day,) for day in set(batch_dates)], "batch_date date")
     found = listing.groupBy("batch_date").agg(
         F.count("*").alias("found_cnt"),

@@ -56,8 +56,14 @@ def _is_misfit(field: Column, type_name: Column) -> Column:
     return verdict
 
 
-def raw_rows(sound: DataFrame, source: Source, landing_dir: str, loaded_at: datetime) -> DataFrame:
-    """One source's share of some sound records with `fields`, as rows of its raw table: typed and with lineage."""
+def raw_rows(
+    sound: DataFrame, source: Source, landing_dir: str, loaded_at: datetime, delivered_as: str | None = None
+) -> DataFrame:
+    """One source's share of some sound records with `fields`, as rows of its raw table: typed and with lineage.
+
+    `delivered_as` is the name that the source's files really have, if it is not the usual one.
+    """
+    file_name = F.lit(delivered_as or source.file_name)
     values = [
         field_value(F.get("fields", position), data_type).alias(name)
         for position, (name, data_type) in enumerate(source.columns.items())
@@ -67,6 +73,6 @@ def raw_rows(sound: DataFrame, source: Source, landing_dir: str, loaded_at: date
         *values,
         F.col("batch_date").alias("load_date"),
         F.lit(as_utc(loaded_at)).alias("ingestion_ts"),
-        F.col("file_name").alias("source_file"),
-        F.concat_ws("/", batch_folder, "file_name").alias("source_uri"),
+        file_name.alias("source_file"),
+        F.concat_ws("/", batch_folder, file_name).alias("source_uri"),
     )
