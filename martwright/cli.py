@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import as_utc
 from martwright.gate import PASS, Gate
-from martwright.models.graph import MARTS, MODELS
-from martwright.plans.build import build_warehouse, refresh_warehouse
+from martwright.models.graph import MARTS, MODELS, NAMED_LAYERS
+from martwright.plans.build import build_selection, build_warehouse, refresh_warehouse
 from martwright.plans.daily import ALREADY_PUBLISHED, PUBLISHED, run_daily
 from martwright.plans.incremental import UPDATES, update_warehouse
 from martwright.plans.ingest import load_batches, reload_batch
+from martwright.plans.sql_access import publish_database
 from martwright.plans.warehouse import Warehouse, open_models
 from martwright.quality.dictionary import data_dictionary
 from martwright.quality.freshness import check_freshness
@@ -24,7 +25,7 @@ from martwright.registry import ready_made_queries
 from martwright.session import build_session
 from martwright.sources.catalog import SOURCES
 from martwright.sources.inspection import header_drift, infer_column_types
-from martwright.sources.landing import Landing, check_manifest
+from martwright.sources.landing import Landing
 from martwright.sources.raw import RawLayer
 from martwright.sources.scratch import materialize
 from martwright.sources.table import Table
@@ -37,10 +38,10 @@ _SCREEN_ROWS = 200
 
 def _inspect(spark: SparkSession, args: Namespace) -> bool:
     """Show missing files, header drift, bad records and detected types of batches, without loading anything."""
-    landing = Landing(spark, args.landing)
+    landing = Landing(spark, args.landing, dict(args.file))
     with landing.open(args.dates) as delivery:
         faults = [
-            check_manifest(landing.listing(args.dates), args.dates).report,
+            landing.manifest(args.dates).report,
             header_drift(delivery.headers()),
             delivery.bad_records().select("batch_date", "file_name", "reason", "bad_column", "record_text"),
         ]
@@ -51,7 +52,7 @@ def _inspect(spark: SparkSession, args: Namespace) -> bool:
 
 def _load(spark: SparkSession, args: Namespace) -> bool:
     """Check batches and load them into the raw tables."""
-    loads = load_batches(spark, args.landing, args.raw, args.dates)
+    loads = load_batches(spark, args.landing, args.raw, args.dates, dict(args.file))
     for load in loads:
         print(f"{load.batch_date}: {load.problem or 'loaded'}")
     return all(load.is_complete for load in loads)
@@ -60,7 +61,7 @@ def _load(spark: SparkSession, args: Namespace) -> bool:
 def _reload(spark: SparkSession, args: Namespace) -> bool:
     """Replace loaded batches of some sources by a new delivery."""
     wanted = {_SOURCES[name] for name in args.source or _SOURCES}
-    replaced = {day: reload_batch(spark, args.landing, args.raw, day, wanted) for day in args.dates}
+    replaced = {day: reload_batch(spark, args.landing, args.raw, day, wanted, dict(args.file)) for day in args.dates}
     for day, sources in replaced.items():
         print(f"{day}: replaced {', '.join(source.name for source in sources) or 'nothing'}")
     return all(set(sources) == wanted for sources in replaced.values())
@@ -74,8 +75,12 @@ def _freshness(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _build(spark: SparkSession, args: Namespace) -> bool:
-    """Build and check all models; a stale source or a failed check blocks what depends on it."""
-    build = build_warehouse(spark, args.raw, args.warehouse, args.at or datetime.now(UTC), args.as_of)
+    """Build and check all or some models; a failed check blocks what it feeds, and a stale source a whole build."""
+    folders = args.raw, args.warehouse
+    if args.select:
+        build = build_selection(spark, *folders, *args.select, downstream=args.downstream, as_of=args.as_of)
+    else:
+        build = build_warehouse(spark, *folders, args.at or datetime.now(UTC), args.as_of)
     for model, status in build.statuses.items():
         print(f"{model}: {status}")
     return build.succeeded
@@ -89,7 +94,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> bool:
 
 def _daily(spark: SparkSession, args: Namespace) -> bool:
     """Load batches in date order and rebuild the marts after each complete one."""
-    outcomes = run_daily(spark, args.landing, args.raw, args.warehouse, args.dates, args.checked)
+    outcomes = run_daily(spark, args.landing, args.raw, args.warehouse, args.dates, args.checked, dict(args.file))
     for day, outcome in outcomes.items():
         print(f"{day}: {outcome}")
     return all(outcome in (PUBLISHED, ALREADY_PUBLISHED) for outcome in outcomes.values())
@@ -115,12 +120,18 @@ def _docs(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _register(spark: SparkSession, args: Namespace) -> bool:
-    """Make the marts, as they are now, readable as views in a database of the catalog."""
+    """Make the marts readable as views in a database of the catalog, which every later job keeps current."""
     marts = Warehouse(spark, args.warehouse).register(args.database)
     print(f"{args.database}: registered {', '.join(marts) or 'nothing'}")
     return bool(marts)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> bool:
+    """Like register, and with the raw tables and the staging and current-state models too."""
+    print(f"{args.database}: published {', '.join(publish_database(spark, args.raw, args.warehouse, args.database))}")
+    return True
+
+
 def _unused(spark: SparkSession, args: Namespace) -> bool:
     """List the folders and commit files that a table no longer needs, for a retention job to remove."""
     for folder in Table(spark, args.table).unused_folders():
@@ -152,11 +163,14 @@ _ARGUMENTS = {
     "--raw": dict(required=True, help="folder of the raw tables"),
     "--warehouse": dict(required=True, help="folder of the marts"),
     "--table": dict(required=True, help="folder of the table"),
-    "--database": dict(required=True, help="an existing database in the session's catalog"),
+    "--database": dict(required=True, help="a database in the session's catalog; created if absent"),
     "--through": dict(required=True, type=date.fromisoformat, help="the last batch that has been loaded whole"),
     "--at": dict(type=datetime.fromisoformat, help="time at which freshness is judged, in UTC (default: now)"),
     "--as-of": dict(type=date.fromisoformat, help="ignore the batches after this day"),
     "--checked": dict(action="store_true", help="let freshness and data checks block the build"),
+    "--file": dict(action="append", nargs=2, default=[], metavar=("NAME", "TABLE"), help="a file not named X.csv"),
+    "--select": dict(action="append", choices=[*NAMED_LAYERS, *MODELS], metavar="NAME", help="a layer or a model"),
+    "--downstream": dict(action="store_true", help="also build all that the selected models feed"),
     "--source": dict(action="append", choices=_SOURCES, metavar="NAME", help="repeatable (default: all)"),
     "--model": dict(action="append", choices=MODELS, metavar="NAME", help="repeatable (default: all)"),
     "--mart": dict(action="append", choices=UPDATES, metavar="NAME", help="repeatable (default: all)"),
@@ -166,17 +180,18 @@ _ARGUMENTS = {
     "--output": dict(help="new folder for the whole result as Parquet (default: show the first rows)"),
 }
 _COMMANDS = {
-    "inspect": (_inspect, ["--landing", "dates"]),
-    "load": (_load, ["--landing", "--raw", "dates"]),
-    "reload": (_reload, ["--landing", "--raw", "--source", "dates"]),
+    "inspect": (_inspect, ["--landing", "--file", "dates"]),
+    "load": (_load, ["--landing", "--raw", "--file", "dates"]),
+    "reload": (_reload, ["--landing", "--raw", "--source", "--file", "dates"]),
     "freshness": (_freshness, ["--raw", "--at"]),
-    "build": (_build, ["--raw", "--warehouse", "--at", "--as-of"]),
-    "refresh": (_refresh, ["--raw", "--warehouse"]),
-    "daily": (_daily, ["--landing", "--raw", "--warehouse", "--checked", "dates"]),
+    "build": (_build, ["--raw", "--warehouse", "--at", "--as-of", "--select", "--downstream"]),
+    "refresh": (_refresh, ["--raw", "--warehouse", "--mart"]),
+    "daily": (_daily, ["--landing", "--raw", "--warehouse", "--checked", "--file", "dates"]),
     "update": (_update, ["--raw", "--warehouse", "--through", "--mart"]),
     "check": (_check, ["--raw", "--warehouse", "--model"]),
     "docs": (_docs, ["--warehouse"]),
     "register": (_register, ["--warehouse", "--database"]),
+    "publish": (_publish, ["--raw", "--warehouse", "--database"]),
     "unused": (_unused, ["--table"]),
     "query": (_query, ["name", "--raw", "--marts", "--state", "--set", "--output"]),
 }
@@ -205,7 +220,7 @@ def _parser() -> ArgumentParser:
         for flag in flags:
             command.add_argument(flag, **_ARGUMENTS[flag])
         if run in _WRITING_MARTS:
-            command.add_argument("--database", help="renew the marts' views in this database afterwards")
+            command.add_argument("--database", help="register the marts in this database afterwards")
     return parser
 
 

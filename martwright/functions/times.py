@@ -12,6 +12,7 @@ _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _FRACTION = r"(?:\.\d{1,6})"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+TIMESTAMP_LAYOUT = rf"\A{_DAY}(?:[ T]{_CLOCK}{_FRACTION}?{_ZONE}?)?\z"
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -21,8 +22,7 @@ def parse_timestamp(text: Column) -> Column:
     """
     has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
     suffix = F.when(F.octet_length(text) == 10, "T00:00:00Z").when(has_zone, "").otherwise("Z")
-    readable = text.rlike(rf"\A{_DAY}(?:[ T]{_CLOCK}{_FRACTION}?{_ZONE}?)?\z")
-    return F.when(readable, _cast_in_utc(text, suffix))
+    return F.when(text.rlike(TIMESTAMP_LAYOUT), _cast_in_utc(text, suffix))
 
 
 def parse_plain_timestamp(text: Column) -> Column:

@@ -3,6 +3,8 @@
 Each takes the order fact and the order lines (or the item fact, which has the same columns and more). Lines are summed
 per order before they meet the orders. That keeps an order from counting once per item, needs no distinct counts, and
 shrinks an order of any size to one row ahead of the join, which also drops the lines whose order is unknown.
+
+Rows of the item fact count under their own purchase day, so the two facts may come from different builds.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,17 +40,23 @@ def order_summary(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def seller_monthly(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """KPIs per seller and purchase month. An order counts once for each seller that has items in it."""
     year, month = F.floor(F.col(MONTH) / 100).alias("year"), (F.col(MONTH) % 100).alias("month")
-    return (
-        lookup(line_totals(lines, "order_id", "seller_key"), orders, "order_id", "inner")
-        .groupBy(month_of_key(PURCHASE_KEY).alias(MONTH), "seller_key")
-        .agg(*_totals())
-        .select(MONTH, year, month, "seller_key", *_kpis(MONTH))
-    )
+    if PURCHASE_KEY in lines.columns:
+        sold = lookup(line_totals(lines, "order_id", "seller_key", PURCHASE_KEY), orders.drop(PURCHASE_KEY), "order_id")
+    else:
+        sold = lookup(line_totals(lines, "order_id", "seller_key"), orders, "order_id", "inner")
+    totals = sold.groupBy(month_of_key(PURCHASE_KEY).alias(MONTH), "seller_key").agg(*_totals())
+    return totals.select(MONTH, year, month, "seller_key", *_kpis(MONTH))
 
 
 def sales_daily(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """KPIs per purchase day with items. The delivery KPIs cover all orders of the day, with or without items."""
-    return daily_kpis(daily_totals(orders, lines))
+    if PURCHASE_KEY not in lines.columns:
+        return daily_kpis(daily_totals(orders, lines))
+    # Items that know their day need not meet their orders: both facts shrink to days first.
+    per_order = line_totals(lines, PURCHASE_KEY, "order_id")
+    sold = per_order.groupBy(PURCHASE_KEY).agg(F.count("*").alias("orders_cnt"), *sums(*LINE_TOTALS))
+    placed = orders.groupBy(PURCHASE_KEY).agg(F.count("*").alias("orders_in_fact_cnt"), *delivery_counts())
+    return daily_kpis(sold.join(placed, PURCHASE_KEY, "left"))
 
 
 def daily_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,9 +1,19 @@
-"""What the marts and their columns mean. These texts are stored with the tables."""
+"""What the models and their columns mean. These texts are stored with the tables and views."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TABLES = {
+    "stg_customers": "Every delivered version of a customer record, with city and state standardised.",
+    "stg_order_items": "Every delivered version of an order item, with its shipping deadline as time and date.",
+    "stg_orders": "Every delivered state of an order, with its times parsed.",
+    "stg_products": "Every delivered version of a product, with its category standardised.",
+    "stg_sellers": "Every delivered version of a seller, with city and state standardised.",
+    "int_customers_latest": "The current version of each customer record.",
+    "int_order_items_latest": "The current version of each order item, whether or not its order has arrived.",
+    "int_orders_latest": "The current state of each order.",
+    "int_products_latest": "The current version of each product.",
+    "int_sellers_latest": "The current version of each seller.",
     "dim_customers": "One row per customer record, as last delivered. A person has one record for each order.",
     "dim_products": "One row per product, as last delivered.",
     "dim_sellers": "One row per seller, as last delivered.",
@@ -15,7 +25,7 @@ TABLES = {
     "agg_seller_monthly": "Sales and delivery KPIs per seller and purchase month.",
 }
 
-# A column name means the same in every mart.
+# A column name means the same in every model.
 COLUMNS = {
     "load_date": "Date of the batch that delivered this version.",
     "ingestion_ts": "When this version was loaded.",
@@ -59,6 +69,16 @@ COLUMNS = {
     "year_start_date": "First day of the year.",
     "order_id": "The marketplace's id of the order.",
     "order_item_id": "Number of the item within its order.",
+    "order_purchase_ts": "When the order was placed; null if the delivered text is no time.",
+    "order_purchase_dt": "UTC day of the purchase.",
+    "order_approved_ts": "When payment was approved.",
+    "order_delivered_carrier_ts": "When the order was handed to the carrier.",
+    "order_delivered_customer_ts": "When the customer received the order.",
+    "order_estimated_delivery_ts": "The time for which delivery was promised.",
+    "shipping_limit_ts": "The time by which the seller had to hand the item to the carrier.",
+    "shipping_limit_dt": "UTC day of the shipping deadline.",
+    "price": "Price of the unit, as delivered.",
+    "freight_value": "Freight charged for the unit, as delivered.",
     "order_purchase_date_key": "UTC day of the purchase, as YYYYMMDD.",
     "order_approved_date_key": "UTC day on which payment was approved, as YYYYMMDD.",
     "order_delivered_customer_date_key": "UTC day on which the customer received the order, as YYYYMMDD.",

@@ -79,6 +79,8 @@ class Models:
 
     def staged(self, source: Source) -> DataFrame:
         """All rows of a source, cleaned."""
+        if staging_name(source) in self.stored:
+            return self.stored[staging_name(source)]
         if source not in self._derived:
             self._derived[source] = stage(source, self.raw.read(source))
         return self._derived[source]
@@ -108,6 +110,10 @@ class Models:
             return self["fact_order_items"].drop("customer_key", facts.PURCHASE_KEY)
         return facts.order_lines(self.current(ORDER_ITEMS, *facts.LINE_INPUTS))
 
+    def items(self) -> DataFrame:
+        """The item fact if it is stored, and otherwise its `lines`, which take a join less to derive."""
+        return self["fact_order_items"] if "fact_order_items" in self.stored else self.lines()
+
     def sold_lines(self) -> DataFrame:
         """Exactly the rows of the item fact, without the columns that they inherit from their orders."""
         if "fact_order_items" in self.stored:
@@ -184,8 +190,8 @@ FACTS = {
 }
 AGGREGATES = {
     "agg_orders": Model(lambda m: aggregates.order_summary(m["fact_orders"], m.lines()), _FACTS),
-    "agg_sales_daily": Model(lambda m: aggregates.sales_daily(m["fact_orders"], m.lines()), _FACTS),
-    "agg_seller_monthly": Model(lambda m: aggregates.seller_monthly(m["fact_orders"], m.lines()), _FACTS),
+    "agg_sales_daily": Model(lambda m: aggregates.sales_daily(m["fact_orders"], m.items()), _FACTS),
+    "agg_seller_monthly": Model(lambda m: aggregates.seller_monthly(m["fact_orders"], m.items()), _FACTS),
 }
 
 # In build order; the models of one layer do not feed each other.
@@ -193,3 +199,29 @@ LAYERS = (STAGING, CURRENT, DIMENSIONS | FACTS, AGGREGATES)
 VIEWS = STAGING | CURRENT
 MARTS = DIMENSIONS | FACTS | AGGREGATES
 MODELS = VIEWS | MARTS
+NAMED_LAYERS = {"staging": STAGING, "intermediate": CURRENT, "marts": MARTS}
+
+# The columns that identify a row of each mart.
+MART_KEYS = {
+    "dim_customers": ("customer_key",),
+    "dim_products": ("product_key",),
+    "dim_sellers": ("seller_key",),
+    "dim_date": ("date_key",),
+    "fact_orders": ("order_id",),
+    "fact_order_items": ("order_id", "order_item_id"),
+    "agg_orders": ("order_id",),
+    "agg_sales_daily": (facts.PURCHASE_KEY,),
+    "agg_seller_monthly": (facts.MONTH, "seller_key"),
+}
+
+
+def select_models(*names: str, downstream: bool = False) -> list[str]:
+    """The named models and those of the named layers, in build order; with `downstream`, also all that they feed."""
+    unknown = [name for name in names if name not in NAMED_LAYERS and name not in MODELS]
+    if unknown:
+        raise ValueError(f"Neither a layer nor a model: {', '.join(unknown)}")
+    selected = {model for name in names for model in NAMED_LAYERS.get(name, [name])}
+    for name, model in MODELS.items():
+        if downstream and selected.intersection(model.inputs):
+            selected.add(name)
+    return [name for name in MODELS if name in selected]

@@ -25,6 +25,12 @@ ORDER_TIMES = {
     "order_estimated_delivery_date": "order_estimated_delivery_ts",
 }
 
+# The product columns that the export misspells, and their right names.
+CORRECTED_NAMES = {
+    "product_name_lenght": "product_name_length",
+    "product_description_lenght": "product_description_length",
+}
+
 
 def stage_customers(raw: DataFrame) -> DataFrame:
     """Standardise city and state."""
@@ -45,9 +51,7 @@ def stage_category_names(raw: DataFrame) -> DataFrame:
 
 def stage_products(raw: DataFrame) -> DataFrame:
     """Standardise the category and correct the two column names that the export misspells."""
-    return stage_category_names(raw).withColumnsRenamed(
-        {"product_name_lenght": "product_name_length", "product_description_lenght": "product_description_length"}
-    )
+    return stage_category_names(raw).withColumnsRenamed(CORRECTED_NAMES)
 
 
 def stage_orders(raw: DataFrame) -> DataFrame:

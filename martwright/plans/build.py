@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Row, SparkSession
 
 from martwright.gate import ERROR, PASS, WARN
-from martwright.models.graph import LAYERS, MARTS, MODELS, Models
+from martwright.models.graph import LAYERS, MARTS, MODELS, Models, select_models
 from martwright.plans.warehouse import Warehouse
 from martwright.quality.freshness import check_freshness
 from martwright.quality.suite import SUITE, check_models
@@ -16,7 +16,7 @@ from martwright.sources.raw import RawLayer
 
 log = logging.getLogger(__name__)
 
-FAILED, SKIPPED, STALE = "failed", "skipped", "stale"
+FAILED, SKIPPED, STALE, UNSELECTED = "failed", "skipped", "stale", "unselected"
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,13 @@ class Build:
 
     @property
     def succeeded(self) -> bool:
-        return all(status in (PASS, WARN) for status in self.statuses.values())
+        return all(status in (PASS, WARN, UNSELECTED) for status in self.statuses.values())
+
+    def failures(self, model: str) -> int | None:
+        """The failures of all checks of a model, warnings included; None if it was not built."""
+        if self.statuses[model] not in (PASS, WARN, FAILED):
+            return None
+        return sum(finding.failures for finding in self.findings if finding.model == model)
 
 
 def build_warehouse(
@@ -44,11 +50,34 @@ def build_warehouse(
     if stale_tables:
         log.warning("Nothing was built; stale: %s", ", ".join(row.table_name for row in stale_tables))
         return Build(dict.fromkeys(MODELS, STALE), stale_tables)
+    return _build_layers(raw, Warehouse(spark, warehouse_dir), MODELS)
+
+
+def build_selection(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str,
+    *names: str,
+    downstream: bool = False,
+    as_of: date | None = None,
+) -> Build:
+    """Build and check only some models or layers (staging, intermediate, marts), with `downstream` also all they feed.
+
+    Checks block as in `build_warehouse`, but freshness does not. Other marts are read as they are stored, however old,
+    and are never rewritten; one that was never written is derived from the raw layer where it is needed.
+    """
+    selected = select_models(*names, downstream=downstream)
+    return _build_layers(RawLayer(spark, raw_dir, through=as_of), Warehouse(spark, warehouse_dir), selected)
+
 
-    warehouse, models, build = Warehouse(spark, warehouse_dir), Models(raw), Build(dict.fromkeys(MODELS, SKIPPED))
+def _build_layers(raw: RawLayer, warehouse: Warehouse, selected: Collection[str]) -> Build:
+    models, build = Models(raw), Build({name: SKIPPED if name in selected else UNSELECTED for name in MODELS})
     for layer in LAYERS:
-        ready = [name for name in layer if all(build.statuses[feed] in (PASS, WARN) for feed in layer[name].inputs)]
+        blocking = {name for name, status in build.statuses.items() if status in (FAILED, SKIPPED)}
+        ready = [name for name in layer if name in selected and blocking.isdisjoint(layer[name].inputs)]
         models = warehouse.store(models, [name for name in ready if name in MARTS], incremental=True)
+        # Only now, or the item fact would take its orders from an old order fact instead of the current state.
+        models = models.with_stored(warehouse.written(name for name in layer if name in MARTS.keys() - selected))
         expose_as_views(models, ready)
         _check_layer(models, ready, build)
     return build

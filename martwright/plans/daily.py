@@ -1,12 +1,14 @@
 """The daily run: from the landing folder to the marts."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.build import build_warehouse, write_marts
 from martwright.plans.ingest import open_batches
+from martwright.plans.warehouse import Warehouse
+from martwright.quality.changes import mart_changes
 from martwright.sources import files
 from martwright.sources.landing import Landing
 from martwright.sources.raw import RawLayer
@@ -21,14 +23,16 @@ def run_daily(
     warehouse_dir: str,
     batch_dates: Iterable[date] | None = None,
     checked: bool = False,
+    file_tables: Mapping[str, str] | None = None,
 ) -> dict[date, str]:
     """Load batches in date order, all in the folder by default, and rebuild the marts after each complete one.
 
     A batch that has reached the marts is marked in the warehouse and passed over until its files are delivered
     again. So a restart neither repeats finished work nor lets an old batch publish the half-loaded rows of a newer,
     failed one. With `checked`, freshness and data checks can block the build, and the next run tries the batch again.
+    `file_tables` maps file names to raw tables, as in `Landing`.
     """
-    landing = Landing(spark, landing_dir)
+    landing = Landing(spark, landing_dir, file_tables)
     days = landing.batch_dates() if batch_dates is None else sorted(batch_dates)
     published = files.list_names(spark, f"{warehouse_dir}/_published")
     marks = {day: f"{day}.{landing.delivery_id(day) or ''}" for day in days}
@@ -44,6 +48,31 @@ def run_daily(
     return outcomes
 
 
+def redeliver_batch(
+    spark: SparkSession,
+    landing_dir: str,
+    raw_dir: str,
+    warehouse_dir: str,
+    batch_date: date,
+    file_tables: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Take a batch's present files through to the marts, published before or not, and report the `mart_changes`.
+
+    Keys that only an earlier delivery held fall back to their other versions, or vanish. The marts change only if all
+    nine files load. A second call for the same files changes nothing.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    before = warehouse.written()
+    run_daily(spark, landing_dir, raw_dir, warehouse_dir, [batch_date], file_tables=file_tables)
+    return mart_changes(spark, before, warehouse.written())
+
+
+def mark_published(spark: SparkSession, warehouse_dir: str, batch_date: date) -> None:
+    """Record that a batch reached the marts by another way than the daily run, such as a refresh over its history."""
+    if not files.exists(spark, mark := f"{warehouse_dir}/_published/{batch_date}.history"):
+        files.publish_text(spark, mark, datetime.now(UTC).isoformat())
+
+
 def _publish(spark: SparkSession, raw_dir: str, warehouse_dir: str, mark: str, checked: bool) -> str:
     if not checked:
         write_marts(spark, raw_dir, warehouse_dir, incremental=True)

@@ -166,7 +166,12 @@ def update_warehouse(
     if sharing := updates.keys() & _FROM_BOOK:
         book = OrderBook(spark, f"{warehouse_dir}/order_book").update(raw, run_date)
         updates |= {mart: partial(updates[mart], book=book) for mart in sharing}
-    side_by_side(spark, lambda mart: updates[mart](raw, warehouse.table(mart).path, run_date), updates)
+
+    def update(mart: str) -> None:
+        updates[mart](raw, warehouse.table(mart).path, run_date)
+        warehouse.renew_views([mart])
+
+    side_by_side(spark, update, updates)
 
 
 def upsert_dimension(source: Source, raw_rows: DataFrame, path: str, run_no: int) -> Table:

@@ -6,6 +6,7 @@ Tables go to `output_dir`, or to scratch space without one.
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from martwright.models.facts import MONTH
 from martwright.models.graph import MARTS
 from martwright.operators.joins import union_all
 from martwright.plans import incremental
-from martwright.plans.build import build_warehouse, refresh_warehouse
+from martwright.plans.build import build_selection, build_warehouse, refresh_warehouse, write_marts
 from martwright.plans.daily_sales import replay_daily_merges
+from martwright.plans.sql_access import publish_database, relation_totals
 from martwright.plans.warehouse import Warehouse, control_totals
 from martwright.session import literal_frame
 from martwright.sources.catalog import CUSTOMERS
@@ -31,6 +33,15 @@ CATCH_UP_RUNS = (date(2018, 9, 1), date(2018, 9, 15), date(2018, 10, 1))
 INGESTION_CUTS = (datetime(2018, 8, 10, tzinfo=UTC), datetime(2018, 9, 20, tzinfo=UTC))
 BUILD_TIME = time(6, tzinfo=UTC)
 
+# Per build: the layer or model, whether with all that it feeds, and the last batch that it sees, if not all.
+SELECTIVE_RUNS = (
+    ("marts", False, date(2018, 1, 1)),
+    ("fact_orders", True, date(2018, 9, 1)),
+    ("intermediate", False, None),
+    ("fact_order_items", False, None),
+    ("agg_orders", False, None),
+)
+
 
 def warehouse_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dates: Sequence[date] = BUILD_RUNS
@@ -49,6 +60,53 @@ def warehouse_build(
     return report.join(union_all(stored_rows), ["run_date", "model"], "left")
 
 
+def warehouse_selective_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build a layer or a model at a time into one warehouse, and report each model's checks and table after each."""
+    warehouse = Warehouse(spark, output_dir or scratch_folder(spark))
+    outcomes, totals = [], []
+    for run_no, (name, downstream, day) in enumerate(SELECTIVE_RUNS, start=1):
+        build = build_selection(spark, data_dir, warehouse.root, name, downstream=downstream, as_of=day)
+        versions = {mart: warehouse.table(mart).version() for mart in MARTS}
+        # A table that this build left alone has been measured already.
+        measured = {(model, version) for _, model, _, _, version in outcomes}
+        for mart, rows in warehouse.written(mart for mart in MARTS if (mart, versions[mart]) not in measured).items():
+            totals.append(control_totals(mart, rows, F.lit(versions[mart]).alias("version")))
+        for model, status in build.statuses.items():
+            outcomes.append((run_no, model, status, build.failures(model), versions.get(model)))
+    report = literal_frame(spark, outcomes, "run_no long, model string, status string, failures long, version int")
+    return report.join(union_all(totals), ["model", "version"], "left").select(
+        "run_no", "model", "status", "failures", F.col("row_cnt").alias("stored_rows"), "gmv_sum"
+    )
+
+
+def warehouse_sql_access(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    built_through: date = CATCH_UP_RUNS[0],
+) -> DataFrame:
+    """What another session reads under the 28 published names after a build, after a further load, and after a rebuild.
+
+    Without a `database`, a new one is made, so that no existing view is replaced.
+    """
+    root, database = output_dir or scratch_folder(spark), database or f"martwright_{uuid4().hex}"
+    history, raw, marts_dir = RawLayer(spark, data_dir), RawLayer(spark, f"{root}/raw"), f"{root}/marts"
+
+    def read_now(stage: str) -> DataFrame:
+        totals = relation_totals(spark.newSession(), database).select(F.lit(stage).alias("stage"), "*")
+        return literal_frame(spark, totals.collect(), totals.schema)
+
+    publish_database(spark, raw.root, marts_dir, database)
+    raw.import_history(history.as_of(built_through))
+    write_marts(spark, raw.root, marts_dir)
+    built = read_now("built")
+    raw.add_history(history.newer_than(built_through))
+    loaded = read_now("loaded")
+    write_marts(spark, raw.root, marts_dir, incremental=True)
+    return union_all([built, loaded, read_now("rebuilt")])
+
+
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild all nine marts, and return the control totals of the written tables."""
     models = refresh_warehouse(spark, data_dir, output_dir or scratch_folder(spark))

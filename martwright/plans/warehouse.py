@@ -1,6 +1,6 @@
 """The warehouse: the nine marts as stored tables in one folder."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from martwright.plans.daily_sales import merge_sales_daily
 from martwright.session import side_by_side
 from martwright.sources.raw import RawLayer
 from martwright.sources.table import Table
-from martwright.sources.views import create_view
+from martwright.sources.views import add_database, create_view, databases_of
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,9 @@ class Warehouse:
         """The table of a mart. Its `description` property and its column comments say what it holds."""
         return Table(self.spark, f"{self.root}/{mart}")
 
-    def written(self) -> dict[str, DataFrame]:
-        """Every mart that has been written, as it stands now, with the same columns whichever job wrote it."""
-        return {mart: _without_bookkeeping(self.table(mart).read()) for mart in MARTS if self.table(mart).exists()}
+    def written(self, marts: Iterable[str] = MARTS) -> dict[str, DataFrame]:
+        """Those marts that have been written, as they stand now, with the same columns whichever job wrote them."""
+        return {mart: _without_bookkeeping(self.table(mart).read()) for mart in marts if self.table(mart).exists()}
 
     def store(self, models: Models, marts: Iterable[str], incremental: bool = False) -> Models:
         """Write marts that do not feed each other, and return models that build on the written tables.
@@ -45,19 +45,25 @@ class Warehouse:
                 merge_sales_daily(models, table)
             else:
                 table.replace(described(_in_purchase_order(models[mart])), table_properties(mart))
+            self.renew_views([mart])
             return table.read()
 
         return models.with_stored(side_by_side(self.spark, write, marts))
 
     def register(self, database: str) -> list[str]:
-        """Point a described view in a catalog database at each written mart's present files, and return the marts.
+        """Publish the marts as described views in a catalog database, and return those that have been written so far.
 
-        This is how SQL and BI tools read the warehouse. They keep seeing the same build until the next call.
+        This is how SQL and BI tools read the warehouse. From now on, every job that writes a mart renews its view.
         """
-        marts = self.written()
-        for mart, rows in marts.items():
-            create_view(f"{database}.{mart}", self.table(mart), rows.schema)
-        return list(marts)
+        add_database(self.spark, self.root, database)
+        self.renew_views()
+        return list(self.written())
+
+    def renew_views(self, marts: Collection[str] = MARTS) -> None:
+        """Point the views of written marts at their present files, in every database that they are registered in."""
+        for database in databases_of(self.spark, self.root):
+            for mart, rows in self.written(marts).items():
+                create_view(f"{database}.{mart}", self.table(mart), rows.schema)
 
 
 def open_models(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> Models:
@@ -65,7 +71,7 @@ def open_models(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = N
     return Models(RawLayer(spark, raw_dir), Warehouse(spark, warehouse_dir).written() if warehouse_dir else None)
 
 
-def control_totals(mart: str, rows: DataFrame) -> DataFrame:
+def control_totals(mart: str, rows: DataFrame, *further: Column) -> DataFrame:
     """One row with a mart's size and, where it has them, its units, GMV and deliveries, to compare across grains."""
 
     def total(*names: str) -> Column:
@@ -82,6 +88,7 @@ def control_totals(mart: str, rows: DataFrame) -> DataFrame:
         total("item_qty", "order_items_qty", "items_cnt").cast("long").alias("items_cnt"),
         total("item_gmv", "order_gmv", "gmv_sum").cast("double").alias("gmv_sum"),
         total("is_delivered", "delivered_orders_cnt").cast("long").alias("delivered_cnt"),
+        *further,
     )
 
 

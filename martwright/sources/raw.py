@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.session import side_by_side
-from martwright.sources import files
+from martwright.sources import files, views
 from martwright.sources.catalog import SOURCES, Source
 from martwright.sources.table import Table, partition_of
 
@@ -85,16 +85,43 @@ class RawLayer:
         table = self.table(source)
         replaced = sorted({*table.properties().get(_REPLACED, []), *map(date.isoformat, days)})
         table.replace_partitions(rows, days, {_REPLACED: replaced}, is_clustered=True)
+        self.renew_view(source)
 
     def link_history(self, export_dir: str) -> None:
         """Continue the exports in another folder, without copying them."""
         files.publish_text(self.spark, self._link, export_dir)
+        side_by_side(self.spark, self.renew_view, SOURCES)
 
     def import_history(self, origin: "RawLayer", sources: Iterable[Source] = SOURCES) -> None:
         """Copy all batches of a raw layer, which may be this one, into the partitioned tables."""
-        side_by_side(
-            self.spark, lambda source: self.table(source).replace(origin.read(source), {_IMPORTED: True}), sources
-        )
+
+        def copy(source: Source) -> None:
+            self.table(source).replace(origin.read(source), {_IMPORTED: True})
+            self.renew_view(source)
+
+        side_by_side(self.spark, copy, sources)
+
+    def add_history(self, origin: "RawLayer", sources: Iterable[Source] = SOURCES) -> None:
+        """Copy the batches of another raw layer beside those stored here, replacing any of the same date."""
+
+        def copy(source: Source) -> None:
+            rows = origin.read(source)
+            days = [batch.load_date for batch in rows.select("load_date").distinct().collect()]
+            self.replace_batches(source, self.table(source).clustered(rows), days)
+
+        side_by_side(self.spark, copy, sources)
+
+    def register(self, database: str) -> None:
+        """Publish the nine tables, with all their batches, as views in a catalog database. Every load renews them."""
+        views.add_database(self.spark, self.root, database)
+        side_by_side(self.spark, self.renew_view, SOURCES)
+
+    def renew_view(self, source: Source) -> None:
+        """Point a source's view at its present files, in every database that the layer is registered in."""
+        description = f"Every loaded batch of {source.file_name}, as delivered, with its lineage."
+        comments = dict.fromkeys(source.raw_schema.names, "")
+        for database in views.databases_of(self.spark, self.root):
+            views.define_view(self.spark, f"{database}.{source.table_name}", self._query(source), description, comments)
 
     @property
     def _link(self) -> str:
@@ -103,6 +130,16 @@ class RawLayer:
     def _folders(self, source: Source, deliveries: Deliveries) -> list[str]:
         return [f"{self.table(source).path}/{name}" for names in deliveries.values() for name in names or []]
 
+    def _query(self, source: Source) -> str:
+        """The rows of `_all_batches` in SQL. A source that was never loaded has none."""
+        table, export_path = self.table(source), self.export_path(source)
+        properties, loaded = table.properties(), views.table_query(table, source.raw_schema)
+        if properties.get(_IMPORTED) or not files.exists(self.spark, export_path):
+            return loaded
+        hidden = ", ".join(f"DATE '{day}'" for day in properties.get(_REPLACED, []))
+        is_shown = f"load_date NOT IN ({hidden})" if hidden else "true"
+        return f"{views.parquet_query(self.spark, export_path, source.raw_schema)} WHERE {is_shown} UNION ALL {loaded}"
+
     def _all_batches(self, source: Source) -> DataFrame:
         table, export_path = self.table(source), self.export_path(source)
         reader = self.spark.read.schema(source.raw_schema)

@@ -1,39 +1,77 @@
-"""Catalog views over stored tables, for readers that speak SQL and do not have this library."""
+"""Catalog views over stored tables, for readers that speak SQL and do not have this library.
 
-from collections import defaultdict
+A view names the folders of one commit, which never change, so it stays readable whatever becomes of a later write. A
+folder of tables keeps a note of each database that it is published in, by which the jobs find the views to renew.
+"""
 
-from pyspark.sql.types import StructField, StructType
+import logging
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from martwright.sources import files
 from martwright.sources.table import NULL_PARTITION, Table
 
+log = logging.getLogger(__name__)
+
+
+def add_database(spark: SparkSession, root: str, database: str) -> None:
+    """Note that the tables in `root` are published in a database, and create it unless the catalog has it."""
+    if not database.isidentifier():
+        raise ValueError(f"A database name consists of letters, digits and underscores, unlike {database!r}")
+    location = files.qualified(spark, f"{root}/_catalog/{database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(location)}")
+    if not files.exists(spark, f"{root}/_databases/{database}"):
+        files.publish_text(spark, f"{root}/_databases/{database}", "")
+
+
+def databases_of(spark: SparkSession, root: str) -> list[str]:
+    """The databases of this session's catalog in which the tables in `root` are published."""
+    noted = [name for name in files.list_names(spark, f"{root}/_databases") if name.isidentifier()]
+    absent = [name for name in noted if not spark.catalog.databaseExists(name)]
+    if absent:
+        log.warning("Views of %s are not renewed in %s, which this session's catalog lacks", root, ", ".join(absent))
+    return [name for name in noted if name not in absent]
+
 
 def create_view(name: str, table: Table, columns: StructType) -> None:
     """Create or replace a view of some columns of the table's present files, with their descriptions."""
-    comments = ", ".join(f"{field.name} COMMENT {_text(field.metadata.get('comment', ''))}" for field in columns)
-    description = _text(table.properties().get("description", ""))
-    table.spark.sql(f"CREATE OR REPLACE VIEW {name} ({comments}) COMMENT {description} AS {_query(table, columns)}")
+    comments = {field.name: field.metadata.get("comment", "") for field in columns}
+    define_view(table.spark, name, table_query(table, columns), table.properties().get("description", ""), comments)
 
 
-def _query(table: Table, columns: StructType) -> str:
-    root, folders = files.qualified(table.spark, table.path), defaultdict(list)
-    for folder in table.folders():
-        folders[_selection(folder, columns)].append(folder.removeprefix(f"{table.path}/"))
-    scans = [f"SELECT {selection} FROM parquet.`{root}/{{{','.join(names)}}}`" for selection, names in folders.items()]
-    return " UNION ALL ".join(scans) or f"SELECT {', '.join(_constant('NULL', field) for field in columns)} WHERE false"
+def define_view(spark: SparkSession, name: str, query: str, description: str, comments: dict[str, str]) -> None:
+    """Create or replace a described view. `comments` names the columns of the query, in order."""
+    columns = ", ".join(f"{column} COMMENT {sql_text(comment)}" for column, comment in comments.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {sql_text(description)} AS {query}")
 
 
-def _selection(folder: str, columns: StructType) -> str:
-    """How the columns are read from a folder. A partition's value is in the folder's name, not in its files."""
-    partition_column, _, value = folder.rpartition("/")[2].partition("=")
-    literal = "NULL" if value == NULL_PARTITION else _text(value)
-    return ", ".join(_constant(literal, field) if field.name == partition_column else field.name for field in columns)
+def table_query(table: Table, columns: StructType) -> str:
+    """One scan of the table's present folders, however many they are. A filter on the partition column skips files."""
+    folders = [folder.removeprefix(f"{table.path}/") for folder in table.folders()]
+    if not folders:
+        return f"SELECT {', '.join(_typed('NULL', field) for field in columns)} WHERE false"
+    # A partition's value is in the folder's name, not in its files.
+    partition_column = folders[0].partition("/")[2].partition("=")[0]
+    in_path = "substring_index(substring_index(_metadata.file_path, '=', -1), '/', 1)"
+    value = f"CASE WHEN {in_path} <> '{NULL_PARTITION}' THEN {in_path} END"
+    selection = ", ".join(_typed(value, field) if field.name == partition_column else field.name for field in columns)
+    return f"SELECT {selection} FROM parquet.`{files.qualified(table.spark, table.path)}/{{{','.join(folders)}}}`"
 
 
-def _constant(literal: str, field: StructField) -> str:
-    return f"CAST({literal} AS {field.dataType.simpleString()}) AS {field.name}"
+def parquet_query(spark: SparkSession, path: str, columns: StructType) -> str:
+    """A scan of plain Parquet files that gives the declared types. Times without a zone are taken to be UTC."""
+    zoneless = {field.name for field in spark.read.parquet(path).schema if field.dataType == TimestampNTZType()}
+    in_utc = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {}))"
+    values = (_typed(in_utc.format(field.name) if field.name in zoneless else field.name, field) for field in columns)
+    return f"SELECT {', '.join(values)} FROM parquet.`{files.qualified(spark, path)}`"
 
 
-def _text(text: str) -> str:
+def sql_text(text: str) -> str:
+    """A text as a literal of Spark SQL."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
+
+
+def _typed(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"

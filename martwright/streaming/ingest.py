@@ -39,6 +39,8 @@ def ingest_records(records: DataFrame, landing_dir: str, raw: RawLayer, every: s
             if not step.is_applied_to(table):
                 table.append(rows, step.properties)
             table.compact(COMPACT_AT_FOLDERS)
+            if source is not None:
+                raw.renew_view(source)
 
         judged.persist()
         try:
