@@ -1,10 +1,14 @@
 """Scoring the quality of a text by how it compresses.
 
 One Zstandard dictionary is built from good text and one from bad text. A text that resembles the good one compresses
-better with its dictionary, and the difference of the two sizes over their sum is calibrated into a probability.
+better with its dictionary, and the difference of the two sizes per byte of text is calibrated into a probability.
+
+This is done for the text's wording and again for its shape, in which all letters of a case look alike, as do all
+digits. Lists, shouting and symbol noise have the same shape in every language, so few examples of them are enough.
 """
 
-from collections.abc import Sequence
+import string
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,36 +30,74 @@ DICTIONARY_BYTES = 1 << 16
 _LEVEL = 3
 _FRAME_BYTES = 9
 _LEAST_LINE_BYTES = 12
+_MEASURES = 5
+
+# In a shape, a character beyond ASCII is one small letter: its first byte is translated and the others are dropped.
+_FURTHER_BYTES, _FIRST_BYTES = bytes(range(0x80, 0xC0)), bytes(range(0xC0, 0x100))
+_SHAPES = bytes.maketrans(
+    (string.digits + string.ascii_uppercase + string.ascii_lowercase).encode() + _FIRST_BYTES,
+    b"0" * 10 + b"A" * 26 + b"a" * (26 + len(_FIRST_BYTES)),
+)
+
+
+def shape_of(text: bytes) -> bytes:
+    """A text with its word lengths, capitals, digits and punctuation, but not its words: `Aaa aa 00!`."""
+    return text.translate(_SHAPES, _FURTHER_BYTES)
+
+
+_VIEWS = (bytes, shape_of)
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The two dictionaries that a text is compressed with."""
+    """A good and a bad dictionary for the wording of texts, and another pair for their shape."""
+
+    pairs: Sequence[tuple[bytes, bytes]]
 
-    good: bytes
-    bad: bytes
+    @classmethod
+    def of(cls, good_blocks: Sequence[bytes], bad_blocks: Sequence[bytes]) -> "Dictionaries":
+        return cls([(_dictionary(map(view, good_blocks)), _dictionary(map(view, bad_blocks))) for view in _VIEWS])
 
     def measure(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the normalised size difference, and the two things that calibration needs to know beside it.
+        """Per text, each pair's normalised size difference, and what calibration needs to know beside them.
 
-        These are how far the text compresses at all, and how short it is: a text that only repeats itself, or has
+        That is how far the text compresses at all, and how short it is: a text that only repeats itself, or has
         only a few bytes, draws little from either dictionary, so its difference is near 0 whatever its quality.
         """
-        compressors = [_compressor(self.good).compress, _compressor(self.bad).compress]
-        sizes = np.ones((len(texts), 3))
-        for size, text in zip(sizes, _encoded(texts)):
-            blocks = _blocks(text)
-            packed = (sum(map(len, map(compress, blocks))) - _FRAME_BYTES * len(blocks) for compress in compressors)
-            size += (len(text), *packed)
-        plain, good, bad = sizes.T
-        return np.column_stack([(bad - good) / (bad + good), (bad + good) / (2 * plain), (1 + plain / 16) ** -0.5])
+        encoded, measures = _encoded(texts), []
+        for view, pair in zip(_VIEWS, self.pairs):
+            plain, good, bad = _sizes(map(view, encoded), pair).T + 1
+            measures += [(bad - good) / plain, np.log((bad + good) / (2 * plain))]
+        shortness = (1 + np.array([len(text) for text in encoded]) / 16) ** -0.5
+        return np.column_stack([*measures, shortness])
+
+
+@dataclass(frozen=True)
+class TemperedCalibration:
+    """A calibration on which measurements far from the usual count only by their logarithm.
+
+    Otherwise a few examples of extreme junk flatten the curve, and milder junk passes.
+    """
+
+    centre: np.ndarray
+    spread: np.ndarray
+    calibration: Calibration
+
+    @classmethod
+    def fit(cls, measurements: np.ndarray, labels: np.ndarray) -> "TemperedCalibration":
+        known = measurements if len(labels) else np.zeros((1, measurements.shape[1]))
+        centre, spread = np.median(known, axis=0), np.maximum(known.std(axis=0), 1e-6)
+        return cls(centre, spread, Calibration.fit(np.arcsinh((measurements - centre) / spread), labels))
+
+    def log_odds(self, measurements: np.ndarray) -> np.ndarray:
+        return self.calibration.log_odds(np.arcsinh((measurements - self.centre) / self.spread))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two pairs of dictionaries, each built from one half of the examples and calibrated on the other."""
+    """Two sets of dictionaries, each built from one half of the examples and calibrated on the other."""
 
-    halves: Sequence[tuple[Dictionaries, Calibration]]
+    halves: Sequence[tuple[Dictionaries, TemperedCalibration]]
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         log_odds = [calibration.log_odds(dictionaries.measure(texts)) for dictionaries, calibration in self.halves]
@@ -80,10 +122,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 60
     unseen = F.when(F.col("half") == 0, F.col("by_1")).otherwise(F.col("by_0"))
     rows = sorted(measured.select("half", "is_good", unseen).collect())
 
-    def calibration(half: int) -> Calibration:
+    def calibration(half: int) -> TemperedCalibration:
         others = [row for row in rows if row.half != half]
-        measurements = np.array([row[2] for row in others]).reshape(len(others), 3)
-        return Calibration.fit(measurements, np.array([row.is_good for row in others], bool))
+        measurements = np.array([row[2] for row in others]).reshape(len(others), _MEASURES)
+        return TemperedCalibration.fit(measurements, np.array([row.is_good for row in others], bool))
 
     return QualityModel([(pairs[half], calibration(half)) for half in (0, 1)])
 
@@ -118,18 +160,18 @@ def _excerpts(texts: pa.Array) -> list[list[list[bytes]]]:
 
 
 def _dictionaries(excerpts: list[dict]) -> list[Dictionaries]:
-    """The pair of each half. Lines found under both labels are boilerplate, which only one might keep by chance."""
+    """Those of each half. Lines found under both labels are boilerplate, which only one might keep by chance."""
     lines = {True: set(), False: set()}
     for row in excerpts:
         lines[row["is_good"]].update(b"\n".join(row["blocks"]).split(b"\n"))
     boilerplate = {line for line in lines[True] & lines[False] if len(line) >= _LEAST_LINE_BYTES}
 
-    def dictionary(half: int, is_good: bool) -> bytes:
+    def blocks_of(half: int, is_good: bool) -> list[bytes]:
         chosen = (row["blocks"] for row in excerpts if (row["half"], row["is_good"]) == (half, is_good))
         blocks = (block.split(b"\n") for blocks in sorted(chosen, key=_shuffled) for block in blocks)
-        return _dictionary([b"\n".join(line for line in block if line not in boilerplate) for block in blocks])
+        return [b"\n".join(line for line in block if line not in boilerplate) for block in blocks]
 
-    return [Dictionaries(dictionary(half, True), dictionary(half, False)) for half in (0, 1)]
+    return [Dictionaries.of(blocks_of(half, True), blocks_of(half, False)) for half in (0, 1)]
 
 
 def _shuffled(blocks: list[bytes]) -> int:
@@ -137,14 +179,25 @@ def _shuffled(blocks: list[bytes]) -> int:
     return xxh3_64_intdigest(b"".join(blocks))
 
 
-def _dictionary(blocks: list[bytes]) -> bytes:
+def _dictionary(blocks: Iterable[bytes]) -> bytes:
     """A dictionary of the blocks' most common stretches, or all of them if they are too few to choose from."""
+    blocks = list(blocks)
     content = b"".join(blocks)
     if len(content) < 32 * BLOCK_BYTES:
         return content
     return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=200, d=6, level=_LEVEL).as_bytes()
 
 
+def _sizes(texts: Iterable[bytes], dictionaries: Sequence[bytes]) -> np.ndarray:
+    """Per text, its bytes, and then what is left of them with each dictionary."""
+    compressors, sizes = [_compressor(dictionary).compress for dictionary in dictionaries], []
+    for text in texts:
+        blocks = _blocks(text)
+        packed = (sum(map(len, map(compress, blocks))) - _FRAME_BYTES * len(blocks) for compress in compressors)
+        sizes.append((len(text), *packed))
+    return np.array(sizes, float).reshape(-1, 1 + len(dictionaries))
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     known = zstandard.ZstdCompressionDict(dictionary)
     return zstandard.ZstdCompressor(_LEVEL, known, write_content_size=False, write_dict_id=False)

@@ -8,7 +8,7 @@ import pytest
 
 from martwright.llm import queries
 from martwright.llm.calibration import Calibration, probability
-from martwright.llm.compression_classifier import QualityModel, fit_quality_model, keep_good, score_quality
+from martwright.llm.compression_classifier import QualityModel, fit_quality_model, keep_good, score_quality, shape_of
 from martwright.session import literal_frame
 from tests.llm.corpus import documents, prose, words
 
@@ -47,6 +47,23 @@ def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     assert score_quality(docs.limit(0), model).isEmpty()
 
 
+def test_a_kind_of_junk_is_known_again_in_a_language_whose_bad_examples_are_of_another_kind(spark):
+    # The second language, the lists of keywords and the noise are made up for the test.
+    foreign = str.maketrans("abcdefghijklmnopqrstuvw", "абвгдежзиклмнопрстуфхцч")
+    good = [prose(150, seed).translate(foreign if seed % 2 else {}) for seed in range(80)]
+    lists = [" | ".join(words(150, seed)) for seed in range(80, 100)]
+    noise = ["$$$ ".join(words(150, seed)).translate(foreign) for seed in range(100, 120)]
+    labels = literal_frame(spark, [(number, int(number < 80)) for number in range(120)], LABELS)
+    model = fit_quality_model(documents(spark, enumerate(good + lists + noise)), labels)
+    unseen = [text.translate(foreign) for text in (prose(150, 500), " | ".join(words(150, 501)))]
+    running_text, keywords = model.scores(pa.array(unseen))
+    assert running_text > 0.9 and keywords < queries.LEAST_QUALITY_SCORE
+
+
+def test_a_shape_has_one_byte_for_each_character():
+    assert shape_of("Grüße, NO. 42 🙂|\n".encode()) == b"Aaaaa, AA. 00 a|\n"
+
+
 @pytest.mark.parametrize("count, low, high", [(0, 0.5, 0.5), (20, 0.8, 1)])
 def test_labels_of_one_kind_or_none_give_their_share(spark, count, low, high):
     docs = documents(spark, [(seed, prose(50, seed)) for seed in range(count)])
