@@ -8,6 +8,7 @@ many fields a record had.
 """
 
 import sys
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ from martwright.functions.times import parse_plain_timestamp
 _FIELD = r'\G("?)((?<=")(?:[^"]++|"")*+|[^,]*+)\1,'
 _WHOLE_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\n]*+)'
 
+# The days that every year has, and the times of day without a leap second.
+_COMMON_DAY = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_COMMON_TIME = rf"[12]\d{{3}}-{_COMMON_DAY} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
 
 def split_fields(record: Column) -> Column:
     """The fields of a record without their enclosing quotes. Inner quotes stay doubled until `field_text`."""
@@ -62,3 +67,25 @@ def field_value(field: Column, data_type: DataType) -> Column:
 def is_misfit(field: Column, data_type: DataType) -> Column:
     """Whether a field holds something that is not a value of the type."""
     return (field != "") & field_value(field, data_type).isNull()
+
+
+def plain_record_pattern(data_types: Iterable[DataType]) -> str:
+    """A pattern that nearly every sound record of these types matches, and no other. It spares taking them apart."""
+    return rf"\A{','.join(map(_plain_field_pattern, data_types))}\z"
+
+
+def _plain_field_pattern(data_type: DataType) -> str:
+    match data_type:
+        case StringType():
+            return r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+        case TimestampType():
+            value = _COMMON_TIME
+        case LongType():
+            value = r"-?\d{1,18}"
+        case DecimalType(precision=precision, scale=scale):
+            value = rf"-?\d{{1,{precision - scale}}}(?:\.\d{{1,{scale}}})?"
+        case DoubleType():
+            value = r"-?\d{1,18}(?:\.\d++)?"
+        case _:
+            raise TypeError(f"CSV fields cannot be read as {data_type.simpleString()}")
+    return f'(?:{value}|"(?:{value})?")?'

@@ -15,7 +15,7 @@ from martwright.session import literal_frame
 from martwright.sources import files
 from martwright.sources.catalog import SOURCES, Source, sources_by_file
 from martwright.sources.csv_files import HEADER, RECORD, csv_records
-from martwright.sources.records import declared_columns, judge_records, raw_rows, with_fields
+from martwright.sources.records import declared_columns, is_plainly_sound, judge_records, raw_rows, with_fields
 from martwright.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -139,7 +139,8 @@ def _batch_and_file(sources: Mapping[str, Source]) -> dict[str, Column]:
 
 
 def _bad_records(texts: DataFrame) -> DataFrame:
-    judged = judge_records(texts.where(F.col("role") != HEADER))
+    is_doubtful = F.when(F.col("role") == RECORD, ~is_plainly_sound()).otherwise(F.col("role") != HEADER)
+    judged = judge_records(texts.where(is_doubtful))
     reason = F.when(F.col("role") != RECORD, F.col("role")).otherwise(F.col("reason"))
     return judged.withColumn("reason", reason).where(F.col("reason").isNotNull())
 

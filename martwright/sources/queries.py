@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright.sources.inspection import header_drift, infer_column_types
 from martwright.sources.landed import landed_files, landed_records
 from martwright.sources.landing import check_manifest
-from martwright.sources.records import judge_records, with_fields
+from martwright.sources.records import is_plainly_sound, judge_records, with_fields
 
 EXPECTED_BATCHES = tuple(date(2018, 10, day) for day in range(1, 10))
 
@@ -23,7 +23,8 @@ def batch_manifest_missing(
 
 def csv_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that would make the load of its file fail, with the reason."""
-    bad = judge_records(landed_records(spark, data_dir)).where(F.col("reason").isNotNull())
+    doubtful = landed_records(spark, data_dir).where(~is_plainly_sound())
+    bad = judge_records(doubtful).where(F.col("reason").isNotNull())
     return bad.select("record_id", "batch_date", "file_name", "reason", "field_cnt", "bad_column", "record_text")
 
 

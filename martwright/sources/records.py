@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.csv_text import field_value, is_misfit, split_fields
+from martwright.functions.csv_text import field_value, is_misfit, plain_record_pattern, split_fields
 from martwright.functions.planning import computed_once
 from martwright.functions.times import as_utc
 from martwright.sources.catalog import SOURCES, TEXT, Source
@@ -27,6 +27,15 @@ def with_fields(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", computed_once(split_fields(F.col("record_text"))))
 
 
+def is_plainly_sound() -> Column:
+    """Whether one pattern proves a record sound. A search for bad records has to split and judge only the others."""
+    verdict = F.lit(False)
+    for source in SOURCES:
+        matches = F.col("record_text").rlike(plain_record_pattern(source.columns.values()))
+        verdict = F.when(F.col("file_name") == source.file_name, matches).otherwise(verdict)
+    return F.coalesce(verdict, F.lit(False))
+
+
 def judge_records(records: DataFrame) -> DataFrame:
     """Keep the records of the nine source files and compare each, by position, with its source's columns.
 

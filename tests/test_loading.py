@@ -6,9 +6,11 @@ from decimal import Decimal
 import pytest
 
 from martwright.plans.ingest import load_batch, load_batches, load_report, reload_batch, scan_source
+from martwright.session import literal_frame
 from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, REVIEWS, SELLERS, SOURCES
 from martwright.sources.landing import Landing
 from martwright.sources.raw import RawLayer
+from martwright.sources.records import is_plainly_sound, judge_records
 from tests.comparing import assert_rows
 from tests.faults import lose_cached_blocks, stopped_at_commit
 from tests.rows import at, customer, item, order, september, sound_history, write_batch, write_raw
@@ -108,6 +110,22 @@ def test_quotes_far_apart_are_judged_by_their_places_and_not_by_their_distance(s
         assert_rows(delivery.rows(SELLERS).select("seller_city"), [("\n".join(["santos", *between, "centro"]),)])
 
 
+def test_only_sound_records_are_spared_the_full_judgement(spark):
+    numbers = ["0", "-7", "1.5", "1.505", "1.", "1e3", "٣", *("9" * digits for digits in (16, 17, 18, 19, 400))]
+    days = [f"2018-{month:02}-{day:02} 00:00:00" for month in range(14) for day in (0, 28, 29, 30, 31, 32)]
+    times = ["2016-02-29 23:59:59", "2018-01-01 24:00:00", "2018-01-01 00:00:60", "0000-01-01 00:00:00"]
+    values = [*numbers, *days, *times, "1582-10-10 00:00:00", "", " 1", "1\n", "a,b", 'a"b', 'a""b', '"']
+    records = [
+        (source.file_name, ",".join(field if at == place else "" for at in range(len(source.columns))))
+        for source in SOURCES
+        for place in range(len(source.columns))
+        for field in (*values, *(f'"{value}"' for value in values))
+    ]
+    rows = literal_frame(spark, [*records, (ORDER_ITEMS.file_name, ITEM)], "file_name string, record_text string")
+    spared = judge_records(rows.where(is_plainly_sound())).select("record_text", "reason").collect()
+    assert (ITEM, None) in spared and not [row for row in spared if row.reason]
+
+
 def test_a_file_may_be_a_folder_of_parts(spark, tmp_path):
     landing = write_batch(tmp_path / "landing", DAY, sellers=None)
     (folder := tmp_path / f"landing/dt={DAY}/sellers.csv").mkdir()
