@@ -4,7 +4,7 @@ One Zstandard dictionary is built from good text and one from bad text. A text t
 better with its dictionary, and the difference of the two sizes per byte of text is calibrated into a probability.
 
 This is done for the text's wording and again for its shape, in which all letters of a case look alike, as do all
-digits. Lists, shouting and symbol noise have the same shape in every language, so few examples of them are enough.
+digits. Lists, shouting and symbol noise have the same shape in every language, so fewer examples of them are needed.
 """
 
 import string
@@ -30,7 +30,8 @@ DICTIONARY_BYTES = 1 << 16
 _LEVEL = 3
 _FRAME_BYTES = 9
 _LEAST_LINE_BYTES = 12
-_MEASURES = 5
+# A text has two measures of its wording, two of its shape, and its shortness.
+_MEASURES, _OF_SHAPE = 5, slice(2, 5)
 
 # In a shape, a character beyond ASCII is one small letter: its first byte is translated and the others are dropped.
 _FURTHER_BYTES, _FIRST_BYTES = bytes(range(0x80, 0xC0)), bytes(range(0xC0, 0x100))
@@ -93,11 +94,32 @@ class TemperedCalibration:
         return self.calibration.log_odds(np.arcsinh((measurements - self.centre) / self.spread))
 
 
+@dataclass(frozen=True)
+class QualityOdds:
+    """The odds that a text is good by all its measures, lowered where its shape alone gives worse ones.
+
+    Wording may explain all labels and still be blind to junk in a language that had no such example. The shape of a
+    few bytes proves little, so its objection counts by the length of the text.
+    """
+
+    by_all: TemperedCalibration
+    by_shape: TemperedCalibration
+
+    @classmethod
+    def fit(cls, measures: np.ndarray, labels: np.ndarray) -> "QualityOdds":
+        return cls(TemperedCalibration.fit(measures, labels), TemperedCalibration.fit(measures[:, _OF_SHAPE], labels))
+
+    def log_odds(self, measures: np.ndarray) -> np.ndarray:
+        overall, shortness = self.by_all.log_odds(measures), measures[:, -1]
+        objection = np.maximum(overall - self.by_shape.log_odds(measures[:, _OF_SHAPE]), 0)
+        return overall - (1 - shortness) * objection
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Two sets of dictionaries, each built from one half of the examples and calibrated on the other."""
 
-    halves: Sequence[tuple[Dictionaries, TemperedCalibration]]
+    halves: Sequence[tuple[Dictionaries, QualityOdds]]
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         log_odds = [calibration.log_odds(dictionaries.measure(texts)) for dictionaries, calibration in self.halves]
@@ -122,10 +144,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 60
     unseen = F.when(F.col("half") == 0, F.col("by_1")).otherwise(F.col("by_0"))
     rows = sorted(measured.select("half", "is_good", unseen).collect())
 
-    def calibration(half: int) -> TemperedCalibration:
+    def calibration(half: int) -> QualityOdds:
         others = [row for row in rows if row.half != half]
         measurements = np.array([row[2] for row in others]).reshape(len(others), _MEASURES)
-        return TemperedCalibration.fit(measurements, np.array([row.is_good for row in others], bool))
+        return QualityOdds.fit(measurements, np.array([row.is_good for row in others], bool))
 
     return QualityModel([(pairs[half], calibration(half)) for half in (0, 1)])
 
