@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from martwright.functions.numbers import ONE_CENT
 from martwright.gate import ERROR, WARN, Gate
 from martwright.models.facts import PURCHASE_KEY
-from martwright.models.graph import FACTS, MODELS, Models, current_name, staging_name
+from martwright.models.graph import CURRENT, FACTS, MODELS, Models, current_name, staging_name
 from martwright.quality.checks import (
     AcceptedRange,
     AcceptedValues,
@@ -177,6 +177,8 @@ def check_models(checks: Sequence[Check], models: Models) -> Gate:
 
 def run_suite(models: Models, names: Collection[str] = MODELS) -> Gate:
     """Run every check of all or some models, reconciliations included. The gate passes unless one gives an error."""
+    # A current state feeds its own checks, those of its children and every mart, so each history is reduced only once.
+    models = models.materialized(name for name in CURRENT if name in names)
     if "agg_orders" in names:
         # The facts are then needed for their own checks, for the KPI tables and for both sides of the reconciliations.
         models = models.materialized(FACTS)
