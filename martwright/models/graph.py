@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from martwright.models import aggregates, dimensions, facts
 from martwright.models.current import CURRENT_ORDER_COLUMNS, current_rows
 from martwright.models.staging import stage
-from martwright.operators.joins import lookup
+from martwright.operators.joins import hot_keys, salted_lookup
 from martwright.session import side_by_side
 from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Source
 from martwright.sources.raw import RawLayer
 from martwright.sources.scratch import materialize
 
 MODELLED_SOURCES = (CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS)
+# Each fact, its source, and what gives that source's rows the fact's keys.
+_ORDER_ROWS = ("fact_orders", ORDERS, facts.purchases)
+_ITEM_ROWS = ("fact_order_items", ORDER_ITEMS, facts.order_lines)
 
 
 def staging_name(source: Source) -> str:
@@ -46,6 +49,7 @@ class Models:
         self.stored = dict(stored or {})
         self.spark = raw.spark if raw else next(iter(self.stored.values())).sparkSession
         self._derived: dict[str | Source, DataFrame] = {}
+        self._hot: dict[str, list] = {}
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw_dir: str) -> "Models":
@@ -118,7 +122,24 @@ class Models:
         """Exactly the rows of the item fact, without the columns that they inherit from their orders."""
         if "fact_order_items" in self.stored:
             return self.lines()
-        return lookup(self.lines(), self.current(ORDERS, "order_id"), "order_id", "left_semi")
+        return self.lookup(self.lines(), self.current(ORDERS, "order_id"), "order_id", "left_semi")
+
+    def hot(self, key: str) -> list:
+        """The hot values of `customer_key` among the orders, or of another of the item fact's keys among the items.
+
+        They are sought once, in rows that take no shuffle to read: the stored ones, or else all versions.
+        """
+        if key not in self._hot:
+            fact, source, derive = _ORDER_ROWS if key == "customer_key" else _ITEM_ROWS
+            rows = self.stored.get(fact)
+            if rows is None:
+                rows = derive(self.current(source) if current_name(source) in self.stored else self.staged(source))
+            self._hot[key] = hot_keys(rows, key)
+        return self._hot[key]
+
+    def lookup(self, rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """Join fact rows to a table with few rows per key, salting the keys that are `hot`."""
+        return salted_lookup(rows, table, key, self.hot(key), how)
 
     def purchased_when(self, is_wanted: Column) -> tuple[DataFrame, DataFrame]:
         """The order fact rows whose purchase date key meets a condition, and lines that cover those orders."""
@@ -185,7 +206,8 @@ FACTS = {
         lambda m: facts.order_fact(m.current(ORDERS, *facts.ORDER_FACT_INPUTS)), ("int_orders_latest",)
     ),
     "fact_order_items": Model(
-        lambda m: facts.item_fact(m.purchases(), m.lines()), ("int_orders_latest", "int_order_items_latest")
+        lambda m: facts.item_fact(m.purchases(), m.lines(), hot_orders=m.hot("order_id")),
+        ("int_orders_latest", "int_order_items_latest"),
     ),
 }
 AGGREGATES = {

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import or_zero, sums
-from martwright.operators.joins import lookup
+from martwright.operators.joins import hot_keys, lookup, salted_lookup
 from martwright.sources.scratch import materialize
 
 # A basket is expanded in tiles of about this many items, which spread over tasks.
@@ -110,10 +110,13 @@ class Baskets:
         uniform = 1 / max(self.items.count(), 1)
         scores = self.items.select("item", "weight_sum", "shared_cnt", F.lit(uniform).alias("score"))
         offer = F.col("score") / F.col("weight_sum")
+        hot_items, hot_baskets = hot_keys(self.members, "item"), hot_keys(self.members, "basket")
         for _ in range(iterations):
-            offers = lookup(self.members, scores.select("item", offer.alias("offer")), "item", "inner")
+            offered = scores.select("item", offer.alias("offer"))
+            offers = salted_lookup(self.members, offered, "item", hot_items, "inner")
             pots = offers.groupBy("basket").agg(F.sum("offer").alias("pot"))
-            drawn = lookup(self.members, pots, "basket", "inner").groupBy("item").agg(F.sum("pot").alias("pots"))
+            shares = salted_lookup(self.members, pots, "basket", hot_baskets, "inner")
+            drawn = shares.groupBy("item").agg(F.sum("pot").alias("pots"))
             received = F.col("pots") - F.col("shared_cnt") * offer
             next_score = (1 - damping) * uniform + damping * received
             scores = materialize(scores.join(drawn, "item").withColumn("score", next_score).drop("pots"))

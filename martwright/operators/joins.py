@@ -1,11 +1,17 @@
 """Joins that tolerate hot keys, and unions of many frames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot from about so many rows on. Only the hottest are salted, so no other holds over 0.4% of all rows.
+HOT_ROWS, MOST_HOT_KEYS = 20_000, 256
+_SAMPLED_SHARE = 0.01
+# Salts are dealt to partitions by their hash, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 8
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", match_nulls: bool = False
@@ -24,6 +30,29 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The hot values of a column, null included, by a sample. They decide what a join costs, never what it returns."""
+    counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+    hottest = counts.where(F.col("_rows") >= HOT_ROWS * _SAMPLED_SHARE).orderBy(F.desc("_rows")).take(MOST_HOT_KEYS)
+    return [row[key] for row in hottest]
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Collection, how: str = "left") -> DataFrame:
+    """`lookup`, with the rows of the `hot` keys dealt over all tasks, whatever the session's adaptive settings are.
+
+    The table's rows for those keys are repeated once per salt. A row's salt is a hash of its values, so a task that is
+    run again sends it to the same place; rows that are equal throughout should be counted before they are joined.
+    """
+    if not hot:
+        return lookup(rows, table, key, how)
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_listed = F.col(key).isin([value for value in hot if value is not None])
+    is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(is_listed)
+    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64("*"), F.lit(salts)).cast("int")).otherwise(0))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return lookup(dealt, repeated, [key, "_salt"], how).drop("_salt")
+
+
 def _same_value(column: str) -> Column:
     return F.greatest(column, column)
 

@@ -39,7 +39,7 @@ def recommend_products(models: Models, per_buyer: int = 10) -> DataFrame:
 
 def purchased_products(models: Models) -> DataFrame:
     """The distinct buyer, `product_id` and category of all purchases by known buyers of products in the catalogue."""
-    lines = lookup(models.lines(), _orders_of_buyers(models), "order_id", "inner")
+    lines = models.lookup(models.lines(), _orders_of_buyers(models), "order_id", "inner")
     bought = with_attributes(lines.select(BUYER, "product_key").distinct(), models, PRODUCTS, "product_id", CATEGORY)
     return bought.where(F.col("product_id").isNotNull()).drop("product_key")
 

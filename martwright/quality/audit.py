@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.times import days_between, utc_date
 from martwright.models.current import attributes_of, batch_versions, version_order
 from martwright.models.graph import MODELLED_SOURCES, Models, staging_name
-from martwright.operators.joins import lookup, union_all
+from martwright.operators.joins import union_all
 from martwright.operators.latest import latest_per_key, with_change_flags
 from martwright.sources.catalog import ORDER_ITEMS, ORDERS, SOURCES, Source
 from martwright.sources.raw import RawLayer
@@ -88,7 +88,7 @@ def arrival_lags(models: Models) -> DataFrame:
         .where(F.col("purchased").isNotNull())
     )
     item_spans = models.staged(ORDER_ITEMS).groupBy(*ORDER_ITEMS.keys).agg(*span)
-    items = lookup(item_spans, orders.select("order_id", "purchased"), "order_id", "inner")
+    items = models.lookup(item_spans, orders.select("order_id", "purchased"), "order_id", "inner")
 
     def lags(keys: DataFrame, subject: str) -> DataFrame:
         ends = [days_between("purchased", end).alias(f"{subject}_{end}") for end in ("first", "last")]

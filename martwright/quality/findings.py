@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.models.current import attributes_of
 from martwright.models.graph import MODELLED_SOURCES, Models, current_name, staging_name
-from martwright.operators.joins import lookup, union_all
+from martwright.operators.joins import hot_keys, salted_lookup, union_all
 from martwright.operators.sieve import Sieve
 from martwright.quality.checks import AcceptedRange, AcceptedValues, Check, NotNull, References, columns_read
 from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Source
@@ -94,12 +94,14 @@ def rejected_values(checks: Sequence[Check], models: Models) -> DataFrame:
 def failing_rows(model: str, checks: Sequence[Check], models: Models) -> DataFrame:
     """The rows of a model that fail a check on their own, with all their `failed_checks` and the `failed_cnt`."""
     checks = [check for check in checks if check.model == model]
+    models = models.materialized([model])
     rows, frames, labels = models[model], models.narrowed(columns_read(checks)), []
     for number, check in enumerate(checks):
         fails = check.is_suspect()
         if isinstance(check, References):
             keys = frames[check.parent].select(F.col(check.parent_column).alias(check.column)).distinct()
-            rows = lookup(rows, keys.withColumn(f"_found_{number}", F.lit(True)), check.column)
+            found = keys.withColumn(f"_found_{number}", F.lit(True))
+            rows = salted_lookup(rows, found, check.column, hot_keys(models[model], check.column))
             fails &= F.col(f"_found_{number}").isNull()
         elif not isinstance(check, (NotNull, AcceptedRange, AcceptedValues)):
             continue

@@ -13,7 +13,7 @@ from martwright.models.current import batch_versions
 from martwright.models.dimensions import SURROGATE_KEYS
 from martwright.models.facts import PURCHASE_KEY
 from martwright.models.graph import Models
-from martwright.operators.joins import lookup
+from martwright.operators.joins import hot_keys, lookup, salted_lookup
 from martwright.operators.ranking import exact_percentiles
 from martwright.reports.star import with_attributes
 from martwright.sources.catalog import CUSTOMERS, GEOLOCATION, ORDERS, REVIEWS, SELLERS, Source
@@ -160,13 +160,14 @@ def freight_by_distance(models: Models, band_km: int = 250) -> DataFrame:
     def located(source: Source, role: str) -> DataFrame:
         prefix = f"{role}_zip_code_prefix"
         places = centres.toDF(prefix, f"{role}_lat", f"{role}_lng")
-        return lookup(models.dimension(source, prefix), places, prefix, "inner").drop(prefix)
+        crowded = hot_keys(models.staged(source), prefix)
+        return salted_lookup(models.dimension(source, prefix), places, prefix, crowded, "inner").drop(prefix)
 
-    destinations = lookup(models.purchases(), located(CUSTOMERS, "customer"), SURROGATE_KEYS[CUSTOMERS])
-    origins = lookup(models.lines(), located(SELLERS, "seller"), SURROGATE_KEYS[SELLERS])
+    destinations = models.lookup(models.purchases(), located(CUSTOMERS, "customer"), SURROGATE_KEYS[CUSTOMERS])
+    origins = models.lookup(models.lines(), located(SELLERS, "seller"), SURROGATE_KEYS[SELLERS])
     ends = map(F.col, ("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
     return (
-        lookup(origins, destinations, "order_id", "inner")
+        models.lookup(origins, destinations, "order_id", "inner")
         .withColumn("km", great_circle_km(*ends))
         .groupBy((F.floor(F.col("km") / band_km) * band_km).alias("band_km"))
         .agg(

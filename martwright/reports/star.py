@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from martwright.models.dimensions import SURROGATE_KEYS
 from martwright.models.facts import PURCHASE_KEY
 from martwright.models.graph import Models
-from martwright.operators.joins import lookup
 from martwright.sources.catalog import Source
 
 
@@ -15,7 +14,7 @@ def with_attributes(rows: DataFrame, models: Models, source: Source, *attributes
 
     These dimensions grow with the business, so Spark decides by their measured size whether to broadcast them.
     """
-    return lookup(rows, models.dimension(source, *attributes), SURROGATE_KEYS[source])
+    return models.lookup(rows, models.dimension(source, *attributes), SURROGATE_KEYS[source])
 
 
 def on_calendar(rows: DataFrame, models: Models, *attributes: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators import sieve
 from martwright.operators.components import component_roots
-from martwright.operators.joins import lookup
+from martwright.operators.joins import hot_keys, lookup, salted_lookup
 from martwright.operators.latest import latest_per_key, validity_periods
 from martwright.operators.merge import merge_into
 from martwright.operators.ranking import exact_percentiles, numbered
@@ -54,6 +54,25 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregates(spark, configure)
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_result_whichever_keys_are_called_hot(spark, how):
+    rows = spark.range(200).select("id", F.nullif(F.col("id") % 5, F.lit(0)).alias("key"))
+    table = literal_frame(spark, [(1, "one"), (1, "uno"), (2, "two"), (None, "none")], "key long, name string")
+    expected = tuples(lookup(rows, table, "key", how))
+    for hot in ([None], [1, 3, None, 9]):
+        assert_rows(salted_lookup(rows, table, "key", hot, how), expected)
+
+
+@pytest.mark.parametrize("hot", [7, None])
+def test_a_third_of_the_rows_on_one_key_is_dealt_evenly_without_adaptive_execution(spark, configure, hot):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(150_000).select("id", F.when(F.col("id") % 3 == 0, hot).otherwise(F.col("id")).alias("key"))
+    assert hot_keys(rows, "key") == [hot]
+    joined = salted_lookup(rows, spark.range(150_000).selectExpr("id AS key", "-id AS value"), "key", [hot])
+    sizes = [row[1] for row in tuples(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("value")))]
+    assert sum(sizes) == 150_000 and max(sizes) < 1.5 * 150_000 / 8
+
+
 def test_a_crowded_sieve_keeps_every_key_and_about_one_stranger_in_a_hundred(spark, monkeypatch):
     monkeypatch.setattr(sieve, "ADDRESS_BITS", 10)
     rows = spark.range(105_000).select(F.nullif("id", F.lit(0)).cast("string").alias("key"), "id")

@@ -4,11 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.models.graph import MODELS, Models
 from martwright.operators.sieve import Sieve
-from martwright.quality.suite import check_models, declared_checks
-from martwright.sources.catalog import ORDER_ITEMS, ORDERS
+from martwright.quality.suite import check_models, declared_checks, run_suite
+from martwright.reports.star import with_attributes
+from martwright.sources.catalog import ORDER_ITEMS, ORDERS, SELLERS
 from martwright.sources.raw import RawLayer
 from tests.rows import order, september, write_raw
 
@@ -47,6 +49,26 @@ def test_checks_read_only_the_keys_of_their_parents(models):
     assert "raw_customers" in plan and "customer_city" not in plan
 
 
+def test_the_suite_reduces_no_history_a_second_time(models):
+    plan = plan_of(run_suite(models).report)
+    assert "partial_max" not in plan
+    assert len(re.findall(r"FileScan .*/raw_", plan)) == 5
+
+
+@pytest.mark.parametrize("column", ["order_id", "seller_id"])
+def test_the_items_of_a_hot_order_or_seller_are_joined_in_all_tasks(spark, configure, models, column):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    staged, order_id = models.staged(ORDER_ITEMS), models.staged(ORDERS).dropna(subset="order_id").first().order_id
+    values = {name: F.lit(None).cast(kind) for name, kind in staged.dtypes}
+    values |= {"order_id": F.lit(order_id), "order_item_id": F.col("id"), "seller_id": F.lit("busy")}
+    crowded = models.with_stored({"stg_order_items": spark.range(40_000).withColumns(values).drop("id")})
+    joined = crowded["fact_order_items"]
+    if column == "seller_id":
+        joined = with_attributes(joined, crowded, SELLERS, "seller_state")
+    sizes = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts().field("counts")
+    assert len(sizes) == 8 and max(sizes.to_pylist()) < 40_000 / 4
+
+
 def test_a_sieve_shuffles_its_own_words_but_not_the_sieved_rows(models):
     plan = plan_of(Sieve(ORDERS.keys, models.raw.read(ORDERS)).passing(models.raw.read(ORDER_ITEMS)))
     assert re.findall(r"Exchange hashpartitioning\((\D+)", plan) == ["_groupingexpression#"]
