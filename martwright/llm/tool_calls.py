@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from martwright.llm.expressions import using
 from martwright.llm.json_schema import violations
-from martwright.operators.joins import lookup, union_all
+from martwright.operators.joins import lookup
 from martwright.operators.ranking import numbered
+from martwright.operators.sieve import Sieve
 from martwright.sources.scratch import materialize
 
 _CALL_BLOCK = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
@@ -61,8 +62,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """
     turns = _turns(messages)
     calls, results = materialize(_calls(turns)), _results(turns)
-    links = materialize(_links(calls, results)).hint("shuffle_hash")
-    return union_all([_text_entries(turns), _call_entries(calls, links, tools), _result_entries(results, links)])
+    mentions = _validated(calls, tools).unionByName(results, allowMissingColumns=True)
+    linked = lookup(mentions, _links(calls, results).hint("shuffle_hash"), _LINK, match_nulls=True)
+    return _text_entries(turns).unionByName(_linked_entries(linked))
 
 
 def _turns(messages: DataFrame) -> DataFrame:
@@ -86,8 +88,15 @@ def _calls(turns: DataFrame) -> DataFrame:
 
         return using(F.try_parse_json(block), fields)
 
-    listed = F.transform(F.regexp_extract_all("text", F.lit(_CALL_BLOCK)), parsed)
-    with_waves = using(listed, lambda calls: F.zip_with(calls, _waves(calls), lambda c, w: c.withField("wave", w)))
+    def placed(calls: Column) -> Column:
+        """Give each call its `wave`, and keep only those `references` that its own turn does not settle."""
+
+        def place(call: Column, wave: Column) -> Column:
+            return call.withField("wave", wave).withField("references", F.array_except(call["references"], calls["id"]))
+
+        return F.zip_with(calls, _waves(calls), place)
+
+    with_waves = using(F.transform(F.regexp_extract_all("text", F.lit(_CALL_BLOCK)), parsed), placed)
     rows = turns.where(F.col("role") == "assistant").select(*_TURN, F.posexplode(with_waves).alias("index", "call"))
     order = _order(F.coalesce("call.wave", F.lit(_CYCLE_WAVE)), F.col("index"))
     return rows.select("conv_id", order.alias("order"), "call.*").drop("wave")
@@ -132,6 +141,7 @@ def _results(turns: DataFrame) -> DataFrame:
         _order(F.lit(_TEXT_WAVE), F.lit(0)).alias("order"),
         call_id.alias("id"),
         F.when(call_id.isNotNull(), content).otherwise(_quoted("text")).alias("content"),
+        F.lit(False).alias("is_call"),
     )
 
 
@@ -147,36 +157,56 @@ def _text_entries(turns: DataFrame) -> DataFrame:
     around_calls = F.btrim(F.regexp_replace("text", _CALL_BLOCK, ""), F.lit(" \t\r\n"))
     texts = turns.where(~F.col("role").eqNullSafe("tool") & ~(has_calls & (around_calls == "")))
     message = _object(content=_quoted(F.when(has_calls, around_calls).otherwise(F.col("text"))), role=_quoted("role"))
-    return _entries(texts, _order(F.lit(_TEXT_WAVE), F.lit(0)), message, False, _faults())
+    return _entries(texts, _order(F.lit(_TEXT_WAVE), F.lit(0)), message, F.lit(False), _faults())
 
 
-def _call_entries(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
+def _dangling(calls: DataFrame) -> DataFrame:
+    """The calls that refer to one that is missing or in a later turn. Only calls that are referred to are shuffled."""
     uses = calls.select("conv_id", "order", F.explode("references").alias("id"))
+    used = Sieve(_LINK, uses).passing(calls).groupBy(*_LINK).agg(F.min("order").alias("first_call"))
     turns = [F.struct(f"{order}.turn", f"{order}.turn_hash") for order in ("first_call", "order")]
-    unmet = lookup(uses, links, _LINK, match_nulls=True).where(F.col("first_call").isNull() | (turns[0] > turns[1]))
-    dangling = materialize(unmet.select("conv_id", "order", F.lit(True).alias("dangles")).distinct())
-    schemas = materialize(tools.groupBy("name").agg(F.min("parameters").alias("schema"), F.lit(True).alias("is_known")))
+    unmet = lookup(uses, used, _LINK, match_nulls=True).where(F.col("first_call").isNull() | (turns[0] > turns[1]))
+    return materialize(unmet.select("conv_id", "order", F.lit(True).alias("dangles")).distinct())
+
 
-    rows = lookup(lookup(calls, schemas, "name"), dangling, ["conv_id", "order"], match_nulls=True)
+def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
+    """The calls with their `own_faults`: those that do not depend on their results."""
+    schemas = materialize(tools.groupBy("name").agg(F.min("parameters").alias("schema"), F.lit(True).alias("is_known")))
+    rows = lookup(lookup(calls, _dangling(calls), ["conv_id", "order"], match_nulls=True), schemas, "name")
     is_readable = F.col("unreadable").isNull()
     faults = _faults(
-        malformed_call=~is_readable,
-        duplicate_call=F.col("order") != F.col("first_call"),
-        unanswered_call=is_readable & F.col("first_result").isNull(),
         unknown_tool=is_readable & F.col("is_known").isNull(),
         circular_reference=F.col("order.wave") == _CYCLE_WAVE,
         dangling_reference=F.col("dangles"),
     )
     broken = violations(F.try_parse_json("arguments"), F.when(is_readable, F.try_parse_json("schema")), _REFERENCE)
     faults = F.concat(faults, F.transform(broken, lambda each: F.concat(F.lit("invalid_arguments "), each)))
+    fields = *_LINK, "order", "name", "arguments", "unreadable"
+    return rows.select(*fields, F.lit(True).alias("is_call"), faults.alias("own_faults"))
 
+
+def _linked_entries(linked: DataFrame) -> DataFrame:
+    is_call = F.col("is_call")
+    order, message, faults = (F.when(is_call, one).otherwise(other) for one, other in zip(_as_call(), _as_result()))
+    return _entries(linked, order, message, is_call, faults)
+
+
+def _as_call() -> tuple[Column, Column, Column]:
+    """The order, message and faults of a linked call."""
+    is_readable = F.col("unreadable").isNull()
+    faults = _faults(
+        malformed_call=~is_readable,
+        duplicate_call=F.col("order") != F.col("first_call"),
+        unanswered_call=is_readable & F.col("first_result").isNull(),
+    )
     call = _object(arguments=F.col("arguments"), id=F.col("id"), name=_quoted("name"))
     listed = F.concat(F.lit("["), F.when(is_readable, call).otherwise(""), F.lit("]"))
     message = _object(content=_quoted("unreadable"), role=F.lit('"assistant"'), tool_calls=listed)
-    return _entries(lookup(rows, links, _LINK, match_nulls=True), F.col("order"), message, True, faults)
+    return F.col("order"), message, F.concat(faults, "own_faults")
 
 
-def _result_entries(results: DataFrame, links: DataFrame) -> DataFrame:
+def _as_result() -> tuple[Column, Column, Column]:
+    """The order, message and faults of a linked result. The first one for a call moves right behind it."""
     answers = F.col("first_call").isNotNull() & (F.col("order") == F.col("first_result"))
     order = F.when(answers, F.col("first_call").withField("is_answer", F.lit(True))).otherwise(F.col("order"))
     faults = _faults(
@@ -184,21 +214,20 @@ def _result_entries(results: DataFrame, links: DataFrame) -> DataFrame:
         orphan_result=F.col("id").isNotNull() & F.col("first_call").isNull(),
         duplicate_result=F.col("order") != F.col("first_result"),
     )
-    message = _object(content=F.col("content"), role=F.lit('"tool"'), tool_call_id=F.col("id"))
-    return _entries(lookup(results, links, _LINK, match_nulls=True), order, message, False, faults)
+    return order, _object(content=F.col("content"), role=F.lit('"tool"'), tool_call_id=F.col("id")), faults
 
 
-def _entries(rows: DataFrame, order: Column, message: Column, is_call: bool, faults: Column) -> DataFrame:
-    columns = {"order": order, "message": message, "is_call": F.lit(is_call), "faults": faults}
+def _entries(rows: DataFrame, order: Column, message: Column, is_call: Column, faults: Column) -> DataFrame:
+    columns = {"order": order, "message": message, "is_call": is_call, "faults": faults}
     return rows.select("conv_id", *(column.alias(name) for name, column in columns.items()))
 
 
 def _later_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     """The `part` of each turn that does not fit into the first of its conversation. Usually there is none."""
     sizes = turns.select(*_TURN, (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("bytes"))
-    sizes = materialize(sizes.distinct())
+    # Repeats only raise a total, so they need to be taken out of the conversations that seem long and no others.
     long = sizes.groupBy("conv_id").agg(F.sum("bytes").alias("total")).where(F.col("total") > part_bytes)
-    in_long = lookup(sizes, materialize(long), "conv_id", "left_semi", match_nulls=True)
+    in_long = lookup(sizes, materialize(long), "conv_id", "left_semi", match_nulls=True).distinct()
     part = F.floor((F.col("running_total") - F.col("bytes")) / part_bytes).alias("part")
     placed = numbered(in_long, ["conv_id"], ["turn", "turn_hash"], accumulate="bytes")
     return materialize(placed.select(*_TURN, part).where(F.col("part") > 0))

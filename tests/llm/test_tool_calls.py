@@ -44,6 +44,7 @@ CONVERSATIONS = {
     3: [("assistant", call("a")), *(("user", prose(1000, seed)) for seed in range(9)), result("a")],
     4: [("user", prose(100_000, 1)), (None, "no role"), ("assistant", None), ("user", "")],
     5: [("assistant", '<tool_call>{"id": "a", "name": "add", "arguments": "{\\"a\\": 1}"}</tool_call>'), result("a")],
+    6: [("assistant", call("a")), result("a"), ("assistant", call("b", x=use("a"))), result("b")],
 }
 FAULTY = {
     "malformed_call": [("assistant", '<tool_call>{"id": "a", ')],
@@ -105,6 +106,10 @@ def test_calls_follow_the_results_that_they_need(formatted):
     assert found == expected and formatted[2, 0].faults == []
 
 
+def test_a_call_may_use_the_result_of_an_earlier_turn(formatted):
+    assert formatted[6, 0][3:] == (4, 2, [])
+
+
 @pytest.mark.parametrize("conv_id, fault", list(enumerate(FAULTY, 100)))
 def test_a_fault_is_named_and_drops_nothing(formatted, conv_id, fault):
     row = formatted[conv_id, 0]
