@@ -1,38 +1,71 @@
 """Checking JSON values against JSON Schemas that differ from row to row, with built-in functions alone."""
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martwright.llm.expressions import using
 
 _NODES = "array<struct<path string, value variant, schema variant>>"
+_DEFINITION = r"^#/(?:\$defs|definitions)/([^/]+)$"
+_NO_ALTERNATIVE = '{"anyOf": []}'
+_EXACT = "decimal(38, 12)"
 
 
 def violations(value: Column, schema: Column, placeholder: str = "") -> Column:
     """How a variant breaks a schema, also a variant: a sorted list of texts such as `$.stops[1].city: type`.
 
-    The keywords type, enum, minimum, maximum, minLength, maxLength, minItems, maxItems, required, properties, items and
-    additionalProperties apply at any depth. Others are ignored, and a null schema allows everything. A part of the
-    value whose JSON matches the pattern `placeholder` stands for something not yet known, and fits any schema.
+    These keywords apply at any depth: type, enum, const, minimum, maximum, their exclusive forms, multipleOf, the limits
+    on length, items and properties, uniqueItems, required, properties, additionalProperties, prefixItems, items, allOf,
+    anyOf, and $ref to the root or one of its definitions. oneOf counts as anyOf. An alternative is chosen by its own
+    keywords, such as type and required: if just one fits the value is checked against it, and if several do it passes.
+
+    Other keywords are ignored, and a null schema allows everything. A part of the value whose JSON matches the pattern
+    `placeholder` stands for something not yet known, and fits any schema.
     """
 
-    def one_level_down(state: Column, _: Column) -> Column:
-        known = F.filter(state["nodes"], lambda node: ~_json(node["value"]).rlike(f"^(?:{placeholder})$"))
-        below, broken = (F.flatten(F.transform(known, step)) for step in (_children, _broken_keywords))
-        return F.struct(below.alias("nodes"), F.concat(state["found"], broken).alias("found"))
+    def checked(root: Column) -> Column:
+        def one_step(state: Column, _: Column) -> Column:
+            def visited(known: Column) -> Column:
+                below = F.flatten(F.transform(known, lambda node: _children(node, root["schema"])))
+                found = F.concat(state["found"], F.flatten(F.transform(known, _broken_keywords)))
+                return F.struct(below.alias("nodes"), found.alias("found"))
+
+            known = F.filter(state["nodes"], lambda node: ~_json(node["value"]).rlike(f"^(?:{placeholder})$"))
+            return F.when(F.size(state["nodes"]) > 0, using(known, visited)).otherwise(state)
+
+        start = F.struct(F.array(root), F.array()).cast(f"struct<nodes {_NODES}, found array<string>>")
+        steps = F.array_repeat(F.lit(0), _most_steps(root))
+        return F.aggregate(steps, start, one_step, lambda state: F.sort_array(F.array_distinct(state["found"])))
+
+    return using(_node(F.lit("$"), value, schema), checked)
+
+
+def _node(path: Column, value: Column, schema: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+
+
+def _most_steps(root: Column) -> Column:
+    """Each step enters another of the schema's objects. Through $ref it may meet them again at each level of a value."""
+
+    def steps(schema: Column) -> Column:
+        levels = F.when(schema.contains('"$ref"'), F.regexp_count(_json(root["value"]), F.lit(r"[\[{]"))).otherwise(0)
+        return F.coalesce(F.regexp_count(schema, F.lit(r"\{")) * (levels + 1), F.lit(0))
+
+    return using(F.to_json(root["schema"]), steps)
 
-    root = F.array(F.struct(F.lit("$"), value, schema))
-    start = F.struct(root, F.array()).cast(f"struct<nodes {_NODES}, found array<string>>")
-    # A schema cannot be nested more deeply than it has braces.
-    levels = F.array_repeat(F.lit(0), F.coalesce(F.regexp_count(F.to_json(schema), F.lit(r"\{")), F.lit(0)))
-    return F.aggregate(levels, start, one_level_down, lambda state: F.sort_array(state["found"]))
+
+def _keyword(schema: Column, name: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(schema, f"$.{name}", kind)
 
 
 def _broken_keywords(node: Column) -> Column:
-    value, schema = node["value"], node["schema"]
+    """What a node's value breaks by itself. A keyword comes first in each comparison, so an absent one costs nothing."""
+    value, keyword = node["value"], partial(_keyword, node["schema"])
 
-    def keyword(name: str, kind: str = "double") -> Column:
-        return F.try_variant_get(schema, f"$.{name}", kind)
+    def limit(name: str) -> Column:
+        return F.to_json(keyword(name)).try_cast("double")
 
     def broken(text: Column) -> Column:
         kind = _json_type(text)
@@ -41,18 +74,28 @@ def _broken_keywords(node: Column) -> Column:
         items, names = F.array_size(_elements(value)), F.map_keys(_members(value))
         types = F.coalesce(keyword("type", "array<string>"), F.split(keyword("type", "string"), ","))
         declared = F.coalesce(F.map_keys(keyword("properties", "map<string, variant>")), F.array())
-        is_closed = ~keyword("additionalProperties", "boolean")
+        undeclared = F.array_size(F.array_except(names, declared))
+        distinct = F.array_size(F.array_distinct(F.transform(_elements(value), _json)))
+        remainder = F.try_mod(F.when(kind == "number", text.try_cast(_EXACT)), keyword("multipleOf", _EXACT))
         fails = {
             "type": ~F.arrays_overlap(types, F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))),
             "enum": ~F.exists(keyword("enum", "array<variant>"), lambda option: _json(option) == text),
-            "minimum": number < keyword("minimum"),
-            "maximum": number > keyword("maximum"),
-            "minLength": length < keyword("minLength"),
-            "maxLength": length > keyword("maxLength"),
-            "minItems": items < keyword("minItems"),
-            "maxItems": items > keyword("maxItems"),
+            "const": F.to_json(keyword("const")) != text,
+            "minimum": limit("minimum") > number,
+            "maximum": limit("maximum") < number,
+            "exclusiveMinimum": limit("exclusiveMinimum") >= number,
+            "exclusiveMaximum": limit("exclusiveMaximum") <= number,
+            "multipleOf": remainder != 0,
+            "minLength": limit("minLength") > length,
+            "maxLength": limit("maxLength") < length,
+            "minItems": limit("minItems") > items,
+            "maxItems": limit("maxItems") < items,
+            "uniqueItems": F.when(keyword("uniqueItems", "boolean"), distinct < items),
+            "minProperties": limit("minProperties") > F.array_size(names),
+            "maxProperties": limit("maxProperties") < F.array_size(names),
             "required": F.array_size(F.array_except(keyword("required", "array<string>"), names)) > 0,
-            "additionalProperties": is_closed & (F.array_size(F.array_except(names, declared)) > 0),
+            "additionalProperties": F.when(~keyword("additionalProperties", "boolean"), undeclared > 0),
+            "anyOf": F.array_size(keyword("anyOf", "array<variant>")) == 0,
         }
         findings = (F.when(failed, F.concat(node["path"], F.lit(f": {name}"))) for name, failed in fails.items())
         return F.filter(F.array(*findings), lambda finding: finding.isNotNull())
@@ -60,23 +103,48 @@ def _broken_keywords(node: Column) -> Column:
     return using(_json(value), broken)
 
 
-def _children(node: Column) -> Column:
-    """The members or elements of a node's value for which its schema has a schema."""
-    path, value, schema = node["path"], node["value"], node["schema"]
-
-    def child(step: Column, inner_value: Column, inner_schema: Column) -> Column:
-        return F.struct(F.concat(path, step).alias("path"), inner_value.alias("value"), inner_schema.alias("schema"))
+def _children(node: Column, root_schema: Column) -> Column:
+    """What else a node's schema asks: of the members or elements of its value, and of the value under other schemas."""
+    path, value, keyword = node["path"], node["value"], partial(_keyword, node["schema"])
 
     def member(entry: Column) -> Column:
-        declared = F.try_element_at(F.try_variant_get(schema, "$.properties", "map<string, variant>"), entry["key"])
-        inner_schema = F.coalesce(declared, F.try_variant_get(schema, "$.additionalProperties", "variant"))
-        return child(F.concat(F.lit("."), entry["key"]), entry["value"], inner_schema)
+        declared = F.try_element_at(keyword("properties", "map<string, variant>"), entry["key"])
+        schema = F.coalesce(declared, keyword("additionalProperties"))
+        return _node(F.concat(path, F.lit("."), entry["key"]), entry["value"], schema)
 
     def element(item: Column, index: Column) -> Column:
-        return child(F.format_string("[%d]", index), item, F.try_variant_get(schema, "$.items", "variant"))
+        schema = F.coalesce(F.get(keyword("prefixItems", "array<variant>"), index), keyword("items"))
+        return _node(F.concat(path, F.format_string("[%d]", index)), item, schema)
+
+    def itself(schema: Column) -> Column:
+        return _node(path, value, schema)
+
+    lists = (
+        F.coalesce(F.transform(F.map_entries(_members(value)), member), F.transform(_elements(value), element)),
+        F.transform(keyword("allOf", "array<variant>"), itself),
+        F.array(itself(_referred(keyword("$ref", "string"), root_schema)), itself(_alternative(node))),
+    )
+    return F.filter(F.flatten(F.array_compact(F.array(*lists))), lambda each: each["schema"].isNotNull())
+
+
+def _referred(reference: Column, root_schema: Column) -> Column:
+    definitions = F.coalesce(*(_keyword(root_schema, name, "map<string, variant>") for name in ("$defs", "definitions")))
+    defined = F.try_element_at(definitions, F.regexp_extract(reference, _DEFINITION, 1))
+    return F.when(reference == "#", root_schema).when(reference.rlike(_DEFINITION), defined)
+
+
+def _alternative(node: Column) -> Column:
+    """The only alternative that fits the value; a schema that allows nothing if none does, and null if several do."""
+
+    def fits(schema: Column) -> Column:
+        return F.size(using(_node(node["path"], node["value"], schema), _broken_keywords)) == 0
+
+    def chosen(fitting: Column) -> Column:
+        count = F.array_size(fitting)
+        return F.when(count == 0, F.parse_json(F.lit(_NO_ALTERNATIVE))).when(count == 1, F.get(fitting, 0))
 
-    inner = F.coalesce(F.transform(F.map_entries(_members(value)), member), F.transform(_elements(value), element))
-    return F.filter(F.coalesce(inner, F.array().cast(_NODES)), lambda each: each["schema"].isNotNull())
+    alternatives = F.coalesce(*(_keyword(node["schema"], name, "array<variant>") for name in ("anyOf", "oneOf")))
+    return using(F.filter(alternatives, fits), chosen)
 
 
 def _json(value: Column) -> Column:

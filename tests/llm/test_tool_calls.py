@@ -156,3 +156,37 @@ def test_schemas_are_checked_at_any_depth(spark):
     values = literal_frame(spark, [(json.dumps(value),) for value, _ in cases], "value string")
     found = values.select(violations(F.parse_json("value"), F.parse_json(F.lit(json.dumps(schema)))))
     assert [row[0] for row in found.collect()] == [expected for _, expected in cases]
+
+
+def test_references_alternatives_and_further_limits_are_checked(spark):
+    link = {"type": "object", "properties": {"n": {"type": "integer"}, "next": {"$ref": "#/$defs/link"}}}
+    chain = {"$defs": {"link": link}, "anyOf": [{"$ref": "#/$defs/link"}, {"type": "null"}]}
+    optional = {"anyOf": [{"type": "array", "items": {"type": "string"}}, {"type": "null"}]}
+    pair = {"prefixItems": [{"const": "x"}, {"const": None}], "items": {"type": "integer"}, "uniqueItems": True}
+    price = {"exclusiveMinimum": 0, "exclusiveMaximum": 20, "multipleOf": 0.01}
+    deep = {"n": "last"}
+    for _ in range(20):
+        deep = {"n": 1, "next": deep}
+    cases = [
+        (chain, None, []),
+        (chain, {"n": 1, "next": {"n": 2}}, []),
+        (chain, deep, [f"${'.next' * 20}.n: type"]),
+        ({"type": "array", "items": {"$ref": "#"}}, [[[]], [[[1]]]], ["$[1][0][0][0]: type"]),
+        ({"$ref": "#", "type": "string"}, 1, ["$: type"]),
+        ({"$ref": "#/$defs/missing"}, 1, []),
+        (optional, None, []),
+        (optional, ["a", 1], ["$[1]: type"]),
+        (optional, 5, ["$: anyOf"]),
+        ({"oneOf": [{"required": ["a"]}, {"required": ["b"]}]}, {"c": 1}, ["$: anyOf"]),
+        ({"allOf": [{"minProperties": 2}, {"maxProperties": 0}]}, {"a": 1}, ["$: maxProperties", "$: minProperties"]),
+        (pair, ["x", None, 1], []),
+        (pair, ["y", 0, 0], ["$: uniqueItems", "$[0]: const", "$[1]: const"]),
+        (price, 19.99, []),
+        (price, 0, ["$: exclusiveMinimum"]),
+        (price, 20.005, ["$: exclusiveMaximum", "$: multipleOf"]),
+        ({"minimum": 0, "exclusiveMinimum": True, "multipleOf": 0}, 0.5, []),
+    ]
+    texts = [(json.dumps(schema), json.dumps(value)) for schema, value, _ in cases]
+    rows = literal_frame(spark, texts, "schema string, value string")
+    found = rows.select(violations(F.parse_json("value"), F.parse_json("schema")))
+    assert [row[0] for row in found.collect()] == [expected for *_, expected in cases]
