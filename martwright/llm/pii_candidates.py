@@ -21,13 +21,19 @@ CUES = {
     "mailbox": "contact email mail write kontakt courriel correo",
     "secret": "apikey auth bearer credential key pass passwd password pwd secret token kennwort passwort passe clave"
     " contraseña",
+    "identity": "licence license passport ausweis personalausweis reisepass passeport permis dni pasaporte",
+    "street": "address deliver home live lives ship anschrift wohnt domicile habite domicilio vive",
+    "name": "author customer patient signed kunde auteur cliente paciente",
 }
 # Words that announce numbers and codes which identify things rather than people.
 HARMLESS_CUES = (
     "amount build checksum commit digest doi hash id invoice isbn item md5 order part population price published ref"
     " release revision serial sha sha256 sku ticket timestamp total tracking updated uuid version bestellung rechnung"
-    " commande facture factura pedido"
+    " commande facture factura pedido brand column file product project table"
 )
+# Titles that stand before a person's name, and phrases by which people introduce themselves.
+TITLES = ("Dr.", "Miss", "Mr", "Mr.", "Mrs", "Mrs.", "Ms.", "Frau", "Herr", "Madame", "Mme", "Monsieur", "Sr.", "Sra.")
+INTRODUCTIONS = ("my name is", "mein Name ist", "je m'appelle", "me llamo")
 # How well-known access keys and tokens begin.
 KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "gho_", "ghp_", "glpat-", "hf_", "sk-", "sk_live_", "xoxb-", "xoxp-")
 
@@ -39,28 +45,53 @@ _DIGITS = {"telephone": (7, 15), "payment": (13, 19), "ssn": (9, 9)}
 _MOST_GROUPS = 6
 _CONTEXT_CHARS = 40
 _CONTEXT_WORDS = 4
+_NAME_SIGN_CHARS = 10
 
 _NUMBER_RUN = re.compile(r"[0-9+(](?:[ ()./-]{0,2}[0-9])++")
 _NUMBER_GROUP = re.compile(r"[0-9+(](?:\S*[0-9])?")
 _DATE = re.compile(r"[0-9]{1,2}([./-])[0-9]{1,2}\1(?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)")
 _IPV6 = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])")
 _AT, _DOT = (rf"(?: ?[\[({{]{word}[\])}}] ?| {word} )" for word in ("(?:at|AT|@)", "(?:dot|DOT)"))
 _SPELLED_MAIL = re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}+(?:{_DOT}\w++)?{_AT}[\w-]++(?:(?:{_DOT}|\.)[\w-]++){{1,4}}")
 _SPELLING_SIGN = re.compile(r"[\[({ ](?:(?:at|AT|@)[\])}]|(?:dot|DOT)[\])} ]|@ )")
 _OPAQUE_WORD = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+(?:\.[A-Za-z0-9_-]{16,}+)*+={0,2}")
 _ASSIGNED_VALUE = re.compile(r"""[=:] ?["']?([^\s"',;]{5,}[^\s"',;.])""")
+_STATED_VALUE = re.compile(r"""(?:word|wort|WORD|pwd) ist? ([^\s"',;]{5,}[^\s"',;.])""")
+_URL_LOGIN = re.compile(r"://([^\s/:@]++:[^\s/@]++)@")
+_PRIVATE_KEY = re.compile(r"(-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----[\w+/=\s]++-----END [A-Z ]{0,12}PRIVATE KEY-----)")
+_WORDED_DATE = re.compile(
+    r"\b(?:[0-9]{1,2}\.? (?:de )?[^\W\d_]{3,16} (?:de )?|[A-Z][a-z]{2,16}\.? [0-9]{1,2}, )(?:19|20)[0-9]{2}\b"
+)
+_DOCUMENT_NUMBER = re.compile(r"\b(?:[A-Z]{1,2}[0-9]{6,9}[A-Z]?|[0-9]{8}[A-Z])\b")
+_PROPER = r"[A-ZÀ-Þ][a-zß-ÿ]++(?:-[A-ZÀ-Þ][a-zß-ÿ]++)?"
+_NAME_LEAD = "|".join(map(re.escape, [*TITLES, *(phrase.partition(" ")[2] for phrase in INTRODUCTIONS)]))
+_NAME_LABEL = "|".join(["name", "nom", "nombre", *CUES["name"].split()])
+_NAME_SIGN = re.compile(rf"(?:\b(?:{_NAME_LEAD})|\b(?i:{_NAME_LABEL}):)\Z")
+_PROPER_RUN = re.compile(rf" (?<![a-z]{{3}}\. )(?=({_PROPER})(?: ({_PROPER})(?: ({_PROPER}))?)?\b)")
+# Words that only ever mean a street. Others, such as Drive and Court, need an announcing word.
+_STREET_WORD = re.compile(r"Street|St\b|Ave|Road|Rd\b|Blvd|oulevard|stra(?:ß|ss)e|str\.|gasse|rue |avenue|Calle|Paseo")
+_STREET = re.compile(
+    rf"\b(?:[0-9]{{1,5}}[A-Za-z]?(?: {_PROPER}){{1,3}} (?:Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive|Court)"
+    rf"|[0-9]{{1,4}},? (?:rue|avenue|boulevard|chemin|place)(?: de| des| du| la){{0,2}}(?: {_PROPER}){{1,2}}"
+    rf"|(?:Calle|Avenida|Paseo|Plaza)(?: de| del| la){{0,2}}(?: {_PROPER}){{1,2}},? [0-9]{{1,4}}"
+    r"|[A-ZÄÖÜ][\w-]{2,30}(?:stra(?:ß|ss)e|str\.|gasse|allee|platz|weg) [0-9]{1,4}[a-z]?)\b"
+)
 _WORD = re.compile(r"[^\W_]+")
 
 
 def candidates(text: str) -> list[Span]:
     """All proposals for a text, each once."""
-    found = [Span("secret", *value.span(1)) for value in _ASSIGNED_VALUE.finditer(text)]
+    secrets = _ASSIGNED_VALUE, _STATED_VALUE, _URL_LOGIN, _PRIVATE_KEY
+    found = [Span("secret", *value.span(1)) for pattern in secrets for value in pattern.finditer(text)]
+    found += _names(text)
     found += [Span("secret", *word.span()) for word in _OPAQUE_WORD.finditer(text) if not _is_plain_word(word[0])]
     if _SPELLING_SIGN.search(text):
         found += [Span("mailbox", *address.span()) for address in _SPELLED_MAIL.finditer(text)]
     if has_digit(text):
         found += [*_numbers(text), *_accounts(text)]
+        worded = {"birthdate": _WORDED_DATE, "identity": _DOCUMENT_NUMBER, "street": _STREET}
+        found += [Span(kind, *each.span()) for kind, pattern in worded.items() for each in pattern.finditer(text)]
         found += [Span("host", *address.span()) for address in _IPV6.finditer(text)] if ":" in text else []
     return list(dict.fromkeys(found))
 
@@ -69,6 +100,13 @@ def _is_plain_word(word: str) -> bool:
     return word.isalpha() and word[1:].islower()
 
 
+def _names(text: str) -> Iterator[Span]:
+    """The first one, two and three capitalised words after a title, an introduction or a label."""
+    for run in _PROPER_RUN.finditer(text):
+        if _NAME_SIGN.search(text, max(run.start() - _NAME_SIGN_CHARS, 0), run.start()):
+            yield from (Span("name", run.start(1), run.end(word)) for word in (1, 2, 3) if run[word])
+
+
 def _numbers(text: str) -> Iterator[Span]:
     """Every few neighbouring groups of a run of numbers, since a phone and a card number may stand side by side."""
     for run in _NUMBER_RUN.finditer(text):
@@ -84,7 +122,7 @@ def _numbers(text: str) -> Iterator[Span]:
 def _accounts(text: str) -> Iterator[Span]:
     """An account number may end after any of its later groups, since the next word may look like one."""
     for account in _IBAN.finditer(text):
-        ends = (group.end() for group in _WORD.finditer(text, *account.span()))
+        ends = (group.end() for group in _WORD.finditer(text, *account.span(1)))
         yield from (Span("iban", account.start(), end) for end in ends if end - account.start() >= 15)
 
 
@@ -116,7 +154,8 @@ def _format_features(value: str, kind: str) -> list[float]:
         ". " in value,
         "::" in value,
         not value.strip("0123456789abcdef-"),
-        value.startswith(KEY_PREFIXES),
+        value.startswith((*KEY_PREFIXES, "-----BEGIN")),
+        kind == "street" and bool(_STREET_WORD.search(value)),
         _has_right_check_digits(value, digits, kind),
     ]
 
@@ -148,4 +187,6 @@ def _context_features(text: str, span: Span) -> list[float]:
         after[1:].isdigit(),
         before.rstrip(" \"'").endswith("="),
         before.endswith(('"', "'")),
+        before.endswith("://") and after.startswith("@"),
+        span.kind == "name" and after.startswith(" ") and after[1:].isupper(),
     ]

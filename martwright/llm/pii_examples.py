@@ -8,10 +8,18 @@ import random
 import string
 from collections.abc import Iterator
 
-from martwright.llm.pii_candidates import CUES, HARMLESS_CUES, KEY_PREFIXES, KINDS, iban_remainder
+from martwright.llm.pii_candidates import (
+    CUES,
+    HARMLESS_CUES,
+    INTRODUCTIONS,
+    KEY_PREFIXES,
+    KINDS,
+    TITLES,
+    iban_remainder,
+)
 from martwright.llm.pii_patterns import Span, luhn_remainder
 
-# In a form, each of these signs stands for a random character of its set, and W for a random word.
+# In a form, each of these signs stands for a random character of its set, W for a random word and N for a name.
 _SIGNS = {
     "#": string.digits,
     "%": "23456789",
@@ -32,13 +40,20 @@ _EVIDENT = {
         "W [at] W [dot] com|W.W(at)W.org|W at W dot net|W dot W at W dot com|W##[at]W[dot]co[dot]uk|W AT W DOT de"
         "|W @ W.fr|W {at} W.es"
     ),
+    "street": (
+        "%## N Street|%# N N Road|%### N Ave|%#B N St|Nstraße %#|Nstr. %a|%# rue de la N|%, avenue N N|Calle N %#"
+        "|Paseo de la N, %##"
+    ),
+    "name": "N|N N|N N|N N N|N-N N",
 }
 # The forms that are personal data after a word that announces them, and harmless otherwise.
 _AMBIGUOUS = {
     "telephone": "%##%######|%##-####|%## %## ####|%## ### ###|0## #######|0##########",
     "payment": "4###############|5### #### #### ####|4###-####-####-####",
     "ssn": "#########|### ## ####",
-    "birthdate": "1#.0%.19##|0%/2#/19##|%/%/200#|19##-0%-1#|201#-11-2#",
+    "birthdate": "1#.0%.19##|0%/2#/19##|%/%/200#|19##-0%-1#|201#-11-2#|% N 19##|N 1#, 19##|2#. N 200#|1# de W de 19##",
+    "identity": "X#######|C########|AB######|QQ######C|########Z",
+    "street": "%## N Drive|20## N Court|%# N N Lane|Nweg %#|Nplatz %|% place de la N|Plaza N %",
     "secret": f"{'&' * 18}|{'&' * 32}|{'&' * 40}|{'&' * 64}|{'*' * 20}|{'*' * 40}|~~~#~~~~|~~~~~#~~~~~~~~|W##|W####!",
 }
 # Forms that are never personal data: amounts, times, ranges, book and part numbers, versions, paths and names in code.
@@ -47,6 +62,7 @@ _HARMLESS = (
     "|978-#-###-#####-#|#-###-#####-#|1############|#.#.####.#####|## ## ### # ####|19## 19## 20## 20##|%## %## %## %##"
     "|#.## #.## #.## #.##|201#-0%-1# 1#:2#:3#|20##0%1#|^^##-#######|XX## #### #### ####|&&:&&:&&|W::W"
     "|&&&&&&&&-&&&&-4&&&-a&&&-&&&&&&&&&&&&|https://W.org/W/W-W-####|/W/W/W/W#|W_W_W_W|W-W-W-W|W: W|W=W|W = W.W(W)"
+    "|File name: N|product name: N N|Table name: N|project name is N N|brand name is N"
 )
 _SYLLABLES = "a an ar be ch co de el en er es ing in is la le ment on ou que re sch st te th the tion un ver".split()
 _FILLERS = ("", "", "", "is ", "number ", "no. ", "me on ")
@@ -60,6 +76,8 @@ def annotated_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Sp
         for _ in range(chance.randint(1, 3)):
             kind, cues, value = _draw(chance)
             lead, trail = _announcement(chance, cues, kind)
+            if kind == "secret" and chance.random() < 0.15:
+                lead, value, trail = _embedded_secret(chance)
             if kind:
                 spans.append(Span(kind, len(text + lead), len(text + lead + value)))
             gap = " " if chance.random() < 0.25 else chance.choice((" ", " ", ", ", ". ", ".\n")) + _prose(chance)
@@ -70,7 +88,7 @@ def annotated_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Sp
 def _draw(chance: random.Random) -> tuple[str | None, str, str]:
     """A kind, or None for a look-alike; the words that may announce the value, if any; and the value."""
     kind, roll = chance.choice(("telephone", "payment", "secret", *KINDS)), chance.random()
-    if roll < 0.35 and kind != "birthdate":
+    if roll < 0.35 and kind not in ("birthdate", "identity"):
         return kind, chance.choice(("", CUES[kind])), _evident(chance, kind)
     if roll < 0.75 and kind in _AMBIGUOUS:
         value = _filled(chance, _AMBIGUOUS[kind])
@@ -95,8 +113,23 @@ def _evident(chance: random.Random, kind: str) -> str:
     return _filled(chance, _EVIDENT[kind])
 
 
+def _embedded_secret(chance: random.Random) -> tuple[str, str, str]:
+    """A login inside a URL, a password in a sentence or a private key, with what stands before and after it."""
+    roll = chance.random()
+    if roll < 0.35:
+        return _filled(chance, "https://|W://"), _filled(chance, "W:~~~~#~~~|W:W|W:W##"), _filled(chance, "@W.org|@W/W")
+    if roll < 0.7:
+        return "password is ", _filled(chance, "W##|W####!|~~~#~~~~"), ""
+    label = chance.choice(("", "EC ", "RSA ", "OPENSSH ")) + "PRIVATE KEY"
+    lines = [_filled(chance, "*" * 64) for _ in range(chance.randint(1, 3))]
+    return "", "\n".join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"]), ""
+
+
 def _announcement(chance: random.Random, cues: str, kind: str | None) -> tuple[str, str]:
     """What stands directly before and after a value."""
+    if kind == "name":
+        labels = [f"{label.title()}:" for label in ("name", "nom", "nombre", *CUES["name"].split())]
+        return chance.choice([*TITLES, *INTRODUCTIONS, *labels]) + " ", ""
     if not cues:
         return "", ""
     cue = chance.choice((str.lower, str.lower, str.title, str.upper))(chance.choice(cues.split()))
@@ -107,8 +140,12 @@ def _announcement(chance: random.Random, cues: str, kind: str | None) -> tuple[s
 
 
 def _filled(chance: random.Random, forms: str) -> str:
-    form = chance.choice(forms.split("|"))
-    return "".join(_word(chance) if sign == "W" else chance.choice(_SIGNS.get(sign, sign)) for sign in form)
+    def drawn(sign: str) -> str:
+        if sign in "WN":
+            return _word(chance).title() if sign == "N" else _word(chance)
+        return chance.choice(_SIGNS.get(sign, sign))
+
+    return "".join(map(drawn, chance.choice(forms.split("|"))))
 
 
 def _in_fours(value: str, separator: str) -> str:
