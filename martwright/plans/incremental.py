@@ -21,7 +21,7 @@ from martwright.models.facts import MONTH, PURCHASE_KEY, with_month
 from martwright.models.graph import Models, dimension_name
 from martwright.models.order_rows import models_of
 from martwright.models.staging import stage
-from martwright.operators.joins import lookup
+from martwright.operators.joins import hot_keys, lookup
 from martwright.operators.latest import latest_per_key
 from martwright.operators.merge import merge_into
 from martwright.operators.sieve import Sieve
@@ -106,7 +106,8 @@ def update_item_fact(raw: RawLayer, path: str, run_date: date, book: OrderBook |
     def derive(rows: DataFrame) -> DataFrame:
         orders = facts.purchases(rows.where("is_order"), F.col("merged_on").alias("order_merged_on"))
         lines = facts.order_lines(rows.where(~F.col("is_order")), "merged_on")
-        return with_month(facts.item_fact(orders, lines, F.greatest("merged_on", "order_merged_on").alias("merged_on")))
+        merged_on = F.greatest("merged_on", "order_merged_on").alias("merged_on")
+        return with_month(facts.item_fact(orders, lines, merged_on, hot_orders=hot_keys(changes.rows, "order_id")))
 
     changes = _BookChanges("fact_order_items", raw, Table(raw.spark, path, MONTH), run_date, book)
     return changes.merge(derive, ORDER_ITEMS.keys)

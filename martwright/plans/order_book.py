@@ -4,7 +4,7 @@ It stands between the raw layer and the marts that need an order together with i
 it once per run, and those marts then read only the months that have changed, instead of the raw history.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martwright.functions.times import month_key, utc_date
 from martwright.models.facts import MONTH
 from martwright.models.order_rows import current_order_rows, order_rows
-from martwright.operators.joins import lookup
+from martwright.operators.joins import hot_keys, salted_lookup
 from martwright.operators.merge import partitions_in
 from martwright.operators.sieve import Sieve
 from martwright.plans.progress import Run
@@ -43,7 +43,7 @@ class OrderBook:
         arrivals = order_rows(*(run.versions(source, ORDERS.keys) for source in SOURCES))
         arrivals = arrivals.withColumn("merged_on", F.lit(run.day))
         if run.processed is None:
-            self.table.replace(_with_months(current_order_rows(arrivals)), run.progress)
+            self.table.replace(_with_months(current_order_rows(arrivals), hot_keys(arrivals, "order_id")), run.progress)
             return self
 
         touched = Sieve(ORDERS.keys, run.touched(ORDERS.keys))
@@ -51,7 +51,8 @@ class OrderBook:
         stored = self.table.read(months)
         reloaded = [F.col("load_date").isin(run.reloaded[source]) for source in SOURCES]
         standing = touched.passing(stored).where(~F.when(F.col("is_order"), reloaded[0]).otherwise(reloaded[1]))
-        changed = _with_months(_current(standing.drop(MONTH).unionByName(arrivals)))
+        hot_orders = hot_keys(stored.drop(MONTH).unionByName(arrivals), "order_id")
+        changed = _with_months(_current(standing.drop(MONTH).unionByName(arrivals)), hot_orders)
         rows = self.table.clustered(changed).unionByName(touched.failing(stored))
         self.table.replace_partitions(rows, months, run.progress, is_clustered=True)
         return self
@@ -78,9 +79,9 @@ def _dated_orders(rows: DataFrame) -> DataFrame:
     return rows.where("is_order").withColumn(MONTH, utc_date("order_purchase_ts")).withColumn(MONTH, month_key(MONTH))
 
 
-def _with_months(current: DataFrame) -> DataFrame:
+def _with_months(current: DataFrame, hot_orders: Collection[str | None]) -> DataFrame:
     orders = _dated_orders(current)
     homes = orders.select("order_id", MONTH, F.lit(True).alias("has_order"))
-    items = lookup(current.where(~F.col("is_order")), homes, "order_id")
+    items = salted_lookup(current.where(~F.col("is_order")), homes, "order_id", hot_orders)
     month = F.when(F.col("has_order"), F.col(MONTH)).otherwise(WAITING)
     return orders.unionByName(items.withColumn(MONTH, month).drop("has_order"))
