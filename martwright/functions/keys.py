@@ -1,14 +1,44 @@
-"""Surrogate keys."""
+"""Surrogate keys, and a shorter form in which keys are shuffled."""
 
-from pyspark.sql import Column
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The text that stands for a null id, and the separator between parts. Stored keys depend on both.
 NULL_TOKEN = "_dbt_utils_surrogate_key_null_"
 SEPARATOR = "-"
 
+_DIGEST, _VERBATIM = b"\x00", b"\x01"
+
 
 def surrogate_key(*columns: str) -> Column:
     """The hex MD5 of the columns' text. It is never null and depends on nothing else, so facts need no key lookup."""
     parts = [F.coalesce(F.col(column).cast("string"), F.lit(NULL_TOKEN)) for column in columns]
     return F.md5(F.concat_ws(SEPARATOR, *parts))
+
+
+def packed(column: str) -> Column:
+    """A text as bytes that are equal exactly when the texts are, but do not sort like them. Null stays null.
+
+    Shuffle compression finds nothing to save in a hex digest, so one is packed into half its length. Any other text
+    keeps its own bytes, and the first byte tells which of the two it is.
+    """
+    text = F.col(column).cast("string")
+    digest, verbatim = F.concat(F.lit(_DIGEST), F.unhex(text)), F.concat(F.lit(_VERBATIM), text.cast("binary"))
+    return F.when(text.rlike(r"\A[0-9a-f]{32}\z"), digest).otherwise(verbatim)
+
+
+def unpacked(column: str) -> Column:
+    """The text that was `packed`."""
+    tag, content = F.substring(column, 1, 1), F.substr(column, F.lit(2))
+    return F.when(tag == F.lit(_DIGEST), F.lower(F.hex(content))).otherwise(content.cast("string"))
+
+
+def while_packed(columns: Collection[str], step: Callable[..., DataFrame], *frames: DataFrame) -> DataFrame:
+    """`step(*frames)`, with some text columns `packed` meanwhile. The step may only carry, group and join by them."""
+
+    def converted(rows: DataFrame, convert: Callable[[str], Column]) -> DataFrame:
+        return rows.withColumns({name: convert(name) for name in rows.columns if name in columns})
+
+    return converted(step(*(converted(frame, packed) for frame in frames)), unpacked)

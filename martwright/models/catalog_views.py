@@ -68,7 +68,9 @@ def _staging_query(database: str, source: Source, columns: Sequence[str]) -> str
 
 
 def _current_query(database: str, source: Source, staged: Sequence[str], columns: Sequence[str]) -> str:
+    """The batch date ranks first and is aggregated apart, so counting keys or dating them shuffles no other column."""
     keys, ranking = ", ".join(source.keys), ", ".join(version_order(source, staged))
-    chosen = f"SELECT {keys}, max(struct({ranking})) AS latest FROM {database}.{staging_name(source)} GROUP BY {keys}"
-    values = ", ".join(name if name in source.keys else f"latest.{name} AS {name}" for name in columns)
+    newest = f"max(load_date) AS load_date, max(struct({ranking})) AS latest"
+    chosen = f"SELECT {keys}, {newest} FROM {database}.{staging_name(source)} GROUP BY {keys}"
+    values = ", ".join(name if name in (*source.keys, "load_date") else f"latest.{name} AS {name}" for name in columns)
     return f"SELECT {values} FROM ({chosen})"

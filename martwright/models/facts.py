@@ -1,13 +1,13 @@
 """The two facts: one row per order, and one row per unit sold."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import surrogate_key
 from martwright.functions.times import date_key, days_between, month_of_key, utc_date
-from martwright.operators.joins import salted_lookup
+from martwright.operators.joins import reduced_lookup
 
 # The day of purchase as YYYYMMDD, and its month as YYYYMM.
 PURCHASE_KEY, MONTH = "order_purchase_date_key", "year_month"
@@ -89,10 +89,18 @@ def order_lines(items: DataFrame, *carried: Column | str) -> DataFrame:
 
 
 def item_fact(
-    order_purchases: DataFrame, lines: DataFrame, *carried: Column | str, hot_orders: Collection[str | None] = ()
+    order_purchases: DataFrame,
+    lines: DataFrame,
+    *carried: Column | str,
+    hot_orders: Collection[str | None] = (),
+    to_lines: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> DataFrame:
-    """The order lines whose order has arrived, each with that order's customer and purchase date."""
-    return salted_lookup(lines, order_purchases, "order_id", hot_orders, "inner").select(*ITEM_FACT_COLUMNS, *carried)
+    """The order lines whose order has arrived, each with that order's customer and purchase date.
+
+    Item versions may stand in for the lines if `to_lines` reduces them, which then takes no shuffle of its own.
+    """
+    sold = reduced_lookup(lines, to_lines, order_purchases, "order_id", hot_orders, "inner")
+    return sold.select(*ITEM_FACT_COLUMNS, *carried)
 
 
 def with_month(fact: DataFrame) -> DataFrame:

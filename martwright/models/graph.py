@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from martwright.functions.keys import while_packed
 from martwright.models import aggregates, dimensions, facts
 from martwright.models.current import CURRENT_ORDER_COLUMNS, current_rows
 from martwright.models.staging import stage
@@ -18,6 +19,7 @@ MODELLED_SOURCES = (CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS)
 # Each fact, its source, and what gives that source's rows the fact's keys.
 _ORDER_ROWS = ("fact_orders", ORDERS, facts.purchases)
 _ITEM_ROWS = ("fact_order_items", ORDER_ITEMS, facts.order_lines)
+_ORDER_KEYS = ("order_id", "customer_key")
 
 
 def staging_name(source: Source) -> str:
@@ -91,9 +93,14 @@ class Models:
 
     def current(self, source: Source, *columns: str) -> DataFrame:
         """The current row of each key of a source, with the given columns or all."""
+        rows, choose = self.versions(source, *columns)
+        return choose(rows)
+
+    def versions(self, source: Source, *columns: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+        """The two halves of `current`: rows that take no shuffle to read, and the step that chooses among them."""
         if current_name(source) in self.stored:
-            return self.stored[current_name(source)].select(*columns or ["*"])
-        return current_rows(source, self.staged(source), columns)
+            return self.stored[current_name(source)], lambda rows: rows.select(*columns or ["*"])
+        return self.staged(source), lambda rows: current_rows(source, rows, columns)
 
     def dimension(self, source: Source, *attributes: str) -> DataFrame:
         """The surrogate key and some attributes of the customer, product or seller dimension."""
@@ -179,6 +186,21 @@ def _dimension(source: Source) -> Model:
     )
 
 
+def _item_fact(models: Models) -> DataFrame:
+    versions, choose = models.versions(ORDER_ITEMS, *facts.LINE_INPUTS)
+
+    def to_lines(rows: DataFrame) -> DataFrame:
+        return facts.order_lines(choose(rows))
+
+    def join(purchases: DataFrame, items: DataFrame) -> DataFrame:
+        return facts.item_fact(purchases, items, hot_orders=hot_keys(items, "order_id"), to_lines=to_lines)
+
+    if models.stored.keys().isdisjoint(["fact_orders", current_name(ORDERS)]):
+        # Orders that have just been reduced lie partitioned by their plain id, which packing would undo.
+        return join(models.purchases(), versions)
+    return while_packed(_ORDER_KEYS, join, models.purchases(), versions)
+
+
 _FACTS = ("fact_orders", "fact_order_items")
 
 STAGING = {
@@ -205,10 +227,7 @@ FACTS = {
     "fact_orders": Model(
         lambda m: facts.order_fact(m.current(ORDERS, *facts.ORDER_FACT_INPUTS)), ("int_orders_latest",)
     ),
-    "fact_order_items": Model(
-        lambda m: facts.item_fact(m.purchases(), m.lines(), hot_orders=m.hot("order_id")),
-        ("int_orders_latest", "int_order_items_latest"),
-    ),
+    "fact_order_items": Model(_item_fact, ("int_orders_latest", "int_order_items_latest")),
 }
 AGGREGATES = {
     "agg_orders": Model(lambda m: aggregates.order_summary(m["fact_orders"], m.lines()), _FACTS),

@@ -1,11 +1,13 @@
 """Joins that tolerate hot keys, and unions of many frames."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.keys import packed, unpacked
+
 # A key is hot from about so many rows on. Only the hottest are salted, so no other holds over 0.4% of all rows.
 HOT_ROWS, MOST_HOT_KEYS = 20_000, 256
 _SAMPLED_SHARE = 0.01
@@ -46,13 +48,44 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Collection,
     if not hot:
         return lookup(rows, table, key, how)
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_listed = F.col(key).isin([value for value in hot if value is not None])
-    is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(is_listed)
+    is_hot = is_among(key, hot)
     dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64("*"), F.lit(salts)).cast("int")).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return lookup(dealt, repeated, [key, "_salt"], how).drop("_salt")
 
 
+def reduced_lookup(
+    rows: DataFrame,
+    reduction: Callable[[DataFrame], DataFrame],
+    table: DataFrame,
+    key: str,
+    hot: Collection,
+    how: str = "left",
+) -> DataFrame:
+    """`salted_lookup` of `reduction(rows)`, where the reduction never combines rows that differ in the key.
+
+    One shuffle by the key serves both steps. Only the rows of `hot` keys are reduced first and then shuffled again.
+    """
+    is_hot = is_among(key, hot)
+    usual = reduction(gathered(rows.where(~is_hot), key)).join(table, key, how)
+    if not hot:
+        return usual
+    return usual.unionByName(salted_lookup(reduction(rows.where(is_hot)), table.where(is_hot), key, hot, how))
+
+
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows with each key in one task, so hot keys should be left out. Other ids and keys travel `packed`."""
+    ids = [name for name, kind in rows.dtypes if kind == "string" and name != key and name.endswith(("_id", "_key"))]
+    shuffled = rows.withColumns({name: packed(name) for name in ids}).repartition(key)
+    return shuffled.withColumns({name: unpacked(name) for name in ids})
+
+
+def is_among(key: str, values: Collection) -> Column:
+    """Whether a column has one of the values, which may include null. The answer is never null."""
+    is_listed = F.col(key).isin([value for value in values if value is not None])
+    return F.when(F.col(key).isNull(), None in values).otherwise(is_listed)
+
+
 def _same_value(column: str) -> Column:
     return F.greatest(column, column)
 

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Row, SparkSession
 
 from martwright.gate import ERROR, PASS, WARN
-from martwright.models.graph import LAYERS, MARTS, MODELS, Models, select_models
+from martwright.models.graph import AGGREGATES, DIMENSIONS, LAYERS, MARTS, MODELS, Models, select_models
 from martwright.plans.warehouse import Warehouse
 from martwright.quality.freshness import check_freshness
 from martwright.quality.suite import SUITE, check_models
@@ -108,11 +108,11 @@ def write_marts(
 ) -> Models:
     """Write all or some marts. With `incremental`, the daily KPIs are merged rather than rebuilt.
 
-    The KPI tables are computed from the facts just written, so the item history is reduced only once.
+    The item fact reads the order fact just written, and the KPI tables read both, so each history is reduced only once.
     """
     warehouse, models = Warehouse(spark, warehouse_dir), Models.from_raw(spark, raw_dir)
-    for layer in LAYERS:
-        models = warehouse.store(models, [name for name in layer if name in marts], incremental)
+    for step in ([*DIMENSIONS, "fact_orders"], ["fact_order_items"], AGGREGATES):
+        models = warehouse.store(models, [name for name in step if name in marts], incremental)
     return models
 
 

@@ -81,7 +81,7 @@ class RawLayer:
         return [frame.select(*source.columns) for frame in frames]
 
     def replace_batches(self, source: Source, rows: DataFrame, days: Collection[date]) -> None:
-        """Make `rows` the content of some batches. They come from one file per batch, so they need no shuffle."""
+        """Make `rows` the content of some batches. They are written by the tasks that read them, unshuffled."""
         table = self.table(source)
         replaced = sorted({*table.properties().get(_REPLACED, []), *map(date.isoformat, days)})
         table.replace_partitions(rows, days, {_REPLACED: replaced}, is_clustered=True)
@@ -93,10 +93,10 @@ class RawLayer:
         side_by_side(self.spark, self.renew_view, SOURCES)
 
     def import_history(self, origin: "RawLayer", sources: Iterable[Source] = SOURCES) -> None:
-        """Copy all batches of a raw layer, which may be this one, into the partitioned tables."""
+        """Copy all batches of a raw layer, which may be this one, into the partitioned tables, without a shuffle."""
 
         def copy(source: Source) -> None:
-            self.table(source).replace(origin.read(source), {_IMPORTED: True})
+            self.table(source).replace(origin.read(source), {_IMPORTED: True}, is_clustered=True)
             self.renew_view(source)
 
         side_by_side(self.spark, copy, sources)
@@ -107,7 +107,7 @@ class RawLayer:
         def copy(source: Source) -> None:
             rows = origin.read(source)
             days = [batch.load_date for batch in rows.select("load_date").distinct().collect()]
-            self.replace_batches(source, self.table(source).clustered(rows), days)
+            self.replace_batches(source, rows, days)
 
         side_by_side(self.spark, copy, sources)
 

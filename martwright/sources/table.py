@@ -28,6 +28,9 @@ Partition = int | date | str | None
 # The name that Spark gives to the folder of the null partition.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Hex keys make up most of these tables. Zstandard halves them, which Spark's default codec does not.
+CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -82,10 +85,10 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).to(schema)
 
-    def replace(self, rows: DataFrame, properties: dict | None = None) -> None:
+    def replace(self, rows: DataFrame, properties: dict | None = None, is_clustered: bool = False) -> None:
         """Start the table anew with `rows`. Earlier properties described other rows, so they go too."""
         version = self.version()
-        folders = self._write_folders(self.clustered(rows))
+        folders = self._write_folders(rows if is_clustered else self.clustered(rows))
         self._publish(version + 1, _Commit(rows.schema.jsonValue(), folders, properties or {}))
 
     def append(self, rows: DataFrame, properties: dict | None = None) -> None:
@@ -101,7 +104,8 @@ class Table:
     ) -> None:
         """Make `rows` the content of `partitions` (of all, if None). A listed partition without rows disappears.
 
-        `is_clustered` saves the shuffle for rows that lie together by partition, such as those read from this table.
+        `is_clustered` saves the shuffle for rows that lie together by partition, such as those read from this table,
+        or that come in large tasks. Each task then writes one file for each partition that it has rows of.
         """
         self._write(rows if is_clustered else self.clustered(rows), partitions, properties)
 
@@ -143,9 +147,9 @@ class Table:
     def _write_folders(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"
         if self.partition_by is None:
-            rows.write.parquet(f"{self.path}/{write}")
+            rows.write.parquet(f"{self.path}/{write}", compression=CODEC)
             return [write]
-        rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/{write}")
+        rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/{write}", compression=CODEC)
         return self._partition_folders(write)
 
     def _partition_folders(self, write: str) -> list[str]:
