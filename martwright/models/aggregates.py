@@ -19,14 +19,15 @@ MONEY_TOTALS = {"items_price_sum": "item_price", "freight_sum": "item_freight",
 LINE_TOTALS = {"items_cnt": "item_qty", **MONEY_TOTALS}
 
 
-def line_totals(lines: DataFrame, *keys: Column | str) -> DataFrame:
-    """Units, price, freight and GMV of the lines per key."""
-    return lines.groupBy(*keys).agg(*(F.sum(measure).alias(total) for total, measure in LINE_TOTALS.items()))
+def line_totals(lines: DataFrame, *keys: Column | str, **further: Column) -> DataFrame:
+    """Units, price, freight and GMV of the lines per key, and any `further` aggregates under their names."""
+    totals = {total: F.sum(measure) for total, measure in LINE_TOTALS.items()} | further
+    return lines.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
 
 
-def order_summary(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def order_summary(orders: DataFrame, lines: DataFrame, **further: Column) -> DataFrame:
     """Every order with the totals of its items. Without items the totals are 0 and the average is null."""
-    return orders.join(line_totals(lines, "order_id"), "order_id", "left").select(
+    return orders.join(line_totals(lines, "order_id", **further), "order_id", "left").select(
         *orders.columns,
         F.col("items_cnt").isNotNull().alias("order_has_items"),
         or_zero("items_cnt").alias("order_items_qty"),
@@ -34,6 +35,7 @@ def order_summary(orders: DataFrame, lines: DataFrame) -> DataFrame:
         or_zero("freight_sum").alias("order_freight"),
         or_zero("gmv_sum").alias("order_gmv"),
         ratio(or_zero("gmv_sum"), "items_cnt").alias("avg_gmv_per_item"),
+        *further,
     )
 
 

@@ -38,7 +38,7 @@ ITEM_FACT_COLUMNS = (
 )
 
 
-def order_fact(orders: DataFrame) -> DataFrame:
+def order_fact(orders: DataFrame, *carried: Column | str) -> DataFrame:
     """Date keys and delivery measures of each current order. Dates are compared, never times of day.
 
     `delivery_delay_days` is the estimate minus the delivery, so a positive number means early.
@@ -63,6 +63,7 @@ def order_fact(orders: DataFrame) -> DataFrame:
         days_between("purchased", "delivered").alias("delivery_days"),
         days_between("delivered", "estimated").alias("delivery_delay_days"),
         (F.col("delivered") <= F.col("estimated")).alias("is_delivered_on_time"),
+        *carried,
     )
 
 

@@ -9,7 +9,8 @@ from martwright.models.staging import stage
 from martwright.operators.latest import latest_per_key
 from martwright.sources.catalog import ORDER_ITEMS, ORDERS
 
-ROW_KEYS = ("is_order", *ORDER_ITEMS.keys)
+# The order id comes first, so that rows sorted by these keys lie together by order.
+ROW_KEYS = (*ORDER_ITEMS.keys, "is_order")
 
 
 def order_rows(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:

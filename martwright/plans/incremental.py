@@ -12,8 +12,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.keys import while_packed
 from martwright.functions.times import month_of_key
 from martwright.models import facts
+from martwright.models.aggregates import order_summary
 from martwright.models.current import current_rows, version_order
 from martwright.models.descriptions import described, table_properties
 from martwright.models.dimensions import LOAD_MONTH, SURROGATE_KEYS, dimension, with_load_month
@@ -21,7 +23,7 @@ from martwright.models.facts import MONTH, PURCHASE_KEY, with_month
 from martwright.models.graph import Models, dimension_name
 from martwright.models.order_rows import models_of
 from martwright.models.staging import stage
-from martwright.operators.joins import hot_keys, lookup
+from martwright.operators.joins import hot_keys
 from martwright.operators.latest import latest_per_key
 from martwright.operators.merge import merge_into
 from martwright.operators.sieve import Sieve
@@ -96,7 +98,7 @@ def _merge_source(
             withdrawn = run.touched(source.keys) if run.has_reloads else None
             merge_into(table, described(rows), source.keys, properties=properties, withdrawn=withdrawn)
         else:
-            table.replace(described(rows), properties)
+            table.replace(described(rows), properties, is_clustered=True)
     return table
 
 
@@ -117,10 +119,12 @@ def update_order_summary(raw: RawLayer, path: str, run_date: date, book: OrderBo
     """Merge the orders that have a new row, or a new item row, into the order summary at `path`."""
 
     def derive(rows: DataFrame) -> DataFrame:
-        # Items without an order id belong to no order, not even to the one without an id.
-        own_rows = rows.where(F.col("is_order") | F.col("order_id").isNotNull())
-        stamps = own_rows.groupBy("order_id").agg(F.max("merged_on").alias("merged_on"))
-        return with_month(lookup(models_of(rows)["agg_orders"], stamps, "order_id", match_nulls=True))
+        stamps = "order_merged_on", "items_merged_on"
+        orders = facts.order_fact(rows.where("is_order"), F.col("merged_on").alias("order_merged_on"))
+        lines = facts.order_lines(rows.where(~F.col("is_order")), "merged_on")
+        summarise = partial(order_summary, items_merged_on=F.max("merged_on"))
+        summary = while_packed(["order_id", "customer_key"], summarise, orders, lines)
+        return with_month(summary.withColumn("merged_on", F.greatest(*stamps)).drop(*stamps))
 
     return _BookChanges("agg_orders", raw, Table(raw.spark, path, MONTH), run_date, book).merge(derive, ORDERS.keys)
 
@@ -130,7 +134,7 @@ def update_sales_daily(raw: RawLayer, path: str, run_date: date, book: OrderBook
     table = Table(raw.spark, path)
     changes = _BookChanges("agg_sales_daily", raw, table, run_date, book)
     if changes.is_due:
-        days = models_of(changes.rows)["agg_sales_daily"]
+        days = while_packed(ORDERS.keys, lambda rows: models_of(rows)["agg_sales_daily"], changes.rows)
         if changes.months is not None:
             days = days.unionByName(table.read().where(~_in_months(changes.months))).hint("rebalance")
         table.replace(described(days), changes.properties)

@@ -4,16 +4,17 @@ It stands between the raw layer and the marts that need an order together with i
 it once per run, and those marts then read only the months that have changed, instead of the raw history.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.keys import while_packed
 from martwright.functions.times import month_key, utc_date
 from martwright.models.facts import MONTH
 from martwright.models.order_rows import current_order_rows, order_rows
-from martwright.operators.joins import hot_keys, salted_lookup
+from martwright.operators.joins import gathered, hot_keys, is_among, salted_lookup
 from martwright.operators.merge import partitions_in
 from martwright.operators.sieve import Sieve
 from martwright.plans.progress import Run
@@ -43,7 +44,8 @@ class OrderBook:
         arrivals = order_rows(*(run.versions(source, ORDERS.keys) for source in SOURCES))
         arrivals = arrivals.withColumn("merged_on", F.lit(run.day))
         if run.processed is None:
-            self.table.replace(_with_months(current_order_rows(arrivals), hot_keys(arrivals, "order_id")), run.progress)
+            rows = _filed(arrivals, current_order_rows, hot_keys(arrivals, "order_id"))
+            self.table.replace(rows, run.progress, is_clustered=True)
             return self
 
         touched = Sieve(ORDERS.keys, run.touched(ORDERS.keys))
@@ -52,7 +54,7 @@ class OrderBook:
         reloaded = [F.col("load_date").isin(run.reloaded[source]) for source in SOURCES]
         standing = touched.passing(stored).where(~F.when(F.col("is_order"), reloaded[0]).otherwise(reloaded[1]))
         hot_orders = hot_keys(stored.drop(MONTH).unionByName(arrivals), "order_id")
-        changed = _with_months(_current(standing.drop(MONTH).unionByName(arrivals)), hot_orders)
+        changed = _filed(standing.drop(MONTH).unionByName(arrivals), _current, hot_orders)
         rows = self.table.clustered(changed).unionByName(touched.failing(stored))
         self.table.replace_partitions(rows, months, run.progress, is_clustered=True)
         return self
@@ -75,8 +77,27 @@ def _current(versions: DataFrame) -> DataFrame:
     return current.withColumn("merged_on", F.date_from_unix_date(-F.col("merged_on")))
 
 
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MONTH, utc_date("order_purchase_ts")).withColumn(MONTH, month_key(MONTH))
+
+
 def _dated_orders(rows: DataFrame) -> DataFrame:
-    return rows.where("is_order").withColumn(MONTH, utc_date("order_purchase_ts")).withColumn(MONTH, month_key(MONTH))
+    return _dated(rows.where("is_order"))
+
+
+def _filed(
+    versions: DataFrame, choose: Callable[[DataFrame], DataFrame], hot_orders: Collection[str | None]
+) -> DataFrame:
+    """The chosen versions, each with its order's month. One shuffle does both, except for the hot orders."""
+    is_hot, whole_order = is_among("order_id", hot_orders), Window.partitionBy("order_id")
+    has_order = F.col("order_id").isNotNull() & F.max("is_order").over(whole_order)
+    month = F.when(F.col("is_order") | has_order, F.max(MONTH).over(whole_order)).otherwise(WAITING)
+
+    def file(rows: DataFrame) -> DataFrame:
+        return _dated(choose(gathered(rows, "order_id"))).withColumn(MONTH, month)
+
+    usual = while_packed(ORDERS.keys, file, versions.where(~is_hot))
+    return usual.unionByName(_with_months(choose(versions.where(is_hot)), hot_orders)) if hot_orders else usual
 
 
 def _with_months(current: DataFrame, hot_orders: Collection[str | None]) -> DataFrame:

@@ -11,6 +11,7 @@ from martwright.functions.keys import packed, unpacked
 from martwright.models.catalog_views import register_history
 from martwright.models.graph import Models
 from martwright.operators.joins import reduced_lookup
+from martwright.plans import incremental, order_book
 from martwright.plans.build import write_marts
 from martwright.session import literal_frame
 from martwright.sources.catalog import ORDERS
@@ -92,3 +93,16 @@ def test_writing_both_facts_reduces_the_orders_once(raw, tmp_path, write_plans):
     written = write_marts(raw.spark, raw.root, str(tmp_path), marts=["fact_orders", "fact_order_items"])
     assert "order_purchase_timestamp" not in write_plans["fact_order_items"]
     assert_same_rows(written["fact_order_items"], Models(raw)["fact_order_items"])
+
+
+def test_a_first_update_shuffles_each_history_once(raw, tmp_path, write_plans):
+    incremental.update_warehouse(raw.spark, raw.root, str(tmp_path), september(1), ["fact_orders", "agg_orders"])
+    assert shuffles(write_plans["order_book"]) == shuffles(write_plans["fact_orders"]) == ["order_id"]
+    assert [key for key in shuffles(write_plans["agg_orders"]) if key != "year_month"] == ["order_id", "order_id"]
+
+
+def test_the_order_book_is_the_same_whichever_orders_are_called_hot(raw, tmp_path, monkeypatch):
+    plain = order_book.OrderBook(raw.spark, f"{tmp_path}/plain").update(raw, september(1)).table.read()
+    hot = [None, *(row.order_id for row in plain.take(50))]
+    monkeypatch.setattr(order_book, "hot_keys", lambda rows, key: hot)
+    assert_same_rows(order_book.OrderBook(raw.spark, f"{tmp_path}/hot").update(raw, september(1)).table.read(), plain)
