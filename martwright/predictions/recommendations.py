@@ -8,20 +8,24 @@ their own history, smoothed towards everyone's, and then a product by its popula
 Within a category the ranking is the same for everybody. So a buyer's best k products are certain to be among the top
 k + owned of each category they bought in, or of the whole catalogue. Scoring only those gives the exact answer for
 work that grows with the purchases, not with buyers times products.
+
+Nearly all buyers own few products, and so need only the heads of those rankings. The heads are sent to the buyers,
+whose candidates are then listed, scored and cut within one task. Only the candidates of wholesale buyers are shuffled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.keys import surrogate_key
 from martwright.functions.numbers import or_zero, ratio, sums
 from martwright.models.dimensions import BUYER, CATEGORY
 from martwright.models.graph import Models
-from martwright.operators.joins import lookup, union_all
+from martwright.operators.joins import lookup, reduced_lookup, union_all
 from martwright.operators.ranking import numbered
 from martwright.reports.star import with_attributes
-from martwright.sources.catalog import CUSTOMERS, PRODUCTS
+from martwright.sources.catalog import CUSTOMERS, ORDER_ITEMS, PRODUCTS
 from martwright.sources.scratch import materialize
 
 # Everyone's taste weighs as much as this many of a buyer's own purchases.
@@ -30,22 +34,37 @@ PRIOR_PURCHASES = 10
 # Candidate lists are generated in pieces of this length, so that a wholesale buyer's is never one huge array.
 _PIECE = 4096
 
+# These decide how the work is spread, never its result. A buyer with more products than this is a wholesale buyer.
+_RETAIL_PRODUCTS = 256
+_BROADCAST_ROWS, _CANDIDATES_PER_TASK = 200_000, 500_000
+
 
 def recommend_products(models: Models, per_buyer: int = 10) -> DataFrame:
     """Recommend products of the whole catalogue to every buyer who has an order."""
     catalogue = models.dimension(PRODUCTS, "product_id", CATEGORY).where(F.col("product_id").isNotNull())
-    return recommend(purchased_products(models), per_buyer, buyers=_orders_of_buyers(models), catalogue=catalogue)
+    orders = materialize(_orders_of_buyers(models))
+    return recommend(purchased_products(models, orders), per_buyer, buyers=orders, catalogue=catalogue)
+
 
+def purchased_products(models: Models, orders: DataFrame | None = None) -> DataFrame:
+    """The distinct buyer, `product_id` and category of all purchases by known buyers of products in the catalogue.
 
-def purchased_products(models: Models) -> DataFrame:
-    """The distinct buyer, `product_id` and category of all purchases by known buyers of products in the catalogue."""
-    lines = models.lookup(models.lines(), _orders_of_buyers(models), "order_id", "inner")
+    `orders` gives the buyer of each `order_id`, if the caller has derived that already.
+    """
+    orders = _orders_of_buyers(models) if orders is None else orders
+    if "fact_order_items" in models.stored:
+        lines = models.lookup(models.lines(), orders, "order_id", "inner")
+    else:
+        versions, choose = models.versions(ORDER_ITEMS, *ORDER_ITEMS.keys, "product_id")
+        items = reduced_lookup(versions, choose, orders, "order_id", models.hot("order_id"), "inner")
+        lines = items.withColumn("product_key", surrogate_key("product_id"))
     bought = with_attributes(lines.select(BUYER, "product_key").distinct(), models, PRODUCTS, "product_id", CATEGORY)
     return bought.where(F.col("product_id").isNotNull()).drop("product_key")
 
 
 def _orders_of_buyers(models: Models) -> DataFrame:
-    return with_attributes(models.purchases(), models, CUSTOMERS, BUYER).where(F.col(BUYER).isNotNull())
+    orders = with_attributes(models.purchases(), models, CUSTOMERS, BUYER)
+    return orders.where(F.col(BUYER).isNotNull()).select("order_id", BUYER)
 
 
 def recommend(
@@ -61,20 +80,21 @@ def recommend(
     """
     owned = materialize(purchases)
     buyers = materialize(_tallied(owned, buyers, [BUYER], "owned"))
-    popularity = _tallied(owned, catalogue, ["product_id", CATEGORY], "buyers")
-    vetoes = owned.select(BUYER, "product_id", F.lit(True).alias("is_owned"))
-    by_weight = Window.partitionBy(BUYER).orderBy(F.desc("weight"), "product_id")
-    best = (
-        _candidates(owned, buyers, popularity, per_buyer, prior)
-        .unionByName(vetoes, allowMissingColumns=True)
-        .groupBy(BUYER, "product_id")
-        .agg(F.max("weight").alias("weight"), F.max("is_owned").alias("is_owned"))
-        .where(F.col("is_owned").isNull())
-        .withColumn("rank_no", F.row_number().over(by_weight))
-        .where(F.col("rank_no") <= per_buyer)
+    overall, in_category = _rankings(_tallied(owned, catalogue, ["product_id", CATEGORY], "buyers"), prior)
+    known, is_retail = buyers.where(F.col(BUYER).isNotNull()), F.col("owned") <= _RETAIL_PRODUCTS
+    retail, wholesale = known.where(is_retail), _broadcast_if_few(known.where(~is_retail))
+    offers = (
+        _retail_offers(lookup(owned, wholesale, BUYER, "left_anti"), retail, overall, in_category, per_buyer),
+        _wholesale_offers(lookup(owned, wholesale, BUYER, "left_semi"), wholesale, overall, in_category, per_buyer),
     )
+    rank = F.row_number().over(Window.partitionBy(BUYER).orderBy(F.desc("weight"), "product_id"))
+    best = union_all(rows.withColumn("rank_no", rank).where(F.col("rank_no") <= per_buyer) for rows in offers)
     score = F.col("weight") / (F.col("owned") + prior)
-    return best.join(buyers, BUYER).select(BUYER, F.col("rank_no").cast("long"), "product_id", score.alias("score"))
+    return best.select(BUYER, F.col("rank_no").cast("long"), "product_id", score.alias("score"))
+
+
+def _broadcast_if_few(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows
 
 
 def _tallied(owned: DataFrame, others: DataFrame | None, keys: list[str], name: str) -> DataFrame:
@@ -84,20 +104,83 @@ def _tallied(owned: DataFrame, others: DataFrame | None, keys: list[str], name:
     return ones.groupBy(*keys).agg(*sums(name))
 
 
-def _candidates(owned: DataFrame, buyers: DataFrame, popularity: DataFrame, wanted: int, prior: float) -> DataFrame:
+def _rankings(popularity: DataFrame, prior: float) -> tuple[DataFrame, DataFrame]:
+    """The products by popularity with everyone's `weight`: overall, and within each category with their `share`."""
+    by_popularity, share = [F.desc("buyers"), "product_id"], or_zero(ratio("buyers", "group_total"))
+    overall = materialize(numbered(popularity, [], by_popularity, "buyers").withColumn("weight", share * prior))
+    in_category = numbered(overall.select(*popularity.columns, "weight"), [CATEGORY], by_popularity, "buyers")
+    return overall, materialize(in_category.withColumn("share", share))
+
+
+def _retail_offers(
+    owned: DataFrame, buyers: DataFrame, overall: DataFrame, in_category: DataFrame, wanted: int
+) -> DataFrame:
+    """The unowned candidates of buyers with few products, weighed in the task that holds the buyer's purchases."""
+    everywhere = overall.withColumns({CATEGORY: F.lit(None), "is_overall": F.lit(True), "share": F.lit(0.0)})
+    heads = _broadcast_if_few(
+        everywhere.unionByName(in_category.withColumn("is_overall", F.lit(False)))
+        .where(F.col("row_no") <= _RETAIL_PRODUCTS + wanted)
+        .select("is_overall", CATEGORY, "row_no", "product_id", "weight", "share")
+    )
+
+    # Spark would size the tasks by the purchases, which are far fewer than the candidates that they give rise to.
+    most_candidates = (owned.count() + buyers.count()) * (wanted + 1)
+    tasks = max(most_candidates // _CANDIDATES_PER_TASK, owned.sparkSession.sparkContext.defaultParallelism)
+    # Inside a struct, a null is collected and compared like any other value.
+    product, categories = F.struct("product_id"), F.col("categories")
+    purchases = owned.select(BUYER, product.alias("product"), F.struct(CATEGORY).alias("category"))
+    histories = (
+        buyers.repartition(tasks, BUYER)
+        .join(purchases.repartition(tasks, BUYER), BUYER, "left")
+        .groupBy(BUYER, "owned")
+        .agg(F.collect_list("product").alias("products"), F.collect_list("category").alias("categories"))
+    )
+
+    def scope(is_overall: bool, category: Column, count: Column) -> Column:
+        return F.struct(F.lit(is_overall).alias("is_overall"), category.alias(CATEGORY), count.alias("in_scope"))
+
+    def taste(category: Column) -> Column:
+        return scope(False, category[CATEGORY], F.size(categories) - F.size(F.array_remove(categories, category)))
+
+    whole_catalogue = scope(True, F.lit(None), F.col("owned"))
+    scopes = F.concat(F.transform(F.array_distinct(categories), taste), F.array(whole_catalogue))
+    places = histories.select(BUYER, "owned", "products", F.inline(scopes))
+    places = places.withColumn("row_no", F.explode(F.sequence(F.lit(1), F.col("in_scope") + wanted)))
+    return (
+        lookup(places, heads, ["is_overall", CATEGORY, "row_no"], "inner", match_nulls=True)
+        .where(~F.array_contains("products", product))
+        .groupBy(BUYER, "owned", "product_id")
+        .agg(F.max(F.col("weight") + F.col("in_scope") * F.col("share")).alias("weight"))
+    )
+
+
+def _wholesale_offers(
+    owned: DataFrame, buyers: DataFrame, overall: DataFrame, in_category: DataFrame, wanted: int
+) -> DataFrame:
+    """The unowned candidates of buyers with any number of products, weighed across all tasks."""
+    vetoes = owned.select(BUYER, "product_id", F.lit(True).alias("is_owned"))
+    offers = (
+        _candidates(owned, buyers, overall, in_category, wanted)
+        .unionByName(vetoes, allowMissingColumns=True)
+        .groupBy(BUYER, "product_id")
+        .agg(F.max("weight").alias("weight"), F.max("is_owned").alias("is_owned"))
+        .where(F.col("is_owned").isNull())
+    )
+    return lookup(offers.drop("is_owned"), buyers, BUYER, "inner")
+
+
+def _candidates(
+    owned: DataFrame, buyers: DataFrame, overall: DataFrame, in_category: DataFrame, wanted: int
+) -> DataFrame:
     """Products that include each buyer's best, with the score's numerator as `weight`. Of two, the greater holds.
 
     The catalogue's leaders alone would fill a buyer's list, so the last of them sets a floor for all other products.
     """
-    by_popularity, share = [F.desc("buyers"), "product_id"], or_zero(ratio("buyers", "group_total"))
-    overall = numbered(popularity, [], by_popularity, "buyers").withColumn("weight", share * prior)
-    in_category = numbered(overall.select(*popularity.columns, "weight"), [CATEGORY], by_popularity, "buyers")
-
     floors = overall.select((F.col("row_no") - wanted).alias("owned"), F.col("weight").alias("floor"))
     tastes = owned.groupBy(BUYER, CATEGORY).agg(F.count("*").alias("owned"))
     tastes = lookup(tastes, lookup(buyers, floors, "owned").drop("owned"), BUYER)
     personal = _leading(tastes, in_category, [CATEGORY], wanted).withColumn(
-        "weight", F.col("weight") + F.col("owned") * share
+        "weight", F.col("weight") + F.col("owned") * F.col("share")
     )
     lists = _leading(buyers, overall, [], wanted), personal.where(F.col("weight") >= or_zero("floor"))
     return union_all(rows.select(BUYER, "product_id", "weight") for rows in lists)

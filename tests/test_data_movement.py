@@ -13,6 +13,7 @@ from martwright.models.graph import Models
 from martwright.operators.joins import reduced_lookup
 from martwright.plans import incremental, order_book
 from martwright.plans.build import write_marts
+from martwright.predictions import recommendations
 from martwright.session import literal_frame
 from martwright.sources.catalog import ORDERS
 from martwright.sources.raw import RawLayer
@@ -106,3 +107,24 @@ def test_the_order_book_is_the_same_whichever_orders_are_called_hot(raw, tmp_pat
     hot = [None, *(row.order_id for row in plain.take(50))]
     monkeypatch.setattr(order_book, "hot_keys", lambda rows, key: hot)
     assert_same_rows(order_book.OrderBook(raw.spark, f"{tmp_path}/hot").update(raw, september(1)).table.read(), plain)
+
+
+def purchases(spark):
+    """Forty buyers with one to eight products each, some of them without a category."""
+    owned = {(buyer, (buyer + step * step) % 30) for buyer in range(40) for step in range(buyer % 8 + 1)}
+    rows = [(f"u{buyer}", f"p{product}", [None, "toys", "tools"][product % 3]) for buyer, product in owned]
+    return literal_frame(spark, rows, "customer_unique_id string, product_id string, product_category_name string")
+
+
+def test_candidates_of_retail_buyers_are_ranked_without_a_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    after_listing, listing, _ = plan_of(recommendations.recommend(purchases(spark))).partition("Generate explode")
+    assert listing and "Window" in after_listing and not shuffles(after_listing)
+
+
+def test_recommendations_are_the_same_whoever_counts_as_a_wholesale_buyer(spark, monkeypatch):
+    all_retail = recommendations.recommend(purchases(spark))
+    monkeypatch.setattr(recommendations, "_RETAIL_PRODUCTS", 2)
+    assert_same_rows(recommendations.recommend(purchases(spark)), all_retail)
+    monkeypatch.setattr(recommendations, "_BROADCAST_ROWS", 0)
+    assert_same_rows(recommendations.recommend(purchases(spark)), all_retail)
