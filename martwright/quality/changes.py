@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.keys import packed
 from martwright.models.graph import MART_KEYS
 from martwright.operators.joins import union_all
 from martwright.plans.warehouse import control_totals
@@ -28,12 +29,13 @@ def mart_changes(spark: SparkSession, before: Mapping[str, DataFrame], after: Ma
 
 
 def _key_changes(mart: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Only the keys and a 64-bit hash of each row are shuffled."""
+    """Only the packed keys and a 64-bit hash of each row are shuffled."""
     keys = MART_KEYS[mart]
     values = [F.col(name) for name in after.columns if name not in (*keys, *LINEAGE)]
     # The hash skips nulls, so it is also told where they are.
     digest = F.xxhash64(*values, *(value.isNull() for value in values))
-    sides = before.select(*keys, digest.alias("old")), after.select(*keys, digest.alias("new"))
+    short_keys = [packed(key).alias(key) if (key, "string") in after.dtypes else key for key in keys]
+    sides = before.select(*short_keys, digest.alias("old")), after.select(*short_keys, digest.alias("new"))
     both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*keys)
     return both.agg(F.max("old").alias("old"), F.max("new").alias("new")).agg(
         F.lit(mart).alias("model"),

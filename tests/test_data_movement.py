@@ -14,6 +14,7 @@ from martwright.operators.joins import reduced_lookup
 from martwright.plans import incremental, order_book
 from martwright.plans.build import write_marts
 from martwright.predictions import recommendations
+from martwright.quality.changes import mart_changes
 from martwright.session import literal_frame
 from martwright.sources.catalog import ORDERS
 from martwright.sources.raw import RawLayer
@@ -128,3 +129,13 @@ def test_recommendations_are_the_same_whoever_counts_as_a_wholesale_buyer(spark,
     assert_same_rows(recommendations.recommend(purchases(spark)), all_retail)
     monkeypatch.setattr(recommendations, "_BROADCAST_ROWS", 0)
     assert_same_rows(recommendations.recommend(purchases(spark)), all_retail)
+
+
+def test_marts_are_compared_by_packed_keys_that_keep_their_case(spark):
+    before, after = (
+        {"fact_orders": spark.createDataFrame(rows, "order_id string, order_status string")}
+        for rows in ([("ab" * 16, "created"), (None, "created")], [("AB" * 16, "created"), (None, "shipped")])
+    )
+    changes = mart_changes(spark, before, after)
+    assert "unhex(order_id" in plan_of(changes)
+    assert_rows(changes, [("fact_orders", 2, 1, 1, 1, None)])
