@@ -7,13 +7,16 @@ shrinks an order of any size to one row ahead of the join, which also drops the
 Rows of the item fact count under their own purchase day, so the two facts may come from different builds.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.keys import packed, unpacked
 from martwright.functions.numbers import or_zero, ratio, sums
 from martwright.functions.times import month_of_key
 from martwright.models.facts import MONTH, PURCHASE_KEY
-from martwright.operators.joins import lookup, union_all
+from martwright.operators.joins import reduced_lookup, union_all
 
 MONEY_TOTALS = {"items_price_sum": "item_price", "freight_sum": "item_freight", "gmv_sum": "item_gmv"}
 LINE_TOTALS = {"items_cnt": "item_qty", **MONEY_TOTALS}
@@ -39,15 +42,18 @@ def order_summary(orders: DataFrame, lines: DataFrame, **further: Column) -> Dat
     )
 
 
-def seller_monthly(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def seller_monthly(orders: DataFrame, lines: DataFrame, hot_orders: Collection[str | None] = ()) -> DataFrame:
     """KPIs per seller and purchase month. An order counts once for each seller that has items in it."""
     year, month = F.floor(F.col(MONTH) / 100).alias("year"), (F.col(MONTH) % 100).alias("month")
-    if PURCHASE_KEY in lines.columns:
-        sold = lookup(line_totals(lines, "order_id", "seller_key", PURCHASE_KEY), orders.drop(PURCHASE_KEY), "order_id")
-    else:
-        sold = lookup(line_totals(lines, "order_id", "seller_key"), orders, "order_id", "inner")
+    own_day, how = ([PURCHASE_KEY], "left") if PURCHASE_KEY in lines.columns else ([], "inner")
+
+    def per_seller(rows: DataFrame) -> DataFrame:
+        return line_totals(rows, "order_id", "seller_key", *own_day)
+
+    lines = lines.withColumn("seller_key", packed("seller_key"))
+    sold = reduced_lookup(lines, per_seller, orders.drop(*own_day), "order_id", hot_orders, how)
     totals = sold.groupBy(month_of_key(PURCHASE_KEY).alias(MONTH), "seller_key").agg(*_totals())
-    return totals.select(MONTH, year, month, "seller_key", *_kpis(MONTH))
+    return totals.select(MONTH, year, month, unpacked("seller_key").alias("seller_key"), *_kpis(MONTH))
 
 
 def sales_daily(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -201,6 +201,18 @@ def _item_fact(models: Models) -> DataFrame:
     return while_packed(_ORDER_KEYS, join, models.purchases(), versions)
 
 
+def _kpi_table(derive: Callable[[Models], DataFrame]) -> Model:
+    def from_facts(*frames: DataFrame) -> DataFrame:
+        return derive(Models(None, dict(zip(_FACTS, frames, strict=True))))
+
+    def build(models: Models) -> DataFrame:
+        if all(fact in models.stored for fact in _FACTS):
+            return while_packed(_ORDER_KEYS, from_facts, *(models[fact] for fact in _FACTS))
+        return derive(models)
+
+    return Model(build, _FACTS)
+
+
 _FACTS = ("fact_orders", "fact_order_items")
 
 STAGING = {
@@ -230,9 +242,11 @@ FACTS = {
     "fact_order_items": Model(_item_fact, ("int_orders_latest", "int_order_items_latest")),
 }
 AGGREGATES = {
-    "agg_orders": Model(lambda m: aggregates.order_summary(m["fact_orders"], m.lines()), _FACTS),
-    "agg_sales_daily": Model(lambda m: aggregates.sales_daily(m["fact_orders"], m.items()), _FACTS),
-    "agg_seller_monthly": Model(lambda m: aggregates.seller_monthly(m["fact_orders"], m.items()), _FACTS),
+    "agg_orders": _kpi_table(lambda m: aggregates.order_summary(m["fact_orders"], m.lines())),
+    "agg_sales_daily": _kpi_table(lambda m: aggregates.sales_daily(m["fact_orders"], m.items())),
+    "agg_seller_monthly": _kpi_table(
+        lambda m: aggregates.seller_monthly(m["fact_orders"], m.items(), m.hot("order_id"))
+    ),
 }
 
 # In build order; the models of one layer do not feed each other.

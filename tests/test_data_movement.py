@@ -139,3 +139,16 @@ def test_marts_are_compared_by_packed_keys_that_keep_their_case(spark):
     changes = mart_changes(spark, before, after)
     assert "unhex(order_id" in plan_of(changes)
     assert_rows(changes, [("fact_orders", 2, 1, 1, 1, None)])
+
+
+def test_seller_totals_meet_their_orders_in_the_shuffle_that_sums_them(raw):
+    models = Models(raw).materialized(["fact_orders", "fact_order_items"])
+    assert shuffles(plan_of(models["agg_seller_monthly"]))[1:] == ["order_id", "order_id"]
+
+
+def test_marts_of_stored_facts_are_the_same_whichever_orders_are_called_hot(raw, monkeypatch):
+    expected = {mart: Models(raw)[mart] for mart in ("fact_order_items", "agg_seller_monthly")}
+    monkeypatch.setattr("martwright.models.graph.hot_keys", lambda rows, key: [None, *(r[key] for r in rows.take(90))])
+    models = Models(raw).materialized(["fact_orders"]).materialized(["fact_order_items"])
+    for mart, rows in expected.items():
+        assert_same_rows(models[mart], rows)
