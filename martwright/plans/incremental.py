@@ -53,9 +53,9 @@ class _BookChanges:
         self._run = Run(raw, table, date.fromisoformat(progress[PROCESSED_THROUGH]), order_book.SOURCES)
 
     def replace_months(self, derive: Callable[[DataFrame], DataFrame]) -> Table:
-        """Derive the changed months whole."""
+        """Derive the changed months whole, and write them from the tasks that derived them."""
         if self.is_due:
-            self.table.replace_partitions(described(derive(self.rows)), self.months, self.properties)
+            self.table.replace_partitions(described(derive(self.rows)), self.months, self.properties, is_clustered=True)
         return self.table
 
     def merge(self, derive: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> Table:
@@ -143,8 +143,12 @@ def update_sales_daily(raw: RawLayer, path: str, run_date: date, book: OrderBook
 
 def update_seller_monthly(raw: RawLayer, path: str, run_date: date, book: OrderBook | None = None) -> Table:
     """Rebuild those month partitions of the seller KPIs at `path` that a touched order was or now is in."""
+
+    def derive(rows: DataFrame) -> DataFrame:
+        return models_of(rows)["agg_seller_monthly"]
+
     changes = _BookChanges("agg_seller_monthly", raw, Table(raw.spark, path, MONTH), run_date, book)
-    return changes.replace_months(lambda rows: models_of(rows)["agg_seller_monthly"])
+    return changes.replace_months(partial(while_packed, ORDERS.keys, derive))
 
 
 _FROM_BOOK = {

@@ -152,3 +152,8 @@ def test_marts_of_stored_facts_are_the_same_whichever_orders_are_called_hot(raw,
     models = Models(raw).materialized(["fact_orders"]).materialized(["fact_order_items"])
     for mart, rows in expected.items():
         assert_same_rows(models[mart], rows)
+
+
+def test_rebuilt_seller_months_are_written_without_a_further_shuffle(raw, tmp_path, write_plans):
+    incremental.update_seller_monthly(raw, f"{tmp_path}/sellers", september(1))
+    assert shuffles(write_plans["sellers"])[1:] == ["order_id", "order_id"]
