@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
+from martwright.functions.keys import packed
 from martwright.functions.numbers import or_zero
 from martwright.gate import ERROR, PASS, Gate
 from martwright.operators.joins import union_all
@@ -257,7 +258,7 @@ def _evidence(checks: Sequence[Check], frames: Frames) -> DataFrame:
 
     text_slots = max(len(probe.texts) for own in probes.values() for probe in own)
     number_slots = max(len(probe.numbers) for own in probes.values() for probe in own)
-    no_texts, no_numbers = [F.lit(None).cast("string")] * text_slots, [F.lit(None).cast("long")] * number_slots
+    no_texts, no_numbers = [F.lit(None).cast("binary")] * text_slots, [F.lit(None).cast("long")] * number_slots
 
     def entry(probe: _Probe) -> Column:
         slots = (probe.texts + no_texts)[:text_slots] + (probe.numbers + no_numbers)[:number_slots]
@@ -269,7 +270,7 @@ def _evidence(checks: Sequence[Check], frames: Frames) -> DataFrame:
 
 
 def _texts_and_numbers(rows: DataFrame, columns: Sequence[str]) -> tuple[list[Column], list[Column]]:
-    """The columns in the two types that all checks share. Integers and dates are spared the cost of becoming text."""
+    """The columns in the two types that all checks share: integers and dates as numbers, the rest as packed text."""
     texts, numbers = [], []
     for name in columns:
         match rows.schema[name].dataType:
@@ -278,5 +279,5 @@ def _texts_and_numbers(rows: DataFrame, columns: Sequence[str]) -> tuple[list[Co
             case IntegralType():
                 numbers.append(F.col(name).cast("long"))
             case _:
-                texts.append(F.col(name).cast("string"))
+                texts.append(packed(name))
     return texts, numbers

@@ -15,6 +15,7 @@ from martwright.plans import incremental, order_book
 from martwright.plans.build import write_marts
 from martwright.predictions import recommendations
 from martwright.quality.changes import mart_changes
+from martwright.quality.checks import References, Unique, run_checks
 from martwright.session import literal_frame
 from martwright.sources.catalog import ORDERS
 from martwright.sources.raw import RawLayer
@@ -157,3 +158,11 @@ def test_marts_of_stored_facts_are_the_same_whichever_orders_are_called_hot(raw,
 def test_rebuilt_seller_months_are_written_without_a_further_shuffle(raw, tmp_path, write_plans):
     incremental.update_seller_monthly(raw, f"{tmp_path}/sellers", september(1))
     assert shuffles(write_plans["sellers"])[1:] == ["order_id", "order_id"]
+
+
+def test_checks_count_packed_keys_that_keep_their_case(spark):
+    children = spark.createDataFrame([("ab" * 16,), ("ab" * 16,), ("AB" * 16,), ("",), (None,)], "id string")
+    frames = {"child": children, "parent": literal_frame(spark, [("ab" * 16,), (None,)], "id string")}
+    report = run_checks([Unique("child", "id"), References("child", "id", "parent", "id")], frames).report
+    assert "unhex(id" in plan_of(report)
+    assert_rows(report.select("check_type", "failures"), [("unique", 1), ("relationships", 2)])
