@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.files import locate
+from martwright.sources.table import CODEC
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -49,7 +50,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=CODEC)
     written = spark.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition_by else written
 

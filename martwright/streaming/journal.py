@@ -29,13 +29,18 @@ class Journal:
         self._keys, self._fold = keys, fold
         self._bucket = F.pmod(F.hash(*keys), F.lit(BUCKETS))
 
-    def append(self, rows: DataFrame, properties: dict) -> None:
-        """Add rows, in one commit with the properties. Every `FAN_IN`th entry takes in those before it."""
+    def append(self, rows: DataFrame, properties: dict, is_folded: bool = False) -> None:
+        """Add rows, in one commit with the properties. Every `FAN_IN`th entry takes in those before it.
+
+        `is_folded` saves a shuffle for rows that `fold` would leave as they are.
+        """
         number, span = self.table.properties().get(_LAST_ENTRY, 0) + 1, 1
         while number % (span * FAN_IN) == 0:
             span *= FAN_IN
         absorbed = [entry for entry in self._entries() if entry > number - span]
-        folded = self._fold(rows.unionByName(self._rows(absorbed)) if absorbed else rows)
+        if absorbed:
+            rows, is_folded = rows.unionByName(self._rows(absorbed)), False
+        folded = rows if is_folded else self._fold(rows)
         entry = folded.withColumns({"bucket": self._bucket, "entry": F.lit(number)}).hint("rebalance", "bucket")
         in_order, properties = entry.sortWithinPartitions("entry", "bucket"), properties | {_LAST_ENTRY: number}
         self.table.replace_partitions(in_order, absorbed, properties, is_clustered=True)

@@ -60,8 +60,8 @@ def follow_item_fact(orders: DataFrame, items: DataFrame, path: str, every: str
 
     def revise(before: DataFrame | None, after: DataFrame, step: Step) -> None:
         if not step.is_applied_to(fact.table):
-            recomputed = models_of(after)["fact_order_items"]
-            fact.append(recomputed.withColumn("revision", F.lit(fact.table.version() + 1)), step.properties)
+            recomputed = models_of(after)["fact_order_items"].withColumn("revision", F.lit(fact.table.version() + 1))
+            fact.append(recomputed, step.properties, is_folded=True)
 
     return _follow_orders(orders, items, revise, path, every)
 
@@ -104,6 +104,6 @@ def _follow_orders(
             revise(before, current_order_rows(before.unionByName(arrivals)), step)
         else:
             revise(None, arrivals, step)
-        state.append(arrivals, step.properties)
+        state.append(arrivals, step.properties, is_folded=True)
 
     return start_applying(order_rows(orders, items), apply, path, every)

@@ -20,6 +20,7 @@ from martwright.session import literal_frame
 from martwright.sources.catalog import ORDERS
 from martwright.sources.raw import RawLayer
 from martwright.sources.table import Table
+from martwright.streaming.queries import stream_fact_order_items
 from tests.comparing import assert_rows, assert_same_rows
 from tests.rows import september
 from tests.test_query_plans import plan_of
@@ -166,3 +167,9 @@ def test_checks_count_packed_keys_that_keep_their_case(spark):
     report = run_checks([Unique("child", "id"), References("child", "id", "parent", "id")], frames).report
     assert "unhex(id" in plan_of(report)
     assert_rows(report.select("check_type", "failures"), [("unique", 1), ("relationships", 2)])
+
+
+def test_a_stream_does_not_reduce_its_current_rows_again(raw, tmp_path, write_plans):
+    stream_fact_order_items(raw.spark, raw.root, f"{tmp_path}/fact")
+    assert shuffles(write_plans["journal"]) == ["bucket"]
+    assert "partial_max" not in write_plans["fact"]
