@@ -109,10 +109,10 @@ def update_item_fact(raw: RawLayer, path: str, run_date: date, book: OrderBook |
         orders = facts.purchases(rows.where("is_order"), F.col("merged_on").alias("order_merged_on"))
         lines = facts.order_lines(rows.where(~F.col("is_order")), "merged_on")
         merged_on = F.greatest("merged_on", "order_merged_on").alias("merged_on")
-        return with_month(facts.item_fact(orders, lines, merged_on, hot_orders=hot_keys(changes.rows, "order_id")))
+        return with_month(facts.item_fact(orders, lines, merged_on, hot_orders=hot_keys(rows, "order_id")))
 
     changes = _BookChanges("fact_order_items", raw, Table(raw.spark, path, MONTH), run_date, book)
-    return changes.merge(derive, ORDER_ITEMS.keys)
+    return changes.merge(partial(while_packed, ORDERS.keys, derive), ORDER_ITEMS.keys)
 
 
 def update_order_summary(raw: RawLayer, path: str, run_date: date, book: OrderBook | None = None) -> Table:

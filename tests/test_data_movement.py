@@ -173,3 +173,10 @@ def test_a_stream_does_not_reduce_its_current_rows_again(raw, tmp_path, write_pl
     stream_fact_order_items(raw.spark, raw.root, f"{tmp_path}/fact")
     assert shuffles(write_plans["journal"]) == ["bucket"]
     assert "partial_max" not in write_plans["fact"]
+
+
+def test_a_first_load_of_the_item_fact_shuffles_its_items_twice(raw, tmp_path, write_plans):
+    incremental.update_item_fact(raw, f"{tmp_path}/fact", september(1))
+    assert shuffles(write_plans["book"]) == ["order_id"]
+    assert shuffles(write_plans["fact"]) == ["order_id", "order_id"]
+    assert "unhex(order_id" in write_plans["fact"]
